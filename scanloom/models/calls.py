@@ -1,19 +1,24 @@
 """Predict how long a call will take and whether it will fail, from its stage, size, source and worker.
 
 Both models are regularized linear ones. The log is first summed up into cells of calls that look alike, so that it is
-read once, and the fit runs on a table that hardly grows with it. Null and unseen values simply have no effect.
+read once, and the fit runs on a table that hardly grows with it. A fitted model is just its weights: it is saved as
+one JSON file and applied by lookups. Null and unseen values have no effect on a prediction.
 """
 
-from dataclasses import dataclass
+import json
+from dataclasses import asdict, dataclass, field
+from typing import Self
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
+import pyarrow as pa
+from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scanloom.filesystem import create_small_file, read_small_file
+from scanloom.operators.groups import look_up
 from scanloom.scratch import materialize
 
 INPUTS = ("stage", "size_bytes", "source", "worker")
@@ -21,91 +26,82 @@ INPUTS = ("stage", "size_bytes", "source", "worker")
 MAX_TRAITS = 2_000
 # How hard weights are pulled towards zero, in calls' worth of evidence.
 DURATION_PRIOR, RISK_PRIOR = 1.0, 4.0
+
 _TYPICAL_LOG_SIZE = 13.0
 _MAX_LOG_DURATION = 43.0
 
 
-def _with_features(calls: DataFrame) -> DataFrame:
-    log_size = F.log1p(F.greatest("size_bytes", F.lit(0)))
-    has_size = F.col("size_bytes").isNotNull()
-    size_class = F.when(has_size, F.floor(log_size).cast("string")).otherwise("unknown")
-    traits = F.array(
-        F.concat(F.lit("stage="), "stage"),
-        F.concat(F.lit("source="), "source"),
-        F.concat(F.lit("worker="), "worker"),
-        F.concat(F.lit("size="), size_class, F.lit(" at "), "stage"),
-    )
-    centred = F.when(has_size, log_size - _TYPICAL_LOG_SIZE).otherwise(0.0)
-    return calls.withColumns({"_traits": F.array_compact(traits), "_log_size": centred})
-
-
-def _fit(cells: DataFrame, learner: Estimator, prior: float) -> PipelineModel | None:
-    cells = materialize(cells, "cells")
-    calls = cells.agg(F.sum("_calls")).first()[0]
-    if not calls:
-        return None
-    learner.setParams(
-        featuresCol="_features",
-        labelCol="_target",
-        weightCol="_calls",
-        predictionCol="_prediction",
-        standardization=False,
-        regParam=prior / calls,
-    )
-    stages = [
-        CountVectorizer(inputCol="_traits", outputCol="_known", vocabSize=MAX_TRAITS),
-        VectorAssembler(inputCols=["_known", "_log_size"], outputCol="_features"),
-        learner,
-    ]
-    return Pipeline(stages=stages).fit(cells)
+def _log_size() -> Column:
+    return F.when(F.col("size_bytes") >= 0, F.log1p("size_bytes") - _TYPICAL_LOG_SIZE)
 
 
-def _cell_measures() -> list[Column]:
-    return [F.count("*").alias("_calls"), F.avg("_log_size").alias("_log_size")]
+def _traits() -> list[Column]:
+    size_class = F.coalesce(F.floor(_log_size()).cast("string"), F.lit("unknown"))
+    own = [F.concat(F.lit(f"{name}="), name) for name in ("stage", "source", "worker")]
+    return [*own, F.concat(F.lit("size="), size_class, F.lit(" at "), "stage")]
 
 
-@dataclass(frozen=True)
-class _CallModel:
-    """A trained model, or none if there was nothing to learn from."""
+def _cells(calls: DataFrame, target: Column, *keys: Column) -> DataFrame:
+    cells = calls.groupBy(F.array_compact(F.array(*_traits())).alias("traits"), *keys).agg(
+        F.count("*").alias("calls"), F.coalesce(F.avg(_log_size()), F.lit(0.0)).alias("size"), F.avg(target).alias("label")
+    )
+    return materialize(cells, "cells")
+
 
-    model: PipelineModel | None
+@dataclass(frozen=True)
+class _LinearModel:
+    intercept: float = 0.0
+    size_slope: float = 0.0
+    weights: dict[str, float] = field(default_factory=dict)
 
-    def save(self, path: str):
-        (self.model or PipelineModel([])).save(str(path))
+    @classmethod
+    def _fit(cls, cells: DataFrame, learner: Estimator, prior: float) -> Self:
+        calls = cells.agg(F.sum("calls")).first()[0]
+        if not calls:
+            return cls()
+        known = CountVectorizer(inputCol="traits", outputCol="known", vocabSize=MAX_TRAITS).fit(cells)
+        vectors = VectorAssembler(inputCols=["size", "known"], outputCol="features").transform(known.transform(cells))
+        fitted = learner.setParams(weightCol="calls", standardization=False, regParam=prior / calls).fit(vectors)
+        slope, *weights = fitted.coefficients.toArray().tolist()
+        return cls(fitted.intercept, slope, dict(zip(known.vocabulary, weights, strict=True)))
+
+    def save(self, spark: SparkSession, path: str) -> Self:
+        create_small_file(spark, path, json.dumps(asdict(self)))
         return self
 
     @classmethod
-    def load(cls, path: str):
-        model = PipelineModel.load(str(path))
-        return cls(model if model.stages else None)
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        return cls(**json.loads(read_small_file(spark, path)))
 
-    def _add(self, calls: DataFrame, name: str, value: Column) -> DataFrame:
-        if self.model is None:
-            return calls.withColumn(name, F.lit(0.0))
-        return self.model.transform(_with_features(calls)).select(*calls.columns, value.alias(name))
+    def _with_sum(self, calls: DataFrame, name: str) -> DataFrame:
+        table = pa.table({"trait": list(self.weights), "weight": list(self.weights.values())})
+        weights = calls.sparkSession.createDataFrame(table, "trait string, weight double")
+        rows = calls.withColumn(name, self.intercept + self.size_slope * F.coalesce(_log_size(), F.lit(0.0)))
+        for trait in _traits():
+            rows = look_up(rows, trait, weights, "trait", _weight="weight")
+            rows = rows.withColumn(name, F.col(name) + F.coalesce("_weight", F.lit(0.0)))
+        return rows.drop("_weight")
 
 
-class DurationModel(_CallModel):
+class DurationModel(_LinearModel):
     @classmethod
-    def train(cls, calls: DataFrame) -> "DurationModel":
+    def train(cls, calls: DataFrame) -> Self:
         """Learn the logarithm of `duration_ms`, since durations are heavy-tailed and their causes multiply."""
-        cells = _with_features(calls).groupBy("_traits").agg(*_cell_measures(), F.avg(F.log1p("duration_ms")).alias("_target"))
-        return cls(_fit(cells, LinearRegression(solver="normal"), DURATION_PRIOR))
+        return cls._fit(_cells(calls, F.log1p("duration_ms")), LinearRegression(solver="normal"), DURATION_PRIOR)
 
     def predict(self, calls: DataFrame) -> DataFrame:
         """Add `predicted_ms`, the typical duration of such a call."""
-        bounded = F.least(F.greatest("_prediction", F.lit(0.0)), F.lit(_MAX_LOG_DURATION))
-        return self._add(calls, "predicted_ms", F.expm1(bounded))
+        bounded = F.least(F.greatest("predicted_ms", F.lit(0.0)), F.lit(_MAX_LOG_DURATION))
+        return self._with_sum(calls, "predicted_ms").withColumn("predicted_ms", F.expm1(bounded))
 
 
-class RiskModel(_CallModel):
+class RiskModel(_LinearModel):
     @classmethod
-    def train(cls, calls: DataFrame) -> "RiskModel":
+    def train(cls, calls: DataFrame) -> Self:
         """Learn the odds of `failed`."""
-        outcome = F.col("failed").cast("double").alias("_target")
-        cells = _with_features(calls).groupBy("_traits", outcome).agg(*_cell_measures())
-        return cls(_fit(cells, LogisticRegression(family="binomial", maxIter=40, tol=1e-5), RISK_PRIOR))
+        cells = _cells(calls, F.col("failed").cast("double"), F.col("failed"))
+        return cls._fit(cells, LogisticRegression(family="binomial", maxIter=30, tol=1e-4), RISK_PRIOR)
 
     def predict(self, calls: DataFrame) -> DataFrame:
         """Add `risk`, the probability that such a call fails."""
-        return self._add(calls, "risk", F.coalesce(F.get(vector_to_array("probability"), 1), F.lit(0.0)))
+        return self._with_sum(calls, "risk").withColumn("risk", 1 / (1 + F.exp(-F.col("risk"))))

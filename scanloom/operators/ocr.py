@@ -29,7 +29,7 @@ def _recognize(recognizer: Recognizer, wanted: Column, language: str) -> Column:
 
 
 def _first_pass(records: DataFrame, recognizer: Recognizer, languages: Languages, options: OcrOptions) -> DataFrame:
-    options.check(languages.packs)
+    options.check(languages)
     rows = resolve_options(as_records(records).withColumnsRenamed(_set_aside(records)), languages.packs, options)
     default = F.col("default_language")
     rows = resolve_language(

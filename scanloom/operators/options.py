@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from scanloom.functions.names import PAGE_TAG_PATTERN
 from scanloom.functions.text import matches_whole
 from scanloom.operators.attributes import attribute
-from scanloom.operators.language import DEFAULT_LANGUAGE, check_mode, validate_language
+from scanloom.operators.language import DEFAULT_LANGUAGE, DETECTED, MODES, Languages, check_mode, validate_language
 
 PAGE_SEG_MODES = range(14)
 ENGINE_MODES = range(3)
@@ -38,8 +38,11 @@ class OcrOptions:
             if getattr(self, name) not in allowed:
                 raise ValueError(f"{name} must be an integer from {allowed[0]} to {allowed[-1]}")
 
-    def check(self, packs: DataFrame) -> None:
-        """Raise for what only Spark can judge: a pattern that Java rejects, and a chosen default without a pack."""
+    def check(self, languages: Languages) -> None:
+        """Raise for a pattern that Java rejects, a chosen default without a pack, or detection without profiles."""
+        packs = languages.packs
+        if DETECTED in MODES[self.language_mode] and languages.detector is None:
+            raise ValueError(f"Language mode {self.language_mode} needs profiles to detect with")
         try:
             groups = packs.sparkSession._jvm.java.util.regex.Pattern.compile(self.pattern).matcher("").groupCount()
         except (Py4JJavaError, IllegalArgumentException) as problem:

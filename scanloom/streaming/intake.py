@@ -74,13 +74,13 @@ def catalog_table(spark: SparkSession, output: str) -> Table:
 
 def stream_page_text(deliveries: DataFrame, output: str, flow: PageTextFlow, keep_running: bool = False) -> StreamingQuery:
     """Append each delivery's texts and failures to their routes in `<output>/pages`. Its pages appear together."""
-    flow.options.check(flow.languages.packs)
+    flow.options.check(flow.languages)
     pages = routed_table(deliveries.sparkSession, f"{output}/pages")
     return start_stream(_once(deliveries), output, lambda batch, label: pages.append(flow.process(batch), label), keep_running)
 
 
 def stream_ocr(images: DataFrame, output: str, ocr: OcrJob, keep_running: bool = False) -> StreamingQuery:
     """Append each queued image's records to the routes `ocr`, `original` and `failure` in `<output>/records`."""
-    ocr.options.check(ocr.languages.packs)
+    ocr.options.check(ocr.languages)
     records = routed_table(images.sparkSession, f"{output}/records")
     return start_stream(images, output, lambda batch, label: records.append(ocr.recognize(batch), label), keep_running)
