@@ -1,13 +1,19 @@
 """Expressions that pick values out of a PDF whose objects are stored in plain form (ISO 32000-1, section 7.3).
 
-The file is read as Latin-1, so that one character is one byte. Every repetition in the patterns is possessive,
-which keeps matching linear and off the stack, however long a string or an array is.
+The file is read as Latin-1, so that one character is one byte. A single pass turns it into an index: a short text
+without the stream data, in which each object stands between marks that Latin-1 lacks. Dictionaries are indexed the
+same way, so every later lookup is a plain search for marks.
+
+Repetitions in the patterns are possessive, which keeps matching linear and off the stack, however long a string, an
+array or a stream is.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from scanloom.functions.text import first_group, matches_whole
+from scanloom.functions.text import matches_whole
 
 BYTE_CHARSET = "ISO-8859-1"
 MAX_PARENTHESES_DEPTH = 10
@@ -19,52 +25,99 @@ def _nested(opening: str, content: str, closing: str, depth: int) -> str:
     return f"{opening}(?:{content}{inner})*+{closing}"
 
 
+# An index holds each value as ⟦key≔value⟧.
+_OPEN, _IS, _CLOSE = "⟦", "≔", "⟧"
+
 _WORD_CHARACTER = r"[^\s()<>\[\]/%]"
+_COMMENT = r"%[^\r\n]*+"
+_GAP = rf"(?:\s++|{_COMMENT})*+"
 _NAME = f"/{_WORD_CHARACTER}*+"
+_OBJECT_NUMBER = r"(?:0(?=\d))*+(\d++)"
 _REFERENCE = r"\d++\s++\d++\s++R"
-_HEADER = r"\d++\s++\d++\s++obj"
 _STRING = _nested(r"\(", r"[^\\()]++|\\.", r"\)", MAX_PARENTHESES_DEPTH) + r"|<[\p{XDigit}\s]*+>"
-_CONTAINER = _nested(r"(?:<<|\[)", rf"[^()<>\[\]%]++|%[^\r\n]*+|{_STRING}", r"(?:>>|\])", MAX_CONTAINER_DEPTH)
+_CONTAINER = _nested(r"(?:<<|\[)", rf"[^()<>\[\]%]++|{_COMMENT}|{_STRING}", r"(?:>>|\])", MAX_CONTAINER_DEPTH)
 _VALUE = f"(?>{_CONTAINER}|{_STRING}|{_NAME}|{_REFERENCE}|{_WORD_CHARACTER}++)"
-
-# An object or a trailer. Stream data is matched too, only to keep the search out of it.
-_DEFINITION = rf"(?s)((?:(?<!\d){_HEADER}|trailer)\s*+{_VALUE})(?:\s*+stream[\r\n].*?(?:endstream|\z))?"
+_STREAM = r"\s*+stream[\r\n](?:[^e]++|e(?!ndstream))*+"
+_DEFINITION = rf"(?s)(?=[\dt])(?:(?<!\d){_OBJECT_NUMBER}\s++\d++\s++obj|(trailer)){_GAP}({_VALUE})(?:{_STREAM})?"
+_ENTRY = rf"(?s)(?:\A<<|\G(?!\A)){_GAP}/({_WORD_CHARACTER}*+){_GAP}({_VALUE})"
 
 _STRING_PIECE = r"(?s)\\[0-7]{1,3}|\\\r\n|\\.|\r\n?|[^\\\r]++"
+_UTF16_MARK = "\xfe\xff"
 _BROKEN_UTF16_UNIT = r"\G((?:D[89AB]..D[C-F]..|(?!D[89A-F])....)*+).{2,4}"
 _DATE = r"D:\d{4}(?:\d\d){0,5}(?:Z(?:00'?){0,2}|[+-](?:[01]\d|2[0-3])(?:'?[0-5]\d)?'?)?"
 _FIRST_SECOND, _LAST_SECOND = -62135596800, 253402300799  # of the years 1 to 9999
 
 
-def definitions(content: Column) -> Column:
-    """Every object and trailer of the file as text, without stream data, the last one first."""
-    return F.reverse(F.regexp_extract_all(F.decode(content, BYTE_CHARSET), F.lit(_DEFINITION), 1))
+def _chain(value: Column, *steps: Callable[[Column], Column]) -> Column:
+    """Apply the steps in turn. Each result is computed once, however often the next step mentions it."""
+    held = F.array(value)
+    for step in steps:
+        held = F.transform(held, step)
+    return F.get(held, 0)
+
+
+def _index(text: Column, pattern: str, key: str, value: str) -> Column:
+    # The leading mark is what makes a search for an absent key end empty.
+    return F.concat(F.lit(_CLOSE), F.regexp_replace(text, pattern, f"{_OPEN}{key}{_IS}{value}{_CLOSE}"))
+
+
+def index_objects(content: Column) -> Column:
+    """The index of a file's objects, by number."""
+    return _index(F.decode(content, BYTE_CHARSET), _DEFINITION, "$1$2", "$3")
+
+
+def index_entries(dictionary: Column) -> Column:
+    """The index of a dictionary's own entries, by name. Keys inside strings and nested dictionaries are passed over."""
+    return _index(dictionary, _ENTRY, "$1", "$2")
+
+
+def find(index: Column, key: Column) -> Column:
+    """The last value under a key, as written; empty if there is none."""
+    return F.substring_index(F.split_part(index, F.concat(F.lit(_OPEN), key, F.lit(_IS)), F.lit(-1)), _CLOSE, 1)
+
+
+def follow(entries: Column, key: Column, objects: Column) -> Column:
+    """Like `find`, but a reference gives the last definition of its object."""
 
+    def resolve(value: Column) -> Column:
+        defined = find(objects, F.regexp_extract(value, _OBJECT_NUMBER, 1))
+        return F.when(value.endswith("R") & matches_whole(value, _REFERENCE), defined).otherwise(value)
 
-def object_number(definition: Column) -> Column:
-    """The number that a definition starts with; null for a trailer."""
-    return F.regexp_extract(definition, r"\A(\d+)", 1).try_cast("bigint")
+    return _chain(find(entries, key), resolve)
 
 
-def body(definition: Column) -> Column:
-    """The value that a definition gives its object or trailer."""
-    return F.regexp_replace(definition, rf"\A(?:{_HEADER}|trailer)\s*+", "")
+def descend(dictionary: Column, keys: tuple[str, ...], objects: Column) -> Column:
+    """The value at the end of a path of keys, each of which leads to the next dictionary."""
+    return F.aggregate(F.lit(list(keys)), dictionary, lambda at, key: follow(index_entries(at), key, objects))
 
 
-def entry(dictionary: Column, key: str) -> Column:
-    """The value under a key, as written. Keys inside strings and nested dictionaries are passed over."""
-    wanted = f"/{key}(?!{_WORD_CHARACTER})"
-    return first_group(dictionary, rf"(?s)\A<<(?:\s*+(?!{wanted}){_NAME}\s*+{_VALUE})*+\s*+{wanted}\s*+({_VALUE})")
+def _dictionary_of_type(name: str) -> str:
+    key = f"/Type(?!{_WORD_CHARACTER})"
+    return f"<<(?:{_GAP}(?!{key}){_NAME}{_GAP}{_VALUE})*+{_GAP}{key}{_GAP}/{name}(?!{_WORD_CHARACTER})"
 
 
-def has_type(definition: Column, type_name: str) -> Column:
-    return definition.contains(f"/{type_name}") & entry(body(definition), "Type").eqNullSafe(f"/{type_name}")
+def trailer(objects: Column) -> Column:
+    """The last trailer, or the dictionary of a cross-reference stream that serves as one; empty without either."""
+    last = rf"(?s)\A.*{_OPEN}(?:trailer{_IS}|\d++{_IS}(?={_dictionary_of_type('XRef')}))"
+    rest = f"[^{_CLOSE}]*"
+    # A linearized file keeps its full trailer at the front, and a stub at the end.
+    linearized = F.substring_index(objects, _CLOSE, 2).rlike(rf"{_IS}[^(]*/Linearized\s")
+    full = F.regexp_extract(objects, f"{last}({rest}/Root{rest})", 1)
+    return F.when(linearized, full).otherwise(F.regexp_extract(objects, f"{last}({rest})", 1))
 
 
-def resolve(value: Column, all_definitions: Column, numbers: Column) -> Column:
-    """The value itself or, for a reference, the last definition of its object. `numbers` indexes the definitions."""
-    index = (F.array_position(numbers, object_number(value)) - 1).cast("int")
-    return F.when(matches_whole(value, _REFERENCE), body(F.get(all_definitions, index))).otherwise(value)
+def is_encrypted(file_trailer: Column) -> Column:
+    return file_trailer.contains("/Encrypt") & (find(index_entries(file_trailer), F.lit("Encrypt")) != "")
+
+
+def is_packed(objects: Column) -> Column:
+    """Whether the file keeps objects in compressed streams, where these expressions can't see them."""
+    return objects.contains("/ObjStm") & objects.rlike(f"(?s){_IS}{_dictionary_of_type('ObjStm')}")
+
+
+def whole_number(value: Column) -> Column:
+    """A number from 0 that fits an int; null for any other value."""
+    return F.nullif(F.regexp_extract(value, r"\A\+?(\d+)\z", 1), F.lit("")).try_cast("int")
 
 
 def _unescape(piece: Column) -> Column:
@@ -78,37 +131,46 @@ def _unescape(piece: Column) -> Column:
     )
 
 
-def string_digits(value: Column) -> Column:
-    """The bytes of a literal or hex string as upper-case hex digits; null for any other value."""
+def _string_bytes(value: Column) -> Column:
     inside = F.substr(value, F.lit(2), F.length(value) - 2)
     unescaped = F.array_join(F.transform(F.regexp_extract_all(inside, F.lit(_STRING_PIECE), 0), _unescape), "")
-    digits = F.upper(F.regexp_replace(inside, r"\s+", ""))
-    return F.when(value.startswith("("), F.hex(F.encode(unescaped, BYTE_CHARSET))).when(
-        value.rlike("^<(?!<)"), F.rpad(digits, F.length(digits) + F.length(digits) % 2, "0")
+    digits = F.regexp_replace(inside, r"\s+", "")
+    even_digits = F.concat(digits, F.repeat(F.lit("0"), F.length(digits) % 2))
+    return F.when(value.startswith("("), unescaped).when(
+        value.startswith("<") & ~value.startswith("<<"), F.decode(F.unhex(even_digits), BYTE_CHARSET)
     )
 
 
-def digits_text(digits: Column) -> Column:
-    """The text of `string_digits`: UTF-16BE after a byte order mark, else Latin-1. Broken units become U+FFFD."""
-    mended = F.regexp_replace(F.substr(digits, F.lit(5)), _BROKEN_UTF16_UNIT, "$1FFFD")
-    return F.when(digits.startswith("FEFF"), F.decode(F.unhex(mended), "UTF-16BE")).otherwise(
-        F.decode(F.unhex(digits), BYTE_CHARSET)
-    )
+def _decode(raw: Column) -> Column:
+    units = F.hex(F.encode(F.substr(raw, F.lit(len(_UTF16_MARK) + 1)), BYTE_CHARSET))
+    mended = F.regexp_replace(units, _BROKEN_UTF16_UNIT, "$1FFFD")
+    return F.when(raw.startswith(_UTF16_MARK), F.decode(F.unhex(mended), "UTF-16BE")).otherwise(raw)
+
+
+def string_text(value: Column) -> Column:
+    """The text of a literal or hex string: UTF-16BE after a byte order mark, else Latin-1; null for any other value.
+
+    Broken UTF-16 units become U+FFFD.
+    """
+    return _chain(value, _string_bytes, _decode)
 
 
 def name_text(value: Column) -> Column:
     """A name without its slash; null for any other value."""
-    return F.when(value.startswith("/"), F.substr(value, F.lit(2)))
+    return _chain(value, lambda name: F.when(name.startswith("/"), F.substr(name, F.lit(2))))
 
 
-def date_instant(text: Column) -> Column:
-    """Read `D:YYYYMMDDHHmmSS+HH'mm'`. Omitted parts take their lowest value, and an invalid date is null."""
-    given = F.regexp_extract(text, r"\d+", 0)
-    digits = F.concat(given, F.substr(F.lit("00000101000000"), F.length(given) + 1))
+def _date_seconds(text: Column) -> Column:
+    digits = F.overlay(F.lit("00000101000000"), F.regexp_extract(text, r"\d+", 0), 1)
     clock = F.regexp_replace(digits, r"(....)(..)(..)(..)(..)(..)", "$1-$2-$3T$4:$5:$6Z").try_cast("timestamp")
     offset = F.rpad(F.translate(F.regexp_extract(text, "[+-](.*)", 1), "'", ""), 4, "0")
     minutes = F.substring(offset, 1, 2).try_cast("int") * 60 + F.substring(offset, 3, 2).try_cast("int")
     seconds = F.unix_seconds(clock) - minutes * F.when(text.contains("-"), -60).otherwise(60)
+    return F.when(matches_whole(text, _DATE), seconds)
+
+
+def date_instant(text: Column) -> Column:
+    """Read `D:YYYYMMDDHHmmSS+HH'mm'`. Omitted parts take their lowest value, and an invalid date is null."""
     return F.timestamp_seconds(
-        F.when(matches_whole(text, _DATE) & seconds.between(_FIRST_SECOND, _LAST_SECOND), seconds)
+        _chain(text, _date_seconds, lambda seconds: F.when(seconds.between(_FIRST_SECOND, _LAST_SECOND), seconds))
     )

@@ -4,13 +4,14 @@ PDFs with plain objects are read by column expressions, in the scan's own stage.
 compressed streams need a parser from the caller.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scanloom.backends import Parser
 from scanloom.functions import pdf
 from scanloom.functions.content import PDF, has_type
-from scanloom.functions.text import matches_whole
 from scanloom.functions.times import utc_text
 from scanloom.operators.calls import call_backend
 from scanloom.operators.records import as_records, failure, in_flight, route_in_place
@@ -46,69 +47,62 @@ _PROBLEMS = {
 }
 
 
-def _bind(rows: DataFrame, **values: Column) -> DataFrame:
-    """Add columns through a generator, so that later filters can't copy their expressions and scan a file again."""
-    return rows.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in values.items())))))
+def _bound(**values: Column) -> Column:
+    """Columns that come through a generator, so that later filters can't copy their expressions and run them again."""
+    return F.inline(F.array(F.struct(*(value.alias(name) for name, value in values.items()))))
+
+
+def _indexed(rows: DataFrame, content: Column) -> DataFrame:
+    """Add `_objects` and `_trailer`, both null unless the content starts like a PDF."""
+    rows = rows.withColumn("_objects", pdf.index_objects(F.when(has_type(content, PDF), content)))
+    return rows.withColumn("_trailer", pdf.trailer(F.col("_objects")))
 
 
-def _follow(dictionary: Column | str, key: str) -> Column:
-    return pdf.resolve(pdf.entry(dictionary, key), F.col("_definitions"), F.col("_numbers"))
+@cache
+def _findings(metadata: bool) -> Column:
+    """What an indexed file says. The expression is large and the same for every batch, so it is built once."""
+    objects, trailer, info = F.col("_objects"), F.col("_trailer"), F.col("_info")
+    found = {
+        "_not_pdf": objects.isNull(),
+        "_encrypted": pdf.is_encrypted(trailer),
+        "_packed": pdf.is_packed(objects),
+        "_count": pdf.whole_number(pdf.descend(trailer, ("Root", "Pages", "Count"), objects)),
+    }
+    if metadata:
+        keys = F.lit([*TEXT_KEYS.values(), *DATE_KEYS.values()])
+        found["_texts"] = F.transform(keys, lambda key: pdf.string_text(pdf.follow(info, key, objects)))
+        found["_trapped"] = pdf.name_text(pdf.follow(info, F.lit("Trapped"), objects))
+    return _bound(**found)
 
 
-def _with_trailer(rows: DataFrame, content: Column) -> DataFrame:
-    rows = _bind(rows, _definitions=pdf.definitions(F.when(has_type(content, PDF), content)))
-    trailers = F.filter("_definitions", lambda item: item.startswith("trailer") | pdf.has_type(item, "XRef"))
-    # A linearized file keeps its full trailer at the front, and a stub at the end.
-    linearized = F.try_element_at("_definitions", F.lit(-1)).rlike(r"\A[^(]*/Linearized\s")
-    full = F.filter(trailers, lambda item: item.contains("/Root"))
-    return _bind(
-        rows,
-        _numbers=F.transform("_definitions", pdf.object_number),
-        _trailer=pdf.body(F.get(F.when(linearized, full).otherwise(trailers), 0)),
-        _packed=F.exists("_definitions", lambda item: pdf.has_type(item, "ObjStm")),
-    )
+@cache
+def _verdict(stage: str, metadata: bool) -> Column:
+    applies = {name: F.col(f"_{name}") for name in ("not_pdf", "encrypted", "packed")} | {"no_count": F.isnull("_count")}
+    error = F.coalesce(*(F.when(found, failure(stage, *_PROBLEMS[name])) for name, found in applies.items()))
+    fields = {"page_count": F.col("_count")}
+    if metadata:
+        fields |= {name: F.get("_texts", index) for index, name in enumerate(TEXT_KEYS | DATE_KEYS)}
+        fields |= {name: pdf.date_instant(fields[name]) for name in DATE_KEYS} | {"trapped": F.col("_trapped")}
+    known = F.struct(*(value.alias(name) for name, value in fields.items()))
+    return _bound(_pdf_error=error, _pdf=F.when(error.isNull(), known))
 
 
 def inspect_pdfs(rows: DataFrame, content: Column, stage: str, metadata: bool = False) -> DataFrame:
-    """Add `_pdf`, a struct of `error`, `page_count` and, with `metadata`, the other fields.
+    """Add either `_pdf_error` or `_pdf`, a struct of `page_count` and, with `metadata`, the other fields.
 
-    The last trailer and each object's last definition count. With an error, every field is null.
+    The last trailer and each object's last definition count.
     """
-    columns = rows.columns
-    rows = _with_trailer(rows, content)
-    rows = _bind(rows, _root=_follow("_trailer", "Root"), _info=_follow("_trailer", "Info") if metadata else F.lit(""))
-    rows = _bind(rows, _tree=_follow("_root", "Pages"))
-    rows = _bind(rows, _count=_follow("_tree", "Count"))
-
-    count = F.when(matches_whole("_count", r"\+?\d+"), F.col("_count").try_cast("int"))
-    found = {
-        "not_pdf": F.col("_definitions").isNull(),
-        "encrypted": pdf.entry(F.col("_trailer"), "Encrypt").isNotNull(),
-        "packed": F.col("_packed"),
-        "no_count": count.isNull(),
-    }
-    error = F.coalesce(*(F.when(applies, failure(stage, *_PROBLEMS[name])) for name, applies in found.items()))
-    rows = _bind(rows, _error=error)
-    fields = {"page_count": count}
+    columns, indexed = rows.columns, _indexed(rows, content)
     if metadata:
-        keys = TEXT_KEYS | DATE_KEYS
-        written = F.array(*(pdf.entry(F.col("_info"), key) for key in keys.values()))
-        values = F.transform(written, lambda value: pdf.resolve(value, F.col("_definitions"), F.col("_numbers")))
-        rows = _bind(rows, _texts=F.transform(F.transform(values, pdf.string_digits), pdf.digits_text))
-        dates = F.transform(F.slice("_texts", len(TEXT_KEYS) + 1, len(DATE_KEYS)), pdf.date_instant)
-        rows = _bind(rows, _dates=dates)
-        fields |= {name: F.get("_texts", index) for index, name in enumerate(TEXT_KEYS)}
-        fields |= {name: F.get("_dates", index) for index, name in enumerate(DATE_KEYS)}
-        fields["trapped"] = pdf.name_text(_follow("_info", "Trapped"))
-    readable = F.col("_error").isNull()
-    known = (F.when(readable, value).alias(name) for name, value in fields.items())
-    return _bind(rows, _pdf=F.struct(F.col("_error").alias("error"), *known)).select(*columns, "_pdf")
+        info = pdf.descend(F.col("_trailer"), ("Info",), F.col("_objects"))
+        indexed = indexed.withColumn("_info", pdf.index_entries(info))
+    return indexed.select(*columns, _findings(metadata)).select(*columns, _verdict(stage, metadata))
 
 
 def _unpack(records: DataFrame, parser: Parser) -> DataFrame:
     content = F.col("content")
-    suspects = _with_trailer(records, F.when(in_flight() & content.contains(b"/ObjStm"), content))
-    wanted = F.col("_packed").eqNullSafe(True) & pdf.entry(F.col("_trailer"), "Encrypt").isNull()
+    suspects = _indexed(records, F.when(in_flight() & content.contains(b"/ObjStm"), content))
+    wanted = pdf.is_packed(F.col("_objects")) & ~pdf.is_encrypted(F.col("_trailer"))
     chosen = suspects.select(*records.columns, wanted.alias("_parsed"))
     return chosen.withColumn("_call", call_backend(parser, "binary", F.col("_parsed"), [content]))
 
@@ -120,16 +114,16 @@ def pdf_catalog(records: DataFrame, parser: Parser | None = None) -> DataFrame:
     With a parser, only unencrypted packed files reach it, and `reader` tells which: `parser` or `plain`.
     """
     records = as_records(records)
-    content, error = F.when(in_flight(), F.col("content")), F.col("_pdf.error")
+    content, error = F.when(in_flight(), F.col("content")), F.col("_pdf_error")
     columns = {name: F.col(f"_pdf.{name}") for name in FIELDS}
     if parser:
         records, parsed = _unpack(records, parser), F.col("_parsed")
         content = F.when(parsed, F.col("_call.value")).otherwise(content)
-        unread = failure(STAGE, "damaged_pdf", F.coalesce("_call.message", "_pdf.error.message"))
+        unread = failure(STAGE, "damaged_pdf", F.coalesce("_call.message", "_pdf_error.message"))
         error = F.when(parsed, unread).otherwise(error)
         columns["reader"] = F.when(parsed, "parser").otherwise("plain")
     inspected = inspect_pdfs(records, content, STAGE, metadata=True)
-    return route_in_place(inspected, STAGE, error, columns).drop("_pdf", "_parsed", "_call")
+    return route_in_place(inspected, STAGE, error, columns).drop("_pdf", "_pdf_error", "_parsed", "_call")
 
 
 def metadata_attributes() -> dict[str, Column]:

@@ -1,14 +1,13 @@
 """Detect languages by multinomial naive Bayes over character grams (McCallum and Nigam, 1998).
 
 A text's score in a language is the sum of its grams' weights. Weights are integers, so a score doesn't depend on the
-order of addition, and both ways of computing it agree exactly:
+order of addition, nor on which of two ways computes it:
 
 - Profiles of up to `MAX_BROADCAST_ROWS` rows are broadcast, and texts are scored where they lie, with no shuffle.
 - Larger ones are joined to the grams of the distinct words, and the word scores are joined back to the texts.
 """
 
-from collections.abc import Iterator
-from typing import NamedTuple
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -17,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scanloom.functions.text import LETTER, matches_whole, spaced_words, word_grams, words
+from scanloom.functions.text import LETTER, matches_whole, word_grams, words
 from scanloom.operators.groups import look_up
 from scanloom.scratch import materialize
 
@@ -29,80 +28,73 @@ NEGLIGIBLE_PROBABILITY = 1e-12
 # At 16 bytes per row, 32 MB in each Python worker.
 MAX_BROADCAST_ROWS = 2_000_000
 
+_CANDIDATES = "array<struct<lang:string,code:string,score:bigint,prob:double>>"
 # The negated score comes first, so that sorting ranks by descending score and then by label.
 _SCORES = "array<struct<cost:bigint,lang:string,code:string>>"
-_SPACE = ord(" ")
-
-
-class _Profile(NamedTuple):
-    lang: str
-    code: str | None
-    grams: np.ndarray
-    weights: np.ndarray
+_NO_MATCH = -1
+_POINT_BITS = 21
 
 
 def gram_weight() -> Column:
     """What a profile row adds to a text's score each time its gram occurs. A gram without a row adds nothing."""
-    return F.round(WEIGHT_SCALE * F.log(1 + F.col("freq") / F.col("total") / SMOOTHING)).cast("bigint")
+    return F.floor(WEIGHT_SCALE * F.log(1 + F.col("freq") / F.col("total") / SMOOTHING) + 0.5)
 
 
-def _pack(first, second=0, third=0) -> np.ndarray:
-    """Up to three code points of 21 bits as one integer."""
-    return first << 42 | second << 21 | third
+def _packed_trigrams(text: str) -> np.ndarray:
+    """The three code points that start at each position, as one integer."""
+    points = np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.int64)
+    return points[:-2] << 2 * _POINT_BITS | points[1:-1] << _POINT_BITS | points[2:]
 
 
-def _segment_sums(values: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    return np.diff(np.concatenate(([0], np.cumsum(values)))[ends], prepend=0)
+def _packed_profiles(weights: pa.Table) -> pa.Table:
+    """One row per variant and language, in the order of labels, with lists of its packed grams and their weights."""
+    padded = "".join(pc.utf8_rpad(weights["gram"], 3, "\x00").to_pylist())
+    packed = weights.append_column("packed", pa.array(_packed_trigrams(padded)[::3]))
+    profiles = packed.group_by(["variant", "lang", "code"]).aggregate([("packed", "list"), ("weight", "list")])
+    return profiles.sort_by("lang")
 
 
-def _score_batch(texts: pa.Array, profiles: list[_Profile]) -> tuple[np.ndarray, np.ndarray]:
-    """Scores and whether any gram matched, by text and profile. Each distinct word is looked at once."""
-    pieces = pc.split_pattern(texts.fill_null(""), " ")
-    is_word = pc.not_equal(pieces.flatten(), "")
-    text_ends = np.cumsum(is_word.to_numpy(zero_copy_only=False))[np.cumsum(pieces.value_lengths().to_numpy()) - 1]
-    vocabulary = pieces.flatten().filter(is_word).dictionary_encode()
-    occurrences = vocabulary.indices.to_numpy()
+def _score_batch(texts: pa.Array, profiles: pa.Table) -> np.ndarray:
+    """The score of each text under each profile, or `_NO_MATCH`. Each distinct word is looked at once."""
+    pieces = pc.ascii_split_whitespace(texts.fill_null(""))
+    vocabulary = pieces.flatten().dictionary_encode()
+    occurrences, text_starts = vocabulary.indices.to_numpy().astype(np.intp), pieces.offsets.to_numpy()[:-1]
+    spaced = pc.replace_substring_regex(vocabulary.dictionary, f"[^{LETTER}]+", " ")
+    widths = pc.utf8_length(spaced).to_numpy() + 1
+    word_starts = np.cumsum(widths) - widths
 
-    line = "".join(f" {word}" for word in vocabulary.dictionary.to_pylist()) + "  "
-    points = np.frombuffer(line.encode("utf-32-le"), np.uint32).astype(np.int64)
-    first, second, third = points[:-2], points[1:-1], points[2:]
-    # The three grams that start at each position. Those that are no grams of one word match no profile.
-    starting = np.stack([_pack(first), _pack(first, second), _pack(first, second, third)], axis=1)
-    gram_ids, grams = pd.factorize(starting.ravel())
-    word_ends = 3 * np.flatnonzero(points[:-1] == _SPACE)[1:]
+    trigram_at, trigrams = pd.factorize(_packed_trigrams(" ".join(["", *spaced.to_pylist(), " "])))
+    # A position's grams are its trigram's prefixes. Those that are no grams of one word match no profile.
+    prefixes = [trigrams >> cut << cut for cut in (0, _POINT_BITS, 2 * _POINT_BITS)]
+    gram_ids, grams = pd.factorize(np.concatenate(prefixes))
     known = pd.Index(grams)
 
-    def text_sums(profile: _Profile, values) -> np.ndarray:
+    def text_sums(slots: np.ndarray, weights: np.ndarray | int) -> np.ndarray:
         by_gram = np.zeros(len(grams) + 1, np.int64)
-        by_gram[known.get_indexer(profile.grams)] = values
-        return _segment_sums(_segment_sums(by_gram[gram_ids], word_ends)[occurrences], text_ends)
-
-    scores = np.zeros((len(texts), len(profiles)), np.int64)
-    matched = np.zeros(scores.shape, bool)
-    for index, profile in enumerate(profiles):
-        scores[:, index] = text_sums(profile, profile.weights)
-        matched[:, index] = (scores[:, index] if profile.weights.all() else text_sums(profile, 1)) > 0
-    return scores, matched
-
-
-def _scores_array(texts: pa.Array, profiles: list[_Profile]) -> pa.ListArray:
-    scores, matched = _score_batch(texts, profiles)
-    chosen = np.nonzero(matched)[1]
-    langs = pa.array([profile.lang for profile in profiles], pa.string()).take(chosen)
-    codes = pa.array([profile.code for profile in profiles], pa.string()).take(chosen)
-    entries = pa.StructArray.from_arrays([pa.array(-scores[matched]), langs, codes], ["cost", "lang", "code"])
-    return pa.ListArray.from_arrays(np.concatenate(([0], np.cumsum(matched.sum(axis=1)))).astype(np.int32), entries)
-
-
-def _by_variant(weights: pa.Table) -> dict[str, list[tuple]]:
-    """The fields of each `_Profile`, in plain tuples that a worker can unpickle without this package."""
-    variants = {}
-    columns = weights.group_by(["variant", "lang", "code"]).aggregate([("gram", "list"), ("weight", "list")])
-    for variant, lang, code, grams, values in zip(*columns.columns, strict=True):
-        points = np.array(grams.values.to_pylist(), "U3").view(np.uint32).reshape(-1, 3).astype(np.int64)
-        profile = lang.as_py(), code.as_py(), _pack(*points.T), values.values.to_numpy().copy()
-        variants.setdefault(variant.as_py(), []).append(profile)
-    return variants
+        by_gram[slots] = weights
+        by_word = np.add.reduceat(by_gram[gram_ids].reshape(3, -1).sum(axis=0)[trigram_at], word_starts)
+        return np.add.reduceat(by_word[occurrences], text_starts)
+
+    scores = np.empty((len(texts), len(profiles)), np.int64)
+    for index, (packed, listed) in enumerate(zip(profiles["packed_list"], profiles["weight_list"], strict=True)):
+        slots, weights = known.get_indexer(packed.values.to_numpy()), listed.values.to_numpy()
+        sums = text_sums(slots, weights)
+        scores[:, index] = np.where(sums if weights.all() else text_sums(slots, 1), sums, _NO_MATCH)
+    return scores
+
+
+def _rank_batch(texts: pa.Array, profiles: pa.Table, min_probability: float, best_only: bool) -> pa.ListArray:
+    scores = _score_batch(texts, profiles)
+    order = np.argsort(-scores, axis=1, kind="stable")
+    ranked = np.take_along_axis(scores, order, axis=1)
+    odds = np.exp((ranked - ranked[:, :1]) / WEIGHT_SCALE) * (ranked != _NO_MATCH)
+    probabilities = odds / odds.sum(axis=1, keepdims=True).clip(min=1)
+    probabilities[probabilities < NEGLIGIBLE_PROBABILITY] = 0
+    kept = (ranked != _NO_MATCH) & (probabilities >= min_probability)
+    kept[:, 1:] &= not best_only
+    labels = [profiles[name].combine_chunks().take(order[kept]) for name in ("lang", "code")]
+    entries = pa.StructArray.from_arrays([*labels, ranked[kept], probabilities[kept]], ["lang", "code", "score", "prob"])
+    return pa.ListArray.from_arrays(np.append(0, np.cumsum(kept.sum(axis=1))).astype(np.int32), entries)
 
 
 class Detector:
@@ -112,7 +104,9 @@ class Detector:
     holds several sets of them at once, of which each text names one.
     """
 
-    def __init__(self, profiles: DataFrame, codes: DataFrame | None = None, max_broadcast_rows: int = MAX_BROADCAST_ROWS):
+    def __init__(
+        self, profiles: DataFrame, codes: DataFrame | None = None, max_broadcast_rows: int = MAX_BROADCAST_ROWS
+    ):
         variant = F.col("variant") if "variant" in profiles.columns else F.lit("")
         usable = profiles.where(matches_whole("gram", f" ?[{LETTER}]+ ?"))
         weights = usable.select(variant.alias("variant"), "lang", "gram", gram_weight().alias("weight"))
@@ -121,53 +115,64 @@ class Detector:
             weights = look_up(weights, F.col("lang"), codes.where("supported"), "iso1", code="iso3")
         held = weights.limit(max_broadcast_rows + 1).toArrow()
         fits = held.num_rows <= max_broadcast_rows
-        self._shipped = profiles.sparkSession.sparkContext.broadcast(_by_variant(held)) if fits else None
+        self._shipped = profiles.sparkSession.sparkContext.broadcast(_packed_profiles(held)) if fits else None
         self._weights = None if fits else materialize(weights, "weights")
 
-    def candidates(self, rows: DataFrame, text: Column | str, variant: Column | None = None) -> DataFrame:
+    def candidates(
+        self,
+        rows: DataFrame,
+        text: Column | str,
+        variant: Column | None = None,
+        min_probability: float = 0.0,
+        best_only: bool = False,
+    ) -> DataFrame:
         """Add `candidates`: `lang`, `code`, `score` and `prob` of each language with a matching gram, best first.
 
-        `prob` is the softmax of the scores, ties go to the smaller label, and `code` is null unless OCR supports it.
+        `prob` is the softmax of all the scores, ties go to the smaller label, and `code` is null unless OCR supports
+        the language. Every language is scored, whichever of the candidates are asked for.
         """
         variant = F.lit("") if variant is None else variant
-        if self._shipped is None:
-            scored = self._join_scores(rows, text, variant)
-        else:
-            scored = rows.withColumn("_scores", self._local_scores(spaced_words(text), variant))
-        ranked = scored.withColumn("_scores", F.sort_array("_scores"))
-        return ranked.withColumn("candidates", _with_probabilities(F.col("_scores"))).drop("_scores")
+        if self._shipped is not None:
+            return rows.withColumn("candidates", self._rank_in_place(min_probability, best_only)(text, variant))
+        ranked = self._join_scores(rows, text, variant).withColumn("_scores", F.sort_array("_scores"))
+        probable = F.filter(_with_probabilities(F.col("_scores")), lambda item: item["prob"] >= min_probability)
+        return ranked.withColumn("candidates", F.slice(probable, 1, 1) if best_only else probable).drop("_scores")
+
+    def best(self, rows: DataFrame, text: Column | str, into: str = "best", variant: Column | None = None) -> DataFrame:
+        """Add the first of the `candidates`, supported or not; null if no gram matches."""
+        ranked = self.candidates(rows, text, variant, best_only=True)
+        return ranked.withColumn(into, F.get("candidates", 0)).drop("candidates")
 
     def detect(self, rows: DataFrame, text: Column | str, min_probability: float = MIN_PROBABILITY) -> DataFrame:
         """Add `detected` and `prob` of the best probable candidate that OCR supports, and the best one's `top_lang`.
 
         Unsupported and unmapped candidates are passed over. A text without evidence gives nulls, never an error.
         """
-        probable = F.filter("candidates", lambda candidate: candidate["prob"] >= min_probability)
-        rows = self.candidates(rows, text).withColumn("candidates", probable)
-        rows = rows.withColumn("_best", F.get(F.filter("candidates", lambda item: item["code"].isNotNull()), 0))
-        found = {"detected": F.col("_best.code"), "prob": F.col("_best.prob"), "top_lang": F.get("candidates", 0)["lang"]}
-        return rows.withColumns(found).drop("candidates", "_best")
+        supported = F.expr("get(filter(candidates, candidate -> candidate.code IS NOT NULL), 0)")
+        rows = self.candidates(rows, text, min_probability=min_probability).withColumn("_best", supported)
+        found = {"detected": "_best.code", "prob": "_best.prob", "top_lang": "get(candidates, 0).lang"}
+        return rows.withColumns({name: F.expr(value) for name, value in found.items()}).drop("candidates", "_best")
 
-    def _local_scores(self, text: Column, variant: Column) -> Column:
+    def _rank_in_place(self, min_probability: float, best_only: bool) -> Callable[..., Column]:
         shipped = self._shipped
 
-        def score(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        def rank(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
             for texts, variants in batches:
-                names = variants.dictionary_encode()
-                rows = [np.flatnonzero(names.indices.to_numpy() == index) for index in range(len(names.dictionary))]
-                parts = [
-                    _scores_array(texts.take(chosen), [_Profile(*fields) for fields in shipped.value.get(name, [])])
-                    for name, chosen in zip(names.dictionary.to_pylist(), rows, strict=True)
-                ]
+                rows, parts = [], []
+                for name in variants.unique():
+                    rows.append(pc.indices_nonzero(pc.equal(variants, name)))
+                    profiles = shipped.value.filter(pc.equal(shipped.value["variant"], name))
+                    parts.append(_rank_batch(texts.take(rows[-1]), profiles, min_probability, best_only))
                 if parts:
-                    yield pa.concat_arrays(parts).take(np.argsort(np.concatenate(rows)))
+                    yield pa.concat_arrays(parts).take(pc.sort_indices(pa.concat_arrays(rows)))
 
         # Declared non-deterministic so that the optimizer never copies the scoring into a filter.
-        return F.arrow_udf(score, _SCORES).asNondeterministic()(text, variant)
+        return F.arrow_udf(rank, _CANDIDATES).asNondeterministic()
 
     def _join_scores(self, rows: DataFrame, text: Column | str, variant: Column) -> DataFrame:
         text_key = F.sha2(F.concat_ws("\x00", variant, text), 256)
-        keyed = materialize(rows.withColumns({"_text_key": text_key, "_text": F.concat(text), "_variant": variant}), "texts")
+        working = {"_text_key": text_key, "_text": F.concat(text), "_variant": variant}
+        keyed = materialize(rows.withColumns(working), "texts")
         texts = keyed.select("_text_key", "_text", F.col("_variant").alias("variant")).dropDuplicates(["_text_key"])
         occurrences = texts.select("_text_key", "variant", F.explode(words("_text")).alias("word"))
         counts = materialize(occurrences.groupBy("_text_key", "variant", "word").count(), "words")
@@ -183,7 +188,7 @@ class Detector:
         scores = by_language.groupBy("_text_key").agg(F.collect_list(F.struct("cost", "lang", "code")).alias("_scores"))
         # Stored, so that adaptive execution can split the join if one text has very many copies.
         joined = keyed.join(materialize(scores, "scores"), "_text_key", "left")
-        return joined.withColumn("_scores", F.coalesce("_scores", F.array().cast(_SCORES))).select(*rows.columns, "_scores")
+        return joined.select(*rows.columns, F.coalesce("_scores", F.array().cast(_SCORES)).alias("_scores"))
 
 
 def _with_probabilities(ranked: Column) -> Column:
@@ -193,9 +198,8 @@ def _with_probabilities(ranked: Column) -> Column:
     def candidate(entry: Column, all_odds: Column) -> Column:
         share = odds(entry) / all_odds
         prob = F.when(share >= NEGLIGIBLE_PROBABILITY, share).otherwise(0.0)
-        return F.struct(
-            entry["lang"].alias("lang"), entry["code"].alias("code"), (-entry["cost"]).alias("score"), prob.alias("prob")
-        )
+        labels = (entry[name].alias(name) for name in ("lang", "code"))
+        return F.struct(*labels, (-entry["cost"]).alias("score"), prob.alias("prob"))
 
     return F.aggregate(
         ranked,
@@ -208,4 +212,4 @@ def _with_probabilities(ranked: Column) -> Column:
 def score_languages(rows: DataFrame, text: Column | str, detector: Detector) -> DataFrame:
     """One row per row and candidate, with its `lang`, `score`, `prob` and `position` from 1."""
     ranked = detector.candidates(rows, text).select(*rows.columns, F.posexplode("candidates").alias("_index", "_item"))
-    return ranked.select(*rows.columns, "_item.lang", "_item.score", "_item.prob", (F.col("_index") + 1).alias("position"))
+    return ranked.select(*rows.columns, "_item.lang", "_item.score", "_item.prob", F.expr("_index + 1 AS position"))

@@ -20,7 +20,7 @@ def _screen(records: DataFrame, stage: str, screen: bool) -> DataFrame:
         missing = failure(stage, "not_pdf", F.when(F.col("content").isNull(), "the content is missing"))
         return records.withColumns({"_screened": missing, "_expected": F.lit(None).cast("int")})
     inspected = inspect_pdfs(records, F.when(in_flight(), F.col("content")), stage)
-    return inspected.withColumns({"_screened": F.col("_pdf.error"), "_expected": F.col("_pdf.page_count")}).drop("_pdf")
+    return inspected.selectExpr("* EXCEPT (_pdf, _pdf_error)", "_pdf_error AS _screened", "_pdf.page_count AS _expected")
 
 
 def _call_screened(records: DataFrame, backend, returns: str, count_pages) -> DataFrame:

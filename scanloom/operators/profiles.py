@@ -10,21 +10,23 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scanloom.functions.text import GRAM_LENGTHS, word_grams, words
+from scanloom.functions.text import GRAM_LENGTHS, as_column, word_grams, words
 
 PROFILE_COLUMNS = ("lang", "gram", "n", "freq", "total")
 # A gram is kept if it is more frequent than this share of its language's letters.
 MIN_SHARE = Fraction(1, 10_000)
 
 
-def count_grams(texts: DataFrame, keys: Sequence[str] = ("lang",), lengths: tuple[int, ...] = GRAM_LENGTHS) -> DataFrame:
-    """The `freq` of each `gram` in the whole of `text`, per group.
+def count_grams(
+    texts: DataFrame, keys: Sequence[str] = ("lang",), lengths: tuple[int, ...] = GRAM_LENGTHS, times: Column | int = 1
+) -> DataFrame:
+    """The `freq` of each `gram` in the whole of `text`, per group. A text counts so many `times`; -1 takes it back.
 
     Words are counted first, so grams are cut once per distinct word instead of once per occurrence.
     """
-    vocabulary = texts.select(*keys, F.explode(words("text")).alias("word")).groupBy(*keys, "word").count()
-    grams = vocabulary.select(*keys, "count", F.explode(word_grams("word", lengths)).alias("gram"))
-    return add_counts(grams.withColumnRenamed("count", "freq"), keys)
+    occurrences = texts.select(*keys, as_column(times).alias("freq"), F.explode(words("text")).alias("word"))
+    vocabulary = occurrences.groupBy(*keys, "word").agg(F.sum("freq").alias("freq"))
+    return add_counts(vocabulary.select(*keys, "freq", F.explode(word_grams("word", lengths)).alias("gram")), keys)
 
 
 def add_counts(counts: DataFrame, keys: Sequence[str] = ("lang",)) -> DataFrame:

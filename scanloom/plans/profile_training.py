@@ -55,8 +55,18 @@ def update_and_publish(
     return _publish(extend_profiles(installed, totals, samples, min_share), output)
 
 
-def _with_best(rows: DataFrame, detector: Detector, name: str, variant: Column | None = None) -> DataFrame:
-    return detector.candidates(rows, "text", variant).withColumn(name, F.get("candidates", 0)).drop("candidates")
+def _relabelled(texts: DataFrame, detectors: Sequence[Detector], min_confidence: float) -> DataFrame:
+    """The texts whose confident label the last detector changes: 1 `times` under the new `lang`, -1 under the old."""
+
+    def with_label(rows: DataFrame, detector: Detector, name: str) -> DataFrame:
+        label = F.when(F.col("best.prob") >= min_confidence, F.col("best.lang"))
+        return detector.best(rows, "text").withColumn(name, label).drop("best")
+
+    rows = with_label(texts, detectors[-1], "new").withColumn("old", F.lit(None).cast("string"))
+    if len(detectors) > 1:
+        rows = with_label(rows, detectors[-2], "old")
+    moves = rows.where("new IS DISTINCT FROM old").selectExpr("text", "stack(2, new, 1, old, -1) AS (lang, times)")
+    return labelled(moves)
 
 
 def adapt_and_publish(
@@ -64,32 +74,26 @@ def adapt_and_publish(
 ) -> DataFrame:
     """Adapt profiles to unlabelled texts by self-training, and write the last ones into a new folder.
 
-    Each pass labels all texts afresh, and trains on the samples plus the confidently labelled texts. Returns each
+    Each pass labels all texts afresh, and trains on the samples plus the confidently labelled texts. Few labels change
+    after the first pass, so the counts are corrected for those texts instead of being taken again. Returns each
     `text_id` with its `first_lang`, before adapting, and its `final_lang` and `final_prob`.
     """
     texts = materialize(texts.select("text_id", "text").distinct(), "texts")
-    known = materialize(count_grams(labelled(samples)), "counts")
-    profiles = materialize(prune(known, gram_totals(known)), "profiles")
-    first = detector = Detector(profiles)
+    counts = materialize(count_grams(labelled(samples)), "counts")
+    detectors = [Detector(prune(counts, gram_totals(counts)))]
     for _ in range(passes):
-        confident = _with_best(texts, detector, "best").where(F.col("best.prob") >= min_confidence)
-        learned = count_grams(confident.select("best.lang", "text"))
-        counts = materialize(add_counts(known.unionByName(learned)), "counts")
-        profiles = prune(counts, gram_totals(counts))
-        detector = Detector(profiles)
-    publish_profiles(profiles, output)
-    return _with_best(_with_best(texts, first, "first"), detector, "final").select(
-        "text_id",
-        F.col("first.lang").alias("first_lang"),
-        F.col("final.lang").alias("final_lang"),
-        F.col("final.prob").alias("final_prob"),
-    )
+        corrections = count_grams(_relabelled(texts, detectors, min_confidence), times=F.col("times"))
+        counts = materialize(add_counts(counts.unionByName(corrections)).where("freq > 0"), "counts")
+        detectors.append(Detector(prune(counts, gram_totals(counts))))
+    publish_profiles(prune(counts, gram_totals(counts)), output)
+    both = detectors[-1].best(detectors[0].best(texts, "text", "before"), "text", "after")
+    return both.selectExpr("text_id", "before.lang AS first_lang", "after.lang AS final_lang", "after.prob AS final_prob")
 
 
 def confusion(samples: DataFrame) -> DataFrame:
-    """Train on four folds, and count the fifth's `samples` per given `lang` and `predicted` label, with their `share`."""
+    """Train on four folds; count the fifth's `samples` per given `lang` and `predicted` label, with their `share`."""
     samples, held_out = labelled(samples), fold_of("sample_id") == 0
-    predicted = _with_best(samples.where(held_out), Detector(train_profiles(samples.where(~held_out))), "best")
+    predicted = Detector(train_profiles(samples.where(~held_out))).best(samples.where(held_out), "text")
     cells = predicted.groupBy("lang", F.coalesce("best.lang", F.lit(UNDETERMINED)).alias("predicted")).count()
     tested = samples.where(held_out).groupBy("lang").agg(F.count("*").alias("tested"))
     return cells.join(tested, "lang").select(
@@ -105,13 +109,13 @@ def cross_validate_pruning(samples: DataFrame, divisors: Sequence[int] = DIVISOR
     samples = labelled(samples).withColumn("fold", fold_of("sample_id"))
     per_fold = count_grams(samples, ["fold", "lang"])
     trains = F.explode(F.array_remove(F.lit(list(range(FOLDS))), F.col("fold")))
-    counts = materialize(add_counts(per_fold.select(trains.alias("fold"), "lang", "gram", "freq"), ["fold", "lang"]), "counts")
+    counts = materialize(add_counts(per_fold.withColumn("fold", trains), ["fold", "lang"]), "counts")
 
     divisor, variant = F.explode(F.lit(list(divisors))), F.concat_ws("/", "divisor", "fold")
     candidates = counts.join(gram_totals(counts, ["fold", "lang"]), ["fold", "lang"]).withColumn("divisor", divisor)
     profiles = profile_rows(candidates.where(exceeds_share(1, F.col("divisor")))).withColumn("variant", variant)
 
-    predicted = _with_best(samples.withColumn("divisor", divisor), Detector(profiles), "best", variant)
+    predicted = Detector(profiles).best(samples.withColumn("divisor", divisor), "text", variant=variant)
     results = predicted.groupBy("divisor", "fold").agg(
         F.count("*").alias("tested"), F.count_if(F.col("best.lang") == F.col("lang")).alias("correct")
     )
