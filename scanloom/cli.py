@@ -19,6 +19,7 @@ from scanloom.plans.attribute_log import log_attributes
 from scanloom.plans.ocr_runs import OcrJob
 from scanloom.plans.page_text import PageTextFlow
 from scanloom.plans.profile_training import train_and_publish
+from scanloom.plans.retention import list_removable_files
 from scanloom.queries import archive, images, inbox, languages, models, pages, profiles, route_log, streams
 from scanloom.session import STREAM_SETTINGS, build_session
 from scanloom.sinks.table import Table
@@ -111,6 +112,11 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     query.awaitTermination()
 
 
+def _removable_files(spark: SparkSession, args: argparse.Namespace) -> None:
+    removable = list_removable_files(spark, args.input, args.output).read()
+    _show(removable.selectExpr("count(*) AS files", "sum(length) AS bytes"))
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     Table(spark, args.output).replace(named_queries()[args.name](spark, args.input)).read().show()
 
@@ -152,6 +158,7 @@ def build_parser() -> argparse.ArgumentParser:
     ocr = add("ocr", _ocr, "Recognize a queue of images", "Parquet table of image records")
     train = add("train-profiles", _train_profiles, "Train language profiles", "Parquet table with lang and text")
     land = add("land", _land, "Append a folder's new and changed files to a landing folder", "folder tree")
+    add("removable-files", _removable_files, "List the files that the job at OUTPUT has safely taken", "folder tree")
     jobs = {"dest": "job", "choices": ("intake", "attributes", "catalog", "page-text")}
     watch = add("watch", _watch, "Process files as they are delivered", "folder to watch", jobs)
     names = {"dest": "name", "choices": sorted(named_queries()), "metavar": "NAME", "help": "one of %(choices)s"}

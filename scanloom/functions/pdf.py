@@ -4,11 +4,11 @@ The file is read as Latin-1, so that one character is one byte. A single pass tu
 without the stream data, in which each object stands between marks that Latin-1 lacks. Dictionaries are indexed the
 same way, so every later lookup is a plain search for marks.
 
-Repetitions in the patterns are possessive, which keeps matching linear and off the stack, however long a string, an
-array or a stream is.
+Repeated groups in the patterns are possessive, which keeps matching linear and off the stack, however long a string,
+an array or a stream is.
 """
 
-from collections.abc import Callable
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -34,11 +34,13 @@ _GAP = rf"(?:\s++|{_COMMENT})*+"
 _NAME = f"/{_WORD_CHARACTER}*+"
 _OBJECT_NUMBER = r"(?:0(?=\d))*+(\d++)"
 _REFERENCE = r"\d++\s++\d++\s++R"
-_STRING = _nested(r"\(", r"[^\\()]++|\\.", r"\)", MAX_PARENTHESES_DEPTH) + r"|<[\p{XDigit}\s]*+>"
-_CONTAINER = _nested(r"(?:<<|\[)", rf"[^()<>\[\]%]++|{_COMMENT}|{_STRING}", r"(?:>>|\])", MAX_CONTAINER_DEPTH)
+_STRING = _nested(r"\(", r"[^\\()]+|\\.", r"\)", MAX_PARENTHESES_DEPTH) + r"|<[\p{XDigit}\s]*+>"
+_CONTAINER = _nested(r"(?:<<|\[)", rf"[^()<>\[\]%]+|{_COMMENT}|{_STRING}", r"(?:>>|\])", MAX_CONTAINER_DEPTH)
 _VALUE = f"(?>{_CONTAINER}|{_STRING}|{_NAME}|{_REFERENCE}|{_WORD_CHARACTER}++)"
-_STREAM = r"\s*+stream[\r\n](?:[^e]++|e(?!ndstream))*+"
-_DEFINITION = rf"(?s)(?=[\dt])(?:(?<!\d){_OBJECT_NUMBER}\s++\d++\s++obj|(trailer)){_GAP}({_VALUE})(?:{_STREAM})?"
+_STREAM = r"\s*+stream[\r\n](?:[^e]+|e(?!ndstream))*+(?:endstream)?"
+_CLOSING = r"\s*+endobj\s*+(?:xref(?>[0123456789fn \r\n]*)(?=trailer))?"
+_OPENING = rf"(?<!\d){_OBJECT_NUMBER}\s++\d++\s++obj|(trailer)"
+_DEFINITION = rf"(?s)(?:{_OPENING}){_GAP}({_VALUE})(?:{_STREAM})?(?:{_CLOSING})?"
 _ENTRY = rf"(?s)(?:\A<<|\G(?!\A)){_GAP}/({_WORD_CHARACTER}*+){_GAP}({_VALUE})"
 
 _STRING_PIECE = r"(?s)\\[0-7]{1,3}|\\\r\n|\\.|\r\n?|[^\\\r]++"
@@ -48,14 +50,6 @@ _DATE = r"D:\d{4}(?:\d\d){0,5}(?:Z(?:00'?){0,2}|[+-](?:[01]\d|2[0-3])(?:'?[0-5]\
 _FIRST_SECOND, _LAST_SECOND = -62135596800, 253402300799  # of the years 1 to 9999
 
 
-def _chain(value: Column, *steps: Callable[[Column], Column]) -> Column:
-    """Apply the steps in turn. Each result is computed once, however often the next step mentions it."""
-    held = F.array(value)
-    for step in steps:
-        held = F.transform(held, step)
-    return F.get(held, 0)
-
-
 def _index(text: Column, pattern: str, key: str, value: str) -> Column:
     # The leading mark is what makes a search for an absent key end empty.
     return F.concat(F.lit(_CLOSE), F.regexp_replace(text, pattern, f"{_OPEN}{key}{_IS}{value}{_CLOSE}"))
@@ -73,22 +67,30 @@ def index_entries(dictionary: Column) -> Column:
 
 def find(index: Column, key: Column) -> Column:
     """The last value under a key, as written; empty if there is none."""
-    return F.substring_index(F.split_part(index, F.concat(F.lit(_OPEN), key, F.lit(_IS)), F.lit(-1)), _CLOSE, 1)
+    onward = F.call_function("substring_index", index, F.concat(F.lit(_OPEN), key, F.lit(_IS)), F.lit(-1))
+    return F.substring_index(onward, _CLOSE, 1)
 
 
-def follow(entries: Column, key: Column, objects: Column) -> Column:
-    """Like `find`, but a reference gives the last definition of its object."""
+def resolve(value: Column, objects: Column) -> Column:
+    """The value itself or, for a reference, the last definition of its object."""
+    defined = find(objects, F.regexp_extract(value, _OBJECT_NUMBER, 1))
+    return F.when(value.endswith("R") & matches_whole(value, _REFERENCE), defined).otherwise(value)
 
-    def resolve(value: Column) -> Column:
-        defined = find(objects, F.regexp_extract(value, _OBJECT_NUMBER, 1))
-        return F.when(value.endswith("R") & matches_whole(value, _REFERENCE), defined).otherwise(value)
 
-    return _chain(find(entries, key), resolve)
+def descend(dictionary: Column, keys: Sequence[str], objects: Column) -> Column:
+    """The resolved value at the end of a path of keys, each of which leads to the next dictionary."""
+    return F.aggregate(
+        F.lit(list(keys)),
+        dictionary,
+        lambda value, key: find(index_entries(resolve(value, objects)), key),
+        lambda value: resolve(value, objects),
+    )
 
 
-def descend(dictionary: Column, keys: tuple[str, ...], objects: Column) -> Column:
-    """The value at the end of a path of keys, each of which leads to the next dictionary."""
-    return F.aggregate(F.lit(list(keys)), dictionary, lambda at, key: follow(index_entries(at), key, objects))
+def values(entries: Column, keys: Sequence[str], objects: Column) -> Column:
+    """The resolved values under several keys of an indexed dictionary."""
+    written = F.transform(F.lit(list(keys)), lambda key: find(entries, key))
+    return F.transform(written, lambda value: resolve(value, objects))
 
 
 def _dictionary_of_type(name: str) -> str:
@@ -136,7 +138,8 @@ def _string_bytes(value: Column) -> Column:
     unescaped = F.array_join(F.transform(F.regexp_extract_all(inside, F.lit(_STRING_PIECE), 0), _unescape), "")
     digits = F.regexp_replace(inside, r"\s+", "")
     even_digits = F.concat(digits, F.repeat(F.lit("0"), F.length(digits) % 2))
-    return F.when(value.startswith("("), unescaped).when(
+    literal = F.when(value.contains("\\") | value.contains("\r"), unescaped).otherwise(inside)
+    return F.when(value.startswith("("), literal).when(
         value.startswith("<") & ~value.startswith("<<"), F.decode(F.unhex(even_digits), BYTE_CHARSET)
     )
 
@@ -147,17 +150,17 @@ def _decode(raw: Column) -> Column:
     return F.when(raw.startswith(_UTF16_MARK), F.decode(F.unhex(mended), "UTF-16BE")).otherwise(raw)
 
 
-def string_text(value: Column) -> Column:
-    """The text of a literal or hex string: UTF-16BE after a byte order mark, else Latin-1; null for any other value.
+def string_texts(strings: Column) -> Column:
+    """The text of each literal or hex string in an array, and null for any other value.
 
-    Broken UTF-16 units become U+FFFD.
+    Text is UTF-16BE after a byte order mark, with broken units as U+FFFD, and else Latin-1.
     """
-    return _chain(value, _string_bytes, _decode)
+    return F.transform(F.transform(strings, _string_bytes), _decode)
 
 
 def name_text(value: Column) -> Column:
     """A name without its slash; null for any other value."""
-    return _chain(value, lambda name: F.when(name.startswith("/"), F.substr(name, F.lit(2))))
+    return F.when(value.startswith("/"), F.substr(value, F.lit(2)))
 
 
 def _date_seconds(text: Column) -> Column:
@@ -169,8 +172,9 @@ def _date_seconds(text: Column) -> Column:
     return F.when(matches_whole(text, _DATE), seconds)
 
 
-def date_instant(text: Column) -> Column:
-    """Read `D:YYYYMMDDHHmmSS+HH'mm'`. Omitted parts take their lowest value, and an invalid date is null."""
-    return F.timestamp_seconds(
-        _chain(text, _date_seconds, lambda seconds: F.when(seconds.between(_FIRST_SECOND, _LAST_SECOND), seconds))
+def date_instants(texts: Column) -> Column:
+    """Read each `D:YYYYMMDDHHmmSS+HH'mm'` in an array. Omitted parts take their lowest value; a bad date is null."""
+    return F.transform(
+        F.transform(texts, _date_seconds),
+        lambda seconds: F.when(seconds.between(_FIRST_SECOND, _LAST_SECOND), F.timestamp_seconds(seconds)),
     )

@@ -44,11 +44,6 @@ def words(text: Column | str) -> Column:
     return F.regexp_extract_all(text, F.lit(f"[{LETTER}]+"), 0)
 
 
-def spaced_words(text: Column | str) -> Column:
-    """The text with nothing but spaces between its `words`."""
-    return F.regexp_replace(text, f"[^{LETTER} ]+", " ")
-
-
 def count_letters(text: Column | str) -> Column:
     return F.length(F.regexp_replace(text, f"[^{LETTER}]+", ""))
 
@@ -56,8 +51,9 @@ def count_letters(text: Column | str) -> Column:
 def word_grams(word: Column | str, lengths: tuple[int, ...] = GRAM_LENGTHS) -> Column:
     """The substrings of the given lengths of a word padded with a space on both sides, except a lone space.
 
-    A look-ahead finds them in one pass; taking substrings by position is quadratic in a long word.
+    Several words with single spaces between them give the grams of each. A look-ahead finds them in one pass; taking
+    substrings by position is quadratic in a long word.
     """
     padded = F.concat(F.lit(" "), word, F.lit(" "))
-    patterns = [r"([^ ])" if length == 1 else rf"(?=(.{{{length}}}))." for length in lengths]
-    return F.concat(*(F.regexp_extract_all(padded, F.lit(pattern), 1) for pattern in patterns))
+    patterns = {1: "([^ ])", 2: "(?=(..)).", 3: "(?=(.[^ ].))."}
+    return F.concat(*(F.regexp_extract_all(padded, F.lit(patterns[length]), 1) for length in lengths))

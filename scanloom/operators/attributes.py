@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scanloom.functions.text import as_column, matches_whole
+from scanloom.operators.records import ancestor
 
 # Where upstream steps leave their results, as column name to attribute key.
 # The page's own number is stored under a key that ends in `count`.
@@ -17,6 +18,14 @@ LINEAGE_KEYS = {
     "page_filename": "file.source.tiffconvert.filename",
 }
 METADATA_KEYS = {"title": "pdf.title", "producer": "pdf.producer"}
+TEXT_RECORD_KEYS = {
+    "filename": "filename",
+    "mime_type": "mime.type",
+    "mime_extension": "mime.extension",
+    "language": "output.ocr.language",
+}
+# How the keys for the id and the name of each stage's input start.
+ANCESTOR_PREFIXES = {"split": "file.source.split", "rasterize": "file.source.tiffconvert", "ocr": "file.source.ocr"}
 
 
 def attribute(key: str) -> Column:
@@ -46,7 +55,9 @@ def merged_attributes(new: Column) -> Column:
 
 def put_attributes(records: DataFrame, values: Mapping[str, Column | str]) -> DataFrame:
     """Add or overwrite attributes and keep the rest. A null value is not put."""
-    return records.withColumn("attributes", merged_attributes(attribute_map(values)))
+    # As a column, the new map is built once per record instead of once per attribute.
+    rows = records.withColumn("_put", attribute_map(values))
+    return rows.withColumn("attributes", merged_attributes(F.col("_put"))).drop("_put")
 
 
 def attribute_changes(records: DataFrame, values: Mapping[str, Column | str]) -> DataFrame:
@@ -102,3 +113,14 @@ def typed_page_columns(records: DataFrame) -> DataFrame:
     others = without_attributes(*(NUMBER_KEYS | LINEAGE_KEYS | METADATA_KEYS).values())
     other_count = F.coalesce(F.array_size(F.map_keys(others)), F.lit(0))
     return records.withColumns(numbers | lineage | metadata | {"other_attributes": other_count})
+
+
+def put_page_attributes(texts: DataFrame) -> DataFrame:
+    """Put a page text's name, type, language, numbers and ancestors on its attributes, for readers of only those.
+
+    `typed_page_columns` reads them back. If a record went through a stage more than once, the last time counts.
+    """
+    values = {key: F.col(name) for name, key in (TEXT_RECORD_KEYS | NUMBER_KEYS).items()}
+    for stage, prefix in ANCESTOR_PREFIXES.items():
+        values |= {f"{prefix}.uuid": ancestor(stage)["file_id"], f"{prefix}.filename": ancestor(stage)["filename"]}
+    return put_attributes(texts, values)

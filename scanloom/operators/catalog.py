@@ -39,11 +39,12 @@ ATTRIBUTE_KEYS = {
     "trapped": "pdf.trapped",
 }
 
+# The error code and message for each finding, of which the first counts.
 _PROBLEMS = {
-    "not_pdf": ("not_pdf", "the content is missing or doesn't start with %PDF-"),
-    "encrypted": ("unsupported_pdf", "the PDF is encrypted"),
-    "packed": ("unsupported_pdf", "the PDF uses object streams, which need a parser"),
-    "no_count": ("damaged_pdf", "no trailer leads to the root page tree's count"),
+    "_not_pdf": ("not_pdf", "the content is missing or doesn't start with %PDF-"),
+    "_encrypted": ("unsupported_pdf", "the PDF is encrypted"),
+    "_packed": ("unsupported_pdf", "the PDF uses object streams, which need a parser"),
+    "_count IS NULL": ("damaged_pdf", "no trailer leads to the root page tree's count"),
 }
 
 
@@ -59,32 +60,37 @@ def _indexed(rows: DataFrame, content: Column) -> DataFrame:
 
 
 @cache
-def _findings(metadata: bool) -> Column:
-    """What an indexed file says. The expression is large and the same for every batch, so it is built once."""
-    objects, trailer, info = F.col("_objects"), F.col("_trailer"), F.col("_info")
-    found = {
+def _steps(metadata: bool) -> list[list[Column | str]]:
+    """The projections that read an indexed file. They are large and the same for every batch, so are built once."""
+    objects, trailer = F.col("_objects"), F.col("_trailer")
+    structure = {
         "_not_pdf": objects.isNull(),
         "_encrypted": pdf.is_encrypted(trailer),
         "_packed": pdf.is_packed(objects),
         "_count": pdf.whole_number(pdf.descend(trailer, ("Root", "Pages", "Count"), objects)),
     }
-    if metadata:
-        keys = F.lit([*TEXT_KEYS.values(), *DATE_KEYS.values()])
-        found["_texts"] = F.transform(keys, lambda key: pdf.string_text(pdf.follow(info, key, objects)))
-        found["_trapped"] = pdf.name_text(pdf.follow(info, F.lit("Trapped"), objects))
-    return _bound(**found)
+    if not metadata:
+        return [[_bound(**structure)]]
+    info = pdf.index_entries(pdf.descend(trailer, ("Info",), objects))
+    written = pdf.values(F.col("_info"), (*TEXT_KEYS.values(), *DATE_KEYS.values(), "Trapped"), objects)
+    dates = pdf.date_instants(F.slice("_texts", len(TEXT_KEYS) + 1, len(DATE_KEYS)))
+    return [
+        ["_objects", "_trailer", info.alias("_info")],
+        [_bound(**structure, _written=written)],
+        [*structure, "_written", pdf.string_texts(F.col("_written")).alias("_texts")],
+        [*structure, "_texts", _bound(_dates=dates, _trapped=pdf.name_text(F.element_at("_written", -1)))],
+    ]
 
 
 @cache
 def _verdict(stage: str, metadata: bool) -> Column:
-    applies = {name: F.col(f"_{name}") for name in ("not_pdf", "encrypted", "packed")} | {"no_count": F.isnull("_count")}
-    error = F.coalesce(*(F.when(found, failure(stage, *_PROBLEMS[name])) for name, found in applies.items()))
-    fields = {"page_count": F.col("_count")}
+    error = F.coalesce(*(F.when(F.expr(found), failure(stage, *problem)) for found, problem in _PROBLEMS.items()))
+    fields = ["_count AS page_count"]
     if metadata:
-        fields |= {name: F.get("_texts", index) for index, name in enumerate(TEXT_KEYS | DATE_KEYS)}
-        fields |= {name: pdf.date_instant(fields[name]) for name in DATE_KEYS} | {"trapped": F.col("_trapped")}
-    known = F.struct(*(value.alias(name) for name, value in fields.items()))
-    return _bound(_pdf_error=error, _pdf=F.when(error.isNull(), known))
+        fields += [f"get(_texts, {index}) AS {name}" for index, name in enumerate(TEXT_KEYS)]
+        fields += [f"get(_dates, {index}) AS {name}" for index, name in enumerate(DATE_KEYS)]
+        fields += ["_trapped AS trapped"]
+    return _bound(_pdf_error=error, _pdf=F.when(error.isNull(), F.struct(*map(F.expr, fields))))
 
 
 def inspect_pdfs(rows: DataFrame, content: Column, stage: str, metadata: bool = False) -> DataFrame:
@@ -92,11 +98,10 @@ def inspect_pdfs(rows: DataFrame, content: Column, stage: str, metadata: bool =
 
     The last trailer and each object's last definition count.
     """
-    columns, indexed = rows.columns, _indexed(rows, content)
-    if metadata:
-        info = pdf.descend(F.col("_trailer"), ("Info",), F.col("_objects"))
-        indexed = indexed.withColumn("_info", pdf.index_entries(info))
-    return indexed.select(*columns, _findings(metadata)).select(*columns, _verdict(stage, metadata))
+    columns, rows = rows.columns, _indexed(rows, content)
+    for step in _steps(metadata):
+        rows = rows.select(*columns, *step)
+    return rows.select(*columns, _verdict(stage, metadata))
 
 
 def _unpack(records: DataFrame, parser: Parser) -> DataFrame:

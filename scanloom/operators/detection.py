@@ -93,7 +93,9 @@ def _rank_batch(texts: pa.Array, profiles: pa.Table, min_probability: float, bes
     kept = (ranked != _NO_MATCH) & (probabilities >= min_probability)
     kept[:, 1:] &= not best_only
     labels = [profiles[name].combine_chunks().take(order[kept]) for name in ("lang", "code")]
-    entries = pa.StructArray.from_arrays([*labels, ranked[kept], probabilities[kept]], ["lang", "code", "score", "prob"])
+    entries = pa.StructArray.from_arrays(
+        [*labels, ranked[kept], probabilities[kept]], ["lang", "code", "score", "prob"]
+    )
     return pa.ListArray.from_arrays(np.append(0, np.cumsum(kept.sum(axis=1))).astype(np.int32), entries)
 
 

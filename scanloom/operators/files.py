@@ -75,7 +75,7 @@ def retype_by_extension(records: DataFrame, mime_types: DataFrame) -> DataFrame:
 
 
 def type_mismatches(files: DataFrame, mime_types: DataFrame) -> DataFrame:
-    """The files whose `declared_type`, by extension, and `actual_type`, by first bytes, send them to different steps."""
+    """The files whose `declared_type`, by extension, and `actual_type`, by first bytes, lead to different steps."""
     sniffed = files.where(F.col("content").isNotNull()).select("path", sniff_type("content").alias("actual_type"))
     key = ascii_lower(extension(file_name("path")))
     typed = look_up(sniffed, key, mime_types, "extension", declared_type="mime_type")
@@ -95,7 +95,9 @@ def payload_text(content: Column, charset: str = "US-ASCII") -> Column:
 
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield pa.array([None if raw is None else raw.decode(codec, "replace") for raw in batch.to_pylist()], "string")
+            yield pa.array(
+                [None if raw is None else raw.decode(codec, "replace") for raw in batch.to_pylist()], "string"
+            )
 
     return F.arrow_udf(decode, "string")(content)
 

@@ -62,7 +62,9 @@ def validate_language(
 def _pick(mode: str) -> Column:
     """`struct<code, origin>` of the first origin that has a code. That is settled before the code is checked."""
     offers = [
-        F.when(F.col(f"_{origin}").isNotNull(), F.struct(F.col(f"_{origin}").alias("code"), F.lit(origin).alias("origin")))
+        F.when(
+            F.col(f"_{origin}").isNotNull(), F.struct(F.col(f"_{origin}").alias("code"), F.lit(origin).alias("origin"))
+        )
         for origin in MODES[mode]
     ]
     return F.coalesce(*offers, F.lit(None).cast("struct<code:string,origin:string>"))

@@ -20,7 +20,9 @@ def _screen(records: DataFrame, stage: str, screen: bool) -> DataFrame:
         missing = failure(stage, "not_pdf", F.when(F.col("content").isNull(), "the content is missing"))
         return records.withColumns({"_screened": missing, "_expected": F.lit(None).cast("int")})
     inspected = inspect_pdfs(records, F.when(in_flight(), F.col("content")), stage)
-    return inspected.selectExpr("* EXCEPT (_pdf, _pdf_error)", "_pdf_error AS _screened", "_pdf.page_count AS _expected")
+    return inspected.selectExpr(
+        "* EXCEPT (_pdf, _pdf_error)", "_pdf_error AS _screened", "_pdf.page_count AS _expected"
+    )
 
 
 def _call_screened(records: DataFrame, backend, returns: str, count_pages) -> DataFrame:
@@ -60,7 +62,9 @@ def split_pages(records: DataFrame, splitter: Splitter, keep_original: bool = Tr
     return route_outcomes(called, SPLIT, FILES, F.col("_call.value"), error, page, keep_original, working)
 
 
-def rasterize_pages(records: DataFrame, renderer: Renderer, keep_original: bool = True, screen: bool = True) -> DataFrame:
+def rasterize_pages(
+    records: DataFrame, renderer: Renderer, keep_original: bool = True, screen: bool = True
+) -> DataFrame:
     """Make one TIFF record per PDF record on route `files`, renamed and retyped. See `Backends` for `screen`."""
 
     def count_frames(image: bytes) -> int:
@@ -82,7 +86,9 @@ def split_frames(records: DataFrame, keep_original: bool = True) -> DataFrame:
     called = as_records(records).withColumn("_call", outcome)
     error = failure(SPLIT, "unreadable", F.col("_call.message"))
     numbered = page_filename("filename", F.col(ORDINAL), F.col("file_id"), "tif")
-    frame = _numbered(F.when(F.col(SIBLINGS) > 1, numbered).otherwise(F.col("filename")), TIFF, "frame_no", "frame_count")
+    frame = _numbered(
+        F.when(F.col(SIBLINGS) > 1, numbered).otherwise(F.col("filename")), TIFF, "frame_no", "frame_count"
+    )
     return route_outcomes(called, SPLIT, FILES, F.col("_call.value"), error, frame, keep_original, ["_call"])
 
 

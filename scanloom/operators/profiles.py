@@ -17,16 +17,27 @@ PROFILE_COLUMNS = ("lang", "gram", "n", "freq", "total")
 MIN_SHARE = Fraction(1, 10_000)
 
 
-def count_grams(
-    texts: DataFrame, keys: Sequence[str] = ("lang",), lengths: tuple[int, ...] = GRAM_LENGTHS, times: Column | int = 1
-) -> DataFrame:
-    """The `freq` of each `gram` in the whole of `text`, per group. A text counts so many `times`; -1 takes it back.
+def count_trigrams(texts: DataFrame, keys: Sequence[str] = ("lang",), times: Column | int = 1) -> DataFrame:
+    """The `freq` of each `gram` of three characters in the whole of `text`, per group.
 
-    Words are counted first, so grams are cut once per distinct word instead of once per occurrence.
+    A text counts so many `times`; -1 takes it back. Words are counted first, so that grams are cut once per distinct
+    word instead of once per occurrence.
     """
     occurrences = texts.select(*keys, as_column(times).alias("freq"), F.explode(words("text")).alias("word"))
     vocabulary = occurrences.groupBy(*keys, "word").agg(F.sum("freq").alias("freq"))
-    return add_counts(vocabulary.select(*keys, "freq", F.explode(word_grams("word", lengths)).alias("gram")), keys)
+    return add_counts(vocabulary.select(*keys, "freq", F.explode(word_grams("word", (3,))).alias("gram")), keys)
+
+
+def count_grams(texts: DataFrame, keys: Sequence[str] = ("lang",), times: Column | int = 1) -> DataFrame:
+    """Like `count_trigrams`, for grams of all three lengths.
+
+    The shorter grams follow from the trigram counts. Each letter is the middle of one trigram, and each pair ends
+    one, except the pair that opens a word.
+    """
+    opening = F.when(F.col("gram").startswith(" "), F.substring("gram", 1, 2))
+    parts = F.array("gram", F.substring("gram", 2, 1), F.substring("gram", 2, 2), opening)
+    grams = count_trigrams(texts, keys, times).withColumn("gram", F.explode(parts))
+    return add_counts(grams.dropna(subset=["gram"]), keys)
 
 
 def add_counts(counts: DataFrame, keys: Sequence[str] = ("lang",)) -> DataFrame:

@@ -76,10 +76,17 @@ def parent() -> Column:
     return F.try_element_at("lineage", F.lit(-1))
 
 
+def ancestor(stage: str) -> Column:
+    """The last `lineage` entry of a stage; null if the record didn't come through it."""
+    return F.try_element_at(F.filter("lineage", lambda step: step["stage"] == stage), F.lit(-1))
+
+
 def _update(rows: DataFrame, condition: Column, values: Mapping[str, Column]) -> DataFrame:
     present = set(rows.columns)
     changed = {name: F.when(condition, value) for name, value in values.items()}
-    return rows.withColumns({name: new.otherwise(F.col(name)) if name in present else new for name, new in changed.items()})
+    return rows.withColumns(
+        {name: new.otherwise(F.col(name)) if name in present else new for name, new in changed.items()}
+    )
 
 
 def route_in_place(records: DataFrame, stage: str, error: Column, columns: Mapping[str, Column]) -> DataFrame:

@@ -87,7 +87,9 @@ def adapt_and_publish(
         detectors.append(Detector(prune(counts, gram_totals(counts))))
     publish_profiles(prune(counts, gram_totals(counts)), output)
     both = detectors[-1].best(detectors[0].best(texts, "text", "before"), "text", "after")
-    return both.selectExpr("text_id", "before.lang AS first_lang", "after.lang AS final_lang", "after.prob AS final_prob")
+    return both.selectExpr(
+        "text_id", "before.lang AS first_lang", "after.lang AS final_lang", "after.prob AS final_prob"
+    )
 
 
 def confusion(samples: DataFrame) -> DataFrame:

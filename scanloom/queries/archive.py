@@ -43,7 +43,8 @@ WITH expected AS (
 absent AS (
     SELECT *, page_no - row_number() OVER (PARTITION BY document_id ORDER BY page_no) AS island
     FROM expected ANTI JOIN page_texts USING (document_id, page_no))
-SELECT document_id, min(page_no)::INT AS first_page, max(page_no)::INT AS last_page, count(*)::INT AS missing, page_count
+SELECT document_id, min(page_no)::INT AS first_page, max(page_no)::INT AS last_page, count(*)::INT AS missing,
+       page_count
 FROM absent GROUP BY document_id, page_count, island"""
 
 

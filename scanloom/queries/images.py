@@ -120,7 +120,8 @@ def attribute_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ATTRIBUTE_REPORT_SQL = """
 SELECT file_id, attribute, value, 'queued' AS prefix
-FROM (SELECT file_id, unnest(map_keys(attributes)) AS attribute, unnest(map_values(attributes)) AS value FROM page_images)
+FROM (SELECT file_id, unnest(map_keys(attributes)) AS attribute, unnest(map_values(attributes)) AS value
+      FROM page_images)
 WHERE attribute IN ('source', 'lang', 'psm', 'oem', 'note', 'pdf.title', 'file.source.split.filename')"""
 
 
@@ -147,7 +148,9 @@ def resolve_ocr_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each image's OCR options from its attributes, and whether they are valid."""
     resolved = resolve_options(_images(spark, data_dir), read_table(spark, data_dir, "language_packs"))
     route = F.when(F.col("bad_option").isNull(), SUCCESS).otherwise(FAILURE).alias("route")
-    return resolved.select("file_id", "default_language", "data_dir", "page_seg_mode", "engine_mode", "bad_option", route)
+    return resolved.select(
+        "file_id", "default_language", "data_dir", "page_seg_mode", "engine_mode", "bad_option", route
+    )
 
 
 RESOLVE_OCR_OPTIONS_SQL = """
@@ -172,7 +175,8 @@ def retype_by_extension(spark: SparkSession, data_dir: str) -> DataFrame:
 RETYPE_BY_EXTENSION_SQL = rf"""
 SELECT file_id, stem, ext, coalesce(stem || '.' || canonical_extension, filename) AS new_filename,
        coalesce(known.mime_type, named.mime_type) AS mime_type, '.' || canonical_extension AS mime_extension
-FROM (SELECT *, if(contains(filename, '.'), {STRIP_SQL.format(r"regexp_replace(filename, '\.[^.]*$', '')")}, NULL) AS stem,
+FROM (SELECT *,
+             if(contains(filename, '.'), {STRIP_SQL.format(r"regexp_replace(filename, '\.[^.]*$', '')")}, NULL) AS stem,
              if(contains(filename, '.'), {STRIP_SQL.format("string_split(filename, '.')[-1]")}, NULL) AS ext
       FROM page_images) named
 LEFT JOIN mime_types known ON lower(ext) = extension"""

@@ -136,7 +136,9 @@ def language_method_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every archived text's candidate languages under the installed profiles, ranked, with their probabilities."""
     texts = read_table(spark, data_dir, "page_texts").select("text_id", "text").distinct()
-    return detection.score_languages(texts, "text", detection.Detector(installed_profiles(spark, data_dir))).drop("text")
+    return detection.score_languages(
+        texts, "text", detection.Detector(installed_profiles(spark, data_dir))
+    ).drop("text")
 
 
 SCORE_LANGUAGES_SQL = f"""
@@ -198,7 +200,8 @@ changes AS (
     SELECT document_id, page_no, detected,
            detected IS DISTINCT FROM lag(detected) OVER (PARTITION BY document_id ORDER BY page_no) AS starts
     FROM current_pages JOIN archive_languages ON text_id = id WHERE detected IS NOT NULL)
-SELECT document_id, run_no, detected AS language, min(page_no) AS first_page, max(page_no) AS last_page, count(*) AS pages
+SELECT document_id, run_no, detected AS language, min(page_no) AS first_page, max(page_no) AS last_page,
+       count(*) AS pages
 FROM (SELECT *, (sum(starts::INT) OVER (PARTITION BY document_id ORDER BY page_no))::INT AS run_no FROM changes)
 GROUP BY ALL"""
 

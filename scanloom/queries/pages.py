@@ -6,26 +6,31 @@ from pyspark.sql import functions as F
 from scanloom.backends import stand_ins, tiff, tools
 from scanloom.backends.stand_ins import STAND_INS
 from scanloom.operators import pages
+from scanloom.operators.attributes import attribute_report, put_page_attributes
 from scanloom.operators.calls import call_backend
 from scanloom.operators.records import FILES, OCR, file_records, lineage_steps, parent
-from scanloom.plans.page_text import PageTextFlow, page_outcomes
+from scanloom.plans.page_text import PageTextFlow, flow_counts, page_outcomes
 from scanloom.queries.site import best_backends, site_languages
 from scanloom.reports import catalog as reports
 from scanloom.scratch import scratch_path
 from scanloom.sinks.routes import write_routes
-from scanloom.sources.tables import read_table
+from scanloom.sources.tables import read_spread, read_table
 
 PAGE_TEXT_COLUMNS = ("path", "page_no", "stage", "route", "filename", "language", "text")
 
 
 def _inbox(spark: SparkSession, data_dir: str) -> DataFrame:
-    return file_records(read_table(spark, data_dir, "inbox_files"))
+    return file_records(read_spread(spark, data_dir, "inbox_files"))
 
 
 def _flow(spark: SparkSession, data_dir: str) -> PageTextFlow:
     return PageTextFlow(STAND_INS, site_languages(spark, data_dir))
 
 
+def _processed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _flow(spark, data_dir).process(read_spread(spark, data_dir, "inbox_files"))
+
+
 def _measure(function, returns: str) -> Column:
     """What a function says about the content of each record on route `files`."""
     return call_backend(lambda: function, returns, F.col("route") == FILES, ["content"])["value"]
@@ -44,7 +49,9 @@ def split_pdf_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split every PDF into one stored record per page. An input itself, good or failed, is listed as page 0."""
     split = pages.split_pages(_inbox(spark, data_dir), stand_ins.splitter)
     stored = write_routes(split, scratch_path(spark, "pages")).table.read().fillna(0, subset=["page_no"])
-    return stored.select("path", "route", "page_no", "page_count", "filename", _image_hash().alias("image_sha256"), "file_id")
+    return stored.select(
+        "path", "route", "page_no", "page_count", "filename", _image_hash().alias("image_sha256"), "file_id"
+    )
 
 
 def convert_pdfs_to_tiff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,22 +87,40 @@ def render_real_pdfs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pdf_to_page_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the visible PDFs to stored page texts, keeping what failed at each stage."""
-    table = _flow(spark, data_dir).run(read_table(spark, data_dir, "inbox_files"), scratch_path(spark, "texts"))
+    table = _flow(spark, data_dir).run(read_spread(spark, data_dir, "inbox_files"), scratch_path(spark, "texts"))
     return page_outcomes(table.read()).select(*PAGE_TEXT_COLUMNS)
 
 
 def page_text_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the inbox's page texts, then replace those of the documents that were delivered anew."""
     flow, output = _flow(spark, data_dir), scratch_path(spark, "texts")
-    flow.run(read_table(spark, data_dir, "inbox_files"), output)
+    flow.run(read_spread(spark, data_dir, "inbox_files"), output)
     table = flow.refresh(read_table(spark, data_dir, "inbox_arrivals"), output)
     return page_outcomes(table.read()).select(*PAGE_TEXT_COLUMNS, "modification_time")
 
 
 def page_text_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every recognized page, the PDF, the page and the image that it came from, with ids that survive reruns."""
-    texts = _flow(spark, data_dir).process(read_table(spark, data_dir, "inbox_files")).where(F.col("route") == OCR)
-    return lineage_steps(texts).select("path", "page_no", "step", "stage", "ancestor_filename", "ancestor_id", "file_id")
+    texts = _processed(spark, data_dir).where(F.col("route") == OCR)
+    return lineage_steps(texts).select(
+        "path", "page_no", "step", "stage", "ancestor_filename", "ancestor_id", "file_id"
+    )
+
+
+def page_text_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every recognized page's name, type, language, numbers and ancestors as string attributes, one row each."""
+    texts = put_page_attributes(_processed(spark, data_dir).where(F.col("route") == OCR))
+    return attribute_report(texts, identity=["path", "page_no"]).drop("prefix")
+
+
+def page_flow_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many records each stage sends down each route on the way from the inbox to page texts."""
+    return flow_counts(_processed(spark, data_dir))
+
+
+def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What fails on the way from the inbox to page texts, by source, stage and error, to see what to fix first."""
+    return reports.quarantine_summary(_processed(spark, data_dir))
 
 
 def language_demand(spark: SparkSession, data_dir: str) -> DataFrame:

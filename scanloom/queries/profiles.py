@@ -9,7 +9,7 @@ from scanloom.queries.site import installed_profiles, site_languages
 from scanloom.reports import languages as reports
 from scanloom.scratch import scratch_path
 from scanloom.sources import profiles as profile_files
-from scanloom.sources.tables import read_table
+from scanloom.sources.tables import read_spread, read_table
 
 _SAMPLE_GRAMS_SQL = grams_sql("SELECT lang AS id, text FROM language_samples WHERE lang IS NOT NULL")
 
@@ -63,7 +63,7 @@ WHERE freq * 10000 > letters.total"""
 
 
 def adapt_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Retrain three times on the archived texts that are labelled with confidence; each text's label before and after."""
+    """Retrain three times on the confidently labelled archive texts; each text's label before and after."""
     texts = read_table(spark, data_dir, "page_texts")
     return profile_training.adapt_and_publish(_samples(spark, data_dir), texts, scratch_path(spark, "profiles"))
 
@@ -84,7 +84,7 @@ FROM held_out LEFT JOIN best USING (id) WHERE given IS NOT NULL GROUP BY 1, 2"""
 
 def tune_profile_pruning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-fold accuracy and profile size at four pruning shares, to see how far profiles can shrink."""
-    return profile_training.cross_validate_pruning(_samples(spark, data_dir))
+    return profile_training.cross_validate_pruning(read_spread(spark, data_dir, "language_samples"))
 
 
 def profile_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

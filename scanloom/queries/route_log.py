@@ -52,7 +52,9 @@ def write_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     delivery = routes.write_routes(_events(spark, data_dir).distinct(), f"{output}/routes", drop=[ORIGINAL])
     Table(spark, f"{output}/report").replace(delivery.report())
     record = ("stage", "record_id", "parent_id", "filename", "event_time")
-    return routes.read_routes(delivery.table).select("event_id", "route", *record, F.col("error.code").alias("error_code"))
+    return routes.read_routes(delivery.table).select(
+        "event_id", "route", *record, F.col("error.code").alias("error_code")
+    )
 
 
 WRITE_ROUTES_SQL = f"""
@@ -68,8 +70,8 @@ def route_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ROUTE_COUNTS_SQL = f"""
 WITH {EVENTS_SQL}
-SELECT stage, route, count(*) AS records, count(DISTINCT call_id) AS calls, coalesce(sum(size_bytes), 0)::BIGINT AS bytes,
-       min(event_time) AS first_at, max(event_time) AS last_at
+SELECT stage, route, count(*) AS records, count(DISTINCT call_id) AS calls,
+       coalesce(sum(size_bytes), 0)::BIGINT AS bytes, min(event_time) AS first_at, max(event_time) AS last_at
 FROM events GROUP BY stage, route"""
 
 
@@ -110,12 +112,14 @@ def failure_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
 FAILURE_HOTSPOTS_SQL = f"""
 WITH {EVENTS_SQL},
 rates AS (
-    SELECT source, stage, count(*) AS attempts, count(*) FILTER (route = 'failure') AS failures FROM attempts GROUP BY ALL),
+    SELECT source, stage, count(*) AS attempts, count(*) FILTER (route = 'failure') AS failures
+    FROM attempts GROUP BY ALL),
 errors AS (
     SELECT source, stage, error.code AS code FROM attempts WHERE route = 'failure' AND code IS NOT NULL GROUP BY 1, 2, 3
     QUALIFY row_number() OVER (PARTITION BY source, stage ORDER BY count(*) DESC, code) = 1)
 SELECT rates.*, failures / attempts AS failure_rate,
-       failure_rate / nullif(sum(failures) OVER whole_stage / sum(attempts) OVER whole_stage, 0) AS lift, code AS top_error
+       failure_rate / nullif(sum(failures) OVER whole_stage / sum(attempts) OVER whole_stage, 0) AS lift,
+       code AS top_error
 FROM rates LEFT JOIN errors ON rates.source IS NOT DISTINCT FROM errors.source AND rates.stage = errors.stage
 WINDOW whole_stage AS (PARTITION BY rates.stage)"""
 
@@ -222,5 +226,12 @@ def approx_stage_latency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch per source and day, and estimate from those alone how many different records were processed."""
-    stored = Table(spark, scratch_path(spark, "sketches")).replace(sketches.daily_input_sketches(_events(spark, data_dir)))
+    stored = Table(spark, scratch_path(spark, "sketches")).replace(
+        sketches.daily_input_sketches(_events(spark, data_dir))
+    )
     return sketches.distinct_inputs_by_period(stored.read())
+
+
+def worker_clock_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each worker's clock is behind the others', since that distorts every wait and order of events."""
+    return sketches.clock_offsets(_events(spark, data_dir))

@@ -40,7 +40,8 @@ def grams_sql(texts: str) -> str:
     return rf"""
     SELECT id, substr(padded, start, n) AS gram, count(*) AS freq
     FROM (SELECT id, padded, unnest(range(1, length(padded) + 1)) AS start
-          FROM (SELECT id, ' ' || unnest(regexp_extract_all(text, '[\p{{L}}\p{{M}}]+')) || ' ' AS padded FROM ({texts}))),
+          FROM (SELECT id, ' ' || unnest(regexp_extract_all(text, '[\p{{L}}\p{{M}}]+')) || ' ' AS padded
+                FROM ({texts}))),
          range(1, 4) AS lengths(n)
     WHERE start + n - 1 <= length(padded) AND gram <> ' '
     GROUP BY ALL"""

@@ -1,6 +1,7 @@
 """The streaming jobs, replayed over the archived tables with a stop and a restart on the way."""
 
 from collections.abc import Callable
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,7 +81,9 @@ def stream_ocr_images(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_route_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep hourly counts of the records on each stage's routes, with late rows in their own hour."""
-    return monitoring.counts_table(spark, _replay(spark, data_dir, "route_events", monitoring.stream_route_counts)).read()
+    # A replay is in order of arrival, so no event id needs to be remembered for long.
+    output = _replay(spark, data_dir, "route_events", monitoring.stream_route_counts, max_disorder=timedelta(hours=1))
+    return monitoring.counts_table(spark, output).read()
 
 
 STREAM_ROUTE_COUNTS_SQL = f"""
@@ -106,7 +109,8 @@ documents AS (
     SELECT document_id, stated AS page_count, count(*) FILTER (page_no BETWEEN 1 AND stated) AS pages_seen,
            max(first_seen) FILTER (page_no BETWEEN 1 AND stated) AS last_seen
     FROM pages GROUP BY document_id, stated)
-SELECT document_id, page_count, pages_seen, if(page_count >= 1 AND pages_seen = page_count, 'complete', 'waiting') AS status,
+SELECT document_id, page_count, pages_seen,
+       if(page_count >= 1 AND pages_seen = page_count, 'complete', 'waiting') AS status,
        if(status = 'complete', last_seen, NULL) AS completed_at
 FROM documents"""
 

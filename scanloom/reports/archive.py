@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scanloom.functions.distance import edit_distance
 from scanloom.functions.text import count_letters, is_blank
 from scanloom.operators.groups import join_null_safe, latest, top_k
 from scanloom.operators.sequences import BLOCK, blocks_by_number, blocks_by_rank, with_preceding
@@ -12,8 +13,6 @@ RUN_ORDER = ("finished_at", "text_id")
 PAGE_BREAK = "\f"
 
 _PAST_THE_END = 1 << 31
-# Edit distance costs length times band, and most reruns change little, so narrow bands are tried first.
-_EDIT_BANDS = (16, 256)
 
 
 def numbered(texts: DataFrame) -> DataFrame:
@@ -134,8 +133,8 @@ def rerun_changes(texts: DataFrame) -> DataFrame:
     """
     runs = numbered(texts).select(*PAGE, *RUN_ORDER, "language").distinct()
     previous = {"previous": F.struct(*RUN_ORDER, "language")}
-    reruns = with_preceding(blocks_by_rank(runs, PAGE, RUN_ORDER), PAGE, RUN_ORDER, previous).dropna(subset=["previous"])
-    pairs = reruns.select(
+    ordered = with_preceding(blocks_by_rank(runs, PAGE, RUN_ORDER), PAGE, RUN_ORDER, previous)
+    pairs = ordered.dropna(subset=["previous"]).select(
         "text_id",
         F.col("previous.text_id").alias("previous_id"),
         *PAGE,
@@ -149,8 +148,7 @@ def rerun_changes(texts: DataFrame) -> DataFrame:
         .groupBy(*pairs.columns)
         .agg(F.max(F.when(is_later, F.col("text"))).alias("new"), F.max(F.when(~is_later, F.col("text"))).alias("old"))
     )
-    banded = [F.nullif(F.levenshtein("old", "new", band), F.lit(-1)) for band in _EDIT_BANDS]
-    measured = both.withColumn("edit_distance", F.coalesce(*banded, F.levenshtein("old", "new")))
+    measured = both.withColumn("edit_distance", edit_distance("old", "new"))
     longer = F.greatest(F.length("old"), F.length("new"), F.lit(1))
     return measured.select(*pairs.columns, "edit_distance", (F.col("edit_distance") / longer).alias("change_rate"))
 

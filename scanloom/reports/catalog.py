@@ -7,11 +7,15 @@ from scanloom.functions.names import top_folder
 from scanloom.functions.text import strip
 from scanloom.operators.groups import top_k
 from scanloom.operators.language import Languages, resolve_language
-from scanloom.operators.records import FILES, SUCCESS
+from scanloom.operators.records import FAILURE, FILES, SUCCESS
+
+
+def _with_source(records: DataFrame) -> DataFrame:
+    return records.withColumn("source", F.coalesce(top_folder("path"), F.lit("")))
 
 
 def _readable(catalog: DataFrame) -> DataFrame:
-    return catalog.where(F.col("route") == SUCCESS).withColumn("source", F.coalesce(top_folder("path"), F.lit("")))
+    return _with_source(catalog.where(F.col("route") == SUCCESS))
 
 
 def catalog_summary(catalog: DataFrame) -> DataFrame:
@@ -64,3 +68,14 @@ def name_collisions(split: DataFrame, image_hash: Column) -> DataFrame:
         F.max("path").alias("last_path"),
     )
     return names.where(F.col("paths") > 1)
+
+
+def quarantine_summary(records: DataFrame) -> DataFrame:
+    """Per source, stage and `error_code`: the failed `records`, their `documents` and `bytes`, and a path to open."""
+    failures = _with_source(records.where(F.col("route") == FAILURE))
+    return failures.groupBy("source", "stage", F.col("error.code").alias("error_code")).agg(
+        F.count("*").alias("records"),
+        F.count_distinct("path").alias("documents"),
+        F.coalesce(F.sum(F.length("content")), F.lit(0)).alias("bytes"),
+        F.min("path").alias("first_path"),
+    )

@@ -21,7 +21,7 @@ from scanloom.operators.language import (
     validate_language,
 )
 from scanloom.operators.options import resolve_options
-from scanloom.operators.profiles import count_grams
+from scanloom.operators.profiles import count_trigrams
 from scanloom.operators.records import OCR, parent
 from scanloom.operators.sequences import BLOCK, blocks_by_number, with_preceding
 from scanloom.reports.archive import PAGE, RUN_ORDER, current_pages, numbered
@@ -62,7 +62,9 @@ def document_languages(texts: DataFrame, detector: Detector) -> DataFrame:
 
 def language_runs(texts: DataFrame, detector: Detector) -> DataFrame:
     """Cut each document into maximal runs of pages in one language. Missing and undetected pages break no run."""
-    pages = detected_pages(texts, detector).dropna(subset=["detected"]).select(*PAGE, F.col("detected").alias("language"))
+    pages = detected_pages(texts, detector).dropna(subset=["detected"]).select(
+        *PAGE, F.col("detected").alias("language")
+    )
     blocks = blocks_by_number(materialize(pages, "pages"), "page_no")
     ordered = {"keys": ["document_id"], "order": ["page_no"]}
     neighbours = with_preceding(blocks, **ordered, maxima={"previous": F.struct("page_no", "language")})
@@ -76,7 +78,7 @@ def language_runs(texts: DataFrame, detector: Detector) -> DataFrame:
 
 
 def missing_language_packs(images: DataFrame, languages: Languages) -> DataFrame:
-    """The file-name tags that fall back to the default, with the `reason`: `wrong_case`, `no_pack` or `unknown_code`."""
+    """The tags that fall back to the default, with the `reason`: `wrong_case`, `no_pack` or `unknown_code`."""
     resolved = resolve_language(images, languages, "regex")
     tags = (
         resolved.where(F.col("raw_code").isNotNull() & (F.col("language_origin") == DEFAULT))
@@ -123,7 +125,9 @@ def profile_coverage(profiles: DataFrame, samples: DataFrame, languages: Languag
     mentions = (
         profiles.select("lang", F.lit("gram").alias("kind"))
         .unionByName(samples.select("lang", F.lit("sample").alias("kind")))
-        .unionByName(languages.codes.where("supported").select(F.col("iso1").alias("lang"), F.lit("code").alias("kind")))
+        .unionByName(
+            languages.codes.where("supported").select(F.col("iso1").alias("lang"), F.lit("code").alias("kind"))
+        )
     )
     labels = (
         mentions.dropna(subset=["lang"])
@@ -148,13 +152,15 @@ def frequent_trigrams(texts: DataFrame, profiles: DataFrame, codes: DataFrame, m
     Counting goes through the vocabulary, which is so much smaller than the text that exact counts cost less than
     feeding every occurrence to a sketch.
     """
-    counts = count_grams(texts.select("text_id", "language", "text").distinct(), ["language"], lengths=(3,))
+    counts = count_trigrams(texts.select("text_id", "language", "text").distinct(), ["language"])
     totals = counts.groupBy("language").agg(F.sum("freq").alias("total"))
     frequent = counts.join(totals, "language").where(F.col("freq") >= F.col("total") * min_share)
     installed = profiles.join(codes, F.col("lang") == F.col("iso1")).select(F.col("iso3").alias("language"), "gram")
     marked = frequent.join(installed.distinct().withColumn("found", F.lit(True)), ["language", "gram"], "left")
     return marked.select(
-        "language", "gram", F.col("freq").alias("estimated_freq"), "total", F.col("found").isNotNull().alias("in_profile")
+        "language", "gram", F.col("freq").alias(
+            "estimated_freq"
+        ), "total", F.col("found").isNotNull().alias("in_profile")
     )
 
 

@@ -172,7 +172,10 @@ def queue_backlog(
     records = (
         events.where(is_attempt() | (F.col("route") == FILES))
         .groupBy("record_id")
-        .agg(_first_made("stage", "size_bytes").alias("made"), F.min(F.when(is_attempt(), F.col("event_time"))).alias("taken"))
+        .agg(
+            _first_made("stage", "size_bytes").alias("made"),
+            F.min(F.when(is_attempt(), F.col("event_time"))).alias("taken"),
+        )
         .dropna(subset=["made"])
     )
     left_at = F.when(F.col("taken").isNotNull(), F.greatest("taken", "made.event_time"))

@@ -5,8 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scanloom.functions.times import utc_date
-from scanloom.reports.route_log import attempts, is_attempt
+from scanloom.functions.times import millis_between, utc_date
+from scanloom.reports.route_log import attempts, distinct_events, is_attempt
+from scanloom.scratch import materialize
 
 QUANTILES = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
 # A rank error of at most 1 / 2,000.
@@ -26,6 +27,22 @@ def stage_latency(events: DataFrame) -> DataFrame:
     )
 
 
+def clock_offsets(events: DataFrame) -> DataFrame:
+    """Per worker, the median `lag_ms` from its clock to the log's, and `behind_ms`, the excess over a typical worker's.
+
+    Medians are unmoved by the rows that reach the log days late, and every worker has one vote, however busy it is.
+    """
+    lags = distinct_events(
+        events.dropna(subset=["worker"]), "worker", millis_between("event_time", "logged_at").alias("lag")
+    )
+    workers = lags.groupBy("worker").agg(
+        F.count("*").alias("events"), F.approx_percentile("lag", 0.5, QUANTILE_ACCURACY).alias("lag_ms")
+    )
+    workers = materialize(workers, "workers")
+    typical = workers.agg(F.approx_percentile("lag_ms", 0.5, QUANTILE_ACCURACY)).scalar()
+    return workers.withColumn("behind_ms", F.col("lag_ms") - typical)
+
+
 def daily_input_sketches(events: DataFrame) -> DataFrame:
     """A `sketch` of the attempted records per `source` and `day`. Repeated rows don't change a sketch."""
     return (

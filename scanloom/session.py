@@ -1,4 +1,7 @@
-"""The Spark session that the command line runs on."""
+"""The Spark settings that the jobs run best with."""
+
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -27,3 +30,19 @@ def build_session(name: str = "scanloom", master: str | None = None, settings: d
     """Start or join a session with the recommended settings; `settings` override them."""
     builder = SparkSession.builder.appName(name).config(map=SETTINGS | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for a while. A stream that is started meanwhile keeps them."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -33,7 +33,9 @@ def _check(files: DataFrame) -> DataFrame:
     reason = F.coalesce(*(F.when(~passed.eqNullSafe(True), name) for name, passed in checks.items()))
     lang = F.try_variant_get("json.name", "$", "string")
     return parsed.select(
-        "file_name", F.inline(F.array(F.struct(lang.alias("lang"), "json.n_words", "json.freq", reason.alias("reason"))))
+        "file_name", F.inline(
+            F.array(F.struct(lang.alias("lang"), "json.n_words", "json.freq", reason.alias("reason")))
+        )
     )
 
 

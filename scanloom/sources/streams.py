@@ -19,7 +19,9 @@ _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content
 _ANY_AGE = "36500d"
 
 
-def _reader(spark: SparkSession, schema: StructType | str, max_files: int | None, max_bytes: int | None) -> DataStreamReader:
+def _reader(
+    spark: SparkSession, schema: StructType | str, max_files: int | None, max_bytes: int | None
+) -> DataStreamReader:
     reader = spark.readStream.schema(schema).option("maxFileAge", _ANY_AGE)
     if max_bytes is not None:
         return reader.option("maxBytesPerTrigger", max_bytes)

@@ -31,6 +31,21 @@ SCHEMAS = {
     "documents": "doc_id bigint, text string",
 }
 
+# Cutting a scan task into more pieces than this costs more in tasks and output files than it gains.
+MAX_SPREAD = 4
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+
+
+def scan_tasks(table: DataFrame) -> int:
+    """The number of tasks that Spark reads a table with, which grows with its bytes. No row is read to find out."""
+    return table.rdd.getNumPartitions()
+
+
+def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table for costly work on each row. It is dealt out only if it would leave half the cores idle."""
+    table, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    tasks = scan_tasks(table)
+    return table.repartition(min(cores, tasks * MAX_SPREAD)) if 0 < tasks <= cores // 2 else table

@@ -19,12 +19,13 @@ from scanloom.plans.ocr_runs import OcrJob
 from scanloom.plans.page_text import PageTextFlow
 from scanloom.sinks.routes import routed_table
 from scanloom.sinks.table import Table
+from scanloom.streaming.copies import drop_copies
 from scanloom.streaming.runner import start_stream
 
 
 def _once(deliveries: DataFrame) -> DataFrame:
     # With the path in the key, two files whose ids were hashed alike stay two deliveries.
-    return deliveries.where(is_visible("path")).dropDuplicates(["arrival_id", "path"])
+    return drop_copies(deliveries.where(is_visible("path")), ["arrival_id", "path"])
 
 
 def stream_file_intake(deliveries: DataFrame, output: str, keep_running: bool = False) -> StreamingQuery:
@@ -63,7 +64,9 @@ def stream_catalog(
 
     The state holds each path's newest entry, so a batch writes only its own paths and never reads the table.
     """
-    entries = pdf_catalog(file_records(deliveries), parser).select("path", *VERSION, "length", "route", "error", *FIELDS)
+    entries = pdf_catalog(file_records(deliveries), parser).select(
+        "path", *VERSION, "length", "route", "error", *FIELDS
+    )
     table = catalog_table(deliveries.sparkSession, output)
     return start_stream(latest(entries, ["path"], VERSION), output, table.append, keep_running, mode="update")
 
@@ -72,11 +75,15 @@ def catalog_table(spark: SparkSession, output: str) -> Table:
     return Table(spark, f"{output}/catalog", key=("path",))
 
 
-def stream_page_text(deliveries: DataFrame, output: str, flow: PageTextFlow, keep_running: bool = False) -> StreamingQuery:
+def stream_page_text(
+    deliveries: DataFrame, output: str, flow: PageTextFlow, keep_running: bool = False
+) -> StreamingQuery:
     """Append each delivery's texts and failures to their routes in `<output>/pages`. Its pages appear together."""
     flow.options.check(flow.languages)
     pages = routed_table(deliveries.sparkSession, f"{output}/pages")
-    return start_stream(_once(deliveries), output, lambda batch, label: pages.append(flow.process(batch), label), keep_running)
+    return start_stream(
+        _once(deliveries), output, lambda batch, label: pages.append(flow.process(batch), label), keep_running
+    )
 
 
 def stream_ocr(images: DataFrame, output: str, ocr: OcrJob, keep_running: bool = False) -> StreamingQuery:

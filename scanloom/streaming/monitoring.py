@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -11,6 +11,7 @@ from scanloom.operators.records import FILES
 from scanloom.reports.archive import PAGE, document_completion
 from scanloom.reports.route_log import is_attempt
 from scanloom.sinks.table import Table
+from scanloom.streaming.copies import drop_copies
 from scanloom.streaming.runner import start_stream
 
 LATE_AFTER_SECONDS = HOUR_SECONDS
@@ -19,6 +20,9 @@ MAX_CLOCK_GAP = timedelta(hours=24)
 # An attempt belongs to a made record if it is this much later; a slow clock can make it look earlier.
 MIN_WAIT, MAX_WAIT = timedelta(minutes=-5), timedelta(hours=24)
 
+# Copies agree in both columns, and having the time in the key lets a watermark clear it.
+_EVENT_KEY = ("event_id", "logged_at")
+
 
 def _seconds(span: timedelta) -> str:
     return f"{int(span.total_seconds())} seconds"
@@ -38,9 +42,9 @@ def stream_route_counts(
     """
     rows = events.select("event_id", "logged_at", "event_time", "stage", "route", "size_bytes")
     if max_disorder is None:
-        rows = rows.dropDuplicates(["event_id"])
+        rows = drop_copies(rows, ["event_id"])
     else:
-        rows = rows.withWatermark("logged_at", _seconds(max_disorder)).dropDuplicates(["event_id", "logged_at"])
+        rows = drop_copies(rows.withWatermark("logged_at", _seconds(max_disorder)), _EVENT_KEY)
     counts = rows.groupBy(utc_hour("event_time").alias("hour_start"), "stage", "route").agg(
         F.count("*").alias("records"),
         F.sum(F.coalesce("size_bytes", F.lit(0))).alias("bytes"),
@@ -77,11 +81,12 @@ def stream_document_completion(texts: DataFrame, output: str, keep_running: bool
 
 
 def _pairs(events: DataFrame, salts: int) -> DataFrame:
-    def side(rows: DataFrame, name: str) -> DataFrame:
-        return rows.select("record_id", "event_id", "stage", "route", "event_time", "logged_at", "salt").alias(name)
+    def side(name: str, belongs: Column, salt: Column) -> DataFrame:
+        rows = events.where(belongs).select("record_id", "event_id", "stage", "route", "event_time", "logged_at")
+        return drop_copies(rows, _EVENT_KEY).withColumn("salt", salt).alias(name)
 
-    made = side(events.where(F.col("route") == FILES).withColumn("salt", F.explode(F.lit(list(range(salts))))), "made")
-    attempt = side(events.where(is_attempt()).withColumn("salt", F.pmod(F.hash("event_id"), F.lit(salts))), "attempt")
+    made = side("made", F.col("route") == FILES, F.explode(F.lit(list(range(salts)))))
+    attempt = side("attempt", is_attempt(), F.pmod(F.hash("event_id"), F.lit(salts)))
 
     def later_by(clock: str, least: timedelta, most: timedelta):
         bounds = (F.expr(f"made.{clock} + INTERVAL {_seconds(span)}") for span in (least, most))
@@ -122,9 +127,8 @@ def stream_queue_waits(
     waits, set_aside = Table(spark, f"{output}/waits"), Table(spark, f"{output}/set_aside")
     ordered = events.withWatermark("logged_at", _seconds(max_disorder))
     timely = F.abs(micros_between("event_time", "logged_at")) <= MAX_CLOCK_GAP // timedelta(microseconds=1)
-    key = ["event_id", "logged_at"]
-    pairs = _pairs(ordered.where(timely).dropDuplicates(key), salts)
-    untimely = ordered.where(~timely).dropDuplicates(key)
+    pairs = _pairs(ordered.where(timely), salts)
+    untimely = drop_copies(ordered.where(~timely), _EVENT_KEY)
     both = pairs.select(F.struct("*").alias("pair")).unionByName(
         untimely.select(F.struct("*").alias("event")), allowMissingColumns=True
     )

@@ -8,23 +8,44 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from scanloom.scratch import scratch_path
+from scanloom.session import STREAM_SETTINGS, changed_settings
 from scanloom.sources.streams import stream_table
+from scanloom.sources.tables import scan_tasks
 
 MIN_SLICES = 2
 SLICE_ROWS = 100_000_000
+# A stream keeps the partitions that it started with, and adaptive execution can't merge the idle ones.
+PARTITIONS_PER_SCAN_TASK = 3
+# A partition's state stays on the heap up to this many rows, and goes to RocksDB beyond.
+MAX_HEAP_STATE_ROWS = 500_000
+
+
+def _settings(rows: DataFrame, count: int) -> dict[str, str]:
+    most = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = min(most, PARTITIONS_PER_SCAN_TASK * max(1, scan_tasks(rows)))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        # The next slice clears outdated state anyway, so no empty batch needs to.
+        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+        **(STREAM_SETTINGS if count > partitions * MAX_HEAP_STATE_ROWS else {}),
+    }
 
 
 def replay(rows: DataFrame, time: str, start_job: Callable[[DataFrame], StreamingQuery]) -> None:
-    """Feed all rows, unchanged, to a job in slices of the `time` column, oldest first.
+    """Feed all rows of a table, unchanged, to a job in slices of the `time` column, oldest first.
 
     The job is started for each slice, drains it as one batch and stops; the next start goes on from its checkpoint.
+    It must not hold rows back until a watermark passes them, since nothing follows the last slice.
     """
     spark = rows.sparkSession
     landing = scratch_path(spark, "landing")
     count, first, last = rows.agg(F.count("*"), F.min(F.unix_micros(time)), F.max(F.unix_micros(time))).first()
     slices = max(MIN_SLICES, math.ceil(count / SLICE_ROWS))
     first, width = first or 0, ((last or 0) - (first or 0)) // slices + 1
+    settings = _settings(rows, count)
     for start in range(first, first + slices * width, width):
         inside = F.col(time).between(F.timestamp_micros(F.lit(start)), F.timestamp_micros(F.lit(start + width - 1)))
         rows.where(inside).write.mode("append").parquet(landing)
-        start_job(stream_table(spark, landing, rows.schema, max_files=None)).awaitTermination()
+        with changed_settings(spark, settings):
+            query = start_job(stream_table(spark, landing, rows.schema, max_files=None))
+        query.awaitTermination()

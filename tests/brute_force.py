@@ -63,7 +63,16 @@ def _literal(data: bytes, position: int) -> tuple[bytes, int]:
         if byte == b"\\":
             escape = re.match(rb"(?s)[0-7]{1,3}|\r\n|.", data[position : position + 3])[0]
             position += len(escape)
-            named = {b"n": b"\n", b"r": b"\r", b"t": b"\t", b"b": b"\b", b"f": b"\f", b"\n": b"", b"\r": b"", b"\r\n": b""}
+            named = {
+                b"n": b"\n",
+                b"r": b"\r",
+                b"t": b"\t",
+                b"b": b"\b",
+                b"f": b"\f",
+                b"\n": b"",
+                b"\r": b"",
+                b"\r\n": b"",
+            }
             byte = bytes([int(escape, 8) % 256]) if escape[0] in b"01234567" else named.get(escape, escape)
         elif byte == b"\r":
             byte, position = b"\n", position + (data[position] == 10)
@@ -173,7 +182,10 @@ def logged_attributes(file: dict) -> list[dict]:
         values = {"filename": name_of(file["path"]), "pdf.page.count": str(entry["page_count"])}
         values |= {f"pdf.{name}": entry[name] for name in (*TEXT_FIELDS, "trapped")}
         values |= {key: date and date.isoformat().replace("+00:00", "Z") for key, date in dates.items()}
-    logged = [{"path": file["path"], "route": entry["route"], "attribute": key, "value": value} for key, value in values.items()]
+    logged = [
+        {"path": file["path"], "route": entry["route"], "attribute": key, "value": value}
+        for key, value in values.items()
+    ]
     return logged if is_visible(file["path"]) else []
 
 
@@ -314,14 +326,21 @@ class Site:
         return list({row[once_per]: row for row in table}.values()) if once_per else table
 
     def attempts(self) -> list[dict]:
-        return [row for row in self.table("route_events", "event_id") if row["route"] in ("success", "original", "failure")]
+        return [
+            row for row in self.table("route_events", "event_id") if row["route"] in ("success", "original", "failure")
+        ]
 
     def current_versions(self, *tables: str) -> list[dict]:
         versions = grouped((row for name in tables for row in self.table(name)), lambda row: row["path"])
-        return [max(rows, key=lambda row: (row["modification_time"], row.get("arrival_id", -math.inf))) for rows in versions.values()]
+        return [
+            max(rows, key=lambda row: (row["modification_time"], row.get("arrival_id", -math.inf)))
+            for rows in versions.values()
+        ]
 
     def detect(self, text: str | None) -> str | None:
-        return next((self.supported[lang] for lang, _, prob in self.rank(text) if prob >= 0.1 and lang in self.supported), None)
+        return next(
+            (self.supported[lang] for lang, _, prob in self.rank(text) if prob >= 0.1 and lang in self.supported), None
+        )
 
     def language(self, name: str | None, attributes: dict | None = None, mode: str = "regex") -> tuple[str, str]:
         found = re.search(r".*[-|_](\w{2,3})[-|_]\d{5}\.\w{3,4}", name or "", re.ASCII)
@@ -341,13 +360,20 @@ class Site:
             return [failed | {"page_no": 0, "stage": "split", "filename": name_of(file["path"])}]
         results = []
         for page in pages:
-            row, tif, text = failed | {"page_no": page["page_no"]}, renamed(page["filename"], "tif"), spelled(page["pixels"])
+            row, tif, text = failed | {
+                "page_no": page["page_no"]
+            }, renamed(page["filename"], "tif"), spelled(page["pixels"])
             if not page["whole"]:
                 results.append(row | {"stage": "rasterize", "filename": page["filename"]})
             elif text is None:
                 results.append(row | {"stage": "ocr", "filename": tif})
             else:
-                read = {"route": "ocr", "filename": renamed(tif, "txt"), "language": self.language(tif)[0], "text": text}
+                read = {
+                    "route": "ocr",
+                    "filename": renamed(tif, "txt"),
+                    "language": self.language(tif)[0],
+                    "text": text,
+                }
                 results.append(row | {"stage": "ocr"} | read)
         return results
 
@@ -361,7 +387,23 @@ class Site:
         text = spelled(frames[0][2]) if frames else None
         error = "bad_option" if None in modes.values() else "unreadable" if text is None else None
         if error:
-            return {"source_id": image["file_id"], "route": "failure", "error_code": error, **pick(image, "filename mime_type")}
+            return {
+                "source_id": image["file_id"],
+                "route": "failure",
+                "error_code": error,
+                **pick(image, "filename mime_type"),
+            }
         language, origin = self.language(image["filename"], attributes, mode)
-        made = {"filename": renamed(image["filename"] or image["file_id"], "txt"), "mime_type": "text/plain", "text": text}
-        return {"source_id": image["file_id"], "route": "ocr", "language": language, "language_origin": origin, **made, **modes}
+        made = {
+            "filename": renamed(image["filename"] or image["file_id"], "txt"),
+            "mime_type": "text/plain",
+            "text": text,
+        }
+        return {
+            "source_id": image["file_id"],
+            "route": "ocr",
+            "language": language,
+            "language_origin": origin,
+            **made,
+            **modes,
+        }

@@ -34,7 +34,8 @@ def image(text: str | bytes, missing: int = 0) -> bytes:
 
 def revision(objects: dict[int, bytes], trailer: bytes | None = b"/Root 1 0 R /Info 3 0 R") -> bytes:
     body = b"".join(b"%d 0 obj\n%s\nendobj\n" % item for item in objects.items())
-    return body + (b"" if trailer is None else b"xref\n0 1\n0000000000 65535 f \ntrailer\n<< %s >>\nstartxref\n0\n%%%%EOF\n" % trailer)
+    ending = b"xref\n0 1\n0000000000 65535 f \ntrailer\n<< %s >>\nstartxref\n0\n%%%%EOF\n"
+    return body + (b"" if trailer is None else ending % trailer)
 
 
 def _objects(pages, info: bytes, count: int | None) -> dict[int, bytes]:
@@ -43,7 +44,9 @@ def _objects(pages, info: bytes, count: int | None) -> dict[int, bytes]:
     return {1: b"<< /Type /Catalog /Pages 2 0 R >>", 2: tree, 3: b"<<%s>>" % info, **images}
 
 
-def pdf(*pages: str | bytes, info: bytes = b"", count: int | None = None, extra: dict | None = None, **trailer) -> bytes:
+def pdf(
+    *pages: str | bytes, info: bytes = b"", count: int | None = None, extra: dict | None = None, **trailer
+) -> bytes:
     """A PDF with a page image per text. Object 1 is its catalog, 2 its page tree and 3 its Info."""
     return b"%PDF-1.4\n" + revision(_objects(pages, info, count) | (extra or {}), **trailer)
 
@@ -65,7 +68,9 @@ def tiff(*frames: str | bytes, order: str = "<") -> bytes:
     for index, text in enumerate(frames, start=1):
         data, start = pixels(text), len(out) + 2 + 4 * 12 + 4
         tags = {256: WIDTH, 257: len(data) // WIDTH, 273: start, 279: len(data)}
-        out += struct.pack(f"{order}H", 4) + b"".join(struct.pack(f"{order}HHII", tag, 4, 1, value) for tag, value in tags.items())
+        out += struct.pack(f"{order}H", 4) + b"".join(
+            struct.pack(f"{order}HHII", tag, 4, 1, value) for tag, value in tags.items()
+        )
         out += struct.pack(f"{order}I", 0 if index == len(frames) else start + len(data)) + data
     return out
 
@@ -75,13 +80,22 @@ def file_row(path: str, content: bytes | None, modified: str = "2024-02-10 08:00
 
 
 def delivery(arrival_id: int, path: str, content: bytes | None, modified: str = "2024-03-05 08:00") -> dict:
-    return file_row(path, content, modified, arrival_id=arrival_id, seen_at=at(f"2024-03-{1 + arrival_id % 28:02d} 12:00"))
+    return file_row(
+        path, content, modified, arrival_id=arrival_id, seen_at=at(f"2024-03-{1 + arrival_id % 28:02d} 12:00")
+    )
 
 
 def image_row(file_id: str, filename: str | None, content: bytes | None, day: int = 3, **attributes) -> dict:
     named = {key.replace("_", "."): value for key, value in attributes.items()}
     queued = at(f"2024-03-{day:02d} 23:30")
-    return {"file_id": file_id, "filename": filename, "content": content, "mime_type": "image/tiff", "attributes": named, "queued_at": queued}
+    return {
+        "file_id": file_id,
+        "filename": filename,
+        "content": content,
+        "mime_type": "image/tiff",
+        "attributes": named,
+        "queued_at": queued,
+    }
 
 
 def arrow_table(name: str, table_rows: list[dict]) -> pa.Table:

@@ -1,12 +1,12 @@
 import os
-from contextlib import contextmanager
+from functools import partial
 
 import pytest
 from pyspark import cloudpickle
 
 import tests
 from scanloom.queries.site import site_languages
-from scanloom.session import build_session
+from scanloom.session import build_session, changed_settings
 from tests.brute_force import Site
 from tests.odd_tables import write_odd_tables
 
@@ -33,21 +33,7 @@ def away_from_utc(spark):
 @pytest.fixture
 def settings(spark):
     """A context manager that changes session settings for a while."""
-
-    @contextmanager
-    def changed(values: dict[str, str]):
-        before = {key: spark.conf.get(key, None) for key in values}
-        try:
-            for key, value in values.items():
-                spark.conf.set(key, value)
-            yield
-        finally:
-            for key, value in before.items():
-                spark.conf.unset(key)
-                if value is not None:
-                    spark.conf.set(key, value)
-
-    return changed
+    return partial(changed_settings, spark)
 
 
 @pytest.fixture(scope="session")

@@ -33,16 +33,24 @@ def odd_pdfs() -> dict[str, bytes | None]:
     return {
         "a/box1/plain_fr.pdf": pdf("un", "", "trois", info=b"/Title(Plain)/Producer(P 1)/Keywords( A;b , a,,\tB )"),
         "b/box2/plain_fr.pdf": pdf("un", "deux", info=b"/Title()/Author( )/Producer(P 1)/Trapped/True"),
-        "a/box1/escapes-DE.PDF": pdf("x", info=rb"/Title(a\(b\)\\ \n\t\101\7\0053\400 \q)/Author(one (two (three)) end)"),
+        "a/box1/escapes-DE.PDF": pdf(
+            "x", info=rb"/Title(a\(b\)\\ \n\t\101\7\0053\400 \q)/Author(one (two (three)) end)"
+        ),
         "a/box1/lines.pdf": pdf("x", info=b"/Title(a\\\nb\\\r\nc\rd\r\ne\nf)/Subject <4 869\n7>/Creator<>"),
-        "a/box1/wide_deu.pdf": pdf("x", info=rb"/Title<feff00e9d840dc13>/Author(\376\377\000A\001\()/Keywords<FEFF0130003B03A303A3>"),
-        "a/box1/broken-wide.pdf": pdf("x", info=b"/Title<FEFFD8000041>/Author<FEFF004100>/Subject<FEFFDC00FFFE>/Creator<FEFF>"),
+        "a/box1/wide_deu.pdf": pdf(
+            "x", info=rb"/Title<feff00e9d840dc13>/Author(\376\377\000A\001\()/Keywords<FEFF0130003B03A303A3>"
+        ),
+        "a/box1/broken-wide.pdf": pdf(
+            "x", info=b"/Title<FEFFD8000041>/Author<FEFF004100>/Subject<FEFFDC00FFFE>/Creator<FEFF>"
+        ),
         "a/box1/decoys.pdf": pdf(
             "3 0 obj << /Title (pixels) >> endobj trailer << /Root 9 0 R /Encrypt 1 0 R >>",
             info=b"/Subject(/Title (inside) >> endobj /Type /ObjStm)/Extra<</Title(nested)>>/TitleX(no)/Title(Real)",
             extra={7: decoy, 13: decoy, 21: decoy},
         ),
-        "a/box1/indirect.pdf": pdf("x", info=b"/Title 8 0 R/Author 9 0 R/Subject null/Trapped(True)", extra={8: b"(Far)"}),
+        "a/box1/indirect.pdf": pdf(
+            "x", info=b"/Title 8 0 R/Author 9 0 R/Subject null/Trapped(True)", extra={8: b"(Far)"}
+        ),
         "a/box1/updated|es.pdf": pdf("uno", info=b"/Title(Old)/Author(Gone)")
         + revision({3: b"<</Title(New)>>", 2: b"<</Type/Pages/Count 2>>", 30: image("dos")}),
         "a/box1/no-info.pdf": pdf("x", info=b"/Title(Unused)", trailer=b"/Root 1 0 R"),
@@ -80,10 +88,18 @@ def odd_pdfs() -> dict[str, bytes | None]:
 
 
 def _inbox_files() -> list[dict]:
-    times = ["2024-02-29 00:00", "2024-02-29 00:00:00.000001", "2024-01-16 00:00", "2024-01-15 23:59:59", "2024-04-01 00:00"]
+    times = [
+        "2024-02-29 00:00",
+        "2024-02-29 00:00:00.000001",
+        "2024-01-16 00:00",
+        "2024-01-15 23:59:59",
+        "2024-04-01 00:00",
+    ]
     files = [file_row(path, content) for path, content in odd_pdfs().items()]
     edges = zip([*times, times[0], times[0]], [1000, 10000, 5000, 5000, 5000, 999, 10001])
-    return files + [file_row(f"d/box{index}/e.pdf", pdf("e"), time) | {"length": size} for index, (time, size) in enumerate(edges)]
+    return files + [
+        file_row(f"d/box{index}/e.pdf", pdf("e"), time) | {"length": size} for index, (time, size) in enumerate(edges)
+    ]
 
 
 def _inbox_arrivals() -> list[dict]:
@@ -100,15 +116,43 @@ def _inbox_arrivals() -> list[dict]:
         delivery(27, "new/dotless", pdf("b"), "2024-03-01 00:00"),
         delivery(28, "new/unread.pdf", None),
     ]
-    hot = [delivery(100 + index, "new/hot_de.pdf", pdf(f"v{index}"), f"2024-03-0{1 + index % 3} 00:00") for index in range(12)]
+    hot = [
+        delivery(100 + index, "new/hot_de.pdf", pdf(f"v{index}"), f"2024-03-0{1 + index % 3} 00:00")
+        for index in range(12)
+    ]
     return arrivals + hot + arrivals[:3] + [hot[0]] * 10
 
 
 def _page_images(chance: random.Random) -> list[dict]:
-    names = [None, "", "dotless", ".env", "a.", " a . TIFF ", "s_FR_00001.tif", "s|de|00003.png", "s_xyz_00001.tif", "s_fa_00001.jpeg"]
-    names += ["a_de_00001.pdf_fr_00002.tif", "s_fra_100000.tif", "s_zh_00001.tif", "x_de_00001.tif\ny_fr_00001.tif", "s_ру_00001.tif"]
+    names = [
+        None,
+        "",
+        "dotless",
+        ".env",
+        "a.",
+        " a . TIFF ",
+        "s_FR_00001.tif",
+        "s|de|00003.png",
+        "s_xyz_00001.tif",
+        "s_fa_00001.jpeg",
+    ]
+    names += [
+        "a_de_00001.pdf_fr_00002.tif",
+        "s_fra_100000.tif",
+        "s_zh_00001.tif",
+        "x_de_00001.tif\ny_fr_00001.tif",
+        "s_ру_00001.tif",
+    ]
     names += [f"{prose(chance, lang, 3)}{tag}_00001.tif" for lang in SYLLABLES for tag in ("", "_fr", "_qq")]
-    contents = [None, b"", b"II*\x00", tiff("cut")[:-3], tiff("first", "second is cut")[:-2], tiff(b"\xc3\x28"), tiff("")]
+    contents = [
+        None,
+        b"",
+        b"II*\x00",
+        tiff("cut")[:-3],
+        tiff("first", "second is cut")[:-2],
+        tiff(b"\xc3\x28"),
+        tiff(""),
+    ]
     contents += [tiff("one", b"\xfe", "three", order=">")] + [tiff(prose(chance, lang, 12)) for lang in SYLLABLES] * 3
     values = {
         "psm": [None, "+6", "03", "-0", "13", "14", "3.0", "", " 3", "٣", "99999999999", "4\n", *["6"] * 20],
@@ -127,7 +171,9 @@ def _page_images(chance: random.Random) -> list[dict]:
     images = []
     for index in range(130):
         attributes = {key: chance.choice(options) for key, options in values.items() if chance.random() < 0.5}
-        row = image_row(f"image{index}", names[index % len(names)], chance.choice(contents), 13 + index % 3, **attributes)
+        row = image_row(
+            f"image{index}", names[index % len(names)], chance.choice(contents), 13 + index % 3, **attributes
+        )
         images.append(row | ({"attributes": None, "mime_type": None} if index % 13 == 0 else {}))
     return images
 
@@ -142,12 +188,20 @@ def _page_texts(chance: random.Random) -> list[dict]:
             {
                 "text_id": text_id,
                 "document_id": document,
-                "filename": chance.choice([f"{prose(chance, lang, 2)}_00001.txt", "a/b.txt", "é" * 130, "50% #1.txt", ""]),
+                "filename": chance.choice(
+                    [f"{prose(chance, lang, 2)}_00001.txt", "a/b.txt", "é" * 130, "50% #1.txt", ""]
+                ),
                 "source": chance.choice([None, "", "hot", "hot", "cold"]),
-                "page_no": 1 + text_id % 2 if is_small else chance.choice([None, -1, 0, 65535, 65536, 65538, *range(1, 12)]),
-                "page_count": chance.choice([None, 2, 2, 1, 0]) if is_small else {0: 65540, 1: None, 2: -4}.get(document, chance.randint(5, 9)),
+                "page_no": 1 + text_id % 2 if is_small else chance.choice(
+                    [None, -1, 0, 65535, 65536, 65538, *range(1, 12)]
+                ),
+                "page_count": chance.choice([None, 2, 2, 1, 0]) if is_small else {0: 65540, 1: None, 2: -4}.get(
+                    document, chance.randint(5, 9)
+                ),
                 "language": chance.choice(["eng", "eng", "fra", "num"]),
-                "text": chance.choice(ODD_TEXTS[:-2]) if chance.random() < 0.2 else prose(chance, lang, chance.randint(1, 60)),
+                "text": chance.choice(ODD_TEXTS[:-2]) if chance.random() < 0.2 else prose(
+                    chance, lang, chance.randint(1, 60)
+                ),
                 "finished_at": at("2024-03-04 23:00") + timedelta(hours=chance.randint(0, 3)),
             }
         )
@@ -156,7 +210,9 @@ def _page_texts(chance: random.Random) -> list[dict]:
 
 def _route_events(chance: random.Random) -> list[dict]:
     def event(record: int, route: str, parent: int | None = None, **fixed) -> dict:
-        time = at("2024-03-04 22:00") + timedelta(minutes=5 * chance.randint(0, 900), microseconds=chance.choice([0, 0, 1, 1500]))
+        time = at("2024-03-04 22:00") + timedelta(
+            minutes=5 * chance.randint(0, 900), microseconds=chance.choice([0, 0, 1, 1500])
+        )
         late = chance.choice([0, 0, 0, 1, 3600, 3601, -300, 86400, 86401, -86400, -90000])
         return {
             "call_id": chance.randint(0, 500),
@@ -174,12 +230,21 @@ def _route_events(chance: random.Random) -> list[dict]:
             "error": chance.choice([None, *({"code": code, "message": "m"} for code in (None, "a", "b"))]),
         } | fixed
 
-    events = [event(chance.randint(-5, 150), chance.choice(["success", "original", "failure", "failure"])) for _ in range(500)]
+    events = [
+        event(chance.randint(-5, 150), chance.choice(["success", "original", "failure", "failure"])) for _ in range(500)
+    ]
     events += [event(7, "failure") for _ in range(150)]
     for _ in range(300):
         record = chance.randint(0, 260)
-        events.append(event(record, chance.choice(["files", "files", "ocr"]), chance.choice([None, 3, 999, chance.randint(-5, 260)])))
-    events += [event(1001 + depth, "files", 1000 + depth, worker="worker-03" if depth in (2, 9) else None) for depth in range(45)]
+        events.append(
+            event(
+                record, chance.choice(["files", "files", "ocr"]), chance.choice([None, 3, 999, chance.randint(-5, 260)])
+            )
+        )
+    events += [
+        event(1001 + depth, "files", 1000 + depth, worker="worker-03" if depth in (2, 9) else None)
+        for depth in range(45)
+    ]
     events += [event(2000, "files", 2000), event(2001, "ocr", 2000), event(3000, "", 3001), event(3001, "FILES", 3000)]
     events += [event(4000, "success", stage="script")]
     events = [row | {"event_id": event_id} for event_id, row in enumerate(events)]
@@ -190,7 +255,9 @@ def _route_events(chance: random.Random) -> list[dict]:
 
 def _language_samples(chance: random.Random) -> list[dict]:
     texts = [(lang, prose(chance, lang, chance.randint(1, 40))) for lang in [*SYLLABLES, "en", "en"] * 15]
-    texts += [(label, text) for text in ODD_TEXTS for label in (None, "en", "EN")] + [("a/..", "odd label"), ("mute", "12")] * 2
+    texts += [
+        (label, text) for text in ODD_TEXTS for label in (None, "en", "EN")
+    ] + [("a/..", "odd label"), ("mute", "12")] * 2
     chance.shuffle(texts)
     return [{"sample_id": index - 20, "lang": lang, "text": text} for index, (lang, text) in enumerate(texts)]
 
@@ -203,7 +270,9 @@ def _profile_files(chance: random.Random) -> list[dict]:
     for lang in SYLLABLES:
         rows = brute_force.train([(lang, prose(chance, lang, 400))])
         totals = {len(gram): total for (_, gram), (_, total) in rows.items()}
-        files[lang] = body(lang, [totals[n] for n in (1, 2, 3)], **{gram: freq for (_, gram), (freq, _) in rows.items()})
+        files[lang] = body(
+            lang, [totals[n] for n in (1, 2, 3)], **{gram: freq for (_, gram), (freq, _) in rows.items()}
+        )
     files |= {
         "fr.bak": body("fr", a=1),
         "a-twin": files["de"].replace('"name": "de"', '"name": "da"'),
@@ -229,7 +298,17 @@ def write_odd_tables(folder: Path) -> str:
         "odd.properties": "flag\n=value\nk = a=b # c \nK=\n \t\n\x0c=form feed",
         "empty.properties": "",
     }
-    codes = {"en": "eng", "fr": "fra", "de": "deu", "da": "dan", "ja": "jpn", "es": "spa", "fa": "fas", "zh": "zho", "eu": "eus"}
+    codes = {
+        "en": "eng",
+        "fr": "fra",
+        "de": "deu",
+        "da": "dan",
+        "ja": "jpn",
+        "es": "spa",
+        "fa": "fas",
+        "zh": "zho",
+        "eu": "eus",
+    }
     types = [("pdf", "application/pdf", "pdf"), ("tif", "image/tiff", "tif"), ("tiff", "image/tiff", "tif")]
     types += [("png", "image/png", "png"), ("jpeg", "image/jpeg", "jpg")]
     documents = [None, "", "a" * 2000, "a" * 2001, "𠀓\r\n" * 1500, "a" * 2001]
@@ -242,7 +321,9 @@ def write_odd_tables(folder: Path) -> str:
         "language_samples": _language_samples(chance),
         "profile_files": _profile_files(chance),
         "lookup_files": [{"file_name": name, "body": text} for name, text in lookups.items()],
-        "language_codes": [{"iso1": two, "iso3": three, "supported": two not in ("fa", "zh")} for two, three in codes.items()],
+        "language_codes": [
+            {"iso1": two, "iso3": three, "supported": two not in ("fa", "zh")} for two, three in codes.items()
+        ],
         "language_packs": [{"code": code} for code in ("eng", "fra", "deu", "dan", "spa", "zho-hans", "num")],
         "mime_types": [dict(zip(("extension", "mime_type", "canonical_extension"), row)) for row in types],
         "documents": [{"doc_id": index - 1, "text": text} for index, text in enumerate(documents)],

@@ -28,7 +28,9 @@ def assert_same(actual: Iterable[dict], expected: Iterable[dict], ignore: Iterab
     """The same rows in any order, with floats equal to nine digits."""
 
     def exact(row: dict) -> tuple:
-        return tuple(sorted((name, value) for name, value in row.items() if name not in ignore and type(value) is not float))
+        return tuple(
+            sorted((name, value) for name, value in row.items() if name not in ignore and type(value) is not float)
+        )
 
     def floats(table: list[dict]) -> dict:
         return {exact(row): {name: value for name, value in row.items() if type(value) is float} for row in table}

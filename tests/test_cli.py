@@ -1,8 +1,10 @@
 """Each command, from its arguments to its tables."""
 
+from pathlib import Path
+
 import pytest
 
-from scanloom.cli import main
+from scanloom.cli import main, named_queries
 from scanloom.session import STREAM_SETTINGS
 from scanloom.sinks.table import Table
 from tests.builders import image_row, packed_pdf, pdf, tiff, write_table, write_tree
@@ -34,14 +36,20 @@ def test_log_attributes(run, inbox):
 
 
 def test_page_text(run, inbox, capsys):
-    pages = run("page-text", inbox, "OUT", "--ignore-case", "--backends", "scanloom.backends.stand_ins:STAND_INS", table="pages")
+    pages = run(
+        "page-text", inbox, "OUT", "--ignore-case", "--backends", "scanloom.backends.stand_ins:STAND_INS", table="pages"
+    )
     assert tuples(pages.where("route = 'ocr'"), "text", "language") == [("deux", "fra"), ("un", "fra")]
     assert "|rasterize|files   |2" in capsys.readouterr().out
 
 
 def test_train_profiles_then_ocr_with_detection(run, odd_dir, tmp_path):
     main(["train-profiles", f"{odd_dir}/language_samples.parquet", str(tmp_path / "profiles"), "--min-share", "0.001"])
-    images = [image_row("a", "queoument leeau.tif", tiff("a")), image_row("b", "b.es.tif", tiff("b")), image_row("c", "1.2", tiff("c"))]
+    images = [
+        image_row("a", "queoument leeau.tif", tiff("a")),
+        image_row("b", "b.es.tif", tiff("b")),
+        image_row("c", "1.2", tiff("c")),
+    ]
     write_table(tmp_path / "queue.parquet", "page_images", images)
     options = ["--language-mode", "regexORtextdetection", "--pattern", r"\.(\w\w)\.", "--default-language", "deu"]
     options += ["--data-dir", "/best", "--page-seg-mode", 6, "--engine-mode", 1, "--profiles", tmp_path / "profiles"]
@@ -62,11 +70,28 @@ def test_watch_drains_a_folder(run, inbox):
     assert run("watch", "attributes", inbox, "OUT", table="log").count() == 12
 
 
+def test_only_committed_versions_are_removable(run, inbox, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        run("removable-files", inbox, "OUT")
+    run("watch", "intake", inbox, "OUT", table="files")
+    write_tree(tmp_path / "in", {"sub/packed.pdf": b"overwritten", "new.pdf": pdf()})
+    assert tuples(run("removable-files", inbox, "OUT", table="removable"), "path") == [("a_FR.pdf",)]
+    assert (tmp_path / "in/a_FR.pdf").exists()
+
+
 def test_land_then_watch(run, inbox, tmp_path):
     main(["land", inbox, str(tmp_path / "landing")])
-    pages = run("watch", "page-text", tmp_path / "landing", "OUT", "--landed", "--max-bytes", 1 << 20, *STAND_INS, table="pages")
+    pages = run(
+        "watch", "page-text", tmp_path / "landing", "OUT", "--landed", "--max-bytes", 1 << 20, *STAND_INS, table="pages"
+    )
     assert tuples(pages.where("route = 'ocr'"), "text") == [("deux",), ("un",)]
 
 
 def test_query(run, odd_dir):
     assert run("query", "filter_files", odd_dir, "OUT").columns == ["path", "verdict"]
+
+
+def test_the_list_of_queries_describes_each_one():
+    listed = (Path(__file__).parents[1] / "QUERIES.md").read_text()
+    for name, query in named_queries().items():
+        assert f"| `{name}` | {query.__doc__.splitlines()[0]} |" in listed

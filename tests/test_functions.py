@@ -1,12 +1,13 @@
 """Column expressions for names, text, time and PDF syntax."""
 
+import random
 from collections import Counter
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from scanloom.functions import names, text, times
+from scanloom.functions import distance, names, text, times
 from scanloom.operators.catalog import pdf_catalog
 from scanloom.operators.files import payload_text
 from scanloom.operators.records import file_records
@@ -69,13 +70,17 @@ def test_any_bytes_can_be_shown_in_any_character_set(spark):
     payloads = [b"caf\xc3\xa9\x00", b"\xff\x81a", b"", None]
     for charset in ("US-ASCII", "ISO-8859-1", "UTF-8", "windows-1252", "UTF-16BE"):
         expected = [payload if payload is None else payload.decode(charset, "replace") for payload in payloads]
-        assert evaluate(spark, lambda value, charset=charset: payload_text(value, charset), payloads, "binary") == expected
+        assert evaluate(
+            spark, lambda value, charset=charset: payload_text(value, charset), payloads, "binary"
+        ) == expected
 
 
 @settings(max_examples=5, deadline=None, database=None)
 @given(st.lists(st.text("aB é́中𠀓1-\n"), min_size=20, max_size=40))
 def test_grams_are_the_substrings_of_padded_words(spark, texts):
-    found = evaluate(spark, lambda value: F.flatten(F.transform(text.words(value), lambda word: text.word_grams(word))), texts)
+    found = evaluate(
+        spark, lambda value: F.flatten(F.transform(text.words(value), lambda word: text.word_grams(word))), texts
+    )
     assert list(map(Counter, found)) == list(map(brute_force.grams, texts))
 
 
@@ -84,10 +89,18 @@ def test_grams_are_the_substrings_of_padded_words(spark, texts):
 def test_titles_survive_every_way_of_writing_them(spark, titles):
     def info(title: str) -> bytes:
         raw = b"\xfe\xff" + title.encode("utf-16-be")
-        escaped = b"".join(b"\\" + bytes([byte]) if byte in b"()\\" else b"\\r" if byte == 13 else bytes([byte]) for byte in raw)
-        return b"/Title(%s)/Author<%s>/Subject(%s)" % (escaped, raw.hex().encode(), b"".join(b"\\%03o" % byte for byte in raw))
-
-    files = frame(spark, "inbox_files", [file_row(f"{index:03d}", pdf(info=info(title))) for index, title in enumerate(titles)])
+        escaped = b"".join(
+            b"\\" + bytes([byte]) if byte in b"()\\" else b"\\r" if byte == 13 else bytes([byte]) for byte in raw
+        )
+        return b"/Title(%s)/Author<%s>/Subject(%s)" % (
+            escaped,
+            raw.hex().encode(),
+            b"".join(b"\\%03o" % byte for byte in raw),
+        )
+
+    files = frame(
+        spark, "inbox_files", [file_row(f"{index:03d}", pdf(info=info(title))) for index, title in enumerate(titles)]
+    )
     found = tuples(pdf_catalog(file_records(files)), "path", "title", "author", "subject")
     assert [row[1:] for row in found] == [(title,) * 3 for title in titles]
 
@@ -96,3 +109,25 @@ def test_linearized_files_are_read_by_their_front_trailer(spark):
     front = b"%PDF-1.4\n" + revision({9: b"<< /Linearized 1 /N 1 >>"})
     files = frame(spark, "inbox_files", [file_row("a.pdf", front + pdf("x", info=b"/Title(Web)", trailer=b"/Size 4"))])
     assert tuples(pdf_catalog(file_records(files)), "route", "page_count", "title") == [("success", 1, "Web")]
+
+
+def test_comments_and_padded_numbers_do_not_hide_an_entry(spark):
+    content = pdf("x", info=b"/Author(A) % (not /Title\n/Title 007 0 R", extra={7: b"(Seven)", 17: b"(Seventeen)"})
+    files = frame(spark, "inbox_files", [file_row("a.pdf", content)])
+    assert tuples(pdf_catalog(file_records(files)), "author", "title") == [("A", "Seven")]
+
+
+def test_megabytes_of_stream_data_and_string_are_read_whole(spark):
+    # The page's pixels imitate PDF syntax; they are made up for the test.
+    pixels = b"3 0 obj <</Title(no)>> endobj trailer <<>> end " * 100_000
+    files = frame(spark, "inbox_files", [file_row("a.pdf", pdf(pixels, info=b"/Title(%s)" % (b"(e)\\n" * 200_000)))])
+    assert tuples(pdf_catalog(file_records(files)), "page_count", "title") == [(1, "(e)\n" * 200_000)]
+
+
+@pytest.mark.parametrize("built_in_cells", [0, distance.MAX_BUILT_IN_CELLS])
+def test_both_ways_to_an_edit_distance_are_exact(spark, monkeypatch, built_in_cells):
+    monkeypatch.setattr(distance, "MAX_BUILT_IN_CELLS", built_in_cells)
+    chance = random.Random(5)
+    pairs = [["".join(chance.choices("ab𠀓", k=chance.randrange(80))) for _ in range(2)] for _ in range(200)]
+    found = evaluate(spark, lambda pair: distance.edit_distance(pair[0], pair[1]), pairs, "array<string>")
+    assert found == [brute_force.edit_distance(*pair) for pair in pairs]

@@ -24,7 +24,9 @@ def test_published_profiles_load_back_and_are_not_overwritten(spark, odd_dir, tm
     samples, first, second = read_table(spark, odd_dir, "language_samples"), str(tmp_path / "1"), str(tmp_path / "2")
     trained = train_and_publish(samples, first, Fraction(1, 500))
     installed = {path: path.read_text() for path in (tmp_path / "1").iterdir()}
-    assert all("\n" not in body and list(json.loads(body)) == ["freq", "n_words", "name"] for body in installed.values())
+    assert all(
+        "\n" not in body and list(json.loads(body)) == ["freq", "n_words", "name"] for body in installed.values()
+    )
 
     updated = update_and_publish(read_text_files(spark, first), samples, second)
     assert tuples(load_profiles(spark, second), *PROFILE_COLUMNS) == tuples(updated, *PROFILE_COLUMNS)
@@ -52,7 +54,9 @@ def test_a_gram_exactly_at_the_pruning_share_is_dropped(spark):
 
 
 def test_profiles_too_large_to_broadcast_score_the_same(spark, odd_dir):
-    profiles, texts = installed_profiles(spark, odd_dir), read_table(spark, odd_dir, "page_texts").select("text_id", "text")
+    profiles, texts = installed_profiles(spark, odd_dir), read_table(
+        spark, odd_dir, "page_texts"
+    ).select("text_id", "text")
     codes = read_table(spark, odd_dir, "language_codes")
     broadcast, joined = Detector(profiles, codes), Detector(profiles, codes, max_broadcast_rows=10)
     assert "EvalPython" not in joined.detect(texts, "text")._jdf.queryExecution().executedPlan().toString()
@@ -62,7 +66,9 @@ def test_profiles_too_large_to_broadcast_score_the_same(spark, odd_dir):
 
 def test_without_profiles_nothing_is_detected(spark, odd_dir):
     detector = Detector(installed_profiles(spark, odd_dir).limit(0))
-    assert tuples(detector.detect(spark.createDataFrame([("le",)], "text string"), "text")) == [("le", None, None, None)]
+    assert tuples(
+        detector.detect(spark.createDataFrame([("le",)], "text string"), "text")
+    ) == [("le", None, None, None)]
 
 
 def test_the_standard_tables_resolve_common_tags(spark):
@@ -71,7 +77,9 @@ def test_the_standard_tables_resolve_common_tags(spark):
     assert (site.codes.count(), site.codes.where("supported").count(), site.packs.count()) == (184, 54, 68)
     names = spark.createDataFrame([(tag, f"scan_{tag}_00001.tif") for tag in cases], "tag string, filename string")
     assert dict(tuples(resolve_language(names, site, "regex"), "tag", "language")) == cases
-    assert dict(tuples(resolve_language(names, site, "regex", ignore_case=True), "tag", "language")) == cases | {"FR": "fra"}
+    assert dict(
+        tuples(resolve_language(names, site, "regex", ignore_case=True), "tag", "language")
+    ) == cases | {"FR": "fra"}
     for mode in ("guess", "textdetection"):
         with pytest.raises(ValueError):
             resolve_language(names, site, mode)

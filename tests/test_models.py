@@ -5,10 +5,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from scanloom.models.calls import DurationModel, RiskModel
-from scanloom.models.text_classifier import TextClassifier, text_tokens
+from scanloom.models.text_classifier import TextClassifier, text_terms
 from scanloom.queries import models, profiles, route_log
 from scanloom.queries.site import site_detector
 from scanloom.reports.route_log import attempts
+from scanloom.reports.sketches import clock_offsets
 from scanloom.sources.tables import read_table
 from tests.support import rows, tuples
 
@@ -22,14 +23,20 @@ def training_calls(spark, large_dir):
 
 
 def test_the_classifier_rivals_the_profiles(spark, large_dir):
-    cells, predictions = (query(spark, large_dir).toPandas() for query in (profiles.evaluate_profiles, models.language_classifier))
+    cells, predictions = (
+        query(spark, large_dir).toPandas() for query in (profiles.evaluate_profiles, models.language_classifier)
+    )
     assert len(predictions) == cells.samples.sum()
-    assert (predictions.lang == predictions.predicted).sum() >= 0.99 * cells[cells.lang == cells.predicted].samples.sum()
+    assert (
+        predictions.lang == predictions.predicted
+    ).sum() >= 0.99 * cells[cells.lang == cells.predicted].samples.sum()
     assert predictions.confidence.between(0, 1).all()
 
 
 def test_the_name_model_beats_detection_on_names(spark, large_dir):
-    both = site_detector(spark, large_dir).detect(models.filename_language_model(spark, large_dir), "filename").toPandas()
+    both = site_detector(spark, large_dir).detect(
+        models.filename_language_model(spark, large_dir), "filename"
+    ).toPandas()
     assert (both.predicted == both.label).mean() > (both.detected == both.label).mean()
 
 
@@ -39,7 +46,9 @@ def test_durations_beat_each_stages_median(spark, large_dir, training_calls):
     def error(predicted) -> float:
         return np.abs(np.log1p(predicted) - np.log1p(held_out.duration_ms)).mean()
 
-    assert error(held_out.predicted_ms) < 0.6 * error(held_out.stage.map(training_calls.groupby("stage").duration_ms.median()))
+    assert error(held_out.predicted_ms) < 0.6 * error(
+        held_out.stage.map(training_calls.groupby("stage").duration_ms.median())
+    )
 
 
 def test_risks_rank_better_than_each_stages_rate(spark, large_dir, training_calls):
@@ -49,7 +58,9 @@ def test_risks_rank_better_than_each_stages_rate(spark, large_dir, training_call
         failures = held_out.failed.sum()
         return (risk.rank()[held_out.failed].mean() - (failures + 1) / 2) / (len(held_out) - failures)
 
-    assert area_under_curve(held_out.risk) > 0.03 + area_under_curve(held_out.stage.map(training_calls.groupby("stage").failed.mean()))
+    assert area_under_curve(held_out.risk) > 0.03 + area_under_curve(
+        held_out.stage.map(training_calls.groupby("stage").failed.mean())
+    )
 
 
 def test_languages_without_a_profile_get_groups_of_their_own(spark, large_dir):
@@ -83,6 +94,20 @@ def test_saved_models_predict_the_same_even_from_few_examples(spark, tmp_path, e
         assert all(np.isfinite(row[-1]) for row in predicted)
         assert tuples(kind.load(spark, path).predict(calls)) == predicted
 
-    trained = TextClassifier.train(training, text_tokens("stage"), "source").save(tmp_path / "text")
-    labels = [tuples(model.predict(calls, text_tokens("stage"), "und"), "predicted") for model in (trained, TextClassifier.load(tmp_path / "text"))]
+    trained = TextClassifier.train(training, text_terms("stage"), "source").save(tmp_path / "text")
+    labels = [
+        tuples(model.predict(calls, text_terms("stage"), "und"), "predicted")
+        for model in (trained, TextClassifier.load(tmp_path / "text"))
+    ]
     assert labels == [[("a" if examples else "und",)] * 5] * 2
+
+
+def test_a_slow_clock_stands_out_even_on_the_busiest_worker(spark):
+    events = spark.range(3_000).selectExpr(
+        "id AS event_id",
+        "elt(int(id % 5) + 1, 'a', 'b', 'slow', 'slow', 'slow') AS worker",
+        "timestamp_seconds(id - if(worker = 'slow', 120, 0)) AS event_time",
+        "timestamp_seconds(id + if(id % 7 = 0, 86400, 1)) AS logged_at",
+    )
+    offsets = tuples(clock_offsets(events.union(events)), "worker", "events", "behind_ms")
+    assert offsets == [("a", 600, 0), ("b", 600, 0), ("slow", 1_800, 120_000)]

@@ -26,7 +26,9 @@ def test_the_attribute_log_of_a_real_folder_can_be_rerun(spark, tmp_path):
         ("_a.pdf", "success", 11),
         ("note", "failure", 1),
     ]
-    quarantine = Table(spark, str(tmp_path / "out/files")).read().where("route = 'failure' AND error.message IS NOT NULL")
+    quarantine = Table(spark, str(tmp_path / "out/files")).read().where(
+        "route = 'failure' AND error.message IS NOT NULL"
+    )
     assert tuples(quarantine, "content", "error.stage") == [(b"", "catalog"), (b"hi", "catalog")]
     assert (tmp_path / "in/_a.pdf").exists()
 
@@ -59,7 +61,11 @@ def test_the_page_flow_quarantines_each_stage_and_counts_every_route(spark, lang
 def test_a_refresh_recognizes_only_new_versions_and_survives_a_stop(spark, languages, tmp_path):
     output, recognizer = str(tmp_path / "out"), Spy(stand_ins.recognizer, tmp_path)
     files = [file_row("a.pdf", pdf("a1", "a2")), file_row("b.pdf", pdf("b1")), file_row("c.pdf", pdf())]
-    arrivals = [delivery(1, "a.pdf", pdf("outdated")), delivery(2, "a.pdf", pdf("new")), delivery(3, "c.pdf", pdf("old"), "2020-01-01")]
+    arrivals = [
+        delivery(1, "a.pdf", pdf("outdated")),
+        delivery(2, "a.pdf", pdf("new")),
+        delivery(3, "c.pdf", pdf("old"), "2020-01-01"),
+    ]
     arrivals = frame(spark, "inbox_arrivals", arrivals * 2)
     PageTextFlow(STAND_INS, languages).run(frame(spark, "inbox_files", files), output)
 
@@ -111,7 +117,9 @@ def test_a_resumed_run_pays_only_for_what_is_not_committed(spark, languages, tmp
     recognizer = Spy(stand_ins.recognizer, tmp_path)
     final = OcrJob(recognizer, languages).resume(images, str(output), portion_images=6).read()
     assert tuples(final, "source_id") == tuples(images, "file_id")
-    assert len(recognizer.calls) == final.where("run_no = 2 AND route = 'ocr'").count() == 11 - first.where("route = 'ocr'").count()
+    assert len(recognizer.calls) == final.where(
+        "run_no = 2 AND route = 'ocr'"
+    ).count() == 11 - first.where("route = 'ocr'").count()
 
     written = set(output.rglob("*"))
     OcrJob(missing_tool, languages).resume(images, str(output))
@@ -119,11 +127,17 @@ def test_a_resumed_run_pays_only_for_what_is_not_committed(spark, languages, tmp
 
 
 def test_a_retry_replays_the_quarantine_alone_and_once(spark, languages, tmp_path):
-    images = [image_row("good", "a.tif", tiff("a")), image_row("mode", "b.tif", tiff("b"), psm="x"), image_row("bad", "c.tif", b"?", note="n")]
+    images = [
+        image_row("good", "a.tif", tiff("a")),
+        image_row("mode", "b.tif", tiff("b"), psm="x"),
+        image_row("bad", "c.tif", b"?", note="n"),
+    ]
     output, recognizer = str(tmp_path / "out"), Spy(stand_ins.recognizer, tmp_path)
     OcrJob(stand_ins.recognizer, languages).attempt(frame(spark, "page_images", images), output)
     for _ in range(2):
         outcomes = OcrJob(recognizer, languages).retry(spark, output).read()
     assert len(recognizer.calls) == 2
     assert tuples(outcomes.where("route = 'ocr'"), "source_id", "attempts") == [("good", 1), ("mode", 2)]
-    assert tuples(outcomes.where("route = 'failure'"), "source_id", "content", "attributes") == [("bad", b"?", {"note": "n"})]
+    assert tuples(
+        outcomes.where("route = 'failure'"), "source_id", "content", "attributes"
+    ) == [("bad", b"?", {"note": "n"})]

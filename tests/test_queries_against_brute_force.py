@@ -17,13 +17,21 @@ def assert_returns(result, expected, ignore=()):
 
 def readable_files(site):
     files = (file | plain.catalog(file["content"]) for file in site.table("inbox_files"))
-    return [file | {"source": file["path"].split("/")[0] if "/" in file["path"] else ""} for file in files if not file["error_code"]]
+    return [
+        file | {"source": file["path"].split("/")[0] if "/" in file["path"] else ""}
+        for file in files
+        if not file["error_code"]
+    ]
 
 
 def all_pages(site):
     return [page for file in site.table("inbox_files") for page in plain.split(file) or []]
 
 
+def all_outcomes(site):
+    return [row for file in site.table("inbox_files") for row in site.page_texts(file)]
+
+
 def test_pdf_catalog(spark, site):
     expected = [file | plain.catalog(file["content"]) for file in site.table("inbox_files")]
     assert_returns(inbox.pdf_catalog(spark, site.folder), expected)
@@ -45,7 +53,9 @@ def test_catalog_upsert(spark, site):
     expected = []
     for file in site.current_versions("inbox_files", "inbox_arrivals"):
         action = "inserted" if file["path"] not in first else "updated" if "arrival_id" in file else "kept"
-        expected.append(file | plain.catalog(file["content"]) | {"action": action, "deliveries": deliveries[file["path"]]})
+        expected.append(
+            file | plain.catalog(file["content"]) | {"action": action, "deliveries": deliveries[file["path"]]}
+        )
     assert_returns(inbox.catalog_upsert(spark, site.folder), expected)
 
 
@@ -77,8 +87,18 @@ def test_top_keywords(spark, site):
             for keyword in {piece.strip(plain.SPACE).lower() for piece in pieces} - {""}:
                 uses[keyword] += 1
                 page_counts[keyword] += file["page_count"]
-        for position, (keyword, count) in enumerate(sorted(uses.items(), key=lambda item: (-item[1], item[0]))[:10], start=1):
-            expected.append({"source": source, "position": position, "keyword": keyword, "files": count, "pages": page_counts[keyword]})
+        for position, (keyword, count) in enumerate(
+            sorted(uses.items(), key=lambda item: (-item[1], item[0]))[:10], start=1
+        ):
+            expected.append(
+                {
+                    "source": source,
+                    "position": position,
+                    "keyword": keyword,
+                    "files": count,
+                    "pages": page_counts[keyword],
+                }
+            )
     assert_returns(inbox.top_keywords(spark, site.folder), expected)
 
 
@@ -106,21 +126,29 @@ def test_convert_pdfs_to_tiff(spark, site):
 
 
 def test_pdf_to_page_text(spark, site):
-    expected = [row for file in site.table("inbox_files") for row in site.page_texts(file)]
-    assert_returns(pages.pdf_to_page_text(spark, site.folder), expected)
+    assert_returns(pages.pdf_to_page_text(spark, site.folder), all_outcomes(site))
 
 
 def test_page_text_refresh_equals_a_fresh_run(spark, site):
     versions = site.current_versions("inbox_files", "inbox_arrivals")
-    assert_returns(pages.page_text_refresh(spark, site.folder), [file | row for file in versions for row in site.page_texts(file)])
+    assert_returns(
+        pages.page_text_refresh(spark, site.folder), [file | row for file in versions for row in site.page_texts(file)]
+    )
 
 
 def test_page_text_lineage(spark, site):
     expected = []
     for page in all_pages(site):
         if plain.is_visible(page["path"]) and page["whole"] and plain.spelled(page["pixels"]) is not None:
-            names = {"split": name_of(page["path"]), "rasterize": page["filename"], "ocr": plain.renamed(page["filename"], "tif")}
-            expected += [page | {"step": step, "stage": stage, "ancestor_filename": names[stage]} for step, stage in enumerate(names, 1)]
+            names = {
+                "split": name_of(page["path"]),
+                "rasterize": page["filename"],
+                "ocr": plain.renamed(page["filename"], "tif"),
+            }
+            expected += [
+                page | {"step": step, "stage": stage, "ancestor_filename": names[stage]}
+                for step, stage in enumerate(names, 1)
+            ]
     result = pages.page_text_lineage(spark, site.folder).cache()
     assert_returns(result, expected, ignore=["ancestor_id", "file_id"])
     ids = set()
@@ -130,9 +158,61 @@ def test_page_text_lineage(spark, site):
     assert len(ids) == len({record for record, _ in ids}) == len({value for _, value in ids} - {None})
 
 
+def test_page_text_attributes(spark, site):
+    recognized = {(row["path"], row["page_no"]): row for row in all_outcomes(site) if row["route"] == "ocr"}
+    expected = []
+    for page in all_pages(site):
+        if text := recognized.get((page["path"], page["page_no"])):
+            attributes = {
+                "filename": text["filename"],
+                "mime.type": "text/plain",
+                "mime.extension": ".txt",
+                "output.ocr.language": text["language"],
+                "file.split.page.count": str(page["page_no"]),
+                "file.source.split.page.count": str(page["page_count"]),
+                "file.source.split.filename": name_of(page["path"]),
+                "file.source.tiffconvert.filename": page["filename"],
+                "file.source.ocr.filename": plain.renamed(page["filename"], "tif"),
+            }
+            expected += [page | {"attribute": key, "value": value} for key, value in attributes.items()]
+    result = pages.page_text_attributes(spark, site.folder).cache()
+    assert_returns(result.where("attribute NOT LIKE '%.uuid'"), expected)
+    assert result.where("attribute LIKE '%.uuid' AND value IS NOT NULL").count() == 3 * len(recognized)
+
+
+def test_page_flow_counts(spark, site):
+    ends = Counter((row["stage"], row["route"]) for row in all_outcomes(site))
+    files = sum(plain.is_visible(file["path"]) for file in site.table("inbox_files"))
+    rendered = ends["ocr", "ocr"] + ends["ocr", "failure"]
+    passed = {
+        ("split", "original"): files - ends["split", "failure"],
+        ("split", "files"): rendered + ends["rasterize", "failure"],
+        ("rasterize", "original"): rendered,
+        ("rasterize", "files"): rendered,
+        ("ocr", "original"): ends["ocr", "ocr"],
+    }
+    counted = rows(pages.page_flow_counts(spark, site.folder))
+    assert {(row["stage"], row["route"]): row["records"] for row in counted} == ends + Counter(passed)
+
+
+def test_quarantine_summary(spark, site):
+    failures = (row for row in all_outcomes(site) if row["route"] == "failure")
+    expected = Counter((row["path"].split("/")[0] if "/" in row["path"] else "", row["stage"]) for row in failures)
+    found = Counter()
+    for row in rows(pages.quarantine_summary(spark, site.folder)):
+        assert row["error_code"] and 1 <= row["documents"] <= row["records"]
+        found[row["source"], row["stage"]] += row["records"]
+    assert found == expected
+
+
 def test_language_demand(spark, site):
     expected = [
-        {"language": language, "language_origin": origin, "documents": len({page["path"] for page in group}), "pages": len(group)}
+        {
+            "language": language,
+            "language_origin": origin,
+            "documents": len({page["path"] for page in group}),
+            "pages": len(group),
+        }
         for (language, origin), group in grouped(all_pages(site), lambda page: site.language(page["filename"])).items()
     ]
     assert_returns(pages.language_demand(spark, site.folder), expected)
@@ -143,7 +223,9 @@ def test_output_name_collisions(spark, site):
     for name, group in grouped(all_pages(site), lambda page: page["filename"].rpartition(".")[0] + ".txt").items():
         paths = sorted({page["path"] for page in group})
         counts = {"paths": len(paths), "distinct_images": len({page["pixels"] for page in group})}
-        expected += [{"text_filename": name, "first_path": paths[0], "last_path": paths[-1]} | counts] * (len(paths) > 1)
+        expected += [
+            {"text_filename": name, "first_path": paths[0], "last_path": paths[-1]} | counts
+        ] * (len(paths) > 1)
     assert_returns(pages.output_name_collisions(spark, site.folder), expected)
 
 
@@ -166,7 +248,12 @@ def test_apply_script(spark, site):
     for image in site.table("page_images"):
         frames, whole = plain.tiff_frames(image["content"])
         keys = set(image["attributes"] or {}) | ({"image.width", "image.height", "image.frames"} if whole else set())
-        measured = {"route": "success", "width": frames[0][0], "height": frames[0][1], "frames": len(frames)} if whole else {}
+        measured = {
+            "route": "success",
+            "width": frames[0][0],
+            "height": frames[0][1],
+            "frames": len(frames),
+        } if whole else {}
         expected.append({"file_id": image["file_id"], "route": "failure", "attribute_count": len(keys)} | measured)
     result = images.apply_script(spark, site.folder)
     assert_returns(result, expected, ignore=["error_message"])
@@ -184,7 +271,9 @@ def test_ocr_images(spark, site):
 
 def test_ocr_resume(spark, site):
     queue = site.table("page_images")
-    expected = [site.recognize(image) | {"run_no": 1 if image["queued_at"] < at("2024-03-15") else 2} for image in queue]
+    expected = [
+        site.recognize(image) | {"run_no": 1 if image["queued_at"] < at("2024-03-15") else 2} for image in queue
+    ]
     assert_returns(images.ocr_resume(spark, site.folder), expected)
 
 
@@ -192,7 +281,9 @@ def test_retry_failed_images(spark, site):
     expected = []
     for image in site.table("page_images"):
         error = site.recognize(image).get("error_code")
-        expected.append(site.recognize(image, own_modes=not error) | {"attempts": 2 if error else 1, "first_error": error})
+        expected.append(
+            site.recognize(image, own_modes=not error) | {"attempts": 2 if error else 1, "first_error": error}
+        )
     assert_returns(images.retry_failed_images(spark, site.folder), expected)
 
 
@@ -203,16 +294,22 @@ def test_ocr_second_pass(spark, site):
             detected = site.detect(first["text"])
             last = detected if detected in site.packs else first["language"]
             passes = 1 + (last != first["language"])
-            expected.append(first | {"first_language": first["language"], "detected": detected, "passes": passes, "language": last})
+            expected.append(
+                first | {"first_language": first["language"], "detected": detected, "passes": passes, "language": last}
+            )
     assert_returns(images.ocr_second_pass(spark, site.folder), expected)
 
 
 def test_language_method_accuracy(spark, site):
     judged = [image | {"truth": site.detect(site.recognize(image).get("text"))} for image in site.table("page_images")]
     expected = []
-    for source, group in grouped((image for image in judged if image["truth"]), lambda image: (image["attributes"] or {}).get("source")).items():
+    for source, group in grouped(
+        (image for image in judged if image["truth"]), lambda image: (image["attributes"] or {}).get("source")
+    ).items():
         correct = {
-            mode: sum(site.language(image["filename"], image["attributes"], mode)[0] == image["truth"] for image in group)
+            mode: sum(
+                site.language(image["filename"], image["attributes"], mode)[0] == image["truth"] for image in group
+            )
             for mode in sorted(plain.MODES)
         }
         for mode, hits in correct.items():
@@ -223,7 +320,9 @@ def test_language_method_accuracy(spark, site):
 
 def test_small_archives_are_their_own_language_sample(spark, site):
     counts = Counter(site.detect(row["text"]) or "und" for row in site.table("page_texts", "text_id"))
-    expected = [{"language": language, "sampled": count, "share": count / counts.total()} for language, count in counts.items()]
+    expected = [
+        {"language": language, "sampled": count, "share": count / counts.total()} for language, count in counts.items()
+    ]
     assert_returns(languages.estimate_language_mix(spark, site.folder), expected)
 
 
@@ -235,7 +334,12 @@ def test_rerun_changes(spark, site):
             old, new = before["text"] or "", after["text"] or ""
             distance = 0 if old == new else plain.edit_distance(old, new)
             change = {"edit_distance": distance, "change_rate": distance / max(len(old), len(new), 1)}
-            expected.append(after | change | {"previous_id": before["text_id"], "language_changed": before["language"] != after["language"]})
+            expected.append(
+                after | change | {
+                    "previous_id": before["text_id"],
+                    "language_changed": before["language"] != after["language"],
+                }
+            )
     assert_returns(archive.rerun_changes(spark, site.folder), expected)
 
 
@@ -244,7 +348,9 @@ def test_tune_profile_pruning(spark, site):
     expected = []
     for fold, tested in grouped(samples, lambda row: row["sample_id"] % 5).items():
         for divisor in (100, 1_000, 10_000, 100_000):
-            trained = plain.train([(row["lang"], row["text"]) for row in samples if row["sample_id"] % 5 != fold], divisor)
+            trained = plain.train(
+                [(row["lang"], row["text"]) for row in samples if row["sample_id"] % 5 != fold], divisor
+            )
             rank = plain.ranker(trained)
             correct = sum(best[0] == row["lang"] for row in tested for best in rank(row["text"])[:1])
             scores = {"tested": len(tested), "correct": correct, "accuracy": correct / len(tested)}
@@ -262,12 +368,16 @@ def test_adapt_profiles(spark, site):
     expected = []
     for row in texts:
         before, after = ([*ranker(row["text"]), (None, None, None)][0] for ranker in (first, rank))
-        expected.append({"text_id": row["text_id"], "first_lang": before[0], "final_lang": after[0], "final_prob": after[2]})
+        expected.append(
+            {"text_id": row["text_id"], "first_lang": before[0], "final_lang": after[0], "final_prob": after[2]}
+        )
     assert_returns(profiles.adapt_profiles(spark, site.folder), expected)
 
 
 def test_stage_latency_is_within_its_rank_error(spark, site):
-    timed = grouped((row for row in site.attempts() if row["duration_ms"] is not None), lambda row: (row["stage"], row["source"]))
+    timed = grouped(
+        (row for row in site.attempts() if row["duration_ms"] is not None), lambda row: (row["stage"], row["source"])
+    )
     result = rows(route_log.approx_stage_latency(spark, site.folder))
     assert len(result) == len(timed)
     for row in result:
@@ -280,13 +390,22 @@ def test_stage_latency_is_within_its_rank_error(spark, site):
 
 
 def test_distinct_inputs_are_close(spark, site):
-    seen = {(row["source"], period, row["record_id"]) for row in site.attempts() for period in (str(row["event_time"].date()), "all")}
-    result = {(row["source"], row["period"]): row["distinct_inputs"] for row in rows(route_log.approx_distinct_inputs(spark, site.folder))}
+    seen = {
+        (row["source"], period, row["record_id"])
+        for row in site.attempts()
+        for period in (str(row["event_time"].date()), "all")
+    }
+    result = {
+        (row["source"], row["period"]): row["distinct_inputs"]
+        for row in rows(route_log.approx_distinct_inputs(spark, site.folder))
+    }
     assert result == pytest.approx(dict(Counter(key[:2] for key in seen)), rel=0.05, abs=1)
 
 
 def test_stream_attribute_log(spark, site):
-    expected = [file | row for file in site.table("inbox_arrivals", "arrival_id") for row in plain.logged_attributes(file)]
+    expected = [
+        file | row for file in site.table("inbox_arrivals", "arrival_id") for row in plain.logged_attributes(file)
+    ]
     assert_returns(streams.stream_attribute_log(spark, site.folder), expected)
 
 

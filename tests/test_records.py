@@ -35,7 +35,9 @@ def queue(spark, *images):
 def test_every_input_leaves_once_and_unchanged(documents):
     split = split_pages(documents, stand_ins.splitter)
     unchanged = [name for name in documents.columns if name not in ("stage", "route", "error")]
-    assert rows(split.where("route <> 'files'").select(unchanged).orderBy("path")) == rows(documents.select(unchanged).orderBy("path"))
+    assert rows(
+        split.where("route <> 'files'").select(unchanged).orderBy("path")
+    ) == rows(documents.select(unchanged).orderBy("path"))
     assert tuples(route_counts(split)) == [("split", "failure", 2), ("split", "files", 3), ("split", "original", 2)]
     assert tuples(split.where("route = 'failure'"), "path", "error.stage", "error.code") == [
         ("note", "split", "not_pdf"),
@@ -105,16 +107,22 @@ def test_each_image_is_recognized_once_with_its_own_options(spark, languages, tm
     )
     recognizer = Spy(stand_ins.recognizer, tmp_path)
     options = OcrOptions(data_dir="/fast", page_seg_mode=4)
-    texts = rows(ocr_pages(images, recognizer, languages, options).where("route = 'ocr' AND text <> ''").orderBy("filename"))
+    texts = rows(
+        ocr_pages(images, recognizer, languages, options).where("route = 'ocr' AND text <> ''").orderBy("filename")
+    )
     assert recognizer.calls == ["deu|/fast|4|0", "fra|/best|6|2"]
-    assert [(text["filename"], text["mime_extension"]) for text in texts] == [("a_fr_00001.txt", ".txt"), ("b.txt", ".txt")]
+    assert [
+        (text["filename"], text["mime_extension"]) for text in texts
+    ] == [("a_fr_00001.txt", ".txt"), ("b.txt", ".txt")]
     assert texts[1]["lineage"] == [{"stage": "ocr", "file_id": "b", "filename": "b.tif"}]
     assert texts[1]["attributes"] == {"lang": "deu", "oem": "0"}
 
 
 def test_an_original_keeps_columns_that_ocr_also_uses(spark, languages):
     images = queue(spark, image_row("a", "a_fr_00001.tif", builders.tiff("x"))).withColumn("language", F.lit("mine"))
-    assert tuples(ocr_pages(images, stand_ins.recognizer, languages), "route", "language") == [("ocr", "fra"), ("original", "mine")]
+    assert tuples(
+        ocr_pages(images, stand_ins.recognizer, languages), "route", "language"
+    ) == [("ocr", "fra"), ("original", "mine")]
 
 
 def test_only_images_in_the_wrong_language_are_recognized_twice(spark, languages, tmp_path):
@@ -126,7 +134,11 @@ def test_only_images_in_the_wrong_language_are_recognized_twice(spark, languages
     )
     recognizer = Spy(stand_ins.recognizer, tmp_path)
     texts = ocr_pages_twice(images, recognizer, languages, keep_original=False)
-    assert tuples(texts, "filename", "passes", "language") == [("a_fr_00001.txt", 1, "fra"), ("b.txt", 2, "fra"), ("c.txt", 1, "eng")]
+    assert tuples(texts, "filename", "passes", "language") == [
+        ("a_fr_00001.txt", 1, "fra"),
+        ("b.txt", 2, "fra"),
+        ("c.txt", 1, "eng"),
+    ]
     assert recognizer.calls == ["eng|None|3|2", "eng|None|6|2", "fra|None|3|2", "fra|None|6|2"]
 
 
@@ -134,13 +146,22 @@ def test_a_failed_second_pass_keeps_the_first_text(spark, languages):
     def without_french(language, *settings):
         return stand_ins.recognizer(language, *settings) if language != "fra" else lambda image: 1 / 0
 
-    texts = ocr_pages_twice(queue(spark, image_row("a", "a.tif", builders.tiff(FRENCH))), without_french, languages, keep_original=False)
+    texts = ocr_pages_twice(
+        queue(spark, image_row("a", "a.tif", builders.tiff(FRENCH))), without_french, languages, keep_original=False
+    )
     assert tuples(texts, "route", "passes", "language", "text") == [("ocr", 2, "eng", FRENCH)]
 
 
 @pytest.mark.parametrize(
     "options",
-    [{"language_mode": "guess"}, {"page_seg_mode": 14}, {"engine_mode": "2"}, {"pattern": "("}, {"pattern": "x"}, {"default_language": "xx"}],
+    [
+        {"language_mode": "guess"},
+        {"page_seg_mode": 14},
+        {"engine_mode": "2"},
+        {"pattern": "("},
+        {"pattern": "x"},
+        {"default_language": "xx"},
+    ],
 )
 def test_invalid_job_options_raise_before_anything_is_read(spark, languages, options):
     unreadable = queue(spark, image_row("a", "a.tif", b"")).withColumn("content", F.raise_error("read").cast("binary"))
@@ -156,7 +177,9 @@ def test_any_column_can_override_an_option(spark, languages):
 
 def test_frames_become_images_that_ocr_accepts(spark, languages):
     images = queue(spark, image_row("a", "fax.tif", builders.tiff("one", "two", order=">"), source="desk"))
-    texts = rows(ocr_pages(split_frames(images, False), stand_ins.recognizer, languages, keep_original=False).orderBy("frame_no"))
+    texts = rows(
+        ocr_pages(split_frames(images, False), stand_ins.recognizer, languages, keep_original=False).orderBy("frame_no")
+    )
     assert [(text["filename"], text["text"]) for text in texts] == [("fax_00001.txt", "one"), ("fax_00002.txt", "two")]
     assert all(text["lineage"][0]["file_id"] == "a" and text["attributes"] == {"source": "desk"} for text in texts)
 
@@ -175,7 +198,9 @@ def test_a_script_fails_only_its_own_record(spark, tmp_path):
     spy = Spy(lambda: script, tmp_path)
     images = queue(spark, *(image_row(action, None, b"abc", do=action) for action in ("fine", "raise", "wrong")))
     result = apply_script(images.withColumn("batch", F.lit(7)), spy(), "size int, attributes map<string,string>")
-    assert tuples(result.where("route IS NOT NULL"), "file_id", "size", "attributes", "content", "batch", "error.code") == [
+    assert tuples(
+        result.where("route IS NOT NULL"), "file_id", "size", "attributes", "content", "batch", "error.code"
+    ) == [
         ("fine", 6, {"do": "fine", "seen": "yes"}, b"abc", 7, None),
         ("raise", None, {"do": "raise"}, b"abc", 7, "script_error"),
         ("wrong", None, {"do": "wrong"}, b"abc", 7, "script_error"),

@@ -14,7 +14,8 @@ from scanloom.operators.sequences import BLOCK, blocks_by_rank, with_preceding
 from scanloom.plans.page_text import PageTextFlow
 from scanloom.queries import archive, inbox, route_log
 from scanloom.queries import languages as language_queries
-from scanloom.sources.tables import read_table
+from scanloom.sources.tables import read_spread, read_table, scan_tasks
+from scanloom.streaming.copies import thin_copies
 from tests.support import final_plan, shuffles, tuples
 
 NO_MERGING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -32,7 +33,9 @@ def test_a_hot_group_is_cut_into_blocks_and_still_read_in_order(spark, settings)
     expected = []
     for key in "hab":
         positions, values = zip(*(row[1:] for row in data if row[0] == key), strict=True)
-        expected += zip(positions, [None, *positions], itertools.accumulate((value or 0 for value in values), initial=0))
+        expected += zip(
+            positions, [None, *positions], itertools.accumulate((value or 0 for value in values), initial=0)
+        )
     assert tuples(result, "position", "previous", "total") == sorted(expected, key=repr)
 
 
@@ -51,14 +54,18 @@ def test_a_hot_parent_is_split_across_tasks(spark, settings, monkeypatch):
         return store(rows, purpose)
 
     monkeypatch.setattr(ancestry, "materialize", noting_plan)
-    nodes = spark.range(0, 200_000, numPartitions=8).select("id", F.when(F.col("id") > 0, 0).cast("bigint").alias("parent"))
+    nodes = spark.range(0, 200_000, numPartitions=8).select(
+        "id", F.when(F.col("id") > 0, 0).cast("bigint").alias("parent")
+    )
     small_limits = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
     }
     with settings(small_limits):
-        assert tuples(ancestry.trace_roots(nodes, "id").groupBy("root_id", "depth").count()) == [(0, 0, 1), (0, 1, 199_999)]
+        assert tuples(
+            ancestry.trace_roots(nodes, "id").groupBy("root_id", "depth").count()
+        ) == [(0, 0, 1), (0, 1, 199_999)]
     assert "skew=true" in plans[1]
 
 
@@ -86,10 +93,12 @@ def test_the_catalog_scans_each_file_once_in_the_jvm(spark, odd_dir, settings):
     with settings({"spark.sql.debug.maxToStringFields": "1000"}):
         plan = final_plan(inbox.catalog_summary(spark, odd_dir))
     assert "Python" not in plan
-    assert plan.count("|trailer)\\s*+(?>") == 1
+    assert plan.count("obj|(trailer))") == 1
 
 
-@pytest.mark.parametrize("query", [inbox.filter_files, language_queries.resolve_language_site_rules, language_queries.language_from_filename])
+@pytest.mark.parametrize(
+    "query", [inbox.filter_files, language_queries.resolve_language_site_rules, language_queries.language_from_filename]
+)
 def test_decisions_by_name_read_no_content(spark, odd_dir, query):
     assert "content#" not in final_plan(query(spark, odd_dir))
 
@@ -97,3 +106,18 @@ def test_decisions_by_name_read_no_content(spark, odd_dir, query):
 def test_texts_are_scored_before_any_shuffle(spark, odd_dir):
     plan = final_plan(language_queries.document_languages(spark, odd_dir))
     assert "Exchange" not in plan[plan.index("ArrowEvalPython") :]
+
+
+def test_copies_of_a_row_are_thinned_out_without_a_shuffle(spark):
+    rows = spark.range(30_000, numPartitions=3).selectExpr("if(id % 3 = 0, -1, id) AS key", "'a' AS path")
+    thinned = thin_copies(rows, ["key", "path"])
+    assert shuffles(final_plan(thinned)) == 0
+    assert tuples(thinned.groupBy(F.col("key") == -1).count()) == [(False, 20_000), (True, 3)]
+
+
+def test_only_a_table_that_leaves_cores_idle_is_spread(spark, large_dir, settings):
+    with settings({"spark.sql.files.maxPartitionBytes": "4k"}):
+        assert shuffles(final_plan(read_spread(spark, large_dir, "language_samples"))) == 0
+    assert scan_tasks(
+        read_spread(spark, large_dir, "language_samples")
+    ) >= min(2, spark.sparkContext.defaultParallelism)

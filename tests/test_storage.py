@@ -39,7 +39,9 @@ def snapshot(folder: Path) -> dict:
 
 def test_a_write_that_stops_leaves_the_table_as_it_was(spark, tmp_path):
     table = Table(spark, str(tmp_path / "t")).replace(pairs(spark, ("a", 1)))
-    broken = pairs(spark, ("b", 2), ("c", 0)).withColumn("value", F.when(F.col("value") > 0, 1).otherwise(F.raise_error("stop")))
+    broken = pairs(spark, ("b", 2), ("c", 0)).withColumn(
+        "value", F.when(F.col("value") > 0, 1).otherwise(F.raise_error("stop"))
+    )
     for write in (table.replace, table.append):
         with pytest.raises(PySparkException):
             write(broken)

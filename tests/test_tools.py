@@ -44,7 +44,9 @@ def test_pdf_tools_get_the_file_and_return_their_output(fake_tools):
 
 def test_the_ocr_engine_gets_the_image_and_its_options(fake_tools):
     image = tiff("x")
-    assert tools.recognizer("chi-sim", "/best", 6, 1)(image) == f"{len(image)} -l chi_sim --psm 6 --oem 1 --tessdata-dir /best"
+    assert tools.recognizer(
+        "chi-sim", "/best", 6, 1
+    )(image) == f"{len(image)} -l chi_sim --psm 6 --oem 1 --tessdata-dir /best"
     with pytest.raises(ValueError, match="not a TIFF"):
         tools.recognizer("eng", None, 3, 2)(b"/some/local/file")
 
@@ -62,4 +64,6 @@ def test_queries_for_real_tools_account_for_every_input_and_name_their_backends(
     assert scans.select("source_id").distinct().count() == scans.count() == 130
     assert rendered.where("(route = 'files') <> (width > 0 AND error_code IS NULL)").isEmpty()
     for result, programs in ((scans, tools.OCR_TOOLS), (rendered, tools.PDF_TOOLS)):
-        assert tuples(result.select("backends").distinct()) == [("tools" if tools.installed(*programs) else "stand-ins",)]
+        assert tuples(result.select("backends").distinct()) == [
+            ("tools" if tools.installed(*programs) else "stand-ins",)
+        ]
