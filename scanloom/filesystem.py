@@ -4,17 +4,24 @@ from pyarrow import fs as arrow_fs
 from pyspark.sql import SparkSession
 
 
+def _java(spark: SparkSession, class_name: str):
+    return getattr(spark._jvm, f"org.apache.{class_name}")
+
+
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    location = _java(spark, "hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder of few entries; none if the folder doesn't exist."""
+    """The sorted names in a folder of bookkeeping entries; none if the folder doesn't exist."""
     system, location = _locate(spark, folder)
     if not system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
+    # Joined in the JVM: asking for each name would slow a long-running stream down with every batch.
+    paths = _java(spark, "hadoop.fs.FileUtil").stat2Paths(system.listStatus(location))
+    joined = _java(spark, "commons.lang3.StringUtils").joinWith("\x00", paths)
+    return sorted(path.rpartition("/")[2] for path in joined.split("\x00") if path)
 
 
 def create_small_file(spark: SparkSession, path: str, text: str = "") -> None:
@@ -31,7 +38,7 @@ def read_small_file(spark: SparkSession, path: str) -> str:
     system, location = _locate(spark, path)
     stream = system.open(location)
     try:
-        return spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        return _java(spark, "commons.io.IOUtils").toString(stream, "UTF-8")
     finally:
         stream.close()
 

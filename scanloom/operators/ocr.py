@@ -75,6 +75,9 @@ def ocr_pages(
 
     Empty text is a success. An image fails as `bad_option`, without reaching the recognizer, or as `unreadable`.
     Invalid job options raise before anything is read. Images are recognized where they lie, with no shuffle.
+
+    The result is lazy: every action recognizes anew, and so does the sampling pass of a global sort. `OcrJob` stores
+    it, and so pays once.
     """
     return _text_records(records, _first_pass(records, recognizer, languages, options), DETAILS, keep_original)
 

@@ -66,9 +66,9 @@ def test_profiles_too_large_to_broadcast_score_the_same(spark, odd_dir):
 
 def test_without_profiles_nothing_is_detected(spark, odd_dir):
     detector = Detector(installed_profiles(spark, odd_dir).limit(0))
-    assert tuples(
-        detector.detect(spark.createDataFrame([("le",)], "text string"), "text")
-    ) == [("le", None, None, None)]
+    assert tuples(detector.detect(spark.createDataFrame([("le",)], "text string"), "text")) == [
+        ("le", None, None, None)
+    ]
 
 
 def test_the_standard_tables_resolve_common_tags(spark):

@@ -101,6 +101,14 @@ def test_a_merge_reads_only_new_versions_and_survives_a_stop(spark, tmp_path):
     assert len(parser.calls) == 4
 
 
+def test_a_stored_run_can_be_sorted_and_read_again_without_recognizing_again(spark, languages, tmp_path):
+    images = frame(spark, "page_images", [image_row(name, f"{name}.tif", tiff(name)) for name in "ba"])
+    recognizer = Spy(stand_ins.recognizer, tmp_path)
+    records = OcrJob(recognizer, languages).run(images, str(tmp_path / "out")).read()
+    assert [row.text for row in records.where("route = 'ocr'").orderBy("filename").collect()] == ["a", "b"]
+    assert (records.count(), len(recognizer.calls)) == (4, 2)
+
+
 def test_a_resumed_run_pays_only_for_what_is_not_committed(spark, languages, tmp_path):
     output = tmp_path / "out"
     images = [image_row(f"i{index}", "a.tif", tiff(str(index)) if index else None) for index in range(12)]
@@ -138,6 +146,6 @@ def test_a_retry_replays_the_quarantine_alone_and_once(spark, languages, tmp_pat
         outcomes = OcrJob(recognizer, languages).retry(spark, output).read()
     assert len(recognizer.calls) == 2
     assert tuples(outcomes.where("route = 'ocr'"), "source_id", "attempts") == [("good", 1), ("mode", 2)]
-    assert tuples(
-        outcomes.where("route = 'failure'"), "source_id", "content", "attributes"
-    ) == [("bad", b"?", {"note": "n"})]
+    assert tuples(outcomes.where("route = 'failure'"), "source_id", "content", "attributes") == [
+        ("bad", b"?", {"note": "n"})
+    ]

@@ -107,22 +107,21 @@ def test_each_image_is_recognized_once_with_its_own_options(spark, languages, tm
     )
     recognizer = Spy(stand_ins.recognizer, tmp_path)
     options = OcrOptions(data_dir="/fast", page_seg_mode=4)
-    texts = rows(
-        ocr_pages(images, recognizer, languages, options).where("route = 'ocr' AND text <> ''").orderBy("filename")
-    )
+    recognized = ocr_pages(images, recognizer, languages, options).where("route = 'ocr' AND text <> ''")
+    texts = sorted(rows(recognized), key=lambda text: text["filename"])
     assert recognizer.calls == ["deu|/fast|4|0", "fra|/best|6|2"]
-    assert [
-        (text["filename"], text["mime_extension"]) for text in texts
-    ] == [("a_fr_00001.txt", ".txt"), ("b.txt", ".txt")]
+    assert [(text["filename"], text["mime_extension"]) for text in texts] == [
+        ("a_fr_00001.txt", ".txt"), ("b.txt", ".txt")
+    ]
     assert texts[1]["lineage"] == [{"stage": "ocr", "file_id": "b", "filename": "b.tif"}]
     assert texts[1]["attributes"] == {"lang": "deu", "oem": "0"}
 
 
 def test_an_original_keeps_columns_that_ocr_also_uses(spark, languages):
     images = queue(spark, image_row("a", "a_fr_00001.tif", builders.tiff("x"))).withColumn("language", F.lit("mine"))
-    assert tuples(
-        ocr_pages(images, stand_ins.recognizer, languages), "route", "language"
-    ) == [("ocr", "fra"), ("original", "mine")]
+    assert tuples(ocr_pages(images, stand_ins.recognizer, languages), "route", "language") == [
+        ("ocr", "fra"), ("original", "mine")
+    ]
 
 
 def test_only_images_in_the_wrong_language_are_recognized_twice(spark, languages, tmp_path):

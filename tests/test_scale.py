@@ -63,9 +63,9 @@ def test_a_hot_parent_is_split_across_tasks(spark, settings, monkeypatch):
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
     }
     with settings(small_limits):
-        assert tuples(
-            ancestry.trace_roots(nodes, "id").groupBy("root_id", "depth").count()
-        ) == [(0, 0, 1), (0, 1, 199_999)]
+        assert tuples(ancestry.trace_roots(nodes, "id").groupBy("root_id", "depth").count()) == [
+            (0, 0, 1), (0, 1, 199_999)
+        ]
     assert "skew=true" in plans[1]
 
 

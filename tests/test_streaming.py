@@ -70,9 +70,9 @@ def test_polling_lands_odd_and_overwritten_files(spark, tmp_path):
         land_new_files(spark, write_tree(tmp_path / "in", files), landing)
     intake.stream_file_intake(stream_table(spark, landing, DELIVERIES), output).awaitTermination()
     assert spark.read.parquet(landing).count() == 3
-    assert tuples(
-        Table(spark, f"{output}/files").read(), "path", "content"
-    ) == [("_a.pdf", b"one"), ("_a.pdf", b"second"), ("empty", b"")]
+    assert tuples(Table(spark, f"{output}/files").read(), "path", "content") == [
+        ("_a.pdf", b"one"), ("_a.pdf", b"second"), ("empty", b"")
+    ]
 
 
 def test_a_stream_can_keep_running(spark, tmp_path):
@@ -99,18 +99,18 @@ def test_a_stop_between_a_table_commit_and_the_checkpoint_repeats_nothing(spark,
         feed(first)
     feed(first, second)
     assert tuples(feed.read("log").groupBy("arrival_id").count()) == [(1, 11), (2, 1)]
-    assert tuples(
-        feed.read("files"), "arrival_id", "content", "error.code"
-    ) == [(1, None, None), (2, b"broken", "not_pdf")]
+    assert tuples(feed.read("files"), "arrival_id", "content", "error.code") == [
+        (1, None, None), (2, b"broken", "not_pdf")
+    ]
 
 
 def test_an_older_version_never_replaces_a_newer_one(spark, tmp_path):
     feed = Feed(spark, tmp_path, "inbox_arrivals", intake.stream_catalog)
     feed(delivery(5, "a", pdf("x")), delivery(6, "b", pdf("x")))
     feed(delivery(9, "a", pdf(), "2024-01-01"), delivery(4, "a", pdf()), delivery(7, "b", b"broken"))
-    assert tuples(
-        intake.catalog_table(spark, feed.output).read(), "path", "arrival_id", "page_count"
-    ) == [("a", 5, 1), ("b", 7, None)]
+    assert tuples(intake.catalog_table(spark, feed.output).read(), "path", "arrival_id", "page_count") == [
+        ("a", 5, 1), ("b", 7, None)
+    ]
 
 
 @pytest.mark.parametrize("max_disorder", [None, timedelta(days=30)])
@@ -133,9 +133,9 @@ def test_a_complete_document_waits_again_when_it_turns_out_longer(spark, tmp_pat
         (page(2, 1, 3), (2, "complete", at("2024-03-03"))),
     ):
         feed(arriving)
-        assert tuples(
-            monitoring.status_table(spark, feed.output).read(), "pages_seen", "status", "completed_at"
-        ) == [expected]
+        assert tuples(monitoring.status_table(spark, feed.output).read(), "pages_seen", "status", "completed_at") == [
+            expected
+        ]
 
 
 def test_waits_pair_across_restarts_and_old_rows_are_forgotten(spark, tmp_path):
@@ -146,8 +146,8 @@ def test_waits_pair_across_restarts_and_old_rows_are_forgotten(spark, tmp_path):
     feed(made, made, untimely, event(4, "original", "03 23:00", record=2))
     feed(untimely, event(2, "failure", "03 00:00", logged="04 00:00"), event(3, "files", "03 23:05", record=2))
     last = feed(event(5, "ocr", "25 00:00", record=3)).lastProgress
-    assert tuples(
-        feed.read("waits"), "made_event_id", "attempt_event_id", "delay_ms"
-    ) == [(1, 2, 86_400_000), (3, 4, -300_000)]
+    assert tuples(feed.read("waits"), "made_event_id", "attempt_event_id", "delay_ms") == [
+        (1, 2, 86_400_000), (3, 4, -300_000)
+    ]
     assert tuples(feed.read("set_aside"), "event_id") == [(9,)]
     assert sum(operator.numRowsTotal for operator in last.stateOperators) <= 2
