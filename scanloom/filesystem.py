@@ -13,15 +13,19 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder of bookkeeping entries; none if the folder doesn't exist."""
+def _entries(spark: SparkSession, folder: str, pattern: str):
     system, location = _locate(spark, folder)
-    if not system.exists(location):
-        return []
-    # Joined in the JVM: asking for each name would slow a long-running stream down with every batch.
-    paths = _java(spark, "hadoop.fs.FileUtil").stat2Paths(system.listStatus(location))
-    joined = _java(spark, "commons.lang3.StringUtils").joinWith("\x00", paths)
-    return sorted(path.rpartition("/")[2] for path in joined.split("\x00") if path)
+    return system.listStatus(location, _java(spark, "hadoop.fs.GlobFilter")(pattern)) if system.exists(location) else []
+
+
+def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
+    """The sorted names that match a glob in a folder of bookkeeping entries; none if the folder doesn't exist."""
+    return sorted(entry.getPath().getName() for entry in _entries(spark, folder, pattern))
+
+
+def count_names(spark: SparkSession, folder: str) -> int:
+    """The number of entries in a folder, without fetching each name from the JVM."""
+    return len(_entries(spark, folder, "*"))
 
 
 def create_small_file(spark: SparkSession, path: str, text: str = "") -> None:

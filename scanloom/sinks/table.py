@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from scanloom.filesystem import create_small_file, list_names, read_small_file
+from scanloom.filesystem import count_names, create_small_file, list_names, read_small_file
 
 _WHOLE, _PART = "whole", "part"
 
@@ -45,11 +45,11 @@ class Table:
     max_commits: int = 50
 
     def exists(self) -> bool:
-        return bool(self._commits())
+        return self._last_number() > 0
 
     def has(self, label: str) -> bool:
         """Whether a commit was made under this label."""
-        return any(commit.label == label for commit in self._commits())
+        return bool(self._labelled(label))
 
     def replace(self, rows: DataFrame) -> "Table":
         """Make the rows the whole content of the table."""
@@ -61,7 +61,7 @@ class Table:
         if label and self.has(label):
             return False
         self._commit(rows, _PART, label)
-        if self.key and len(self._live_commits()) > self.max_commits:
+        if self.key and self._last_number() - self._first_live_number() >= self.max_commits:
             self.compact()
         return True
 
@@ -82,7 +82,7 @@ class Table:
 
     def read_commit(self, label: str) -> DataFrame:
         """The rows that were appended under a label."""
-        return self._scan([commit for commit in self._commits() if commit.label == label]).drop("commit")
+        return self._scan(self._labelled(label)).drop("commit")
 
     def obsolete_folders(self) -> list[str]:
         """Folders that new readers no longer use. They are safe to remove while no job works on the table."""
@@ -90,20 +90,26 @@ class Table:
         names = list_names(self.spark, self.path)
         return [f"{self.path}/{name}" for name in names if name.startswith("commit=") and name not in live]
 
-    def _commits(self) -> list[_Commit]:
-        return [_Commit(*name.split("-", 3)) for name in list_names(self.spark, f"{self.path}/_commits")]
+    def _last_number(self) -> int:
+        return count_names(self.spark, f"{self.path}/_commits")
+
+    def _commits(self, pattern: str = "*") -> list[_Commit]:
+        return [_Commit(*name.split("-", 3)) for name in list_names(self.spark, f"{self.path}/_commits", pattern)]
+
+    def _labelled(self, label: str) -> list[_Commit]:
+        return [commit for commit in self._commits(f"*-{label}") if commit.label == label]
+
+    def _first_live_number(self) -> int:
+        return max((int(commit.number) for commit in self._commits(f"*-{_WHOLE}-*-")), default=1)
 
     def _live_commits(self) -> list[_Commit]:
-        commits = self._commits()
-        start = max((index for index, commit in enumerate(commits) if commit.kind == _WHOLE), default=0)
-        return commits[start:]
+        return self._commits()[self._first_live_number() - 1 :]
 
     def _folder(self, commit: _Commit) -> str:
         return f"{self.path}/commit={commit.name}"
 
     def _commit(self, rows: DataFrame, kind: str, label: str) -> None:
-        number = max((int(commit.number) for commit in self._commits()), default=0) + 1
-        commit = _Commit(f"{number:010d}", kind, uuid.uuid4().hex[:8], label)
+        commit = _Commit(f"{self._last_number() + 1:010d}", kind, uuid.uuid4().hex[:8], label)
         rows.write.parquet(self._folder(commit), partitionBy=list(self.partition_by))
         create_small_file(self.spark, f"{self._folder(commit)}/_schema.json", rows.schema.json())
         create_small_file(self.spark, f"{self.path}/_commits/{commit.name}")
