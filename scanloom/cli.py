@@ -1,187 +1,167 @@
 """The command line: `python -m scanloom COMMAND`, or the same through `spark-submit`."""
 
-import argparse
-import inspect
 import logging
 import pkgutil
+from argparse import ArgumentParser, BooleanOptionalAction
 from collections.abc import Callable, Sequence
+from datetime import timedelta
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession
-
+from scanloom import commands
 from scanloom.backends import Backends, stand_ins, tools
-from scanloom.operators.detection import Detector
-from scanloom.operators.language import MODES, Languages
+from scanloom.operators.language import MODES
 from scanloom.operators.options import ENGINE_MODES, PAGE_SEG_MODES, OcrOptions
 from scanloom.operators.profiles import MIN_SHARE
-from scanloom.operators.records import route_counts
-from scanloom.plans.attribute_log import log_attributes
-from scanloom.plans.ocr_runs import OcrJob
-from scanloom.plans.page_text import PageTextFlow
-from scanloom.plans.profile_training import train_and_publish
-from scanloom.plans.retention import list_removable_files
-from scanloom.queries import archive, images, inbox, languages, models, pages, profiles, route_log, streams
+from scanloom.queries.registry import named_queries
 from scanloom.session import STREAM_SETTINGS, build_session
-from scanloom.sinks.table import Table
-from scanloom.sources.folders import scan_files
-from scanloom.sources.languages import standard_codes, standard_packs
-from scanloom.sources.profiles import load_profiles
-from scanloom.sources.streams import FILES_PER_POLL, land_new_files, stream_files, stream_table
-from scanloom.sources.tables import DELIVERIES, SCHEMAS, read_table
-from scanloom.streaming import intake
+from scanloom.sources.streams import FILES_PER_POLL
 
 NAMED_BACKENDS = {"tools": tools.TOOLS, "stand-ins": stand_ins.STAND_INS}
+STREAMING_COMMANDS = ("watch", "monitor")
 
 
-def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    modules = (inbox, pages, images, languages, profiles, archive, route_log, streams, models)
-    return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    }
-
-
-def _backends(name: str) -> Backends:
+def backends(name: str) -> Backends:
     return NAMED_BACKENDS.get(name) or pkgutil.resolve_name(name)
 
 
-def _options(args: argparse.Namespace) -> OcrOptions:
-    return OcrOptions(**{name: getattr(args, name) for name in vars(OcrOptions())})
-
-
-def _languages(spark: SparkSession, args: argparse.Namespace) -> Languages:
-    codes = read_table(spark, args.site, "language_codes") if args.site else standard_codes(spark)
-    packs = read_table(spark, args.site, "language_packs") if args.site else standard_packs(spark)
-    site = Languages(codes, packs, Detector(load_profiles(spark, args.profiles), codes) if args.profiles else None)
-    _options(args).check(site)
-    return site
-
-
-def _flow(spark: SparkSession, args: argparse.Namespace) -> PageTextFlow:
-    return PageTextFlow(args.backends, _languages(spark, args), _options(args))
+def seconds(text: str) -> timedelta:
+    return timedelta(seconds=float(text))
 
 
-def _parser(args: argparse.Namespace):
-    return args.backends.parser if args.parse_packed else None
+def _file_options(command: ArgumentParser) -> None:
+    rules = command.add_argument_group("files to take", "Patterns must match whole, and bounds are inclusive.")
+    rules.add_argument("--recursive", action=BooleanOptionalAction, default=True, help="look into subfolders")
+    rules.add_argument("--name-pattern", metavar="REGEX")
+    rules.add_argument("--folder-pattern", metavar="REGEX", help="for the path below the input, without the name")
+    for bound in ("min", "max"):
+        rules.add_argument(f"--{bound}-size", type=int, metavar="BYTES")
+        rules.add_argument(f"--{bound}-age", type=seconds, metavar="SECONDS")
 
 
-def _show(counts: DataFrame) -> None:
-    counts.orderBy(*counts.columns).show(100, truncate=False)
+def _backend_options(command: ArgumentParser) -> None:
+    command.add_argument("--backends", type=backends, default="tools", help="tools, stand-ins or module:object")
 
 
-def _log_attributes(spark: SparkSession, args: argparse.Namespace) -> None:
-    log_attributes(scan_files(spark, args.input, args.recursive), args.output, _parser(args))
-    _show(route_counts(Table(spark, f"{args.output}/files").read()))
+def _catalog_options(command: ArgumentParser) -> None:
+    _backend_options(command)
+    command.add_argument("--parse-packed", action="store_true", help="send PDFs with object streams to the parser")
 
 
-def _page_text(spark: SparkSession, args: argparse.Namespace) -> None:
-    _flow(spark, args).run(scan_files(spark, args.input, args.recursive), args.output)
-    _show(Table(spark, f"{args.output}/counts").read())
+def _route_options(command: ArgumentParser) -> None:
+    command.add_argument("--drop-route", action="append", default=[], metavar="ROUTE", help="count it, write nothing")
 
 
-def _ocr(spark: SparkSession, args: argparse.Namespace) -> None:
-    job = OcrJob(args.backends.recognizer, _languages(spark, args), _options(args))
-    run = {"once": job.run, "resume": job.resume, "twice": job.run_twice}[args.how]
-    _show(route_counts(run(spark.read.schema(SCHEMAS["page_images"]).parquet(args.input), args.output).read()))
-
-
-def _train_profiles(spark: SparkSession, args: argparse.Namespace) -> None:
-    corpus = spark.read.schema("lang string, text string").parquet(args.input)
-    _show(train_and_publish(corpus, args.output, args.min_share).groupBy("lang").count())
-
-
-def _land(spark: SparkSession, args: argparse.Namespace) -> None:
-    land_new_files(spark, args.input, args.output, args.files_per_part)
-
-
-def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
-    limits = {"max_files": args.max_files, "max_bytes": args.max_bytes}
-    if args.landed:
-        deliveries = stream_table(spark, args.input, DELIVERIES, **limits)
-    else:
-        deliveries = stream_files(spark, args.input, **limits)
-    if args.job == "intake":
-        query = intake.stream_file_intake(deliveries, args.output, args.keep_running)
-    elif args.job == "page-text":
-        query = intake.stream_page_text(deliveries, args.output, _flow(spark, args), args.keep_running)
-    else:
-        start = intake.stream_catalog if args.job == "catalog" else intake.stream_attribute_log
-        query = start(deliveries, args.output, _parser(args), args.keep_running)
-    query.awaitTermination()
+def _ocr_options(command: ArgumentParser) -> None:
+    ocr = command.add_argument_group("recognition")
+    ocr.add_argument("--language-mode", choices=MODES, help="how the file name gives the language")
+    ocr.add_argument("--pattern", help="regular expression whose group 1 is the name's language tag")
+    ocr.add_argument("--ignore-case", action="store_true", help="accept upper-case tags")
+    ocr.add_argument("--default-language")
+    ocr.add_argument("--data-dir", help="the OCR engine's data folder on the executors")
+    ocr.add_argument("--page-seg-mode", type=int, choices=PAGE_SEG_MODES)
+    ocr.add_argument("--engine-mode", type=int, choices=ENGINE_MODES)
+    ocr.add_argument("--profiles", help="folder of language profiles, needed for detection")
+    ocr.add_argument("--site", help="folder with the site's own language_codes and language_packs tables")
+    command.set_defaults(**vars(OcrOptions()))
 
 
-def _removable_files(spark: SparkSession, args: argparse.Namespace) -> None:
-    removable = list_removable_files(spark, args.input, args.output).read()
-    _show(removable.selectExpr("count(*) AS files", "sum(length) AS bytes"))
+def _poll_options(command: ArgumentParser) -> None:
+    pace = command.add_mutually_exclusive_group()
+    pace.add_argument("--keep-running", action="store_true", help="wait for more files instead of ending")
+    pace.add_argument("--every", type=seconds, dest="keep_running", metavar="SECONDS", help="keep polling so often")
+    limit = command.add_mutually_exclusive_group()
+    limit.add_argument("--max-files", type=int, default=FILES_PER_POLL, help="files per poll")
+    limit.add_argument("--max-bytes", type=int, help="bytes per poll")
 
 
-def _query(spark: SparkSession, args: argparse.Namespace) -> None:
-    Table(spark, args.output).replace(named_queries()[args.name](spark, args.input)).read().show()
+def _add(
+    subcommands,
+    name: str,
+    run: Callable,
+    summary: str,
+    *options: Callable[[ArgumentParser], None],
+    reads: str = "folder tree",
+    first: dict | None = None,
+) -> ArgumentParser:
+    """Add a command whose arguments are `first`, if there is one, the input and the output."""
+    command = subcommands.add_parser(name, help=summary, description=summary)
+    if first:
+        command.add_argument(**first)
+    command.add_argument("input", help=reads)
+    command.add_argument("output", help="folder to write to")
+    command.set_defaults(run=run)
+    for add_options in options:
+        add_options(command)
+    return command
+
+
+def _add_metadata_commands(to) -> None:
+    options = (_file_options, _catalog_options)
+    log = _add(to, "log-attributes", commands.attributes, "Log the metadata of a folder's PDFs", *options)
+    log.add_argument("--include", action="append", metavar="KEY", help="log only the attributes named like this")
+    log.add_argument("--include-pattern", metavar="REGEX")
+    log.add_argument("--ignore", action="append", default=[], metavar="KEY", help="never log this attribute")
+    log.add_argument("--ignore-pattern", metavar="REGEX")
+
+    _add(to, "catalog", commands.catalog, "Start a stored catalog of a folder's PDFs", *options)
+    summary = "Merge newer deliveries into a stored catalog"
+    _add(to, "merge-catalog", commands.merge_catalog, summary, _catalog_options, reads="landing folder")
+
+    function = {"dest": "function", "type": pkgutil.resolve_name, "help": "module:function of (content, attributes)"}
+    summary = "Run your function on every file"
+    script = _add(to, "script", commands.script, summary, _file_options, _route_options, first=function)
+    script.add_argument("--returns", default="attributes map<string,string>", help="schema of the function's dict")
+
+
+def _add_page_commands(to) -> None:
+    options = (_file_options, _backend_options)
+    _add(to, "split", commands.split, "Split a folder's PDFs into pages", *options, _route_options)
+    _add(to, "rasterize", commands.rasterize, "Render a folder's PDFs as TIFFs", *options, _route_options)
+    _add(to, "page-text", commands.page_text, "Turn a folder's PDFs into page texts", *options, _ocr_options)
+
+    options = (_backend_options, _ocr_options)
+    summary = "Replace the page texts of the documents that were delivered anew"
+    _add(to, "refresh-page-text", commands.refresh_page_text, summary, *options, reads="landing folder")
+    ocr = _add(to, "ocr", commands.ocr, "Recognize images", *options, reads="Parquet table of image records")
+    ocr.add_argument("--how", choices=("once", "resume", "twice", "retry"), default="once")
+    ocr.add_argument("--from-folder", action="store_true", help="the input is a folder tree of image files")
+    ocr.add_argument("--every-frame", action="store_true", help="the images are TIFFs; read all their frames")
+
+
+def _add_table_commands(to) -> None:
+    _add(to, "export-texts", commands.export_texts, "Write each text as a file", reads="Parquet table of page texts")
+    corpus = "Parquet table with lang and text"
+    train = _add(to, "train-profiles", commands.train_profiles, "Train language profiles", reads=corpus)
+    train.add_argument("--min-share", type=Fraction, default=MIN_SHARE, help="keep grams above this share of letters")
+    train.add_argument("--extend", metavar="FOLDER", help="add the corpus to a copy of these profiles")
+    names = {"dest": "name", "choices": sorted(named_queries()), "metavar": "NAME", "help": "one of %(choices)s"}
+    _add(to, "query", commands.query, "Run a ready-made query and store its result", reads="data folder", first=names)
 
 
-def _add_backend_arguments(command: argparse.ArgumentParser, parsing: bool = False) -> None:
-    command.add_argument("--backends", type=_backends, default="tools", help="tools, stand-ins or module:object")
-    if parsing:
-        command.add_argument("--parse-packed", action="store_true", help="send PDFs with object streams to the parser")
+def _add_polling_commands(to) -> None:
+    land = _add(to, "land", commands.land, "Append a folder's new and changed files to a landing folder", _file_options)
+    land.add_argument("--files-per-part", type=int, help="deliveries per landed Parquet file")
 
+    jobs = {"dest": "job", "choices": ("intake", "attributes", "catalog", "page-text", "ocr")}
+    options = (_poll_options, _file_options, _catalog_options, _ocr_options)
+    watch = _add(to, "watch", commands.watch, "Process files as they are delivered", *options, first=jobs)
+    watch.add_argument("--landed", action="store_true", help="the input is a landing folder that `land` fills")
 
-def _add_ocr_arguments(command: argparse.ArgumentParser) -> None:
-    command.add_argument("--language-mode", choices=MODES, help="how the file name gives the language")
-    command.add_argument("--pattern", help="regular expression whose group 1 is the name's language tag")
-    command.add_argument("--ignore-case", action="store_true", help="accept upper-case tags")
-    command.add_argument("--default-language")
-    command.add_argument("--data-dir", help="the OCR engine's data folder on the executors")
-    command.add_argument("--page-seg-mode", type=int, choices=PAGE_SEG_MODES)
-    command.add_argument("--engine-mode", type=int, choices=ENGINE_MODES)
-    command.add_argument("--profiles", help="folder of language profiles, needed for detection")
-    command.add_argument("--site", help="folder with the site's own language_codes and language_packs tables")
-    command.set_defaults(**vars(OcrOptions()))
+    views = {"dest": "view", "choices": commands.LIVE_VIEWS}
+    summary = "Keep a live view of the routing log or the text archive"
+    _add(to, "monitor", commands.monitor, summary, _poll_options, reads="folder of Parquet files", first=views)
+    _add(to, "removable-files", commands.removable_files, "List the files that the job at OUTPUT has safely taken")
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="scanloom", description="Document intake and OCR on Spark.")
-    commands = parser.add_subparsers(dest="command", required=True)
-
-    def add(name: str, run, summary: str, reads: str, first: dict | None = None) -> argparse.ArgumentParser:
-        command = commands.add_parser(name, help=summary, description=summary)
-        if first:
-            command.add_argument(**first)
-        command.add_argument("input", help=reads)
-        command.add_argument("output", help="folder to write to")
-        command.set_defaults(run=run)
-        return command
-
-    log = add("log-attributes", _log_attributes, "Log the metadata of a folder's PDFs", "folder tree")
-    page_text = add("page-text", _page_text, "Turn a folder's PDFs into page texts", "folder tree")
-    ocr = add("ocr", _ocr, "Recognize a queue of images", "Parquet table of image records")
-    train = add("train-profiles", _train_profiles, "Train language profiles", "Parquet table with lang and text")
-    land = add("land", _land, "Append a folder's new and changed files to a landing folder", "folder tree")
-    add("removable-files", _removable_files, "List the files that the job at OUTPUT has safely taken", "folder tree")
-    jobs = {"dest": "job", "choices": ("intake", "attributes", "catalog", "page-text")}
-    watch = add("watch", _watch, "Process files as they are delivered", "folder to watch", jobs)
-    names = {"dest": "name", "choices": sorted(named_queries()), "metavar": "NAME", "help": "one of %(choices)s"}
-    add("query", _query, "Run a ready-made query and store its result", "data folder", names)
-
-    for command in (log, page_text):
-        command.add_argument("--recursive", action=argparse.BooleanOptionalAction, default=True)
-    for command in (log, page_text, ocr, watch):
-        _add_backend_arguments(command, parsing=command in (log, watch))
-    for command in (page_text, ocr, watch):
-        _add_ocr_arguments(command)
-    ocr.add_argument("--how", choices=("once", "resume", "twice"), default="once")
-    train.add_argument("--min-share", type=Fraction, default=MIN_SHARE, help="keep grams above this share of letters")
-    land.add_argument("--files-per-part", type=int, help="deliveries per landed Parquet file")
-    watch.add_argument("--landed", action="store_true", help="the input is a landing folder that `land` fills")
-    watch.add_argument("--keep-running", action="store_true", help="wait for more files instead of ending")
-    limit = watch.add_mutually_exclusive_group()
-    limit.add_argument("--max-files", type=int, default=FILES_PER_POLL, help="files per poll")
-    limit.add_argument("--max-bytes", type=int, help="bytes per poll")
+def build_parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="scanloom", description="Document intake and OCR on Spark.")
+    subcommands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+    for add_commands in (_add_metadata_commands, _add_page_commands, _add_table_commands, _add_polling_commands):
+        add_commands(subcommands)
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(arguments)
     logging.basicConfig(level=logging.WARNING)
-    args.run(build_session(settings=STREAM_SETTINGS if args.command == "watch" else None), args)
+    args.run(build_session(settings=STREAM_SETTINGS if args.command in STREAMING_COMMANDS else None), args)

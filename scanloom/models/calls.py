@@ -43,9 +43,9 @@ def _traits() -> list[Column]:
 
 def _cells(calls: DataFrame, target: Column, *keys: Column) -> DataFrame:
     cells = calls.groupBy(F.array_compact(F.array(*_traits())).alias("traits"), *keys).agg(
-        F.count("*").alias("calls"), F.coalesce(
-            F.avg(_log_size()), F.lit(0.0)
-        ).alias("size"), F.avg(target).alias("label")
+        F.count("*").alias("calls"),
+        F.coalesce(F.avg(_log_size()), F.lit(0.0)).alias("size"),
+        F.avg(target).alias("label"),
     )
     return materialize(cells, "cells")
 

@@ -73,19 +73,15 @@ def attribute_changes(records: DataFrame, values: Mapping[str, Column | str]) ->
     return rows.select("file_id", "attribute", "value", change.alias("change"))
 
 
-def attribute_report(
-    records: DataFrame,
+def is_reported(
     include: Sequence[str] | None = None,
     include_pattern: str | None = None,
     ignore: Sequence[str] = (),
     ignore_pattern: str | None = None,
-    prefix: str | None = None,
-    identity: Sequence[str] = ("file_id",),
-) -> DataFrame:
-    """One row per record and reported `attribute`, with its `value` and the report's `prefix`.
+) -> Column:
+    """Whether a row's `attribute` is in the `include` list and matches `include_pattern`, where these are given.
 
-    An attribute must be in the `include` list and match `include_pattern`, where these are given. Ignoring beats
-    including. Patterns must match the whole key.
+    Ignoring beats including. Patterns must match the whole key.
     """
     key = F.col("attribute")
     reported = ~key.isin(list(ignore))
@@ -95,6 +91,20 @@ def attribute_report(
         reported &= matches_whole(key, include_pattern)
     if ignore_pattern is not None:
         reported &= ~matches_whole(key, ignore_pattern)
+    return reported
+
+
+def attribute_report(
+    records: DataFrame,
+    include: Sequence[str] | None = None,
+    include_pattern: str | None = None,
+    ignore: Sequence[str] = (),
+    ignore_pattern: str | None = None,
+    prefix: str | None = None,
+    identity: Sequence[str] = ("file_id",),
+) -> DataFrame:
+    """One row per record and `attribute` that `is_reported`, with its `value` and the report's `prefix`."""
+    reported = is_reported(include, include_pattern, ignore, ignore_pattern)
     rows = records.select(*identity, F.explode("attributes").alias("attribute", "value")).where(reported)
     return rows.withColumn("prefix", F.lit(prefix).cast("string"))
 

@@ -1,7 +1,7 @@
 """Call a backend or a user's script once per record, so that an exception fails only that record."""
 
 from collections import defaultdict
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import lru_cache
 
 import pyarrow as pa
@@ -15,12 +15,67 @@ from scanloom.operators.records import as_records, failure, in_flight, route_in_
 
 # How many differently set up backends, such as OCR engines with their packs, a task keeps started.
 STARTED_BACKENDS = 8
+# A rendered page can be a thousand times the size of its PDF, so results go back to Spark in portions of this size.
+PORTION_BYTES = 64 << 20
+
+# What a call returned, or the message that says why it didn't.
+_Outcome = tuple[object, str | None]
 
 
 def _describe(problem: Exception) -> str:
     return f"{type(problem).__name__}: {problem}".encode(errors="replace").decode()
 
 
+def _attempt(function: Callable, inputs: Sequence) -> _Outcome:
+    try:
+        value = function(*inputs)
+    except MemoryError:
+        raise
+    except Exception as problem:
+        return None, _describe(problem)
+    return value, "TypeError: the call returned nothing" if value is None else None
+
+
+def _call_rows(batch: pa.StructArray, start: Callable[..., Callable], setting_count: int) -> Iterator[_Outcome]:
+    """Each row's outcome, in row order and as soon as it is known, though rows are called in order of settings."""
+    by_settings, finished, next_row = defaultdict(list), {}, 0
+    fields = [field.to_pylist(maps_as_pydicts="lossy") for field in batch.flatten()]
+    for row, (is_wanted, *inputs) in enumerate(zip(batch.is_valid().to_pylist(), *fields, strict=True)):
+        if is_wanted:
+            by_settings[tuple(inputs[:setting_count])].append((row, inputs[setting_count:]))
+        else:
+            finished[row] = None, None
+    for chosen, rows in by_settings.items():
+        function = start(*chosen)
+        for row, inputs in rows:
+            finished[row] = _attempt(function, inputs)
+            while next_row in finished:
+                yield finished.pop(next_row)
+                next_row += 1
+    yield from (finished[row] for row in range(next_row, len(batch)))
+
+
+def _size(value: object) -> int:
+    if isinstance(value, (bytes, str)):
+        return len(value)
+    if isinstance(value, (list, tuple, dict)):
+        return sum(map(_size, value.values() if isinstance(value, dict) else value))
+    return 0
+
+
+def _in_portions(outcomes: Iterable[_Outcome]) -> Iterator[tuple[list, list[str | None]]]:
+    values, messages, size = [], [], 0
+    for value, message in outcomes:
+        values.append(value)
+        messages.append(message)
+        size += _size(value)
+        if size >= PORTION_BYTES:
+            yield values, messages
+            values, messages, size = [], [], 0
+    if values:
+        yield values, messages
+
+
 def _as_outcomes(values: list, messages: list[str | None], value_type: pa.DataType) -> pa.StructArray:
     try:
         array = pa.array(values, value_type)
@@ -54,24 +109,8 @@ def call_backend(
     def call(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         start = lru_cache(STARTED_BACKENDS)(backend)
         for batch in batches:
-            by_settings = defaultdict(list)
-            fields = [field.to_pylist(maps_as_pydicts="lossy") for field in batch.flatten()]
-            for row, (is_wanted, *inputs) in enumerate(zip(batch.is_valid().to_pylist(), *fields, strict=True)):
-                if is_wanted:
-                    by_settings[tuple(inputs[:setting_count])].append((row, inputs[setting_count:]))
-            values, messages = [None] * len(batch), [None] * len(batch)
-            for chosen, rows in by_settings.items():
-                function = start(*chosen)
-                for row, inputs in rows:
-                    try:
-                        values[row] = function(*inputs)
-                        if values[row] is None:
-                            raise TypeError("the call returned nothing")
-                    except MemoryError:
-                        raise
-                    except Exception as problem:
-                        messages[row] = _describe(problem)
-            yield _as_outcomes(values, messages, arrow_type)
+            for values, messages in _in_portions(_call_rows(batch, start, setting_count)):
+                yield _as_outcomes(values, messages, arrow_type)
 
     outcome = StructType([StructField("value", value_type), StructField("message", StringType())])
     columns = [F.col(column) if isinstance(column, str) else column for column in (*settings, *arguments)]

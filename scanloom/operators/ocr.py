@@ -59,9 +59,8 @@ def _text_records(records: DataFrame, called: DataFrame, details: Sequence[str],
         **{detail: F.col(f"_result.{detail}") for detail in ("text", *details)},
     }
     no_bytes = F.array(F.lit(None).cast("binary"))
-    return route_outcomes(
-        rows, STAGE, OCR, no_bytes, F.col("_failed"), text, keep_original, ["_failed"]
-    ).drop("_result")
+    routed = route_outcomes(rows, STAGE, OCR, no_bytes, F.col("_failed"), text, keep_original, ["_failed"])
+    return routed.drop("_result")
 
 
 def ocr_pages(

@@ -3,9 +3,8 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import IllegalArgumentException
-from pyspark.sql import Column, DataFrame
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scanloom.functions.names import PAGE_TAG_PATTERN
@@ -39,21 +38,25 @@ class OcrOptions:
                 raise ValueError(f"{name} must be an integer from {allowed[0]} to {allowed[-1]}")
 
     def check(self, languages: Languages) -> None:
-        """Raise for a pattern that Java rejects, a chosen default without a pack, or detection without profiles."""
+        """Raise for a pattern that Spark rejects, a chosen default without a pack, or detection without profiles."""
         packs = languages.packs
         if DETECTED in MODES[self.language_mode] and languages.detector is None:
             raise ValueError(f"Language mode {self.language_mode} needs profiles to detect with")
-        try:
-            groups = packs.sparkSession._jvm.java.util.regex.Pattern.compile(self.pattern).matcher("").groupCount()
-        except (Py4JJavaError, IllegalArgumentException) as problem:
-            raise ValueError(f"Invalid language pattern {self.pattern!r}") from problem
-        if not groups:
-            raise ValueError("The language pattern needs a group that captures the tag")
+        if self.pattern != PAGE_TAG_PATTERN:
+            _check_pattern(packs.sparkSession, self.pattern)
         chosen = self.default_language
         if chosen != DEFAULT_LANGUAGE and packs.where(F.col("code") == chosen).isEmpty():
             raise ValueError(f"No pack is installed for the default language {chosen!r}")
 
 
+def _check_pattern(spark: SparkSession, pattern: str) -> None:
+    try:
+        # Spark looks for the group only after a match, which the empty alternative makes sure of.
+        spark.sql("SELECT regexp_extract('', :pattern, 1)", args={"pattern": f"|{pattern}"}).first()
+    except PySparkException as problem:
+        raise ValueError(f"The language pattern {pattern!r} is invalid or has no group for the tag") from problem
+
+
 def _mode(given: Column, default: int, allowed: range) -> Column:
     number = F.when(given.isNull(), default).when(matches_whole(given, "[+-]?[0-9]+"), given.try_cast("int"))
     return F.when(number.between(allowed[0], allowed[-1]), number)

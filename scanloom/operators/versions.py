@@ -24,11 +24,3 @@ def newer_versions(deliveries: DataFrame, stored: DataFrame) -> DataFrame:
     known = stored.select("path", F.struct(*VERSION).alias("_stored"))
     is_newer = F.col("_stored").isNull() | (F.struct(*VERSION) > F.col("_stored"))
     return newest.join(known, "path", "left").where(is_newer).drop("_stored")
-
-
-def current_listing(files: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """What a folder holds now. Each delivery overwrote its path, whether or not it was the newer version."""
-    listed = ("path", "modification_time", "length")
-    order = ("seen_at", "arrival_id")
-    history = files.select(*listed).unionByName(deliveries.select(*listed, *order), allowMissingColumns=True)
-    return latest(history, ["path"], order).select(*listed)

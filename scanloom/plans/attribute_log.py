@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scanloom.backends import Parser
@@ -26,12 +26,14 @@ def attribute_log(catalog: DataFrame, identity: Sequence[str] = ("path",)) -> Da
     return catalog.select(*identity, "route", F.explode(logged).alias("attribute", "value"))
 
 
-def log_attributes(files: DataFrame, output: str, parser: Parser | None = None) -> Table:
+def log_attributes(files: DataFrame, output: str, parser: Parser | None = None, where: Column | None = None) -> Table:
     """Write the attribute log to `<output>/log`, and return that table. A rerun replaces it.
 
+    `where` chooses the logged rows, as `is_reported` does; by default, all are.
     `<output>/files` lists every file that was taken; its `failure` route is the quarantine, with bytes and reason.
     Source files stay where they are: that table tells a retention job which of them are safely logged.
     """
     spark = files.sparkSession
     taken = routed_table(spark, f"{output}/files").replace(catalog_visible_files(files, parser))
-    return Table(spark, f"{output}/log").replace(attribute_log(taken.read()))
+    log = attribute_log(taken.read())
+    return Table(spark, f"{output}/log").replace(log if where is None else log.where(where))

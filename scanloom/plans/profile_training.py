@@ -55,18 +55,14 @@ def update_and_publish(
     return _publish(extend_profiles(installed, totals, samples, min_share), output)
 
 
-def _relabelled(texts: DataFrame, detectors: Sequence[Detector], min_confidence: float) -> DataFrame:
-    """The texts whose confident label the last detector changes: 1 `times` under the new `lang`, -1 under the old."""
+def _pruned(counts: DataFrame) -> DataFrame:
+    return prune(counts, gram_totals(counts))
 
-    def with_label(rows: DataFrame, detector: Detector, name: str) -> DataFrame:
-        label = F.when(F.col("best.prob") >= min_confidence, F.col("best.lang"))
-        return detector.best(rows, "text").withColumn(name, label).drop("best")
 
-    rows = with_label(texts, detectors[-1], "new").withColumn("old", F.lit(None).cast("string"))
-    if len(detectors) > 1:
-        rows = with_label(rows, detectors[-2], "old")
-    moves = rows.where("new IS DISTINCT FROM old").selectExpr("text", "stack(2, new, 1, old, -1) AS (lang, times)")
-    return labelled(moves)
+def _corrected(counts: DataFrame, texts: DataFrame) -> DataFrame:
+    """Move the grams of each text whose label changed from the `old` language to the `new`. Either may be null."""
+    moves = texts.where("new IS DISTINCT FROM old").selectExpr("text", "stack(2, new, 1, old, -1) AS (lang, times)")
+    return add_counts(counts.unionByName(count_grams(labelled(moves), times=F.col("times")))).where("freq > 0")
 
 
 def adapt_and_publish(
@@ -78,18 +74,16 @@ def adapt_and_publish(
     after the first pass, so the counts are corrected for those texts instead of being taken again. Returns each
     `text_id` with its `first_lang`, before adapting, and its `final_lang` and `final_prob`.
     """
-    texts = materialize(texts.select("text_id", "text").distinct(), "texts")
     counts = materialize(count_grams(labelled(samples)), "counts")
-    detectors = [Detector(prune(counts, gram_totals(counts)))]
+    scored = Detector(_pruned(counts)).best(texts.select("text_id", "text").distinct(), "text")
+    scored = scored.withColumns({"first_lang": F.col("best.lang"), "new": F.lit(None).cast("string")})
+    labels = {"old": F.col("new"), "new": F.when(F.col("best.prob") >= min_confidence, F.col("best.lang"))}
     for _ in range(passes):
-        corrections = count_grams(_relabelled(texts, detectors, min_confidence), times=F.col("times"))
-        counts = materialize(add_counts(counts.unionByName(corrections)).where("freq > 0"), "counts")
-        detectors.append(Detector(prune(counts, gram_totals(counts))))
-    publish_profiles(prune(counts, gram_totals(counts)), output)
-    both = detectors[-1].best(detectors[0].best(texts, "text", "before"), "text", "after")
-    return both.selectExpr(
-        "text_id", "before.lang AS first_lang", "after.lang AS final_lang", "after.prob AS final_prob"
-    )
+        relabelled = materialize(scored.withColumns(labels).drop("best"), "texts")
+        counts = materialize(_corrected(counts, relabelled), "counts")
+        scored = Detector(_pruned(counts)).best(relabelled, "text")
+    publish_profiles(_pruned(counts), output)
+    return scored.selectExpr("text_id", "first_lang", "best.lang AS final_lang", "best.prob AS final_prob")
 
 
 def confusion(samples: DataFrame) -> DataFrame:

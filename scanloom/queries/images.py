@@ -9,13 +9,14 @@ from scanloom.backends import stand_ins, tiff, tools
 from scanloom.functions.times import utc_date
 from scanloom.operators import attributes, calls, files
 from scanloom.operators.options import resolve_options
+from scanloom.operators.pages import split_frames
 from scanloom.operators.records import FAILURE, OCR, SUCCESS
 from scanloom.plans.ocr_runs import OcrJob
 from scanloom.queries.shared_sql import STRIP_SQL
 from scanloom.queries.site import best_backends, site_languages
 from scanloom.scratch import scratch_path
 from scanloom.sinks.table import Table
-from scanloom.sources.tables import read_table
+from scanloom.sources.tables import read_spread, read_table
 
 FIRST_RUN_UNTIL = datetime(2024, 3, 15, tzinfo=UTC)
 LOGGED_ATTRIBUTES = (
@@ -36,6 +37,11 @@ def _images(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "page_images")
 
 
+def _queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The images, for work on their content."""
+    return read_spread(spark, data_dir, "page_images")
+
+
 def _job(spark: SparkSession, data_dir: str, detecting: bool = False) -> OcrJob:
     return OcrJob(stand_ins.recognizer, site_languages(spark, data_dir, detecting))
 
@@ -46,7 +52,7 @@ def _outcomes(table: Table) -> DataFrame:
 
 def ocr_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recognize every queued image with its own language and options, and store texts, originals and failures."""
-    table = _job(spark, data_dir).run(_images(spark, data_dir), scratch_path(spark, "ocr"))
+    table = _job(spark, data_dir).run(_queue(spark, data_dir), scratch_path(spark, "ocr"))
     settings = ("language", "page_seg_mode", "engine_mode")
     return _outcomes(table).select("source_id", "route", "error_code", "filename", "mime_type", *settings, "text")
 
@@ -58,14 +64,22 @@ def recognize_real_scans(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     name, backends = best_backends(spark, tools.OCR_TOOLS)
     job = OcrJob(backends.recognizer, site_languages(spark, data_dir))
-    table = job.resume(_images(spark, data_dir), scratch_path(spark, "ocr"))
+    table = job.resume(_queue(spark, data_dir), scratch_path(spark, "ocr"))
     columns = ("source_id", "route", "error_code", "filename", "language", "data_dir", "text")
     return _outcomes(table).select(*columns, F.lit(name).alias("backends"))
 
 
+def ocr_every_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recognize every frame of the queued TIFFs, not just the first. An image that can't be split is frame 0."""
+    frames = split_frames(_queue(spark, data_dir).withColumn("image_id", F.col("file_id")), keep_original=False)
+    table = _job(spark, data_dir).run(frames.repartition("file_id"), scratch_path(spark, "ocr"))
+    outcomes = _outcomes(table).fillna(0, subset=["frame_no"])
+    return outcomes.select("image_id", "frame_no", "stage", "route", "error_code", "filename", "language", "text")
+
+
 def ocr_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recognize the images of the first half of the month, then give a second run the whole queue to finish."""
-    job, images, output = _job(spark, data_dir), _images(spark, data_dir), scratch_path(spark, "ocr")
+    job, images, output = _job(spark, data_dir), _queue(spark, data_dir), scratch_path(spark, "ocr")
     job.resume(images.where(F.col("queued_at") < FIRST_RUN_UNTIL), output, run_no=1)
     table = job.resume(images, output, run_no=2)
     return _outcomes(table).select("source_id", "run_no", "route", "error_code", "filename", "language", "text")
@@ -74,14 +88,14 @@ def ocr_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 def retry_failed_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recognize the queue, then replay its quarantine once with the default modes and merge what is recovered."""
     job, output = _job(spark, data_dir), scratch_path(spark, "ocr")
-    job.attempt(_images(spark, data_dir), output)
+    job.attempt(_queue(spark, data_dir), output)
     last_attempt = ("route", "error_code", "page_seg_mode", "engine_mode", "text")
     return _outcomes(job.retry(spark, output)).select("source_id", "attempts", "first_error", *last_attempt)
 
 
 def ocr_second_pass(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recognize the queue, and recognize again the images whose text is in another installed language."""
-    table = _job(spark, data_dir, detecting=True).run_twice(_images(spark, data_dir), scratch_path(spark, "ocr"))
+    table = _job(spark, data_dir, detecting=True).run_twice(_queue(spark, data_dir), scratch_path(spark, "ocr"))
     texts = table.read().where(F.col("route") == OCR)
     return texts.select("source_id", "first_language", "detected", "passes", "language", "text")
 
@@ -94,7 +108,7 @@ def _measure_image(content: bytes | None, _attributes: dict) -> dict:
 def apply_script(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run a script that measures each image and notes the result in its attributes; a broken image fails alone."""
     schema = "width int, height int, frames int, attributes map<string,string>"
-    return calls.apply_script(_images(spark, data_dir), _measure_image, schema).select(
+    return calls.apply_script(_queue(spark, data_dir), _measure_image, schema).select(
         "file_id",
         "route",
         "width",

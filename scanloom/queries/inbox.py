@@ -9,15 +9,12 @@ from scanloom.backends import Parser, stand_ins
 from scanloom.functions.content import PDF, has_type
 from scanloom.operators import catalog, files
 from scanloom.operators.records import file_records
-from scanloom.operators.versions import current_listing
 from scanloom.plans.attribute_log import log_attributes
 from scanloom.plans.catalog_store import CatalogStore
-from scanloom.plans.retention import removal_verdicts
 from scanloom.queries.shared_sql import STRIP_SQL
 from scanloom.reports import catalog as reports
 from scanloom.scratch import scratch_path
 from scanloom.sinks.routes import write_routes
-from scanloom.sinks.table import Table
 from scanloom.sources.tables import read_spread, read_table
 
 BOXED_PDFS = files.FileFilter(
@@ -122,24 +119,3 @@ FROM (SELECT path, lower({STRIP_SQL.format(r"regexp_extract(path, '\.([^./]*)$',
 LEFT JOIN mime_types ON ext = extension
 WHERE mime_type IS DISTINCT FROM actual_type
   AND (actual_type IS NOT NULL OR mime_type IN ('application/pdf', 'image/tiff', 'image/png'))"""
-
-
-def removable_source_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Log the inbox, then say which files may leave the folder and which came or were overwritten since."""
-    inbox, output = read_table(spark, data_dir, "inbox_files"), scratch_path(spark, "attributes")
-    log_attributes(inbox, output)
-    listing = current_listing(inbox, read_table(spark, data_dir, "inbox_arrivals"))
-    return removal_verdicts(listing, Table(spark, f"{output}/files").read())
-
-
-REMOVABLE_SOURCE_FILES_SQL = """
-WITH listing AS (
-    SELECT * FROM (SELECT * FROM inbox_files UNION ALL BY NAME SELECT * FROM inbox_arrivals)
-    QUALIFY row_number() OVER (PARTITION BY path ORDER BY seen_at DESC NULLS LAST, arrival_id DESC) = 1),
-taken AS (SELECT * FROM inbox_files WHERE left(string_split(path, '/')[-1], 1) NOT IN ('', '.'))
-SELECT path, listing.modification_time, listing.length, CASE
-    WHEN taken.length IS NULL THEN 'not_taken'
-    WHEN taken.length = listing.length AND floor(epoch_us(taken.modification_time) / 1000)
-        = floor(epoch_us(listing.modification_time) / 1000) THEN 'removable'
-    ELSE 'changed' END AS verdict
-FROM listing LEFT JOIN taken USING (path)"""

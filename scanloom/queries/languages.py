@@ -19,7 +19,7 @@ from scanloom.queries.shared_sql import (
 from scanloom.queries.site import installed_profiles, site_detector, site_languages
 from scanloom.reports import languages as reports
 from scanloom.sources.lookups import lookup_table, parse_lookups
-from scanloom.sources.tables import read_table
+from scanloom.sources.tables import read_spread, read_table
 
 _TAGGED_IMAGES_SQL = r"""
 tagged AS (
@@ -129,16 +129,15 @@ WHERE raw_code IS NOT NULL AND NOT accepted GROUP BY 1, 2"""
 def language_method_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each source, how often each mode of reading the name predicts the language of the recognized text."""
     languages = site_languages(spark, data_dir, detecting=True)
-    images = read_table(spark, data_dir, "page_images")
+    images = read_spread(spark, data_dir, "page_images")
     return reports.mode_accuracy(ocr_pages(images, stand_ins.recognizer, languages, keep_original=False), languages)
 
 
 def score_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every archived text's candidate languages under the installed profiles, ranked, with their probabilities."""
     texts = read_table(spark, data_dir, "page_texts").select("text_id", "text").distinct()
-    return detection.score_languages(
-        texts, "text", detection.Detector(installed_profiles(spark, data_dir))
-    ).drop("text")
+    detector = detection.Detector(installed_profiles(spark, data_dir))
+    return detection.score_languages(texts, "text", detector).drop("text")
 
 
 SCORE_LANGUAGES_SQL = f"""
@@ -149,7 +148,7 @@ FROM ({scores_sql(ARCHIVE_TEXTS_SQL, "installed")})"""
 
 def best_supported_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every archived text's most probable language among those that OCR supports."""
-    detected = site_detector(spark, data_dir).detect(read_table(spark, data_dir, "page_texts"), "text")
+    detected = site_detector(spark, data_dir).detect(read_spread(spark, data_dir, "page_texts"), "text")
     return detected.select("text_id", "detected", "prob", "top_lang").dropDuplicates(["text_id"])
 
 
@@ -161,7 +160,7 @@ FROM (SELECT DISTINCT text_id FROM page_texts) LEFT JOIN archive_languages ON te
 
 def wrong_language_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The work list of pages whose latest run used another pack than the language of their text."""
-    texts = read_table(spark, data_dir, "page_texts")
+    texts = read_spread(spark, data_dir, "page_texts")
     return reports.wrong_language_pages(texts, site_languages(spark, data_dir, detecting=True))
 
 
@@ -175,7 +174,7 @@ WHERE detected <> language"""
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each archived document's main language, and all the languages that it mixes."""
-    return reports.document_languages(read_table(spark, data_dir, "page_texts"), site_detector(spark, data_dir))
+    return reports.document_languages(read_spread(spark, data_dir, "page_texts"), site_detector(spark, data_dir))
 
 
 DOCUMENT_LANGUAGES_SQL = f"""
@@ -191,7 +190,7 @@ FROM counts GROUP BY document_id"""
 
 def language_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each archived document's stretches of pages in one language, which can each be handled with one pack."""
-    return reports.language_runs(read_table(spark, data_dir, "page_texts"), site_detector(spark, data_dir))
+    return reports.language_runs(read_spread(spark, data_dir, "page_texts"), site_detector(spark, data_dir))
 
 
 LANGUAGE_RUNS_SQL = f"""

@@ -137,7 +137,7 @@ def output_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_tiff_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each frame of the queued TIFFs an image record of its own. A failed image is listed as frame 0."""
-    frames = _with_frames(pages.split_frames(read_table(spark, data_dir, "page_images"), keep_original=False))
+    frames = _with_frames(pages.split_frames(read_spread(spark, data_dir, "page_images"), keep_original=False))
     source_id = F.when(F.col("route") == FILES, parent()["file_id"]).otherwise(F.col("file_id"))
     listed = frames.fillna(0, subset=["frame_no"])
     return listed.select(source_id.alias("source_id"), "frame_no", "route", "frame_count", "filename", "pixels_sha256")

@@ -104,6 +104,26 @@ def open_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 OPEN_FAILURES_SQL = f"WITH {EVENTS_SQL}, {_OPEN_FAILURES_SQL} SELECT * FROM still_failing"
 
 
+def retry_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each stage and error, how often a retry cures it, to decide which failures are worth replaying."""
+    return reports.retry_outcomes(_events(spark, data_dir))
+
+
+RETRY_OUTCOMES_SQL = f"""
+WITH {EVENTS_SQL},
+placed AS (
+    SELECT *, row_number() OVER (PARTITION BY record_id, stage ORDER BY event_time DESC, event_id DESC) AS from_end
+    FROM attempts),
+failed AS (
+    SELECT stage, first(error.code ORDER BY from_end DESC) AS error_code, max(from_end) > 1 AS was_retried,
+           min(from_end) > 1 AS has_recovered, count(*) AS times, sum(duration_ms) AS spent
+    FROM placed WHERE route = 'failure' GROUP BY record_id, stage)
+SELECT stage, error_code, count(*) AS records, count(*) FILTER (was_retried) AS retried,
+       count(*) FILTER (has_recovered) AS recovered, sum(times)::BIGINT AS failures,
+       TRY_CAST(sum(spent) AS BIGINT) AS wasted_ms, recovered / nullif(retried, 0) AS recovery_rate
+FROM failed GROUP BY 1, 2"""
+
+
 def failure_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which sources fail more often than usual at each stage, and with which error."""
     return reports.failure_hotspots(_events(spark, data_dir))

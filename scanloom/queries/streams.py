@@ -117,7 +117,9 @@ FROM documents"""
 
 def stream_queue_waits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match each new page or image with the calls that process it, to measure the delay between stages."""
-    return Table(spark, f"{_replay(spark, data_dir, 'route_events', monitoring.stream_queue_waits)}/waits").read()
+    busy = monitoring.find_busy_records(read_table(spark, data_dir, "route_events"))
+    output = _replay(spark, data_dir, "route_events", monitoring.stream_queue_waits, busy_records=busy)
+    return Table(spark, f"{output}/waits").read()
 
 
 STREAM_QUEUE_WAITS_SQL = f"""

@@ -144,7 +144,7 @@ def rerun_changes(texts: DataFrame) -> DataFrame:
     bodies = texts.select(F.col("text_id").alias("_id"), F.coalesce("text", F.lit("")).alias("text"))
     is_later = F.col("_id") == F.col("text_id")
     both = (
-        sides.join(bodies, "_id")
+        sides.join(bodies.dropDuplicates(["_id"]), "_id")
         .groupBy(*pairs.columns)
         .agg(F.max(F.when(is_later, F.col("text"))).alias("new"), F.max(F.when(~is_later, F.col("text"))).alias("old"))
     )

@@ -62,9 +62,8 @@ def document_languages(texts: DataFrame, detector: Detector) -> DataFrame:
 
 def language_runs(texts: DataFrame, detector: Detector) -> DataFrame:
     """Cut each document into maximal runs of pages in one language. Missing and undetected pages break no run."""
-    pages = detected_pages(texts, detector).dropna(subset=["detected"]).select(
-        *PAGE, F.col("detected").alias("language")
-    )
+    detected = detected_pages(texts, detector).dropna(subset=["detected"])
+    pages = detected.select(*PAGE, F.col("detected").alias("language"))
     blocks = blocks_by_number(materialize(pages, "pages"), "page_no")
     ordered = {"keys": ["document_id"], "order": ["page_no"]}
     neighbours = with_preceding(blocks, **ordered, maxima={"previous": F.struct("page_no", "language")})
@@ -157,11 +156,7 @@ def frequent_trigrams(texts: DataFrame, profiles: DataFrame, codes: DataFrame, m
     frequent = counts.join(totals, "language").where(F.col("freq") >= F.col("total") * min_share)
     installed = profiles.join(codes, F.col("lang") == F.col("iso1")).select(F.col("iso3").alias("language"), "gram")
     marked = frequent.join(installed.distinct().withColumn("found", F.lit(True)), ["language", "gram"], "left")
-    return marked.select(
-        "language", "gram", F.col("freq").alias(
-            "estimated_freq"
-        ), "total", F.col("found").isNotNull().alias("in_profile")
-    )
+    return marked.selectExpr("language", "gram", "freq AS estimated_freq", "total", "found IS NOT NULL AS in_profile")
 
 
 def estimate_language_mix(texts: DataFrame, detector: Detector, sample_size: int = 20_000) -> DataFrame:

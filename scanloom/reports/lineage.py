@@ -40,9 +40,11 @@ def document_progress(events: DataFrame) -> DataFrame:
         F.max_by(is_failure(), F.when(is_attempt(), F.struct(*EVENT_ORDER))).alias("failing"),
     )
     nodes = _nodes(
-        stages, first_at=F.min(
-            "first_at"
-        ), last_at=F.max("last_at"), text_at=F.max("text_at"), failing=F.bool_or("failing")
+        stages,
+        first_at=F.min("first_at"),
+        last_at=F.max("last_at"),
+        text_at=F.max("text_at"),
+        failing=F.bool_or("failing"),
     )
     family = trace_roots(nodes, "logged").where(F.col("logged") & F.col("root_id").isNotNull())
     return family.groupBy("root_id").agg(

@@ -96,6 +96,35 @@ def open_failures(events: DataFrame) -> DataFrame:
     return pairs.where(F.col("last").isNotNull()).select(*pairs.columns[:-1], "last.*")
 
 
+def retry_outcomes(events: DataFrame) -> DataFrame:
+    """Per stage and first `error_code`: the `records` that failed, how many were `retried` and how many `recovered`.
+
+    A record has recovered if its last attempt at the stage was good. `recovery_rate` is that share of the retried
+    ones, which tells passing faults from those that no retry cures. `wasted_ms` is the time of all `failures`.
+    """
+    failed, order = F.col("failed"), F.struct(*EVENT_ORDER)
+    records = (
+        attempts(events, "record_id", "stage", "event_time", "duration_ms", F.col("error.code").alias("code"))
+        .groupBy("record_id", "stage")
+        .agg(
+            F.min_by("code", F.when(failed, order)).alias("error_code"),
+            (F.max(order) > F.min(F.when(failed, order))).alias("retried"),
+            F.max_by(~failed, order).alias("recovered"),
+            F.count_if(failed).alias("failures"),
+            F.try_sum(F.when(failed, F.col("duration_ms"))).alias("wasted_ms"),
+        )
+        .where(F.col("failures") > 0)
+    )
+    outcomes = records.groupBy("stage", "error_code").agg(
+        F.count("*").alias("records"),
+        F.count_if("retried").alias("retried"),
+        F.count_if("recovered").alias("recovered"),
+        F.sum("failures").alias("failures"),
+        F.try_sum("wasted_ms").alias("wasted_ms"),
+    )
+    return outcomes.withColumn("recovery_rate", F.try_divide("recovered", "retried"))
+
+
 def failure_hotspots(events: DataFrame) -> DataFrame:
     """Each source's `failure_rate` at each stage, its `lift` over the stage's own rate, and its `top_error`."""
     code = F.when(is_failure(), F.col("error.code")).alias("code")
@@ -141,22 +170,26 @@ def failure_streaks(events: DataFrame, min_failures: int = 3) -> DataFrame:
     return long_enough.select("first_event_id", *keys, "started_at", "ended_at", "failures", "records")
 
 
-def stalled_records(events: DataFrame, min_wait_seconds: int = HOUR_SECONDS) -> DataFrame:
-    """The pages and images that no later stage picked up, with how long they had waited at the log's last event.
+def waiting_records(events: DataFrame) -> DataFrame:
+    """The pages and images that no later stage picked up, with the `stage` that made them and when, in `made_at`.
 
     A row is evidence about its record and about its parent. One aggregate gathers both, so no join is needed.
     """
     evidence = events.select("*", F.posexplode(F.array("record_id", "parent_id")).alias("as_parent", "id"))
-    as_parent = F.col("as_parent") == 1
+    as_parent, details = F.col("as_parent") == 1, ("stage", "source", "filename", "size_bytes")
     records = (
         evidence.dropna(subset=["id"])
         .withColumn("route", F.when(as_parent, ORIGINAL).otherwise(F.col("route")))
         .groupBy(F.col("id").alias("record_id"))
-        .agg(_first_made("stage", "source", "filename").alias("made"), F.bool_or(is_attempt()).alias("picked_up"))
-    )
-    waiting = records.where(~F.col("picked_up")).select(
-        "record_id", "made.stage", "made.source", "made.filename", F.col("made.event_time").alias("made_at")
+        .agg(_first_made(*details).alias("made"), F.bool_or(is_attempt()).alias("picked_up"))
     )
+    waiting = records.where(F.col("made").isNotNull() & ~F.col("picked_up")).select("record_id", "made.*")
+    return waiting.select("record_id", *details, F.col("event_time").alias("made_at"))
+
+
+def stalled_records(events: DataFrame, min_wait_seconds: int = HOUR_SECONDS) -> DataFrame:
+    """The `waiting_records` that had waited so long at the log's last event, with their `waiting_seconds`."""
+    waiting = waiting_records(events).drop("size_bytes")
     waited = micros_between("made_at", events.agg(F.max("event_time")).scalar())
     timed = waiting.withColumn("waiting_seconds", F.call_function("div", waited, F.lit(1_000_000)))
     return timed.where(F.col("waiting_seconds") >= min_wait_seconds)

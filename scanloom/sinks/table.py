@@ -117,9 +117,8 @@ class Table:
     def _scan(self, commits: list[_Commit]) -> DataFrame:
         if not commits:
             raise FileNotFoundError(f"Nothing is committed at {self.path}")
-        schema = StructType.fromJson(
-            json.loads(read_small_file(self.spark, f"{self._folder(commits[-1])}/_schema.json"))
-        )
+        saved = read_small_file(self.spark, f"{self._folder(commits[-1])}/_schema.json")
+        schema = StructType.fromJson(json.loads(saved))
         columns = [*schema.names, "commit"]
         reader = self.spark.read.schema(schema.add("commit", "string")).option("basePath", str(self.path))
         return reader.parquet(*map(self._folder, commits)).select(columns)

@@ -4,8 +4,11 @@ Spark's `binaryFile` source passes over empty files and over names that start wi
 intake must account for every file, so tasks list the tree here, one level at a time, and then read the files.
 """
 
+import os
+import stat
 from collections.abc import Iterator
 from functools import reduce
+from itertools import islice
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
@@ -16,6 +19,7 @@ from scanloom.filesystem import folder_uri, open_folder
 from scanloom.functions.names import file_name, is_visible
 from scanloom.scratch import materialize
 
+BATCH_ENTRIES = 10_000
 BATCH_BYTES = 64 << 20
 TASK_BYTES = 128 << 20
 # What opening a file costs, as if it had this many more bytes.
@@ -25,23 +29,40 @@ _ENTRY_SCHEMA = "path string, is_folder boolean, micros bigint, length bigint"
 _ENTRY = pa.schema([("path", pa.string()), ("is_folder", pa.bool_()), ("micros", pa.int64()), ("length", pa.int64())])
 
 
+def _mounted_entries(folder: str) -> Iterator[tuple[str, bool, int, int]]:
+    with os.scandir(folder.encode() or b"/") as found:
+        for entry in found:
+            try:
+                facts = entry.stat()
+            except FileNotFoundError:
+                continue
+            # A link to a folder isn't followed, since it may lead back up the tree.
+            is_folder = entry.is_dir(follow_symlinks=False)
+            if is_folder or stat.S_ISREG(facts.st_mode):
+                yield entry.path.decode(errors="backslashreplace"), is_folder, facts.st_mtime_ns // 1000, facts.st_size
+
+
+def _entries(system: arrow_fs.FileSystem, folder: str) -> Iterator[tuple[str, bool, int, int]]:
+    """The files and folders directly in a folder. On a mounted disk, its names are never all in memory at once."""
+    if isinstance(system, arrow_fs.LocalFileSystem):
+        yield from _mounted_entries(folder)
+        return
+    for info in system.get_file_info(arrow_fs.FileSelector(folder)):
+        if info.type in (arrow_fs.FileType.File, arrow_fs.FileType.Directory):
+            yield info.path, not info.is_file, (info.mtime_ns or 0) // 1000, info.size
+
+
 def _list_level(folders: DataFrame, uri: str) -> DataFrame:
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = open_folder(uri)
-        for batch in batches:
-            for folder in batch["path"].to_pylist():
-                found = system.get_file_info(arrow_fs.FileSelector(f"{root}/{folder}".rstrip("/")))
-                rows = [
-                    {
-                        "path": info.path[len(root) + 1 :],
-                        "is_folder": not info.is_file,
-                        "micros": (info.mtime_ns or 0) // 1000,
-                        "length": info.size,
-                    }
-                    for info in found
-                    if info.type in (arrow_fs.FileType.File, arrow_fs.FileType.Directory)
-                ]
-                yield from pa.Table.from_pylist(rows, _ENTRY).to_batches(max_chunksize=10_000)
+        found = (
+            (path[len(root) + 1 :], *facts)
+            for batch in batches
+            for folder in batch["path"].to_pylist()
+            for path, *facts in _entries(system, f"{root}/{folder}".rstrip("/"))
+        )
+        while rows := list(islice(found, BATCH_ENTRIES)):
+            yield pa.record_batch(list(zip(*rows, strict=True)), schema=_ENTRY)
 
     return folders.select("path").mapInArrow(entries, _ENTRY_SCHEMA)
 
@@ -50,6 +71,7 @@ def list_files(spark: SparkSession, folder: str, recursive: bool = True) -> Data
     """`path` (relative to the folder), `modification_time` and `length` of every file. No file is opened.
 
     The listing is stored, so that a retried task sees the same files even if the folder has changed since.
+    A file whose name isn't UTF-8 is listed with escapes, under which it can't be read, and so shows as a failure.
     """
     uri = folder_uri(spark, folder)
     levels, folders = [], spark.range(1, numPartitions=1).select(F.lit("").alias("path"))

@@ -32,11 +32,9 @@ def _check(files: DataFrame) -> DataFrame:
     }
     reason = F.coalesce(*(F.when(~passed.eqNullSafe(True), name) for name, passed in checks.items()))
     lang = F.try_variant_get("json.name", "$", "string")
-    return parsed.select(
-        "file_name", F.inline(
-            F.array(F.struct(lang.alias("lang"), "json.n_words", "json.freq", reason.alias("reason")))
-        )
-    )
+    checked = F.struct(lang.alias("lang"), "json.n_words", "json.freq", reason.alias("reason"))
+    # Through a generator, so that a filter on the reason doesn't parse the file again for each check.
+    return parsed.select("file_name", F.inline(F.array(checked)))
 
 
 def usable_profile_files(files: DataFrame) -> DataFrame:

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from scanloom.filesystem import folder_uri, list_names
-from scanloom.functions.names import is_visible
+from scanloom.filesystem import count_names, folder_uri
+from scanloom.operators.files import FileFilter
 from scanloom.sources.folders import list_files, read_contents
 from scanloom.sources.tables import DELIVERIES
 
@@ -44,13 +44,19 @@ def stream_table(
 
 
 def stream_files(
-    spark: SparkSession, folder: str, max_files: int | None = FILES_PER_POLL, max_bytes: int | None = None
+    spark: SparkSession,
+    folder: str,
+    max_files: int | None = FILES_PER_POLL,
+    max_bytes: int | None = None,
+    rules: FileFilter = FileFilter(),
 ) -> DataFrame:
     """The files that appear in a folder tree, as deliveries. Each poll is limited by bytes if given, else by files.
 
     This is Spark's own file source. It takes a path only once, and doesn't see empty files or anything named `_*` or
     `.*`. Where those matter, feed `stream_table` with `land_new_files`.
     """
+    if rules.min_age is not None:
+        raise ValueError("A watched file is seen only once, so it can't wait to come of age; land it first")
     files = _reader(spark, _BINARY_FILE, max_files, max_bytes).format("binaryFile")
     root = unquote(urlsplit(folder_uri(spark, folder)).path).rstrip("/")
     inside_store = F.regexp_replace("path", r"\A[^/]*(//[^/]*)?", "")
@@ -60,16 +66,20 @@ def stream_files(
         "length",
         "content",
     )
-    return deliveries.select(_arrival_id().alias("arrival_id"), "*", F.current_timestamp().alias("seen_at"))
+    taken = deliveries.where(rules.keeps())
+    return taken.select(_arrival_id().alias("arrival_id"), "*", F.current_timestamp().alias("seen_at"))
 
 
-def land_new_files(spark: SparkSession, folder: str, landing: str, files_per_part: int | None = None) -> None:
-    """Poll a folder tree once, and append its new and changed visible files to `landing` as deliveries.
+def land_new_files(
+    spark: SparkSession, folder: str, landing: str, files_per_part: int | None = None, rules: FileFilter = FileFilter()
+) -> None:
+    """Poll a folder tree once, and append the new and changed files that the rules keep to `landing` as deliveries.
 
-    A poll that is stopped may land a delivery twice, under the same id; the streaming jobs take it once.
+    A file that is still too young is taken by a later poll. A poll that is stopped may land a delivery twice, under
+    the same id; the streaming jobs take it once.
     """
-    listed = list_files(spark, folder).where(is_visible("path")).withColumn("arrival_id", _arrival_id())
-    if list_names(spark, landing):
+    listed = list_files(spark, folder).where(rules.keeps()).withColumn("arrival_id", _arrival_id())
+    if count_names(spark, landing):
         listed = listed.join(spark.read.schema(DELIVERIES).parquet(str(landing)), ["arrival_id", "path"], "left_anti")
     deliveries = read_contents(listed, folder).withColumn("seen_at", F.current_timestamp())
     deliveries.write.mode("append").option("maxRecordsPerFile", files_per_part or 0).parquet(str(landing))

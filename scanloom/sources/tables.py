@@ -1,7 +1,10 @@
 """The tables of an intake service, each with a declared schema. A data folder holds them as `<name>.parquet`."""
 
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from scanloom.filesystem import open_folder
+
 FILES = "path string, modification_time timestamp, length bigint, content binary"
 DELIVERIES = f"arrival_id bigint, {FILES}, seen_at timestamp"
 NAMED_TEXTS = "file_name string, body string"
@@ -31,8 +34,8 @@ SCHEMAS = {
     "documents": "doc_id bigint, text string",
 }
 
-# Cutting a scan task into more pieces than this costs more in tasks and output files than it gains.
-MAX_SPREAD = 4
+# A task with fewer uncompressed bytes than this costs more in start-up and output files than it gains.
+MIN_TASK_BYTES = 600 << 10
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -44,8 +47,25 @@ def scan_tasks(table: DataFrame) -> int:
     return table.rdd.getNumPartitions()
 
 
-def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table for costly work on each row. It is dealt out only if it would leave half the cores idle."""
-    table, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
+def _row_group_sizes(uri: str) -> list[int]:
+    system, path = open_folder(uri)
+    footer = pq.read_metadata(path, filesystem=system)
+    return [footer.row_group(index).total_byte_size for index in range(footer.num_row_groups)]
+
+
+def spread(table: DataFrame) -> DataFrame:
+    """Deal a Parquet table out for costly work on each row, but only if that at least doubles the busy cores.
+
+    One task reads a whole row group, however Spark splits the file. Footers are read only if there are few files.
+    """
+    cores = table.sparkSession.sparkContext.defaultParallelism
     tasks = scan_tasks(table)
-    return table.repartition(min(cores, tasks * MAX_SPREAD)) if 0 < tasks <= cores // 2 else table
+    if tasks >= 2 * cores or len(files := table.inputFiles()) > cores // 2:
+        return table
+    groups = [size for uri in files for size in _row_group_sizes(uri)]
+    busy, useful = min(tasks, len(groups)), min(cores, sum(groups) // MIN_TASK_BYTES)
+    return table.repartition(useful) if 0 < 2 * busy <= useful else table
+
+
+def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return spread(read_table(spark, data_dir, name))

@@ -20,7 +20,7 @@ from scanloom.plans.page_text import PageTextFlow
 from scanloom.sinks.routes import routed_table
 from scanloom.sinks.table import Table
 from scanloom.streaming.copies import drop_copies
-from scanloom.streaming.runner import start_stream
+from scanloom.streaming.runner import KeepRunning, start_stream
 
 
 def _once(deliveries: DataFrame) -> DataFrame:
@@ -28,7 +28,7 @@ def _once(deliveries: DataFrame) -> DataFrame:
     return drop_copies(deliveries.where(is_visible("path")), ["arrival_id", "path"])
 
 
-def stream_file_intake(deliveries: DataFrame, output: str, keep_running: bool = False) -> StreamingQuery:
+def stream_file_intake(deliveries: DataFrame, output: str, keep_running: KeepRunning = False) -> StreamingQuery:
     """Append a file record with `content_sha256` for each visible delivery to `<output>/files`.
 
     Source files stay where they are: that table tells a retention job which of them are safely taken.
@@ -39,7 +39,7 @@ def stream_file_intake(deliveries: DataFrame, output: str, keep_running: bool =
 
 
 def stream_attribute_log(
-    deliveries: DataFrame, output: str, parser: Parser | None = None, keep_running: bool = False
+    deliveries: DataFrame, output: str, parser: Parser | None = None, keep_running: KeepRunning = False
 ) -> StreamingQuery:
     """Append each visible delivery's attributes to `<output>/log`.
 
@@ -58,7 +58,7 @@ def stream_attribute_log(
 
 
 def stream_catalog(
-    deliveries: DataFrame, output: str, parser: Parser | None = None, keep_running: bool = False
+    deliveries: DataFrame, output: str, parser: Parser | None = None, keep_running: KeepRunning = False
 ) -> StreamingQuery:
     """Keep the newest delivery of each path, hidden ones too, in the `catalog_table`.
 
@@ -76,7 +76,7 @@ def catalog_table(spark: SparkSession, output: str) -> Table:
 
 
 def stream_page_text(
-    deliveries: DataFrame, output: str, flow: PageTextFlow, keep_running: bool = False
+    deliveries: DataFrame, output: str, flow: PageTextFlow, keep_running: KeepRunning = False
 ) -> StreamingQuery:
     """Append each delivery's texts and failures to their routes in `<output>/pages`. Its pages appear together."""
     flow.options.check(flow.languages)
@@ -86,8 +86,13 @@ def stream_page_text(
     )
 
 
-def stream_ocr(images: DataFrame, output: str, ocr: OcrJob, keep_running: bool = False) -> StreamingQuery:
+def stream_ocr(images: DataFrame, output: str, ocr: OcrJob, keep_running: KeepRunning = False) -> StreamingQuery:
     """Append each queued image's records to the routes `ocr`, `original` and `failure` in `<output>/records`."""
     ocr.options.check(ocr.languages)
     records = routed_table(images.sparkSession, f"{output}/records")
     return start_stream(images, output, lambda batch, label: records.append(ocr.recognize(batch), label), keep_running)
+
+
+def stream_scans(deliveries: DataFrame, output: str, ocr: OcrJob, keep_running: KeepRunning = False) -> StreamingQuery:
+    """`stream_ocr` over image files, taking each visible delivery once."""
+    return stream_ocr(file_records(_once(deliveries)), output, ocr, keep_running)

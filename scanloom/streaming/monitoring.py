@@ -1,5 +1,6 @@
 """Live views of the routing log and the text archive."""
 
+from collections.abc import Collection
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,13 +13,15 @@ from scanloom.reports.archive import PAGE, document_completion
 from scanloom.reports.route_log import is_attempt
 from scanloom.sinks.table import Table
 from scanloom.streaming.copies import drop_copies
-from scanloom.streaming.runner import start_stream
+from scanloom.streaming.runner import KeepRunning, start_stream
 
 LATE_AFTER_SECONDS = HOUR_SECONDS
 # How far a row's two clocks may differ before the row is set aside.
 MAX_CLOCK_GAP = timedelta(hours=24)
 # An attempt belongs to a made record if it is this much later; a slow clock can make it look earlier.
 MIN_WAIT, MAX_WAIT = timedelta(minutes=-5), timedelta(hours=24)
+# A record with this share of the log is busy, and one key of the join gets only one in `BUSY_SPREAD` of its rows.
+BUSY_SHARE, BUSY_SPREAD = 0.02, 16
 
 # Copies agree in both columns, and having the time in the key lets a watermark clear it.
 _EVENT_KEY = ("event_id", "logged_at")
@@ -33,7 +36,7 @@ def counts_table(spark: SparkSession, output: str) -> Table:
 
 
 def stream_route_counts(
-    events: DataFrame, output: str, keep_running: bool = False, max_disorder: timedelta | None = None
+    events: DataFrame, output: str, keep_running: KeepRunning = False, max_disorder: timedelta | None = None
 ) -> StreamingQuery:
     """Keep the `records`, `bytes` and `late_records` per hour, stage and route in the `counts_table`.
 
@@ -57,7 +60,7 @@ def status_table(spark: SparkSession, output: str) -> Table:
     return Table(spark, f"{output}/status", key=("document_id",))
 
 
-def stream_document_completion(texts: DataFrame, output: str, keep_running: bool = False) -> StreamingQuery:
+def stream_document_completion(texts: DataFrame, output: str, keep_running: KeepRunning = False) -> StreamingQuery:
     """Keep each document's `document_completion` in the `status_table`, as its pages arrive in any order.
 
     Sightings of pages go to the table `<output>/sightings` rather than into state keyed by document, which would put
@@ -80,21 +83,34 @@ def stream_document_completion(texts: DataFrame, output: str, keep_running: bool
     return start_stream(pages, output, write, keep_running)
 
 
-def _pairs(events: DataFrame, salts: int) -> DataFrame:
-    def side(name: str, belongs: Column, salt: Column) -> DataFrame:
+def find_busy_records(log: DataFrame) -> list[int]:
+    """The ids with more than `BUSY_SHARE` of a stored log's rows, of which there can be only so many."""
+    sizes = log.groupBy("record_id").count()
+    busy = sizes.where(F.col("count") > log.agg(F.count("*")).scalar() * BUSY_SHARE)
+    return sorted(row.record_id for row in busy.collect())
+
+
+def _pairs(events: DataFrame, busy_records: Collection[int]) -> DataFrame:
+    """Join made records and attempts. A busy record's keys form a square, in which each pair meets exactly once.
+
+    A row that made it goes to all cells of one line of the square, and an attempt to all cells of one column.
+    """
+    width = F.when(F.col("record_id").isin(list(busy_records)), BUSY_SPREAD).otherwise(1)
+
+    def side(name: str, belongs: Column, one: str, every: str) -> DataFrame:
         rows = events.where(belongs).select("record_id", "event_id", "stage", "route", "event_time", "logged_at")
-        return drop_copies(rows, _EVENT_KEY).withColumn("salt", salt).alias(name)
+        placed = drop_copies(rows, _EVENT_KEY).withColumn(one, F.pmod(F.hash("event_id"), width))
+        return placed.withColumn(every, F.explode(F.sequence(F.lit(0), width - 1))).alias(name)
 
-    made = side("made", F.col("route") == FILES, F.explode(F.lit(list(range(salts)))))
-    attempt = side("attempt", is_attempt(), F.pmod(F.hash("event_id"), F.lit(salts)))
+    made = side("made", F.col("route") == FILES, one="line", every="column")
+    attempt = side("attempt", is_attempt(), one="column", every="line")
 
     def later_by(clock: str, least: timedelta, most: timedelta):
         bounds = (F.expr(f"made.{clock} + INTERVAL {_seconds(span)}") for span in (least, most))
         return F.col(f"attempt.{clock}").between(*bounds)
 
     matches = [
-        F.col("made.record_id") == F.col("attempt.record_id"),
-        F.col("made.salt") == F.col("attempt.salt"),
+        *(F.col(f"made.{key}") == F.col(f"attempt.{key}") for key in ("record_id", "line", "column")),
         later_by("event_time", MIN_WAIT, MAX_WAIT),
         # This follows from the line above, and tells Spark when a row can no longer match.
         later_by("logged_at", MIN_WAIT - 2 * MAX_CLOCK_GAP, MAX_WAIT + 2 * MAX_CLOCK_GAP),
@@ -113,21 +129,22 @@ def _pairs(events: DataFrame, salts: int) -> DataFrame:
 def stream_queue_waits(
     events: DataFrame,
     output: str,
-    keep_running: bool = False,
+    keep_running: KeepRunning = False,
     max_disorder: timedelta = timedelta(hours=1),
-    salts: int = 2,
+    busy_records: Collection[int] = (),
 ) -> StreamingQuery:
     """Append each made page or image, paired with every attempt on it and the `delay_ms`, to `<output>/waits`.
 
     The stream must be in `logged_at` order to within `max_disorder`. Rows whose clocks differ by more than
     `MAX_CLOCK_GAP` go to `<output>/set_aside`, which is what lets the join forget old rows without losing a pair.
-    The attempts on one record are spread over `salts` tasks, each with a copy of the row that made it.
+    The rows of `busy_records`, as from `find_busy_records`, are spread over many tasks. They decide where state is
+    kept, so every restart must name the same ones.
     """
     spark = events.sparkSession
     waits, set_aside = Table(spark, f"{output}/waits"), Table(spark, f"{output}/set_aside")
     ordered = events.withWatermark("logged_at", _seconds(max_disorder))
     timely = F.abs(micros_between("event_time", "logged_at")) <= MAX_CLOCK_GAP // timedelta(microseconds=1)
-    pairs = _pairs(ordered.where(timely), salts)
+    pairs = _pairs(ordered.where(timely), busy_records)
     untimely = drop_copies(ordered.where(~timely), _EVENT_KEY)
     both = pairs.select(F.struct("*").alias("pair")).unionByName(
         untimely.select(F.struct("*").alias("event")), allowMissingColumns=True

@@ -1,16 +1,20 @@
 """Start a stream so that every batch reaches its tables exactly once."""
 
 from collections.abc import Callable
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+# False drains the input and ends. True polls again as soon as a batch is done, and a span polls at that interval.
+KeepRunning = bool | timedelta
+
 
 def start_stream(
     stream: DataFrame,
     output: str,
     write: Callable[[DataFrame, str], bool],
-    keep_running: bool = False,
+    keep_running: KeepRunning = False,
     mode: str = "append",
 ) -> StreamingQuery:
     """Call `write(batch, label)` for each batch. The query drains its input and ends, unless it is to keep running.
@@ -26,4 +30,6 @@ def start_stream(
             batch.write.format("noop").mode("append").save()
 
     writer = stream.writeStream.foreachBatch(run).outputMode(mode).option("checkpointLocation", f"{output}/checkpoint")
+    if isinstance(keep_running, timedelta):
+        return writer.trigger(processingTime=f"{keep_running // timedelta(milliseconds=1)} milliseconds").start()
     return (writer if keep_running else writer.trigger(availableNow=True)).start()

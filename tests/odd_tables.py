@@ -255,9 +255,8 @@ def _route_events(chance: random.Random) -> list[dict]:
 
 def _language_samples(chance: random.Random) -> list[dict]:
     texts = [(lang, prose(chance, lang, chance.randint(1, 40))) for lang in [*SYLLABLES, "en", "en"] * 15]
-    texts += [
-        (label, text) for text in ODD_TEXTS for label in (None, "en", "EN")
-    ] + [("a/..", "odd label"), ("mute", "12")] * 2
+    texts += [(label, text) for text in ODD_TEXTS for label in (None, "en", "EN")]
+    texts += [("a/..", "odd label"), ("mute", "12")] * 2
     chance.shuffle(texts)
     return [{"sample_id": index - 20, "lang": lang, "text": text} for index, (lang, text) in enumerate(texts)]
 

@@ -1,14 +1,20 @@
 """Each command, from its arguments to its tables."""
 
+import os
 from pathlib import Path
 
 import pytest
 
-from scanloom.cli import main, named_queries
+from scanloom.cli import main
+from scanloom.plans.catalog_store import CatalogStore
+from scanloom.plans.ocr_runs import attempt_table
+from scanloom.plans.page_text import page_table
+from scanloom.queries.registry import named_queries
 from scanloom.session import STREAM_SETTINGS
 from scanloom.sinks.table import Table
+from scanloom.sources.profiles import load_profiles
 from tests.builders import image_row, packed_pdf, pdf, tiff, write_table, write_tree
-from tests.support import tuples
+from tests.support import at, tuples
 
 STAND_INS = ("--backends", "stand-ins")
 
@@ -35,6 +41,71 @@ def test_log_attributes(run, inbox):
     assert run("log-attributes", inbox, "OUT", "--no-recursive", table="log").count() == 11
 
 
+def test_files_and_attributes_can_be_chosen(run, inbox):
+    choices = ["--name-pattern", r".*_FR\.pdf", "--min-size", 10, "--include-pattern", r"pdf\.p.*"]
+    log = run("log-attributes", inbox, "OUT", *choices, "--ignore", "pdf.producer", table="log")
+    assert tuples(log, "path", "attribute", "value") == [("a_FR.pdf", "pdf.page.count", "2")]
+
+
+@pytest.mark.parametrize(
+    ("command", "made"), [("split", ["a_FR_00001.pdf", "a_FR_00002.pdf"]), ("rasterize", ["a_FR.tif"])]
+)
+def test_single_steps_write_the_routes_that_are_not_dropped(run, inbox, command, made):
+    records = run(command, inbox, "OUT", "--drop-route", "original", *STAND_INS)
+    assert tuples(records, "route", "filename") == [("failure", "packed.pdf"), *(("files", name) for name in made)]
+
+
+def read_as_ascii(content: bytes, _attributes: dict) -> dict:
+    return {"attributes": {"note": content.decode("ascii")}}
+
+
+def test_script(run, tmp_path):
+    folder = write_tree(tmp_path / "in", {"good": b"hello", "bad": b"\xff"})
+    records = run("script", f"{__name__}:read_as_ascii", folder, "OUT")
+    assert tuples(records, "route", "attributes") == [("failure", None), ("success", {"note": "hello"})]
+
+
+def test_a_folder_of_scans_is_recognized_frame_by_frame(spark, tmp_path):
+    folder, output = write_tree(tmp_path / "in", {"a_de.tif": tiff("eins", "zwei"), "b.tif": b""}), tmp_path / "out"
+    main(["ocr", folder, str(output), "--from-folder", "--every-frame", "--how", "retry", *STAND_INS])
+    assert tuples(attempt_table(spark, str(output)).read(), "filename", "language", "text", "attempts") == [
+        ("a_de_00001.txt", "deu", "eins", 1),
+        ("a_de_00002.txt", "deu", "zwei", 1),
+        ("b.tif", None, None, 2),
+    ]
+
+
+def test_landed_files_update_the_catalog_and_the_texts_once_they_are_old_enough(spark, tmp_path):
+    inbox, landing, catalog, texts = (str(tmp_path / name) for name in ("in", "landing", "catalog", "texts"))
+    os.utime(write_tree(tmp_path / "in", {"a.pdf": pdf("one", "two")}) + "/a.pdf", (1000, 1000))
+    main(["catalog", inbox, catalog])
+    main(["page-text", inbox, texts, *STAND_INS])
+
+    os.utime(write_tree(tmp_path / "in", {"a.pdf": pdf("new"), "young.pdf": pdf("x")}) + "/a.pdf", (2000, 2000))
+    main(["land", inbox, landing, "--min-age", "3600"])
+    main(["merge-catalog", landing, catalog])
+    main(["refresh-page-text", landing, texts, *STAND_INS])
+    assert tuples(CatalogStore(spark, catalog).read(), "path", "action", "page_count") == [("a.pdf", "updated", 1)]
+    assert tuples(page_table(spark, texts).read().where("route = 'ocr'"), "text") == [("new",)]
+
+
+def test_texts_are_exported_and_monitored(run, tmp_path):
+    page = {"text_id": 7, "document_id": 1, "page_no": 1, "page_count": 1, "filename": "a.txt", "text": "é"}
+    write_table(tmp_path / "archive/part.parquet", "page_texts", [page | {"finished_at": at("2024-03-05")}])
+    main(["export-texts", str(tmp_path / "archive"), str(tmp_path / "files")])
+    assert (tmp_path / "files/2024-03-05/7_a.txt").read_bytes() == "é".encode()
+    status = run("monitor", "completion", tmp_path / "archive", "OUT", table="status")
+    assert tuples(status, "document_id", "status") == [(1, "complete")]
+
+
+def test_profiles_can_be_extended(spark, tmp_path):
+    corpus, first, second = (str(tmp_path / name) for name in ("corpus.parquet", "first", "second"))
+    write_table(Path(corpus), "language_samples", [{"sample_id": 1, "lang": "en", "text": "a"}])
+    main(["train-profiles", corpus, first])
+    main(["train-profiles", corpus, second, "--extend", first])
+    assert dict(tuples(load_profiles(spark, second), "gram", "freq")) == {" a ": 2, " a": 2, "a ": 2, "a": 2}
+
+
 def test_page_text(run, inbox, capsys):
     pages = run(
         "page-text", inbox, "OUT", "--ignore-case", "--backends", "scanloom.backends.stand_ins:STAND_INS", table="pages"
@@ -70,6 +141,18 @@ def test_watch_drains_a_folder(run, inbox):
     assert run("watch", "attributes", inbox, "OUT", table="log").count() == 12
 
 
+def test_watch_recognizes_the_chosen_scans(run, tmp_path):
+    folder = write_tree(tmp_path / "in", {"a.tif": tiff("top"), "sub/b.tif": tiff("below"), "c.txt": b"note"})
+    rules = ["--no-recursive", "--name-pattern", r".*\.tif", "--max-age", 3600]
+    records = run("watch", "ocr", folder, "OUT", *rules, *STAND_INS, table="records")
+    assert tuples(records, "route", "text") == [("ocr", "top"), ("original", None)]
+
+
+def test_a_watched_folder_refuses_a_rule_that_would_lose_young_files(run, inbox):
+    with pytest.raises(ValueError, match="land it first"):
+        run("watch", "intake", inbox, "OUT", "--min-age", 60)
+
+
 def test_only_committed_versions_are_removable(run, inbox, tmp_path):
     with pytest.raises(FileNotFoundError):
         run("removable-files", inbox, "OUT")

@@ -71,9 +71,8 @@ def test_any_bytes_can_be_shown_in_any_character_set(spark):
     payloads = [b"caf\xc3\xa9\x00", b"\xff\x81a", b"", None]
     for charset in ("US-ASCII", "ISO-8859-1", "UTF-8", "windows-1252", "UTF-16BE"):
         expected = [payload if payload is None else payload.decode(charset, "replace") for payload in payloads]
-        assert evaluate(
-            spark, lambda value, charset=charset: payload_text(value, charset), payloads, "binary"
-        ) == expected
+        found = evaluate(spark, lambda value, charset=charset: payload_text(value, charset), payloads, "binary")
+        assert found == expected
 
 
 @settings(max_examples=5, deadline=None, database=None)

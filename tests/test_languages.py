@@ -54,9 +54,8 @@ def test_a_gram_exactly_at_the_pruning_share_is_dropped(spark):
 
 
 def test_profiles_too_large_to_broadcast_score_the_same(spark, odd_dir):
-    profiles, texts = installed_profiles(spark, odd_dir), read_table(
-        spark, odd_dir, "page_texts"
-    ).select("text_id", "text")
+    profiles = installed_profiles(spark, odd_dir)
+    texts = read_table(spark, odd_dir, "page_texts").select("text_id", "text")
     codes = read_table(spark, odd_dir, "language_codes")
     broadcast, joined = Detector(profiles, codes), Detector(profiles, codes, max_broadcast_rows=10)
     assert "EvalPython" not in joined.detect(texts, "text")._jdf.queryExecution().executedPlan().toString()
@@ -77,9 +76,8 @@ def test_the_standard_tables_resolve_common_tags(spark):
     assert (site.codes.count(), site.codes.where("supported").count(), site.packs.count()) == (184, 54, 68)
     names = spark.createDataFrame([(tag, f"scan_{tag}_00001.tif") for tag in cases], "tag string, filename string")
     assert dict(tuples(resolve_language(names, site, "regex"), "tag", "language")) == cases
-    assert dict(
-        tuples(resolve_language(names, site, "regex", ignore_case=True), "tag", "language")
-    ) == cases | {"FR": "fra"}
+    in_any_case = resolve_language(names, site, "regex", ignore_case=True)
+    assert dict(tuples(in_any_case, "tag", "language")) == cases | {"FR": "fra"}
     for mode in ("guess", "textdetection"):
         with pytest.raises(ValueError):
             resolve_language(names, site, mode)

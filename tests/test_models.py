@@ -11,7 +11,8 @@ from scanloom.queries.site import site_detector
 from scanloom.reports.route_log import attempts
 from scanloom.reports.sketches import clock_offsets
 from scanloom.sources.tables import read_table
-from tests.support import rows, tuples
+from tests.builders import write_table
+from tests.support import at, rows, tuples
 
 CALLS = "stage string, size_bytes bigint, source string, worker string, duration_ms bigint, failed boolean"
 
@@ -27,16 +28,14 @@ def test_the_classifier_rivals_the_profiles(spark, large_dir):
         query(spark, large_dir).toPandas() for query in (profiles.evaluate_profiles, models.language_classifier)
     )
     assert len(predictions) == cells.samples.sum()
-    assert (
-        predictions.lang == predictions.predicted
-    ).sum() >= 0.99 * cells[cells.lang == cells.predicted].samples.sum()
+    correct = (predictions.lang == predictions.predicted).sum()
+    assert correct >= 0.99 * cells[cells.lang == cells.predicted].samples.sum()
     assert predictions.confidence.between(0, 1).all()
 
 
 def test_the_name_model_beats_detection_on_names(spark, large_dir):
-    both = site_detector(spark, large_dir).detect(
-        models.filename_language_model(spark, large_dir), "filename"
-    ).toPandas()
+    predictions = models.filename_language_model(spark, large_dir)
+    both = site_detector(spark, large_dir).detect(predictions, "filename").toPandas()
     assert (both.predicted == both.label).mean() > (both.detected == both.label).mean()
 
 
@@ -102,6 +101,23 @@ def test_saved_models_predict_the_same_even_from_few_examples(spark, tmp_path, e
     assert labels == [[("a" if examples else "und",)] * 5] * 2
 
 
+def test_the_forecast_charges_each_waiting_record_what_its_next_stage_took(spark, tmp_path):
+    past = [{"stage": "ocr", "route": "original" if n % 4 else "failure", "duration_ms": 2000} for n in range(2000)]
+    past += [{"stage": "rasterize", "route": "original", "duration_ms": 100}] * 2000
+    made = [{"stage": stage, "route": "files"} for stage in ["split"] * 3 + ["rasterize"] * 8 + ["script"]]
+    log = [
+        row | {"event_id": number, "record_id": number, "source": "desk", "event_time": at("2024-03-05")}
+        for number, row in enumerate(past + made)
+    ]
+    write_table(tmp_path / "route_events.parquet", "route_events", log + log[-5:])
+    forecast = {row["stage"]: row for row in rows(models.backlog_forecast(spark, str(tmp_path)))}
+    assert {stage: row["waiting"] for stage, row in forecast.items()} == {"rasterize": 3, "ocr": 8, None: 1}
+    assert forecast[None]["typical_ms"] is None
+    for stage, time, failures in (("rasterize", 3 * 100, 0), ("ocr", 8 * 2000, 2)):
+        assert forecast[stage]["typical_ms"] == pytest.approx(time, rel=0.02)
+        assert forecast[stage]["expected_failures"] == pytest.approx(failures, abs=0.05)
+
+
 def test_a_slow_clock_stands_out_even_on_the_busiest_worker(spark):
     events = spark.range(3_000).selectExpr(
         "id AS event_id",

@@ -125,9 +125,8 @@ def test_a_resumed_run_pays_only_for_what_is_not_committed(spark, languages, tmp
     recognizer = Spy(stand_ins.recognizer, tmp_path)
     final = OcrJob(recognizer, languages).resume(images, str(output), portion_images=6).read()
     assert tuples(final, "source_id") == tuples(images, "file_id")
-    assert len(recognizer.calls) == final.where(
-        "run_no = 2 AND route = 'ocr'"
-    ).count() == 11 - first.where("route = 'ocr'").count()
+    added = final.where("run_no = 2 AND route = 'ocr'").count()
+    assert len(recognizer.calls) == added == 11 - first.where("route = 'ocr'").count()
 
     written = set(output.rglob("*"))
     OcrJob(missing_tool, languages).resume(images, str(output))

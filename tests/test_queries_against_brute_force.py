@@ -8,6 +8,7 @@ import pytest
 from scanloom.queries import archive, images, inbox, languages, pages, profiles, route_log, streams
 from tests import brute_force as plain
 from tests.brute_force import grouped, name_of, pick, sha256
+from tests.builders import tiff
 from tests.support import assert_same, at, rows
 
 
@@ -223,9 +224,8 @@ def test_output_name_collisions(spark, site):
     for name, group in grouped(all_pages(site), lambda page: page["filename"].rpartition(".")[0] + ".txt").items():
         paths = sorted({page["path"] for page in group})
         counts = {"paths": len(paths), "distinct_images": len({page["pixels"] for page in group})}
-        expected += [
-            {"text_filename": name, "first_path": paths[0], "last_path": paths[-1]} | counts
-        ] * (len(paths) > 1)
+        if len(paths) > 1:
+            expected.append({"text_filename": name, "first_path": paths[0], "last_path": paths[-1]} | counts)
     assert_returns(pages.output_name_collisions(spark, site.folder), expected)
 
 
@@ -243,18 +243,34 @@ def test_split_tiff_frames(spark, site):
     assert_returns(pages.split_tiff_frames(spark, site.folder), expected)
 
 
+def test_ocr_every_frame(spark, site):
+    expected = []
+    for image in site.table("page_images"):
+        frames, whole = plain.tiff_frames(image["content"])
+        row = {"image_id": image["file_id"], "filename": image["filename"]}
+        if not whole:
+            expected.append(row | {"frame_no": 0, "stage": "split", "route": "failure", "error_code": "unreadable"})
+            continue
+        stem, extension = plain.name_parts(image["filename"]) or (image["file_id"], "tif")
+        for number, (_, _, data) in enumerate(frames, start=1):
+            alone = {
+                "file_id": sha256(f"{image['file_id']}\x00split\x00{number}"),
+                "filename": f"{stem}_{number:05d}.{extension}" if len(frames) > 1 else image["filename"],
+                "content": tiff(data),
+            }
+            expected.append(row | site.recognize(image | alone) | {"frame_no": number, "stage": "ocr"})
+    assert_returns(images.ocr_every_frame(spark, site.folder), expected)
+
+
 def test_apply_script(spark, site):
     expected = []
     for image in site.table("page_images"):
         frames, whole = plain.tiff_frames(image["content"])
         keys = set(image["attributes"] or {}) | ({"image.width", "image.height", "image.frames"} if whole else set())
-        measured = {
-            "route": "success",
-            "width": frames[0][0],
-            "height": frames[0][1],
-            "frames": len(frames),
-        } if whole else {}
-        expected.append({"file_id": image["file_id"], "route": "failure", "attribute_count": len(keys)} | measured)
+        row = {"file_id": image["file_id"], "route": "failure", "attribute_count": len(keys)}
+        if whole:
+            row |= {"route": "success", "width": frames[0][0], "height": frames[0][1], "frames": len(frames)}
+        expected.append(row)
     result = images.apply_script(spark, site.folder)
     assert_returns(result, expected, ignore=["error_message"])
     assert result.where("(route = 'failure') <> (error_message IS NOT NULL)").isEmpty()
@@ -303,9 +319,8 @@ def test_ocr_second_pass(spark, site):
 def test_language_method_accuracy(spark, site):
     judged = [image | {"truth": site.detect(site.recognize(image).get("text"))} for image in site.table("page_images")]
     expected = []
-    for source, group in grouped(
-        (image for image in judged if image["truth"]), lambda image: (image["attributes"] or {}).get("source")
-    ).items():
+    known = [image for image in judged if image["truth"]]
+    for source, group in grouped(known, lambda image: (image["attributes"] or {}).get("source")).items():
         correct = {
             mode: sum(
                 site.language(image["filename"], image["attributes"], mode)[0] == image["truth"] for image in group

@@ -5,7 +5,7 @@ import sys
 import duckdb
 import pytest
 
-from scanloom.cli import named_queries
+from scanloom.queries.registry import named_queries
 from scanloom.sources.tables import SCHEMAS
 from tests.support import assert_same, rows
 

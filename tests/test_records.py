@@ -35,9 +35,8 @@ def queue(spark, *images):
 def test_every_input_leaves_once_and_unchanged(documents):
     split = split_pages(documents, stand_ins.splitter)
     unchanged = [name for name in documents.columns if name not in ("stage", "route", "error")]
-    assert rows(
-        split.where("route <> 'files'").select(unchanged).orderBy("path")
-    ) == rows(documents.select(unchanged).orderBy("path"))
+    inputs = split.where("route <> 'files'")
+    assert rows(inputs.select(unchanged).orderBy("path")) == rows(documents.select(unchanged).orderBy("path"))
     assert tuples(route_counts(split)) == [("split", "failure", 2), ("split", "files", 3), ("split", "original", 2)]
     assert tuples(split.where("route = 'failure'"), "path", "error.stage", "error.code") == [
         ("note", "split", "not_pdf"),
@@ -197,9 +196,8 @@ def test_a_script_fails_only_its_own_record(spark, tmp_path):
     spy = Spy(lambda: script, tmp_path)
     images = queue(spark, *(image_row(action, None, b"abc", do=action) for action in ("fine", "raise", "wrong")))
     result = apply_script(images.withColumn("batch", F.lit(7)), spy(), "size int, attributes map<string,string>")
-    assert tuples(
-        result.where("route IS NOT NULL"), "file_id", "size", "attributes", "content", "batch", "error.code"
-    ) == [
+    routed = result.where("route IS NOT NULL")
+    assert tuples(routed, "file_id", "size", "attributes", "content", "batch", "error.code") == [
         ("fine", 6, {"do": "fine", "seen": "yes"}, b"abc", 7, None),
         ("raise", None, {"do": "raise"}, b"abc", 7, "script_error"),
         ("wrong", None, {"do": "wrong"}, b"abc", 7, "script_error"),

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from scanloom.backends.stand_ins import STAND_INS
-from scanloom.operators import ancestry
+from scanloom.operators import ancestry, calls
 from scanloom.operators.groups import top_k
 from scanloom.operators.sequences import BLOCK, blocks_by_rank, with_preceding
 from scanloom.plans.page_text import PageTextFlow
@@ -63,9 +63,8 @@ def test_a_hot_parent_is_split_across_tasks(spark, settings, monkeypatch):
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
     }
     with settings(small_limits):
-        assert tuples(ancestry.trace_roots(nodes, "id").groupBy("root_id", "depth").count()) == [
-            (0, 0, 1), (0, 1, 199_999)
-        ]
+        levels = tuples(ancestry.trace_roots(nodes, "id").groupBy("root_id", "depth").count())
+    assert levels == [(0, 0, 1), (0, 1, 199_999)]
     assert "skew=true" in plans[1]
 
 
@@ -118,6 +117,22 @@ def test_copies_of_a_row_are_thinned_out_without_a_shuffle(spark):
 def test_only_a_table_that_leaves_cores_idle_is_spread(spark, large_dir, settings):
     with settings({"spark.sql.files.maxPartitionBytes": "4k"}):
         assert shuffles(final_plan(read_spread(spark, large_dir, "language_samples"))) == 0
-    assert scan_tasks(
-        read_spread(spark, large_dir, "language_samples")
-    ) >= min(2, spark.sparkContext.defaultParallelism)
+    tasks = scan_tasks(read_spread(spark, large_dir, "language_samples"))
+    assert tasks >= min(2, spark.sparkContext.defaultParallelism)
+
+
+def test_a_file_of_one_row_group_is_spread_even_if_spark_splits_it(spark, large_dir, settings):
+    with settings({"spark.sql.files.openCostInBytes": "1"}):
+        assert shuffles(final_plan(read_spread(spark, large_dir, "page_texts"))) == 1
+
+
+def test_large_results_return_in_portions_and_stay_with_their_rows(spark, monkeypatch):
+    monkeypatch.setattr(calls, "PORTION_BYTES", 10)
+
+    def repeater(letter: str):
+        return lambda times: letter * (12 // times)
+
+    numbers = spark.range(50, numPartitions=1).selectExpr("id", "if(id % 2 = 0, 'a', 'b') AS letter", "id % 7 AS times")
+    outcome = calls.call_backend(repeater, "string", F.col("id") % 5 != 4, ["times"], ["letter"])
+    expected = {row: "ab"[row % 2] * (12 // (row % 7)) if row % 7 and row % 5 != 4 else None for row in range(50)}
+    assert dict(tuples(numbers, "id", outcome["value"])) == expected

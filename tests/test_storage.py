@@ -100,6 +100,13 @@ def test_a_missing_folder_is_an_error_and_a_vanished_file_is_null(spark, tmp_pat
     assert tuples(read_contents(listing, str(tmp_path)), "content") == [(None,)]
 
 
+def test_links_that_loop_or_dangle_and_unreadable_names_stop_no_scan(spark, tmp_path):
+    folder = write_tree(tmp_path, {"sub/a.pdf": b"a", os.fsdecode(b"caf\xe9.pdf"): b"latin"})
+    (tmp_path / "sub/up").symlink_to(tmp_path)
+    (tmp_path / "dangling").symlink_to(tmp_path / "nowhere")
+    assert tuples(scan_files(spark, folder), "path", "content") == [(r"caf\xe9.pdf", None), ("sub/a.pdf", b"a")]
+
+
 def test_files_are_filtered_on_their_listing_alone(spark, tmp_path):
     folder = write_tree(tmp_path, TREE)
     os.utime(tmp_path / "a.pdf", (0, at("2024-03-01").timestamp()))

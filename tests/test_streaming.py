@@ -11,7 +11,7 @@ from scanloom.sinks.table import Table
 from scanloom.sources.streams import land_new_files, stream_files, stream_table
 from scanloom.sources.tables import DELIVERIES, SCHEMAS
 from scanloom.streaming import intake, monitoring
-from tests.builders import delivery, pdf, write_table, write_tree
+from tests.builders import delivery, frame, pdf, write_table, write_tree
 from tests.support import at, tuples
 
 
@@ -59,9 +59,8 @@ def test_a_watched_folder_is_taken_once_in_bounded_polls(spark, tmp_path):
     assert drain() == [10, 10, 5]
     write_tree(tmp_path / "in box", late)
     assert drain(max_bytes=12) == [3, 2]
-    assert tuples(
-        Table(spark, str(tmp_path / "out/files")).read(), "path", "content"
-    ) == sorted((early | late).items(), key=repr)
+    taken = Table(spark, str(tmp_path / "out/files")).read()
+    assert tuples(taken, "path", "content") == sorted((early | late).items(), key=repr)
 
 
 def test_polling_lands_odd_and_overwritten_files(spark, tmp_path):
@@ -75,9 +74,10 @@ def test_polling_lands_odd_and_overwritten_files(spark, tmp_path):
     ]
 
 
-def test_a_stream_can_keep_running(spark, tmp_path):
+@pytest.mark.parametrize("pace", [True, timedelta(seconds=0.5)])
+def test_a_stream_can_keep_running(spark, tmp_path, pace):
     folder = write_tree(tmp_path / "in", {"a.pdf": pdf()})
-    query = intake.stream_file_intake(stream_files(spark, folder), str(tmp_path / "out"), keep_running=True)
+    query = intake.stream_file_intake(stream_files(spark, folder), str(tmp_path / "out"), keep_running=pace)
     query.processAllAvailable()
     assert query.isActive
     query.stop()
@@ -133,21 +133,32 @@ def test_a_complete_document_waits_again_when_it_turns_out_longer(spark, tmp_pat
         (page(2, 1, 3), (2, "complete", at("2024-03-03"))),
     ):
         feed(arriving)
-        assert tuples(monitoring.status_table(spark, feed.output).read(), "pages_seen", "status", "completed_at") == [
-            expected
-        ]
+        status = monitoring.status_table(spark, feed.output).read()
+        assert tuples(status, "pages_seen", "status", "completed_at") == [expected]
 
 
 def test_waits_pair_across_restarts_and_old_rows_are_forgotten(spark, tmp_path):
     feed = Feed(spark, tmp_path, "route_events", monitoring.stream_queue_waits)
-    made, untimely = event(1, "files", "02 00:00", logged="01 00:00"), event(
-        9, "failure", "01 00:00", logged="03 23:00"
-    )
+    made = event(1, "files", "02 00:00", logged="01 00:00")
+    untimely = event(9, "failure", "01 00:00", logged="03 23:00")
     feed(made, made, untimely, event(4, "original", "03 23:00", record=2))
     feed(untimely, event(2, "failure", "03 00:00", logged="04 00:00"), event(3, "files", "03 23:05", record=2))
     last = feed(event(5, "ocr", "25 00:00", record=3)).lastProgress
-    assert tuples(feed.read("waits"), "made_event_id", "attempt_event_id", "delay_ms") == [
-        (1, 2, 86_400_000), (3, 4, -300_000)
-    ]
+    waits = tuples(feed.read("waits"), "made_event_id", "attempt_event_id", "delay_ms")
+    assert waits == [(1, 2, 86_400_000), (3, 4, -300_000)]
     assert tuples(feed.read("set_aside"), "event_id") == [(9,)]
     assert sum(operator.numRowsTotal for operator in last.stateOperators) <= 2
+
+
+def test_each_pair_of_a_busy_record_meets_once(spark, tmp_path):
+    made = [event(number, "files", "02 00:00") for number in range(5)]
+    tried = [event(number, "failure", "02 01:00") for number in range(5, 105)]
+    quiet = [event(200, "files", "02 00:30", record=2), event(201, "original", "02 01:00", record=2)]
+    busy = monitoring.find_busy_records(frame(spark, "route_events", made + tried + quiet))
+    assert busy == [made[0]["record_id"]]
+
+    feed = Feed(spark, tmp_path, "route_events", monitoring.stream_queue_waits, busy_records=busy)
+    feed(*made, *tried[:50])
+    feed(*tried[50:], *quiet)
+    expected = [(first["event_id"], second["event_id"]) for first in made for second in tried] + [(200, 201)]
+    assert sorted(tuples(feed.read("waits"), "made_event_id", "attempt_event_id")) == expected

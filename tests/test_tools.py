@@ -44,9 +44,8 @@ def test_pdf_tools_get_the_file_and_return_their_output(fake_tools):
 
 def test_the_ocr_engine_gets_the_image_and_its_options(fake_tools):
     image = tiff("x")
-    assert tools.recognizer(
-        "chi-sim", "/best", 6, 1
-    )(image) == f"{len(image)} -l chi_sim --psm 6 --oem 1 --tessdata-dir /best"
+    recognize = tools.recognizer("chi-sim", "/best", 6, 1)
+    assert recognize(image) == f"{len(image)} -l chi_sim --psm 6 --oem 1 --tessdata-dir /best"
     with pytest.raises(ValueError, match="not a TIFF"):
         tools.recognizer("eng", None, 3, 2)(b"/some/local/file")
 
