@@ -1 +1 @@
-"""Column expressions for names, text, time and PDF syntax."""
+"""Column expressions for names, text, time and PDF syntax, and the arithmetic that runs on Arrow batches."""

@@ -9,30 +9,25 @@ order of addition, nor on which of two ways computes it:
 
 from collections.abc import Callable, Iterator
 
-import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scanloom.functions.gram_scores import NEGLIGIBLE_PROBABILITY, WEIGHT_SCALE, pack_profiles, rank_texts
 from scanloom.functions.text import LETTER, matches_whole, word_grams, words
 from scanloom.operators.groups import look_up
 from scanloom.scratch import materialize
 
-WEIGHT_SCALE = 1_000_000
 # The share that a gram is assumed to have in a language whose profile lacks it.
 SMOOTHING = 0.00005
 MIN_PROBABILITY = 0.1
-NEGLIGIBLE_PROBABILITY = 1e-12
 # At 16 bytes per row, 32 MB in each Python worker.
 MAX_BROADCAST_ROWS = 2_000_000
 
 _CANDIDATES = "array<struct<lang:string,code:string,score:bigint,prob:double>>"
 # The negated score comes first, so that sorting ranks by descending score and then by label.
 _SCORES = "array<struct<cost:bigint,lang:string,code:string>>"
-_NO_MATCH = -1
-_POINT_BITS = 21
 
 
 def gram_weight() -> Column:
@@ -40,65 +35,6 @@ def gram_weight() -> Column:
     return F.floor(WEIGHT_SCALE * F.log(1 + F.col("freq") / F.col("total") / SMOOTHING) + 0.5)
 
 
-def _packed_trigrams(text: str) -> np.ndarray:
-    """The three code points that start at each position, as one integer."""
-    points = np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.int64)
-    return points[:-2] << 2 * _POINT_BITS | points[1:-1] << _POINT_BITS | points[2:]
-
-
-def _packed_profiles(weights: pa.Table) -> pa.Table:
-    """One row per variant and language, in the order of labels, with lists of its packed grams and their weights."""
-    padded = "".join(pc.utf8_rpad(weights["gram"], 3, "\x00").to_pylist())
-    packed = weights.append_column("packed", pa.array(_packed_trigrams(padded)[::3]))
-    profiles = packed.group_by(["variant", "lang", "code"]).aggregate([("packed", "list"), ("weight", "list")])
-    return profiles.sort_by("lang")
-
-
-def _score_batch(texts: pa.Array, profiles: pa.Table) -> np.ndarray:
-    """The score of each text under each profile, or `_NO_MATCH`. Each distinct word is looked at once."""
-    pieces = pc.ascii_split_whitespace(texts.fill_null(""))
-    vocabulary = pieces.flatten().dictionary_encode()
-    occurrences, text_starts = vocabulary.indices.to_numpy().astype(np.intp), pieces.offsets.to_numpy()[:-1]
-    spaced = pc.replace_substring_regex(vocabulary.dictionary, f"[^{LETTER}]+", " ")
-    widths = pc.utf8_length(spaced).to_numpy() + 1
-    word_starts = np.cumsum(widths) - widths
-
-    trigram_at, trigrams = pd.factorize(_packed_trigrams(" ".join(["", *spaced.to_pylist(), " "])))
-    # A position's grams are its trigram's prefixes. Those that are no grams of one word match no profile.
-    prefixes = [trigrams >> cut << cut for cut in (0, _POINT_BITS, 2 * _POINT_BITS)]
-    gram_ids, grams = pd.factorize(np.concatenate(prefixes))
-    known = pd.Index(grams)
-
-    def text_sums(slots: np.ndarray, weights: np.ndarray | int) -> np.ndarray:
-        by_gram = np.zeros(len(grams) + 1, np.int64)
-        by_gram[slots] = weights
-        by_word = np.add.reduceat(by_gram[gram_ids].reshape(3, -1).sum(axis=0)[trigram_at], word_starts)
-        return np.add.reduceat(by_word[occurrences], text_starts)
-
-    scores = np.empty((len(texts), len(profiles)), np.int64)
-    for index, (packed, listed) in enumerate(zip(profiles["packed_list"], profiles["weight_list"], strict=True)):
-        slots, weights = known.get_indexer(packed.values.to_numpy()), listed.values.to_numpy()
-        sums = text_sums(slots, weights)
-        scores[:, index] = np.where(sums if weights.all() else text_sums(slots, 1), sums, _NO_MATCH)
-    return scores
-
-
-def _rank_batch(texts: pa.Array, profiles: pa.Table, min_probability: float, best_only: bool) -> pa.ListArray:
-    scores = _score_batch(texts, profiles)
-    order = np.argsort(-scores, axis=1, kind="stable")
-    ranked = np.take_along_axis(scores, order, axis=1)
-    odds = np.exp((ranked - ranked[:, :1]) / WEIGHT_SCALE) * (ranked != _NO_MATCH)
-    probabilities = odds / odds.sum(axis=1, keepdims=True).clip(min=1)
-    probabilities[probabilities < NEGLIGIBLE_PROBABILITY] = 0
-    kept = (ranked != _NO_MATCH) & (probabilities >= min_probability)
-    kept[:, 1:] &= not best_only
-    labels = [profiles[name].combine_chunks().take(order[kept]) for name in ("lang", "code")]
-    entries = pa.StructArray.from_arrays(
-        [*labels, ranked[kept], probabilities[kept]], ["lang", "code", "score", "prob"]
-    )
-    return pa.ListArray.from_arrays(np.append(0, np.cumsum(kept.sum(axis=1))).astype(np.int32), entries)
-
-
 class Detector:
     """Scores whole texts against a profile table. Build it once and use it for any number of DataFrames.
 
@@ -117,7 +53,7 @@ class Detector:
             weights = look_up(weights, F.col("lang"), codes.where("supported"), "iso1", code="iso3")
         held = weights.limit(max_broadcast_rows + 1).toArrow()
         fits = held.num_rows <= max_broadcast_rows
-        self._shipped = profiles.sparkSession.sparkContext.broadcast(_packed_profiles(held)) if fits else None
+        self._shipped = profiles.sparkSession.sparkContext.broadcast(pack_profiles(held)) if fits else None
         self._weights = None if fits else materialize(weights, "weights")
 
     def candidates(
@@ -164,7 +100,7 @@ class Detector:
                 for name in variants.unique():
                     rows.append(pc.indices_nonzero(pc.equal(variants, name)))
                     profiles = shipped.value.filter(pc.equal(shipped.value["variant"], name))
-                    parts.append(_rank_batch(texts.take(rows[-1]), profiles, min_probability, best_only))
+                    parts.append(rank_texts(texts.take(rows[-1]), profiles, min_probability, best_only))
                 if parts:
                     yield pa.concat_arrays(parts).take(pc.sort_indices(pa.concat_arrays(rows)))
 

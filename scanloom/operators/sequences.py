@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from scanloom.scratch import materialize
 
 BLOCK = "_block"
-BLOCK_NUMBERS = 1 << 16
+BLOCK_NUMBERS = 1 << 12
 
 
 def blocks_by_rank(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -24,7 +24,7 @@ def blocks_by_rank(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
 
 
 def blocks_by_number(rows: DataFrame, number: str) -> DataFrame:
-    """Cut blocks along an int that is unique in its group. No block, and no group's list of blocks, exceeds 65,536."""
+    """Cut blocks of at most 4,096 rows along an int that is unique in its group, which so has at most 2^20 blocks."""
     return rows.withColumn(BLOCK, F.floor(F.col(number) / BLOCK_NUMBERS))
 
 

@@ -15,7 +15,7 @@ _SAMPLE_GRAMS_SQL = grams_sql("SELECT lang AS id, text FROM language_samples WHE
 
 
 def _samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "language_samples")
+    return read_spread(spark, data_dir, "language_samples")
 
 
 def load_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,13 +84,13 @@ FROM held_out LEFT JOIN best USING (id) WHERE given IS NOT NULL GROUP BY 1, 2"""
 
 def tune_profile_pruning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-fold accuracy and profile size at four pruning shares, to see how far profiles can shrink."""
-    return profile_training.cross_validate_pruning(read_spread(spark, data_dir, "language_samples"))
+    return profile_training.cross_validate_pruning(_samples(spark, data_dir))
 
 
 def profile_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each label, whether profile, code, supported flag and pack agree, and the training text at hand."""
-    profiles = installed_profiles(spark, data_dir)
-    return reports.profile_coverage(profiles, _samples(spark, data_dir), site_languages(spark, data_dir))
+    profiles, samples = installed_profiles(spark, data_dir), read_table(spark, data_dir, "language_samples")
+    return reports.profile_coverage(profiles, samples, site_languages(spark, data_dir))
 
 
 PROFILE_COVERAGE_SQL = f"""

@@ -6,6 +6,7 @@ need to be rerun safely, and it works on any file system. A table has one writer
 """
 
 import json
+import re
 import uuid
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -97,6 +98,8 @@ class Table:
         return [_Commit(*name.split("-", 3)) for name in list_names(self.spark, f"{self.path}/_commits", pattern)]
 
     def _labelled(self, label: str) -> list[_Commit]:
+        if not re.fullmatch(r"[-\w]+", label):
+            raise ValueError(f"The label {label!r} can't be part of a folder's name")
         return [commit for commit in self._commits(f"*-{label}") if commit.label == label]
 
     def _first_live_number(self) -> int:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from scanloom.backends import stand_ins, tiff
 from scanloom.operators.attributes import attribute_report, put_attributes
 from scanloom.operators.calls import apply_script
-from scanloom.operators.catalog import pdf_catalog
+from scanloom.operators.catalog import metadata_attributes, pdf_catalog
 from scanloom.operators.ocr import ocr_pages, ocr_pages_twice
 from scanloom.operators.options import OcrOptions, resolve_options
 from scanloom.operators.pages import rasterize_pages, split_frames, split_pages, split_text_pages
@@ -54,6 +54,14 @@ def test_pages_are_pdfs_of_their_own_that_know_their_parent(documents):
     assert tuples(pdf_catalog(pages), "route", "page_count") == [("success", 1)] * 3
 
 
+def test_pages_inherit_the_metadata_that_was_put_on_their_document(spark):
+    files = frame(spark, "inbox_files", [file_row("a.pdf", pdf("x", "y", info=b"/Title (Minutes)"))])
+    described = put_attributes(pdf_catalog(file_records(files)), metadata_attributes())
+    pages = split_pages(described, stand_ins.splitter, keep_original=False)
+    inherited = {"pdf.page.count": "2", "pdf.title": "Minutes"}
+    assert tuples(pages, "page_no", "attributes") == [(1, inherited), (2, inherited)]
+
+
 def test_failures_and_originals_pass_later_stages_untouched(documents, tmp_path):
     renderer = Spy(stand_ins.renderer, tmp_path)
     split = split_pages(documents, stand_ins.splitter)
