@@ -10,7 +10,7 @@ from scanloom.functions.times import utc_date
 from scanloom.operators import attributes, calls, files
 from scanloom.operators.options import resolve_options
 from scanloom.operators.pages import split_frames
-from scanloom.operators.records import FAILURE, OCR, SUCCESS
+from scanloom.operators.records import FAILURE, OCR, ORIGINAL, SUCCESS
 from scanloom.plans.ocr_runs import OcrJob
 from scanloom.queries.shared_sql import STRIP_SQL
 from scanloom.queries.site import best_backends, site_languages
@@ -72,7 +72,7 @@ def recognize_real_scans(spark: SparkSession, data_dir: str) -> DataFrame:
 def ocr_every_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recognize every frame of the queued TIFFs, not just the first. An image that can't be split is frame 0."""
     frames = split_frames(_queue(spark, data_dir).withColumn("image_id", F.col("file_id")), keep_original=False)
-    table = _job(spark, data_dir).run(frames.repartition("file_id"), scratch_path(spark, "ocr"))
+    table = _job(spark, data_dir).run(frames.repartition("file_id"), scratch_path(spark, "ocr"), drop=[ORIGINAL])
     outcomes = _outcomes(table).fillna(0, subset=["frame_no"])
     return outcomes.select("image_id", "frame_no", "stage", "route", "error_code", "filename", "language", "text")
 

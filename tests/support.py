@@ -37,7 +37,7 @@ def assert_same(actual: Iterable[dict], expected: Iterable[dict], ignore: Iterab
 
     actual, expected = list(actual), list(expected)
     found, wanted = Counter(map(exact, actual)), Counter(map(exact, expected))
-    assert (list(found - wanted)[:3], list(wanted - found)[:3]) == ([], [])
+    assert found == wanted, f"unexpected: {list(found - wanted)[:3]}\nmissing: {list(wanted - found)[:3]}"
     wanted_floats = floats(expected)
     for key, values in floats(actual).items():
         assert values == pytest.approx(wanted_floats[key], rel=1e-9, abs=1e-12), key
