@@ -64,4 +64,5 @@ def page_filename(name: Column | str, page_no: Column, fallback_stem: Column, fa
 
 def filename_language(name: Column | str, pattern: str = PAGE_TAG_PATTERN) -> Column:
     """The language tag that group 1 of the pattern captures anywhere in the name, or null."""
-    return first_group(name, pattern)
+    # A leading `.*` matches from a line's start or not at all. Saying so keeps a name without a tag linear.
+    return first_group(name, f"(?m:^){pattern}" if pattern.startswith(".*") else pattern)

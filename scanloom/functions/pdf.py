@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from scanloom.functions.text import matches_whole
 
 BYTE_CHARSET = "ISO-8859-1"
-MAX_PARENTHESES_DEPTH = 10
+# Java's patterns can't recurse, so nesting is spelled out this deep. An object that goes deeper counts as absent.
+MAX_PARENTHESES_DEPTH = 32
 MAX_CONTAINER_DEPTH = 6
 
 

@@ -9,6 +9,7 @@ import json
 import re
 import uuid
 from dataclasses import dataclass
+from os.path import commonprefix
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,10 @@ from pyspark.sql.types import StructType
 
 from scanloom.filesystem import count_names, create_small_file, list_names, read_small_file
 
+MAX_COMMITS = 50
+
 _WHOLE, _PART = "whole", "part"
+_NUMBER = "{:010d}"
 
 
 class _Commit(NamedTuple):
@@ -43,7 +47,7 @@ class Table:
     path: str
     key: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
-    max_commits: int = 50
+    max_commits: int = MAX_COMMITS
 
     def exists(self) -> bool:
         return self._last_number() > 0
@@ -62,11 +66,16 @@ class Table:
         if label and self.has(label):
             return False
         self._commit(rows, _PART, label)
-        if self.key and self._last_number() - self._first_live_number() >= self.max_commits:
+        if self.key and self.is_fragmented():
             self.compact()
         return True
 
+    def is_fragmented(self) -> bool:
+        """Whether a read has to open more than `max_commits` folders."""
+        return self._last_number() - self._first_live_number() >= self.max_commits
+
     def compact(self) -> None:
+        """Rewrite the table as one commit. Labels stay taken."""
         self.replace(self.read())
 
     def read(self) -> DataFrame:
@@ -106,13 +115,14 @@ class Table:
         return max((int(commit.number) for commit in self._commits(f"*-{_WHOLE}-*-")), default=1)
 
     def _live_commits(self) -> list[_Commit]:
-        return self._commits()[self._first_live_number() - 1 :]
+        first, last = _NUMBER.format(self._first_live_number()), _NUMBER.format(self._last_number())
+        return [commit for commit in self._commits(f"{commonprefix([first, last])}*") if commit.number >= first]
 
     def _folder(self, commit: _Commit) -> str:
         return f"{self.path}/commit={commit.name}"
 
     def _commit(self, rows: DataFrame, kind: str, label: str) -> None:
-        commit = _Commit(f"{self._last_number() + 1:010d}", kind, uuid.uuid4().hex[:8], label)
+        commit = _Commit(_NUMBER.format(self._last_number() + 1), kind, uuid.uuid4().hex[:8], label)
         rows.write.parquet(self._folder(commit), partitionBy=list(self.partition_by))
         create_small_file(self.spark, f"{self._folder(commit)}/_schema.json", rows.schema.json())
         create_small_file(self.spark, f"{self.path}/_commits/{commit.name}")

@@ -1,10 +1,15 @@
 """The tables of an intake service, each with a declared schema. A data folder holds them as `<name>.parquet`."""
 
+import logging
+
+import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from scanloom.filesystem import open_folder
 
+log = logging.getLogger(__name__)
+
 FILES = "path string, modification_time timestamp, length bigint, content binary"
 DELIVERIES = f"arrival_id bigint, {FILES}, seen_at timestamp"
 NAMED_TEXTS = "file_name string, body string"
@@ -62,7 +67,12 @@ def spread(table: DataFrame) -> DataFrame:
     tasks = scan_tasks(table)
     if tasks >= 2 * cores or len(files := table.inputFiles()) > cores // 2:
         return table
-    groups = [size for uri in files for size in _row_group_sizes(uri)]
+    try:
+        groups = [size for uri in files for size in _row_group_sizes(uri)]
+    except (OSError, pa.ArrowException) as problem:
+        # Spark reaches more kinds of store than Arrow does, and the rows are the same either way.
+        log.warning("A small table is read without spreading it, since its footers are out of reach: %s", problem)
+        return table
     busy, useful = min(tasks, len(groups)), min(cores, sum(groups) // MIN_TASK_BYTES)
     return table.repartition(useful) if 0 < 2 * busy <= useful else table
 

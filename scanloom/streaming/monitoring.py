@@ -11,7 +11,7 @@ from scanloom.functions.times import HOUR_SECONDS, micros_between, millis_betwee
 from scanloom.operators.records import FILES
 from scanloom.reports.archive import PAGE, document_completion
 from scanloom.reports.route_log import is_attempt
-from scanloom.sinks.table import Table
+from scanloom.sinks.table import MAX_COMMITS, Table
 from scanloom.streaming.copies import drop_copies
 from scanloom.streaming.runner import KeepRunning, start_stream
 
@@ -60,18 +60,27 @@ def status_table(spark: SparkSession, output: str) -> Table:
     return Table(spark, f"{output}/status", key=("document_id",))
 
 
-def stream_document_completion(texts: DataFrame, output: str, keep_running: KeepRunning = False) -> StreamingQuery:
+def _per_page(sightings: DataFrame) -> DataFrame:
+    summary = [F.max("page_count").alias("page_count"), F.min("finished_at").alias("finished_at")]
+    return sightings.groupBy(*PAGE).agg(*summary)
+
+
+def stream_document_completion(
+    texts: DataFrame, output: str, keep_running: KeepRunning = False, max_commits: int = MAX_COMMITS
+) -> StreamingQuery:
     """Keep each document's `document_completion` in the `status_table`, as its pages arrive in any order.
 
     Sightings of pages go to the table `<output>/sightings` rather than into state keyed by document, which would put
-    a large document into one task. Each batch judges again only the documents that it touched.
+    a large document into one task. Each batch judges again only the documents that it touched. After `max_commits`
+    batches the sightings are rewritten in document order, so that finding those documents stays cheap.
     """
-    sightings = Table(texts.sparkSession, f"{output}/sightings")
+    sightings = Table(texts.sparkSession, f"{output}/sightings", max_commits=max_commits)
     status = status_table(texts.sparkSession, output)
 
     def write(batch: DataFrame, label: str) -> bool:
-        summary = [F.max("page_count").alias("page_count"), F.min("finished_at").alias("finished_at")]
-        was_read = sightings.append(batch.groupBy(*PAGE).agg(*summary), label)
+        was_read = sightings.append(_per_page(batch), label)
+        if sightings.is_fragmented():
+            sightings.replace(_per_page(sightings.read()).orderBy(*PAGE))
         touched = sightings.read_commit(label).select("document_id")
         # Documents in progress have neighbouring ids, so this range lets the scan skip most earlier files.
         lowest, highest = touched.agg(F.min("document_id"), F.max("document_id")).first()

@@ -131,3 +131,20 @@ def test_both_ways_to_an_edit_distance_are_exact(spark, monkeypatch, built_in_ce
     pairs = [["".join(chance.choices("ab𠀓", k=chance.randrange(80))) for _ in range(2)] for _ in range(200)]
     found = evaluate(spark, lambda pair: distance.edit_distance(pair[0], pair[1]), pairs, "array<string>")
     assert found == [brute_force.edit_distance(*pair) for pair in pairs]
+
+
+def test_the_first_line_with_a_tag_counts_however_long_the_name(spark):
+    tags = {
+        "x" * 1_000_000: None,
+        "a_de_00001.tif_fr_00002.tif": "fr",
+        "plain\r\nb_fra_00001.tif\nc_deu_00001.tif": "fra",
+        "plain\u2028_es_00001.tif": "es",
+        "": None,
+    }
+    assert evaluate(spark, names.filename_language, list(tags)) == list(tags.values())
+
+
+def test_a_title_may_nest_parentheses_deeply(spark):
+    title = "(" * 30 + "deep" + ")" * 30
+    files = frame(spark, "inbox_files", [file_row("a.pdf", pdf("x", info=f"/Title ({title})".encode()))])
+    assert tuples(pdf_catalog(file_records(files)), "title") == [(title,)]

@@ -69,6 +69,14 @@ def test_a_key_is_replaced_whole_also_across_compactions(spark, tmp_path):
     assert len(table.obsolete_folders()) == 3
 
 
+def test_commits_on_both_sides_of_a_carry_are_read(spark, tmp_path):
+    table = Table(spark, str(tmp_path))
+    for number in range(11):
+        write = table.replace if number == 7 else table.append
+        write(spark.range(number, number + 1, numPartitions=1))
+    assert sorted(tuples(table.read())) == [(7,), (8,), (9,), (10,)]
+
+
 def test_routes_get_a_folder_each_and_reruns_add_nothing(spark, tmp_path):
     records = pairs(spark, ("ocr", 1), ("ocr", 2), ("original", 3), ("failure", 4)).withColumnRenamed("key", "route")
     write_routes(records, str(tmp_path), drop=["original", "files"])
@@ -101,6 +109,7 @@ def test_a_missing_folder_is_an_error_and_a_vanished_file_is_null(spark, tmp_pat
 
 
 def test_links_that_loop_or_dangle_and_unreadable_names_stop_no_scan(spark, tmp_path):
+    # The name that isn't UTF-8 is made up for this test.
     folder = write_tree(tmp_path, {"sub/a.pdf": b"a", os.fsdecode(b"caf\xe9.pdf"): b"latin"})
     (tmp_path / "sub/up").symlink_to(tmp_path)
     (tmp_path / "dangling").symlink_to(tmp_path / "nowhere")

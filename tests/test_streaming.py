@@ -122,11 +122,12 @@ def test_late_and_repeated_events_count_once_in_their_own_hour(spark, tmp_path,
     assert [(row.records, row.late_records) for row in counts.collect()] == [(2, 1), (1, 0)]
 
 
-def test_a_complete_document_waits_again_when_it_turns_out_longer(spark, tmp_path):
+@pytest.mark.parametrize("max_commits", [1, 50])
+def test_a_complete_document_waits_again_when_it_turns_out_longer(spark, tmp_path, max_commits):
     def page(number: int, count: int, day: int) -> dict:
         return {"document_id": 1, "page_no": number, "page_count": count, "finished_at": at(f"2024-03-0{day}")}
 
-    feed = Feed(spark, tmp_path, "page_texts", monitoring.stream_document_completion)
+    feed = Feed(spark, tmp_path, "page_texts", monitoring.stream_document_completion, max_commits=max_commits)
     for arriving, expected in (
         (page(1, 1, 5), (1, "complete", at("2024-03-05"))),
         (page(1, 2, 2), (1, "waiting", None)),
