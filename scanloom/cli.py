@@ -98,7 +98,7 @@ def _add(
 def _add_metadata_commands(to) -> None:
     options = (_file_options, _catalog_options)
     log = _add(to, "log-attributes", commands.attributes, "Log the metadata of a folder's PDFs", *options)
-    log.add_argument("--include", action="append", metavar="KEY", help="log only the attributes named like this")
+    log.add_argument("--include", action="append", metavar="KEY", help="log only this attribute; may be repeated")
     log.add_argument("--include-pattern", metavar="REGEX")
     log.add_argument("--ignore", action="append", default=[], metavar="KEY", help="never log this attribute")
     log.add_argument("--ignore-pattern", metavar="REGEX")
@@ -149,7 +149,10 @@ def _add_polling_commands(to) -> None:
 
     views = {"dest": "view", "choices": commands.LIVE_VIEWS}
     summary = "Keep a live view of the routing log or the text archive"
-    _add(to, "monitor", commands.monitor, summary, _poll_options, reads="folder of Parquet files", first=views)
+    monitor = _add(to, "monitor", commands.monitor, summary, _poll_options, reads="Parquet folder", first=views)
+    monitor.add_argument("--max-disorder", type=seconds, metavar="SECONDS", help="how far the log may be out of order")
+    monitor.add_argument("--busy-records", type=int, nargs="+", metavar="ID", help="records for queue-waits to spread")
+
     _add(to, "removable-files", commands.removable_files, "List the files that the job at OUTPUT has safely taken")
 
 

@@ -30,11 +30,11 @@ from scanloom.sources.streams import land_new_files, stream_files, stream_table
 from scanloom.sources.tables import DELIVERIES, SCHEMAS, read_table, spread
 from scanloom.streaming import intake, monitoring
 
-# The table whose rows each live view follows, and its job.
+# The table whose rows each live view follows, its job, and the arguments that the job takes.
 LIVE_VIEWS = {
-    "route-counts": ("route_events", monitoring.stream_route_counts),
-    "queue-waits": ("route_events", monitoring.stream_queue_waits),
-    "completion": ("page_texts", monitoring.stream_document_completion),
+    "route-counts": ("route_events", monitoring.stream_route_counts, ("max_disorder",)),
+    "queue-waits": ("route_events", monitoring.stream_queue_waits, ("max_disorder", "busy_records")),
+    "completion": ("page_texts", monitoring.stream_document_completion, ()),
 }
 
 
@@ -179,9 +179,10 @@ def watch(spark: SparkSession, args: Namespace) -> None:
 
 
 def monitor(spark: SparkSession, args: Namespace) -> None:
-    table, start = LIVE_VIEWS[args.view]
+    table, start, takes = LIVE_VIEWS[args.view]
+    given = {name: getattr(args, name) for name in takes if getattr(args, name) is not None}
     rows = stream_table(spark, args.input, SCHEMAS[table], args.max_files, args.max_bytes)
-    start(rows, args.output, args.keep_running).awaitTermination()
+    start(rows, args.output, args.keep_running, **given).awaitTermination()
 
 
 def removable_files(spark: SparkSession, args: Namespace) -> None:

@@ -98,6 +98,17 @@ def test_texts_are_exported_and_monitored(run, tmp_path):
     assert tuples(status, "document_id", "status") == [(1, "complete")]
 
 
+def test_queue_waits_are_monitored(run, tmp_path):
+    def event(number: int, route: str, time: str) -> dict:
+        return {"event_id": number, "record_id": 5, "route": route, "event_time": at(time), "logged_at": at(time)}
+
+    log = [event(1, "files", "2024-03-05 08:00"), event(2, "original", "2024-03-05 08:01")]
+    write_table(tmp_path / "log/part.parquet", "route_events", log)
+    options = ["--max-disorder", 7200, "--busy-records", 5, 6]
+    waits = run("monitor", "queue-waits", tmp_path / "log", "OUT", *options, table="waits")
+    assert tuples(waits, "record_id", "delay_ms") == [(5, 60_000)]
+
+
 def test_profiles_can_be_extended(spark, tmp_path):
     corpus, first, second = (str(tmp_path / name) for name in ("corpus.parquet", "first", "second"))
     write_table(Path(corpus), "language_samples", [{"sample_id": 1, "lang": "en", "text": "a"}])
