@@ -11,6 +11,7 @@
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +38,7 @@ from scanloom.scratch import materialize
 SIGNATURE_SCHEMA = (
     f"doc_id bigint, text_key bigint, n_shingles bigint, digest_high bigint, digest_low bigint, layouts {LAYOUTS_TYPE}"
 )
+LINK_SCHEMA = "node bigint, anchor bigint, links bigint"
 # Beyond this many tiles it pays to find a neighbourhood's largest group first.
 MANY_TILES = 16
 
@@ -66,27 +68,41 @@ def _collapse_equal_sets(signatures: DataFrame) -> DataFrame:
     return materialize(collapsed, "equal-sets")
 
 
+def _signatures(n: int, threshold: Fraction, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in small_batches(batches):
+        shingles, sizes = shingle_sets(batch["text"], n)
+        high, low = (run_sums(half, borders_of(sizes)).view(np.int64) for half in (shingles, scramble(shingles)))
+        layouts = set_layouts(shingles, sizes, threshold)
+        columns = {"n_shingles": sizes, "digest_high": high, "digest_low": low, "layouts": layouts}
+        yield pa.record_batch({"doc_id": batch["doc_id"], "text_key": batch["text_key"]} | columns)
+
+
+def _shingles(n: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in small_batches(batches):
+        shingles, sizes = shingle_sets(batch["text"], n)
+        sized = batch.drop_columns("text").append_column("n_shingles", pa.array(sizes))
+        yield sized.append_column("shingles", as_blobs(shingles, borders_of(sizes)))
+
+
+def _link_tiles(threshold: Fraction, rows: pa.Table) -> pa.Table:
+    """For each set that links within a pair of tiles: its `links`, and the smallest node of its group as `anchor`."""
+    nodes, copies, sides = (rows[name].to_numpy() for name in ("node", "copies", "tile"))
+    left = right = np.empty(0, np.int64)
+    if (sides.min(), sides.max()) == (rows["low"][0].as_py(), rows["high"][0].as_py()):
+        left, right = similar_pairs(*from_blobs(rows["shingles"], np.uint64), sides, threshold)
+    links = np.zeros(len(nodes), np.int64)
+    np.add.at(links, np.append(left, right), copies[np.append(right, left)])
+    groups, anchors, linked = local_components(len(nodes), left, right), nodes.copy(), links > 0
+    np.minimum.at(anchors, groups, nodes)
+    return pa.table({"node": nodes[linked], "anchor": anchors[groups[linked]], "links": links[linked]})
+
+
 @dataclass(frozen=True)
-class _Join:
-    n: int
+class _Tiling:
     threshold: Fraction
     tile_sets: int
     tile_shingles: int
 
-    def signatures(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
-            shingles, sizes = shingle_sets(batch["text"], self.n)
-            high, low = (run_sums(half, borders_of(sizes)).view(np.int64) for half in (shingles, scramble(shingles)))
-            layouts = set_layouts(shingles, sizes, self.threshold)
-            columns = {"n_shingles": sizes, "digest_high": high, "digest_low": low, "layouts": layouts}
-            yield pa.record_batch({"doc_id": batch["doc_id"], "text_key": batch["text_key"]} | columns)
-
-    def shingles(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
-            shingles, sizes = shingle_sets(batch["text"], self.n)
-            sized = batch.drop_columns("text").append_column("n_shingles", pa.array(sizes))
-            yield sized.append_column("shingles", as_blobs(shingles, borders_of(sizes)))
-
     def count_tiles(self, sets: DataFrame) -> Stored:
         """The neighbourhoods that need more than one tile. `settled` sets get tiles of their own."""
 
@@ -108,21 +124,9 @@ class _Join:
         tiled = tiled.withColumn("tile", tile.otherwise(F.pmod(lot, "open_tiles")))
         paired = tiled.withColumn("partner", F.explode(F.when(partners > 0, F.sequence(F.lit(0), partners - 1))))
         pair = F.least("tile", "partner").alias("low"), F.greatest("tile", "partner").alias("high")
-
-        def link(rows: pa.Table) -> pa.Table:
-            nodes, copies, sides = (rows[name].to_numpy() for name in ("node", "copies", "tile"))
-            left = right = np.empty(0, np.int64)
-            if (sides.min(), sides.max()) == (rows["low"][0].as_py(), rows["high"][0].as_py()):
-                left, right = similar_pairs(*from_blobs(rows["shingles"], np.uint64), sides, self.threshold)
-            links = np.zeros(len(nodes), np.int64)
-            np.add.at(links, np.append(left, right), copies[np.append(right, left)])
-            groups, anchors, linked = local_components(len(nodes), left, right), nodes.copy(), links > 0
-            np.minimum.at(anchors, groups, nodes)
-            return pa.table({"node": nodes[linked], "anchor": anchors[groups[linked]], "links": links[linked]})
-
         rows = paired.select("neighbourhood", *pair, "tile", "node", "copies", "shingles")
-        tile_pairs = rows.groupBy("neighbourhood", "low", "high")
-        return materialize(tile_pairs.applyInArrow(link, "node bigint, anchor bigint, links bigint"), "links")
+        threshold, tile_pairs = self.threshold, rows.groupBy("neighbourhood", "low", "high")
+        return materialize(tile_pairs.applyInArrow(lambda both: _link_tiles(threshold, both), LINK_SCHEMA), "links")
 
     def find_links(self, sets: DataFrame, every_link: bool) -> DataFrame:
         """Unless `every_link` is wanted, sets that are known to be in one group are not compared with each other.
@@ -171,9 +175,8 @@ def jaccard_join(
     """
     if n < 1 or not 0 < threshold <= 1:
         raise ValueError(f"Shingles need a word and a threshold above 0 and up to 1, not {n} and {threshold}")
-    join = _Join(n, Fraction(threshold).limit_denominator(10**6), tile_sets, tile_shingles)
-    texts = texts_of(docs)
-    signatures = texts.withColumn("text_key", text_key()).mapInArrow(join.signatures, SIGNATURE_SCHEMA)
+    texts, exact = texts_of(docs), Fraction(threshold).limit_denominator(10**6)
+    signatures = texts.withColumn("text_key", text_key()).mapInArrow(partial(_signatures, n, exact), SIGNATURE_SCHEMA)
     key_bytes = F.aggregate("layouts", F.lit(0).cast("bigint"), lambda size, one: size + F.octet_length(one["keys"]))
     signatures, totals = store_measured(
         signatures.withColumn("node", F.monotonically_increasing_id()), "signatures", key_bytes=F.sum(key_bytes)
@@ -185,9 +188,9 @@ def jaccard_join(
     members = store(nodes.select("doc_id", "text_key", "node", "copies").join(neighbourhoods, "node"), "neighbours")
     member_texts = join_documents(texts, members.lookup, "inner").dropDuplicates(["node"])
     sets = member_texts.select("neighbourhood", "node", "copies", "text").mapInArrow(
-        join.shingles, "neighbourhood bigint, node bigint, copies bigint, n_shingles bigint, shingles binary"
+        partial(_shingles, n), "neighbourhood bigint, node bigint, copies bigint, n_shingles bigint, shingles binary"
     )
-    found = join.find_links(materialize(sets, "shingle-sets"), count_links)
+    found = _Tiling(exact, tile_sets, tile_shingles).find_links(materialize(sets, "shingle-sets"), count_links)
 
     linked = found.groupBy("node").agg(F.sum("links").alias("links")).join(nodes.select("node", "first"), "node")
     linked = linked.join(connected_components(found.select("node", "anchor")), "node")
