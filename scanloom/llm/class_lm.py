@@ -19,10 +19,9 @@ from scanloom.llm.arrays import (
     run_sums,
     small_batches,
 )
-from scanloom.llm.frames import store_measured, texts_of
+from scanloom.llm.frames import materialize, store_measured, texts_of
 from scanloom.llm.word_classes import END, FIRST_WORD, RARE, class_gains, exchange
 from scanloom.llm.words import hash_strings, lowered_words
-from scanloom.scratch import materialize
 
 # Added to the count of every token, and of the one that stands for all unknown words.
 PSEUDO_COUNT = 0.5

@@ -1,11 +1,16 @@
 """Connected components of a graph whose nodes are integers."""
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scanloom.llm.frames import Stored, store
 
+TASK_EDGES = 1 << 20
+
 
 def local_components(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The smallest node that each of the nodes 0 to `size - 1` is connected with, for a graph inside one task."""
@@ -18,6 +23,13 @@ def local_components(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarr
     return labels
 
 
+def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Contract a task's share of the edges: one edge from each of its nodes to the smallest that it can reach."""
+    if held := [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]:
+        nodes, ends = np.unique(np.concatenate(held, axis=1), return_inverse=True)
+        yield pa.record_batch({"node": nodes, "component": nodes[local_components(len(nodes), *ends.reshape(2, -1))]})
+
+
 def _hook(edges: DataFrame, moved: Column) -> Stored:
     """Keep each node's edge to its smallest neighbour, and hand its other smaller neighbours over to that one."""
     distinct = edges.groupBy("high", "low").agg(F.max(moved).alias("moved"))
@@ -32,15 +44,20 @@ def _hook(edges: DataFrame, moved: Column) -> Stored:
     return store(hooked, "components", moved=F.count_if("moved"))
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
     """`node` and `component`, its smallest node, for every node with an edge to another. `edges` has two columns.
 
-    Each pass hooks nodes to their smallest neighbours and then skips a generation, so paths shrink geometrically. It
-    ends when the graph is a set of stars. Every pass is stored, and the hub of a star is never a grouping key.
+    The edges are dealt out in shares of `task_edges`, which tasks contract. If there is more than one share, passes
+    follow that hook nodes to their smallest neighbours and then skip a generation, so paths shrink geometrically. They
+    end when the graph is a set of stars. Every pass is stored, and the hub of a star is never a grouping key.
     """
     first, second = edges.columns
-    ordered = edges.select(F.greatest(first, second).alias("high"), F.least(first, second).alias("low"))
-    graph = _hook(ordered.where(F.col("high") != F.col("low")), F.lit(True))
+    distinct = store(edges.where(F.col(first) != F.col(second)).distinct(), "edges")
+    shares = distinct.count // task_edges + 1
+    stars = distinct.rows.repartition(shares).mapInArrow(_stars, "node bigint, component bigint")
+    if shares == 1:
+        return stars
+    graph = _hook(stars.toDF("high", "low").where(F.col("high") != F.col("low")), F.lit(True))
     while graph.totals["moved"]:
         parents = graph.lookup.where("hooks").select(F.col("high").alias("low"), F.col("low").alias("above"))
         skipped = graph.rows.join(parents, "low", "left").withColumn("low", F.coalesce("above", "low"))

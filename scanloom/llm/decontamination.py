@@ -14,6 +14,7 @@ from scanloom.llm.block_max_wand import BlockMaxIndex
 from scanloom.llm.frames import (
     Stored,
     join_documents,
+    materialize,
     salt_of,
     salted_totals,
     store,
@@ -22,7 +23,6 @@ from scanloom.llm.frames import (
     texts_of,
 )
 from scanloom.llm.words import gram_hashes, hash_strings, plain_words
-from scanloom.scratch import materialize
 
 LEAK_FIELDS = ("item_id", "score", "question_overlap", "answer_overlap")
 LEAK_SCHEMA = (

@@ -3,10 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scanloom.llm.frames import store, store_measured, text_key, texts_of
+from scanloom.llm.frames import materialize, store, store_measured, text_key, texts_of
 from scanloom.llm.quotient_filter import repeated_fingerprints
 from scanloom.llm.words import WHITE_SPACE
-from scanloom.scratch import materialize
 
 # Rows with the same fingerprint are verified in one task up to this number.
 MAX_UNSPLIT_COPIES = 64

@@ -7,9 +7,10 @@ from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from scanloom.scratch import materialize
+from scanloom import scratch
 
 MAX_BROADCAST_BYTES = 16 << 20
+FILE_BYTES = 8 << 20
 
 
 def texts_of(docs: DataFrame, *more: Column | str) -> DataFrame:
@@ -45,6 +46,21 @@ def in_fold(folds: int, fold: int) -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == fold, F.lit(False))
 
 
+def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute the rows once, as a table in the cluster's shared folder.
+
+    Adaptive execution merges small partitions before they are written. Where a session has that switched off, rows that
+    come from few bytes are gathered here, after their last keyed step, rather than written as hundreds of tiny files.
+    """
+    settings = rows.sparkSession.conf
+    if "false" in (settings.get(f"spark.sql.adaptive.{name}") for name in ("enabled", "coalescePartitions.enabled")):
+        inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+        files = sum(int(inputs.apply(at).stats().sizeInBytes()) for at in range(inputs.size())) // FILE_BYTES + 1
+        if 8 * files < int(settings.get("spark.sql.shuffle.partitions")):
+            rows = rows.repartition(files)
+    return scratch.materialize(rows, purpose)
+
+
 @dataclass(frozen=True)
 class Stored:
     """A table in the cluster's shared folder, with what was measured while it was written."""

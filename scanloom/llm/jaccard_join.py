@@ -23,6 +23,7 @@ from scanloom.llm.components import connected_components, local_components
 from scanloom.llm.frames import (
     Stored,
     join_documents,
+    materialize,
     salt_of,
     salted_totals,
     store,
@@ -33,7 +34,6 @@ from scanloom.llm.frames import (
 from scanloom.llm.neighbourhoods import LAYOUTS_TYPE, find_neighbourhoods, set_layouts
 from scanloom.llm.signature_tree import similar_pairs
 from scanloom.llm.words import gram_hashes, lowered_words
-from scanloom.scratch import materialize
 
 SIGNATURE_SCHEMA = (
     f"doc_id bigint, text_key bigint, n_shingles bigint, digest_high bigint, digest_low bigint, layouts {LAYOUTS_TYPE}"

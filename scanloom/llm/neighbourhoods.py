@@ -32,8 +32,7 @@ from scanloom.llm.arrays import (
     tally,
 )
 from scanloom.llm.components import connected_components
-from scanloom.llm.frames import store
-from scanloom.scratch import materialize
+from scanloom.llm.frames import materialize, store
 
 LAYOUTS_TYPE = "array<struct<size_class:bigint,keys:binary>>"
 CLASS_BITS = 6
