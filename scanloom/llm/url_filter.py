@@ -10,8 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scanloom.llm.frames import salt_of, salted_totals, store
-from scanloom.scratch import materialize
+from scanloom.llm.frames import materialize, store
 
 HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 UUID_OR_DIGEST = r"(?i)[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}|[0-9a-f]{16,}"
@@ -69,8 +68,10 @@ def _longest_rule(rules: Sequence[Rule]) -> Column:
     return F.coalesce(*choices, F.lit(None)).cast("struct<target:string,verdict:string>")
 
 
-def _with_totals(rows: DataFrame, keys: list[str], **totals) -> DataFrame:
-    return rows.join(salted_totals(rows, keys, **totals), [*keys, "salt"])
+def _with_totals(rows: DataFrame, keys: list[str], **totals: Column) -> DataFrame:
+    """Unlike a window, an aggregate that is joined back never needs a whole group in one task."""
+    groups = rows.groupBy(*keys).agg(*(total.alias(name) for name, total in totals.items()))
+    return rows.join(store(groups, "url-totals").lookup, keys)
 
 
 def _steps(leaves: DataFrame) -> DataFrame:
@@ -88,27 +89,18 @@ def _wildcards(steps: DataFrame, settings: TreeSettings) -> DataFrame:
     against it are merged with it. If no sibling fails the test, those with too few labels to take it join them.
     """
     counts = [F.sum(name).alias(name) for name in ("pages", "labelled", "blocked")]
-    branches = steps.groupBy("parent", "segment").agg(*counts).withColumn("salt", salt_of(steps, "segment"))
+    branches = materialize(steps.groupBy("parent", "segment").agg(*counts), "url-branches")
     labelled, blocked, trunk = F.col("labelled"), F.col("blocked"), F.col("trunk")
     rare = (F.col("pages") < settings.min_pages) & ~F.col("segment").isin(VARIABLE, MERGED)
-    branches = _with_totals(
-        materialize(branches, "url-branches"),
-        ["parent"],
-        rare=(F.sum, rare.cast("int")),
-        trunk=(F.max, F.struct(labelled, blocked)),
-    )
+    branches = _with_totals(branches, ["parent"], rare=F.count_if(rare), trunk=F.max(F.struct(labelled, blocked)))
 
     pooled = F.try_divide(blocked + trunk.blocked, labelled + trunk.labelled)
     error = F.sqrt(pooled * (1 - pooled) * (1 / labelled + 1 / trunk.labelled))
     gap = F.abs(blocked / labelled - trunk.blocked / trunk.labelled)
     similar = F.col("similar")
     tested = labelled >= max(1, settings.min_labels)
-    branches = _with_totals(
-        branches.withColumn("similar", F.when(tested, gap <= settings.max_z * error)),
-        ["parent"],
-        alike=(F.sum, similar.cast("int")),
-        unanimous=(F.min, similar),
-    )
+    branches = materialize(branches.withColumn("similar", F.when(tested, gap <= settings.max_z * error)), "url-tests")
+    branches = _with_totals(branches, ["parent"], alike=F.count_if(similar), unanimous=F.min(similar))
 
     variable = rare & (F.col("rare") >= settings.min_fanout)
     merged = (F.col("rare") < settings.min_fanout) & (F.col("alike") > 1) & F.coalesce(similar, "unanimous")
@@ -136,13 +128,12 @@ def _templates(urls: DataFrame, settings: TreeSettings) -> DataFrame:
         F.count("*").alias("pages"), F.count("label").alias("labelled"), F.count_if("label").alias("blocked")
     )
     leaves = leaves.withColumns({"leaf": F.monotonically_increasing_id(), "template": F.col("shape")})
-    leaves = _generalise(materialize(leaves, "url-leaves"), settings).withColumn("salt", salt_of(urls, "shape"))
+    leaves = _generalise(materialize(leaves, "url-leaves"), settings)
 
-    hosts = salted_totals(leaves, ["host"], host_pages=(F.sum, "pages"), host_blocks=(F.sum, "blocked"))
-    leaves = _with_totals(leaves, ["host", "template"], labels=(F.sum, "labelled"), blocks=(F.sum, "blocked"))
-    prior = F.col("host_blocks") / (F.col("host_pages") + 1)
-    purity = F.try_divide(F.col("blocks") + settings.smoothing * prior, F.col("labels") + settings.smoothing)
-    return leaves.join(hosts, ["host", "salt"]).select("host", "shape", "template", purity.alias("purity"))
+    leaves = materialize(_with_totals(leaves, ["host"], prior=F.sum("blocked") / (F.sum("pages") + 1)), "url-leaves")
+    leaves = _with_totals(leaves, ["host", "template"], labels=F.sum("labelled"), blocks=F.sum("blocked"))
+    purity = F.try_divide(F.col("blocks") + settings.smoothing * F.col("prior"), F.col("labels") + settings.smoothing)
+    return leaves.select("host", "shape", "template", purity.alias("purity"))
 
 
 def judge_urls(
@@ -155,8 +146,8 @@ def judge_urls(
     A template's purity is the share of its labels that say block, smoothed towards the blocked share of the host's
     pages. A URL without a rule is blocked if its template's purity reaches `settings.min_purity`.
 
-    Pages are counted by host and shape before any shuffle, and totals over siblings or a host are salted, so one host
-    may hold any share of the pages.
+    Pages are counted by host and shape before any shuffle, and totals over siblings or a host come back through
+    joins that are broadcast or split, so one host may hold any share of the pages.
 
     A null URL, or one without `://`, has an empty host and path. Hosts without labels are allowed. Every row counts and
     is returned, also a repeated one or one with a null id. Other columns are ignored.
