@@ -13,12 +13,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from scanloom.functions.pdf_nesting import DIRECT_LENGTH, flattened, restore_parentheses
 from scanloom.functions.text import matches_whole
 
 BYTE_CHARSET = "ISO-8859-1"
-# Java's patterns can't recurse, so nesting is spelled out this deep. An object that goes deeper counts as absent.
-MAX_PARENTHESES_DEPTH = 32
-MAX_CONTAINER_DEPTH = 6
+# Java's patterns can't recurse, so nesting is spelled out this deep. A file that goes deeper is `flattened` first.
+_PARENTHESES_DEPTH, _CONTAINER_DEPTH = 3, 6
 
 
 def _nested(opening: str, content: str, closing: str, depth: int) -> str:
@@ -35,10 +35,11 @@ _GAP = rf"(?:\s++|{_COMMENT})*+"
 _NAME = f"/{_WORD_CHARACTER}*+"
 _OBJECT_NUMBER = r"(?:0(?=\d))*+(\d++)"
 _REFERENCE = r"\d++\s++\d++\s++R"
-_STRING = _nested(r"\(", r"[^\\()]+|\\.", r"\)", MAX_PARENTHESES_DEPTH) + r"|<[\p{XDigit}\s]*+>"
-_CONTAINER = _nested(r"(?:<<|\[)", rf"[^()<>\[\]%]+|{_COMMENT}|{_STRING}", r"(?:>>|\])", MAX_CONTAINER_DEPTH)
+_STRING = _nested(r"\(", r"[^\\()]+|\\.", r"\)", _PARENTHESES_DEPTH) + r"|<[\p{XDigit}\s]*+>"
+_CONTAINER = _nested(r"(?:<<|\[)", rf"[^()<>\[\]%]+|{_COMMENT}|{_STRING}", r"(?:>>|\])", _CONTAINER_DEPTH)
 _VALUE = f"(?>{_CONTAINER}|{_STRING}|{_NAME}|{_REFERENCE}|{_WORD_CHARACTER}++)"
-_STREAM = r"\s*+stream[\r\n](?:[^e]+|e(?!ndstream))*+(?:endstream)?"
+_UNTIL_STREAM_END = "(?:[^e]+|e(?!ndstream))*+"
+_STREAM = rf"{_GAP}stream[\r\n]{_UNTIL_STREAM_END}(?:endstream)?"
 _CLOSING = r"\s*+endobj\s*+(?:xref(?>[0123456789fn \r\n]*)(?=trailer))?"
 _OPENING = rf"(?<!\d){_OBJECT_NUMBER}\s++\d++\s++obj|(trailer)"
 _DEFINITION = rf"(?s)(?:{_OPENING}){_GAP}({_VALUE})(?:{_STREAM})?(?:{_CLOSING})?"
@@ -56,9 +57,24 @@ def _index(text: Column, pattern: str, key: str, value: str) -> Column:
     return F.concat(F.lit(_CLOSE), F.regexp_replace(text, pattern, f"{_OPEN}{key}{_IS}{value}{_CLOSE}"))
 
 
+def _may_end_early(stream: Column) -> Column:
+    """Whether the text from a `/Length` up to the next `endstream` may stop short of the stream's end."""
+    stated = F.regexp_extract(stream, DIRECT_LENGTH, 1).try_cast("bigint")
+    is_short = F.length(F.substring_index(stream, "stream", -1)) < stated
+    return is_short | ~stream.contains("stream") | F.substr(stream, F.lit(2)).contains("/Length")
+
+
 def index_objects(content: Column) -> Column:
-    """The index of a file's objects, by number."""
-    return _index(F.decode(content, BYTE_CHARSET), _DEFINITION, "$1$2", "$3")
+    """The index of a file's objects, by number. A file that the pattern can't take in whole gets a second pass."""
+    text = F.decode(content, BYTE_CHARSET)
+    streams = F.regexp_extract_all(text, F.lit(DIRECT_LENGTH + _UNTIL_STREAM_END), 0)
+
+    def read(index: Column, again: Column) -> Column:
+        doubtful = index.rlike(rf"\d\s+obj|trailer(?!{_IS})") | F.exists(streams, _may_end_early)
+        source = F.when(again, flattened(text, content, _CONTAINER_DEPTH)).otherwise(text)
+        return F.when(~again | doubtful, _index(source, _DEFINITION, "$1$2", "$3")).otherwise(index)
+
+    return F.aggregate(F.lit([False, True]), F.lit(None).cast("string"), read)
 
 
 def index_entries(dictionary: Column) -> Column:
@@ -94,8 +110,8 @@ def values(entries: Column, keys: Sequence[str], objects: Column) -> Column:
     return F.transform(written, lambda value: resolve(value, objects))
 
 
-def _dictionary_of_type(name: str) -> str:
-    key = f"/Type(?!{_WORD_CHARACTER})"
+def _dictionary_of_type(name: str, kind: str = "Type") -> str:
+    key = f"/{kind}(?!{_WORD_CHARACTER})"
     return f"<<(?:{_GAP}(?!{key}){_NAME}{_GAP}{_VALUE})*+{_GAP}{key}{_GAP}/{name}(?!{_WORD_CHARACTER})"
 
 
@@ -118,6 +134,10 @@ def is_packed(objects: Column) -> Column:
     return objects.contains("/ObjStm") & objects.rlike(f"(?s){_IS}{_dictionary_of_type('ObjStm')}")
 
 
+def count_images(objects: Column) -> Column:
+    return F.regexp_count(objects, F.lit(f"(?s){_IS}{_dictionary_of_type('Image', 'Subtype')}"))
+
+
 def whole_number(value: Column) -> Column:
     """A number from 0 that fits an int; null for any other value."""
     return F.nullif(F.regexp_extract(value, r"\A\+?(\d+)\z", 1), F.lit("")).try_cast("int")
@@ -156,7 +176,7 @@ def string_texts(strings: Column) -> Column:
 
     Text is UTF-16BE after a byte order mark, with broken units as U+FFFD, and else Latin-1.
     """
-    return F.transform(F.transform(strings, _string_bytes), _decode)
+    return F.transform(F.transform(F.transform(strings, restore_parentheses), _string_bytes), _decode)
 
 
 def name_text(value: Column) -> Column:

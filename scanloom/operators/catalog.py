@@ -53,14 +53,20 @@ def _bound(**values: Column) -> Column:
     return F.inline(F.array(F.struct(*(value.alias(name) for name, value in values.items()))))
 
 
+@cache
+def _index() -> Column:
+    return pdf.index_objects(F.col("_bytes"))
+
+
 def _indexed(rows: DataFrame, content: Column) -> DataFrame:
     """Add `_objects` and `_trailer`, both null unless the content starts like a PDF."""
-    rows = rows.withColumn("_objects", pdf.index_objects(F.when(has_type(content, PDF), content)))
+    rows = rows.withColumn("_bytes", F.when(has_type(content, PDF), content))
+    rows = rows.withColumn("_objects", _index()).drop("_bytes")
     return rows.withColumn("_trailer", pdf.trailer(F.col("_objects")))
 
 
 @cache
-def _steps(metadata: bool) -> list[list[Column | str]]:
+def _steps(metadata: bool, images: bool) -> list[list[Column | str]]:
     """The projections that read an indexed file. They are large and the same for every batch, so are built once."""
     objects, trailer = F.col("_objects"), F.col("_trailer")
     structure = {
@@ -70,7 +76,7 @@ def _steps(metadata: bool) -> list[list[Column | str]]:
         "_count": pdf.whole_number(pdf.descend(trailer, ("Root", "Pages", "Count"), objects)),
     }
     if not metadata:
-        return [[_bound(**structure)]]
+        return [[_bound(**structure, **({"_images": pdf.count_images(objects)} if images else {}))]]
     info = pdf.index_entries(pdf.descend(trailer, ("Info",), objects))
     written = pdf.values(F.col("_info"), (*TEXT_KEYS.values(), *DATE_KEYS.values(), "Trapped"), objects)
     dates = pdf.date_instants(F.slice("_texts", len(TEXT_KEYS) + 1, len(DATE_KEYS)))
@@ -83,25 +89,29 @@ def _steps(metadata: bool) -> list[list[Column | str]]:
 
 
 @cache
-def _verdict(stage: str, metadata: bool) -> Column:
+def _verdict(stage: str, metadata: bool, images: bool) -> Column:
     error = F.coalesce(*(F.when(F.expr(found), failure(stage, *problem)) for found, problem in _PROBLEMS.items()))
     fields = ["_count AS page_count"]
     if metadata:
         fields += [f"get(_texts, {index}) AS {name}" for index, name in enumerate(TEXT_KEYS)]
         fields += [f"get(_dates, {index}) AS {name}" for index, name in enumerate(DATE_KEYS)]
         fields += ["_trapped AS trapped"]
+    elif images:
+        fields += ["_images AS images"]
     return _bound(_pdf_error=error, _pdf=F.when(error.isNull(), F.struct(*map(F.expr, fields))))
 
 
-def inspect_pdfs(rows: DataFrame, content: Column, stage: str, metadata: bool = False) -> DataFrame:
-    """Add either `_pdf_error` or `_pdf`, a struct of `page_count` and, with `metadata`, the other fields.
+def inspect_pdfs(
+    rows: DataFrame, content: Column, stage: str, metadata: bool = False, images: bool = False
+) -> DataFrame:
+    """Add `_pdf_error` or `_pdf`: a struct of `page_count` and, on request, the `metadata` or the number of `images`.
 
     The last trailer and each object's last definition count.
     """
     columns, rows = rows.columns, _indexed(rows, content)
-    for step in _steps(metadata):
+    for step in _steps(metadata, images):
         rows = rows.select(*columns, *step)
-    return rows.select(*columns, _verdict(stage, metadata))
+    return rows.select(*columns, _verdict(stage, metadata, images))
 
 
 def _unpack(records: DataFrame, parser: Parser) -> DataFrame:

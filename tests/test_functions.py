@@ -144,7 +144,23 @@ def test_the_first_line_with_a_tag_counts_however_long_the_name(spark):
     assert evaluate(spark, names.filename_language, list(tags)) == list(tags.values())
 
 
-def test_a_title_may_nest_parentheses_deeply(spark):
-    title = "(" * 30 + "deep" + ")" * 30
-    files = frame(spark, "inbox_files", [file_row("a.pdf", pdf("x", info=f"/Title ({title})".encode()))])
-    assert tuples(pdf_catalog(file_records(files)), "title") == [(title,)]
+def test_nothing_is_too_deep_and_no_stream_ends_early(spark):
+    # The pixels and comments that imitate PDF syntax, and the broken files, are made up for the test.
+    deep_title, deep_value = "(" * 100 + "deep" + ")" * 100, b"/X" + b"[<</Title(no)/Y" * 10 + b"<AB>" + b">>]" * 10
+    fake = b"endstream endobj 3 0 obj <</Title(fake)>> endobj ((( stream\n"
+    deep = pdf("x", info=b"/Title(%s\\)\\\\) %% (\n/Author(A)" % deep_title.encode())
+    nested_length = b"<</P<</Length 1>>/Length %% n\n%d>>stream\r\n%s\r\nendstream" % (len(fake), fake)
+    cases = [
+        (deep, deep_title + ")\\", "A"),
+        (deep + b"9 0 obj (cut (short", deep_title + ")\\", "A"),
+        (pdf("x", info=b"/Title(T)", extra={1: b"<<%s/Pages 2 0 R>>" % deep_value}), "T", None),
+        (pdf("x", info=b"/Title(old)") + revision({3: b"<</Title(new)%s/Author(A)>>" % deep_value}), "new", "A"),
+        (pdf(fake, info=b"/Title(real)"), "real", None),
+        (pdf(fake * 200, info=b"/Title(%s)" % (b"(e)" * 2_000)), "(e)" * 2_000, None),
+        (pdf("x", info=b"/Title(real)", extra={9: nested_length}), "real", None),
+        (pdf("x", extra={9: b"<</Length 99>>stream\nab\nendstream"}) + revision({3: b"<</Title(T)>>"}), "T", None),
+        (pdf("x", info=b"/Title(never closed") + revision({3: b"<</Title(a(b))>>"}), "a(b)", None),
+    ]
+    files = frame(spark, "inbox_files", [file_row(str(number), case[0]) for number, case in enumerate(cases)])
+    found = tuples(pdf_catalog(file_records(files)), "path", "page_count", "title", "author")
+    assert found == [(str(number), 1, *case[1:]) for number, case in enumerate(cases)]
