@@ -9,8 +9,6 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from scanloom.functions.text import LETTER
-
 WEIGHT_SCALE = 1_000_000
 NEGLIGIBLE_PROBABILITY = 1e-12
 
@@ -23,15 +21,6 @@ def _code_points(strings: pa.Array, separator: str = "") -> np.ndarray:
     return np.frombuffer(joined[0].as_py().encode("utf-32-le"), np.int32)
 
 
-def _letters_and_spaces(points: np.ndarray) -> np.ndarray:
-    """The code points with a space for everything that is no letter or mark."""
-    used = np.flatnonzero(np.bincount(points))
-    is_letter = pc.match_substring_regex(pa.array(map(chr, used)), f"[{LETTER}]").to_numpy(zero_copy_only=False)
-    replacements = np.full(used[-1] + 1, ord(" "), np.int32)
-    replacements[used[is_letter]] = used[is_letter]
-    return replacements[points]
-
-
 def _packed_trigrams(points: np.ndarray) -> np.ndarray:
     """The three code points that start at each position, as one integer."""
     packed = points[:-2].astype(np.int64)
@@ -49,7 +38,7 @@ def pack_profiles(weights: pa.Table) -> pa.Table:
     return profiles.sort_by("lang")
 
 
-def _score_texts(texts: pa.Array, profiles: pa.Table) -> np.ndarray:
+def _score_texts(texts: pa.Array, profiles: pa.Table, is_letter: np.ndarray) -> np.ndarray:
     """The score of each text under each profile, or `_NO_MATCH`."""
     pieces = pc.ascii_split_whitespace(texts.fill_null(""))
     vocabulary = pieces.flatten().dictionary_encode()
@@ -58,7 +47,8 @@ def _score_texts(texts: pa.Array, profiles: pa.Table) -> np.ndarray:
     word_ends = np.cumsum(widths) - 1
 
     spaced = np.pad(_code_points(vocabulary.dictionary, " "), (1, 2), constant_values=ord(" "))
-    trigram_at, trigrams = pd.factorize(_packed_trigrams(_letters_and_spaces(spaced)), size_hint=len(widths))
+    spaced[~is_letter[spaced]] = ord(" ")
+    trigram_at, trigrams = pd.factorize(_packed_trigrams(spaced), size_hint=len(widths))
     # A position's grams are its trigram's prefixes. Those that are no grams of one word match no profile.
     prefixes = [trigrams >> cut << cut for cut in (0, _POINT_BITS, 2 * _POINT_BITS)]
     gram_ids, grams = pd.factorize(np.concatenate(prefixes))
@@ -82,9 +72,11 @@ def _score_texts(texts: pa.Array, profiles: pa.Table) -> np.ndarray:
     return scores
 
 
-def rank_texts(texts: pa.Array, profiles: pa.Table, min_probability: float, best_only: bool) -> pa.ListArray:
+def rank_texts(
+    texts: pa.Array, profiles: pa.Table, is_letter: np.ndarray, min_probability: float, best_only: bool
+) -> pa.ListArray:
     """Each text's `lang`, `code`, `score` and `prob` under the packed profiles that match it, best first."""
-    scores = _score_texts(texts, profiles)
+    scores = _score_texts(texts, profiles, is_letter)
     order = np.argsort(-scores, axis=1, kind="stable")
     ranked = np.take_along_axis(scores, order, axis=1)
     odds = np.exp((ranked - ranked[:, :1]) / WEIGHT_SCALE) * (ranked != _NO_MATCH)

@@ -1,7 +1,11 @@
 """Words, character grams and other small readings of text."""
 
 import string
+import sys
+from functools import cache
 
+import numpy as np
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,6 +16,15 @@ GRAM_LENGTHS = (1, 2, 3)
 LETTER = r"\p{L}\p{M}"
 
 
+@cache
+def letter_table(context: SparkContext) -> np.ndarray:
+    """For each code point, whether Spark takes it for a `LETTER`. Python and Arrow may know another Unicode version."""
+    points = np.delete(np.arange(sys.maxunicode + 1, dtype="<u4"), np.s_[0xD800:0xE000])
+    others = context._jvm.java.util.regex.Pattern.compile(f"[^{LETTER}]+")
+    letters = others.matcher(points.tobytes().decode("utf-32-le")).replaceAll("")
+    return np.bincount(np.frombuffer(letters.encode("utf-32-le"), "<u4"), minlength=sys.maxunicode + 1) > 0
+
+
 def as_column(value) -> Column:
     """Let an option be either a constant or a Column that is computed per record."""
     return value if isinstance(value, Column) else F.lit(value)

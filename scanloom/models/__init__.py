@@ -1 +1 @@
-"""Models learned with Spark ML: languages from text or names, a call's duration and risk, and unknown languages."""
+"""Models learned on the cluster: languages of texts or names, a call's duration and risk, and unknown languages."""

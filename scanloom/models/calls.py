@@ -1,19 +1,17 @@
 """Predict how long a call will take and whether it will fail, from its stage, size, source and worker.
 
-Both models are regularized linear ones. The log is first summed up into cells of calls that look alike, so that it is
-read once, and the fit runs on a table that hardly grows with it. A fitted model is just its weights: it is saved as
-one JSON file and applied by lookups. Null and unseen values have no effect on a prediction.
+Both models add up effects. The log is first summed up into cells of calls that look alike, so that it is read once.
+Then each kind of trait in turn explains what the ones before it left: every value gets the average of its own calls,
+shrunk towards zero. The effects are a table, however many sources there are. Null and unseen values have none.
 """
 
 import json
-from dataclasses import asdict, dataclass, field
+import math
+from abc import ABC, abstractmethod
+from dataclasses import dataclass
+from functools import reduce
 from typing import Self
 
-import pyarrow as pa
-from pyspark.ml import Estimator
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,9 +20,7 @@ from scanloom.operators.groups import look_up
 from scanloom.scratch import materialize
 
 INPUTS = ("stage", "size_bytes", "source", "worker")
-# The most widespread traits get a weight of their own; this bounds the model, however many sources there are.
-MAX_TRAITS = 2_000
-# How hard weights are pulled towards zero, in calls' worth of evidence.
+# How hard effects are pulled towards zero: in calls' worth of evidence, and in failures' worth.
 DURATION_PRIOR, RISK_PRIOR = 1.0, 4.0
 
 _TYPICAL_LOG_SIZE = 13.0
@@ -37,59 +33,93 @@ def _log_size() -> Column:
 
 def _traits() -> list[Column]:
     size_class = F.coalesce(F.floor(_log_size()).cast("string"), F.lit("unknown"))
-    own = [F.concat(F.lit(f"{name}="), name) for name in ("stage", "source", "worker")]
-    return [*own, F.concat(F.lit("size="), size_class, F.lit(" at "), "stage")]
+    stage, source, worker = (F.concat(F.lit(f"{name}="), name) for name in ("stage", "source", "worker"))
+    return [stage, F.concat(F.lit("size="), size_class, F.lit(" at "), "stage"), worker, source]
 
 
-def _cells(calls: DataFrame, target: Column, *keys: Column) -> DataFrame:
-    cells = calls.groupBy(F.array_compact(F.array(*_traits())).alias("traits"), *keys).agg(
-        F.count("*").alias("calls"),
-        F.coalesce(F.avg(_log_size()), F.lit(0.0)).alias("size"),
-        F.avg(target).alias("label"),
-    )
-    return materialize(cells, "cells")
+def _total(value: Column | int) -> Column:
+    """The sum over the calls of a group of cells."""
+    return F.sum(F.col("calls") * value)
+
+
+def _probability(log_odds: str) -> Column:
+    return 1 / (1 + F.exp(-F.col(log_odds)))
 
 
 @dataclass(frozen=True)
-class _LinearModel:
-    intercept: float = 0.0
-    size_slope: float = 0.0
-    weights: dict[str, float] = field(default_factory=dict)
+class _AdditiveModel(ABC):
+    intercept: float
+    size_slope: float
+    effects: DataFrame
+
+    @staticmethod
+    @abstractmethod
+    def _baseline(cells: DataFrame) -> tuple[float, float]:
+        """The intercept and the slope."""
+
+    @staticmethod
+    @abstractmethod
+    def _effect() -> Column:
+        """What to add to the `estimate` of a group of cells, given their `label`."""
 
     @classmethod
-    def _fit(cls, cells: DataFrame, learner: Estimator, prior: float) -> Self:
-        calls = cells.agg(F.sum("calls")).first()[0]
-        if not calls:
-            return cls()
-        known = CountVectorizer(inputCol="traits", outputCol="known", vocabSize=MAX_TRAITS).fit(cells)
-        vectors = VectorAssembler(inputCols=["size", "known"], outputCol="features").transform(known.transform(cells))
-        fitted = learner.setParams(weightCol="calls", standardization=False, regParam=prior / calls).fit(vectors)
-        slope, *weights = fitted.coefficients.toArray().tolist()
-        return cls(fitted.intercept, slope, dict(zip(known.vocabulary, weights, strict=True)))
+    def _fit(cls, calls: DataFrame, target: Column) -> Self:
+        cells = calls.groupBy(F.array(*_traits()).alias("traits")).agg(
+            F.count("*").alias("calls"), F.avg(_log_size()).alias("size"), F.avg(target).alias("label")
+        )
+        cells = materialize(cells, "cells")
+        intercept, slope = cls._baseline(cells)
+        cells, tables = cells.withColumn("estimate", intercept + slope * F.coalesce("size", F.lit(0.0))), []
+        for kind in range(len(_traits())):
+            trait = F.col("traits")[kind]
+            effects = cells.where(trait.isNotNull()).groupBy(trait.alias("trait")).agg(cls._effect().alias("effect"))
+            tables.append(materialize(effects, "effects"))
+            cells = _add_effect(cells, "estimate", trait, tables[-1])
+        return cls(intercept, slope, reduce(DataFrame.union, tables))
 
     def save(self, spark: SparkSession, path: str) -> Self:
-        create_small_file(spark, path, json.dumps(asdict(self)))
-        return self
+        """Write a new folder: the effects as Parquet, and the two numbers beside them."""
+        self.effects.write.parquet(str(path))
+        create_small_file(spark, f"{path}/_baseline.json", json.dumps([self.intercept, self.size_slope]))
+        return self.load(spark, path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
-        return cls(**json.loads(read_small_file(spark, path)))
+        effects = spark.read.schema("trait string, effect double").parquet(str(path))
+        return cls(*json.loads(read_small_file(spark, f"{path}/_baseline.json")), effects)
 
     def _with_sum(self, calls: DataFrame, name: str) -> DataFrame:
-        table = pa.table({"trait": list(self.weights), "weight": list(self.weights.values())})
-        weights = calls.sparkSession.createDataFrame(table, "trait string, weight double")
         rows = calls.withColumn(name, self.intercept + self.size_slope * F.coalesce(_log_size(), F.lit(0.0)))
         for trait in _traits():
-            rows = look_up(rows, trait, weights, "trait", _weight="weight")
-            rows = rows.withColumn(name, F.col(name) + F.coalesce("_weight", F.lit(0.0)))
-        return rows.drop("_weight")
+            rows = _add_effect(rows, name, trait, self.effects)
+        return rows
+
 
+def _add_effect(rows: DataFrame, name: str, trait: Column, effects: DataFrame) -> DataFrame:
+    found = look_up(rows, trait, effects, "trait", _effect="effect")
+    return found.withColumn(name, F.col(name) + F.coalesce("_effect", F.lit(0.0))).drop("_effect")
 
-class DurationModel(_LinearModel):
+
+class DurationModel(_AdditiveModel):
     @classmethod
     def train(cls, calls: DataFrame) -> Self:
         """Learn the logarithm of `duration_ms`, since durations are heavy-tailed and their causes multiply."""
-        return cls._fit(_cells(calls, F.log1p("duration_ms")), LinearRegression(solver="normal"), DURATION_PRIOR)
+        return cls._fit(calls, F.log1p("duration_ms"))
+
+    @staticmethod
+    def _baseline(cells: DataFrame) -> tuple[float, float]:
+        """The slope is that of least squares within the stages, whose files differ in size for other reasons."""
+        size, label = F.col("size"), F.col("label")
+        terms = {"n": 1, "x": size, "y": label, "xx": size * size, "xy": size * label}
+        stages = cells.dropna(subset=["size"]).groupBy(F.col("traits")[0])
+        sums = stages.agg(*(_total(term).alias(name) for name, term in terms.items()))
+        slope = f"sum(xy - x * y / n) / (sum(xx - x * x / n) + {DURATION_PRIOR})"
+        line = sums.selectExpr(f"(sum(y) - sum(x) * {slope}) / sum(n)", slope).first()
+        return line[0] or 0.0, line[1] or 0.0
+
+    @staticmethod
+    def _effect() -> Column:
+        return _total(F.col("label") - F.col("estimate")) / (_total(1) + DURATION_PRIOR)
 
     def predict(self, calls: DataFrame) -> DataFrame:
         """Add `predicted_ms`, the typical duration of such a call."""
@@ -97,13 +127,25 @@ class DurationModel(_LinearModel):
         return self._with_sum(calls, "predicted_ms").withColumn("predicted_ms", F.expm1(bounded))
 
 
-class RiskModel(_LinearModel):
+class RiskModel(_AdditiveModel):
     @classmethod
     def train(cls, calls: DataFrame) -> Self:
         """Learn the odds of `failed`."""
-        cells = _cells(calls, F.col("failed").cast("double"), F.col("failed"))
-        return cls._fit(cells, LogisticRegression(family="binomial", maxIter=30, tol=1e-4), RISK_PRIOR)
+        return cls._fit(calls, F.col("failed").cast("double"))
+
+    @staticmethod
+    def _baseline(cells: DataFrame) -> tuple[float, float]:
+        failed, good = cells.agg(_total(F.col("label")), _total(1 - F.col("label"))).first()
+        return math.log(((failed or 0) + 0.5) / ((good or 0) + 0.5)), 0.0
+
+    @staticmethod
+    def _effect() -> Column:
+        def surplus(seen: Column, expected: Column) -> Column:
+            return F.log((_total(seen) + RISK_PRIOR) / (_total(expected) + RISK_PRIOR))
+
+        failed, risk = F.col("label"), _probability("estimate")
+        return surplus(failed, risk) - surplus(1 - failed, 1 - risk)
 
     def predict(self, calls: DataFrame) -> DataFrame:
         """Add `risk`, the probability that such a call fails."""
-        return self._with_sum(calls, "risk").withColumn("risk", 1 / (1 + F.exp(-F.col("risk"))))
+        return self._with_sum(calls, "risk").withColumn("risk", _probability("risk"))

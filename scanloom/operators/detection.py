@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scanloom.functions.gram_scores import NEGLIGIBLE_PROBABILITY, WEIGHT_SCALE, pack_profiles, rank_texts
-from scanloom.functions.text import LETTER, matches_whole, word_grams, words
+from scanloom.functions.text import LETTER, letter_table, matches_whole, word_grams, words
 from scanloom.operators.groups import look_up
 from scanloom.scratch import materialize
 
@@ -53,7 +53,8 @@ class Detector:
             weights = look_up(weights, F.col("lang"), codes.where("supported"), "iso1", code="iso3")
         held = weights.limit(max_broadcast_rows + 1).toArrow()
         fits = held.num_rows <= max_broadcast_rows
-        self._shipped = profiles.sparkSession.sparkContext.broadcast(pack_profiles(held)) if fits else None
+        context = profiles.sparkSession.sparkContext
+        self._shipped = context.broadcast((pack_profiles(held), letter_table(context))) if fits else None
         self._weights = None if fits else materialize(weights, "weights")
 
     def candidates(
@@ -95,12 +96,13 @@ class Detector:
         shipped = self._shipped
 
         def rank(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+            packed, is_letter = shipped.value
             for texts, variants in batches:
                 rows, parts = [], []
                 for name in variants.unique():
                     rows.append(pc.indices_nonzero(pc.equal(variants, name)))
-                    profiles = shipped.value.filter(pc.equal(shipped.value["variant"], name))
-                    parts.append(rank_texts(texts.take(rows[-1]), profiles, min_probability, best_only))
+                    profiles = packed.filter(pc.equal(packed["variant"], name))
+                    parts.append(rank_texts(texts.take(rows[-1]), profiles, is_letter, min_probability, best_only))
                 if parts:
                     yield pa.concat_arrays(parts).take(pc.sort_indices(pa.concat_arrays(rows)))
 

@@ -5,9 +5,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from scanloom.models.calls import DurationModel, RiskModel
+from scanloom.models.discovery import misfit_texts
 from scanloom.models.text_classifier import TextClassifier, text_terms
+from scanloom.operators.detection import Detector
+from scanloom.operators.profiles import train_profiles
 from scanloom.queries import models, profiles, route_log
-from scanloom.queries.site import site_detector
+from scanloom.queries.site import installed_profiles, site_detector
 from scanloom.reports.route_log import attempts
 from scanloom.reports.sketches import clock_offsets
 from scanloom.sources.tables import read_table
@@ -127,3 +130,25 @@ def test_a_slow_clock_stands_out_even_on_the_busiest_worker(spark):
     )
     offsets = tuples(clock_offsets(events.union(events)), "worker", "events", "behind_ms")
     assert offsets == [("a", 600, 0), ("b", 600, 0), ("slow", 1_800, 120_000)]
+
+
+def test_every_one_of_thousands_of_sources_gets_its_effect(spark):
+    calls = spark.range(60_000).selectExpr(
+        "'ocr' AS stage", "9L AS size_bytes", "string(id % 3000) AS source", "'w' AS worker", "id % 2 = 0 AS failed"
+    )
+    calls = calls.withColumn("duration_ms", F.when(F.col("failed"), 10_000).otherwise(100))
+    predicted = RiskModel.train(calls).predict(DurationModel.train(calls).predict(calls))
+    assert predicted.where("failed <> (predicted_ms > 5000) OR failed <> (risk > 0.7)").isEmpty()
+
+
+def test_even_one_letter_of_an_unknown_script_is_reported(spark, large_dir):
+    texts = spark.createDataFrame([(1, "ᚠᚢᚦ " * 19), (2, "ᚠ"), (3, "12"), (4, None)], "text_id bigint, text string")
+    misfits = misfit_texts(texts, installed_profiles(spark, large_dir))
+    assert tuples(misfits, "text_id", "letters", "fit") == [(1, 57, 0.0), (2, 1, 0.0)]
+
+
+def test_training_and_both_ways_of_scoring_agree_on_a_recent_letter(spark):
+    samples = spark.createDataFrame([("en", "the\u0870and"), ("pt", "hean")], "lang string, text string")
+    detectors = [Detector(train_profiles(samples), max_broadcast_rows=limit) for limit in (0, 1_000)]
+    joined, broadcast = (tuples(each.best(samples, "text"), "lang", "best.score") for each in detectors)
+    assert joined == broadcast
