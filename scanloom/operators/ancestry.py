@@ -14,34 +14,49 @@ def _store(walks: DataFrame) -> tuple[DataFrame, int]:
     return stored, seen.get["open"]
 
 
-def trace_roots(nodes: DataFrame, root_value: str) -> DataFrame:
-    """Add `root_id`, `depth` and `root_value`, the root's value in the named column. A walk into a cycle gives nulls.
-
-    `nodes` has one row per `id`, and every non-null `parent` is one of those ids.
+def _walk(parents: DataFrame, root_value: str) -> DataFrame:
+    """`id`, `root_id`, `depth` and `root_value` of the nodes that lead to a root.
 
     Each pass joins every unfinished walk to the walk of the node it has reached, which doubles its length. So depth d
-    takes log2(d) passes, and finished walks are never written again. If a pass finishes none, the rest are in cycles.
-    Many walks can reach the same node; both sides of the join are plain stored tables, so that adaptive execution
-    can split such a key across tasks, or broadcast the few walks that are left.
+    takes log2(d) passes. A finished walk stays in the next pass only while an unfinished one points at it. If a pass
+    finishes none, the rest are in cycles.
     """
-    is_root = F.col("parent").isNull()
+    is_root, done = F.col("parent").isNull(), F.col("done")
     start = {
         "root_id": F.coalesce("parent", "id"),
         "depth": F.when(is_root, 0).otherwise(1).cast("bigint"),
         "root_value": F.when(is_root, F.col(root_value)),
         "done": is_root,
     }
-    walks, unfinished = _store(nodes.withColumns(start))
-    finished = [walks.where("done")]
-    while unfinished:
-        open_walks = walks.where(~F.col("done"))
-        known = reduce(DataFrame.unionByName, finished, open_walks)
-        onward = known.select(F.col("id").alias("root_id"), F.struct(*start).alias("onward"))
+    walks, unfinished = _store(parents.withColumns(start).select("id", *start, F.lit(False).alias("carried")))
+    finished, before = [walks.where(done)], None
+    while 0 < unfinished != before:
+        open_walks, before = walks.where(~done), unfinished
+        onward = walks.select(F.col("id").alias("root_id"), F.struct(*start).alias("onward"))
         longer = {name: F.col(f"onward.{name}") for name in start} | {"depth": F.col("depth") + F.col("onward.depth")}
-        before = unfinished
-        walks, unfinished = _store(open_walks.join(onward, "root_id").withColumns(longer).drop("onward"))
-        finished.append(walks.where("done"))
-        if unfinished == before:
-            finished.append(walks.withColumns({"root_id": F.lit(None).cast("bigint"), "depth": F.lit(None)}))
-            break
-    return reduce(DataFrame.unionByName, finished).withColumn("depth", F.col("depth").cast("int")).drop("done")
+        advanced = open_walks.join(onward, "root_id").withColumns(longer).drop("onward")
+        pointed_at = walks.where(done).join(open_walks.select(F.col("root_id").alias("id")).distinct(), "id", "semi")
+        walks, unfinished = _store(advanced.unionByName(pointed_at.withColumn("carried", F.lit(True))))
+        finished.append(walks.where(done & ~F.col("carried")))
+    return reduce(DataFrame.unionByName, finished).select("id", "root_id", "depth", "root_value")
+
+
+def trace_roots(nodes: DataFrame, root_value: str) -> DataFrame:
+    """Add `root_id`, `depth` and `root_value`, the root's value in the named column. A walk into a cycle gives nulls.
+
+    `nodes` has one row per `id`, and every non-null `parent` is one of those ids.
+
+    Only nodes that are parents are walked, without their other columns. One last join then puts every node below its
+    parent. Many can have the same one; both sides of each join are plain stored tables, so that adaptive execution can
+    split such a key across tasks, or broadcast a side that is small.
+    """
+    nodes, is_root = materialize(nodes, "nodes"), F.col("parent").isNull()
+    walked = _walk(nodes.join(nodes.select(F.col("parent").alias("id")).distinct(), "id", "semi"), root_value)
+    above = walked.select(F.col("id").alias("_above"), F.struct("root_id", "depth", "root_value").alias("_walk"))
+    found = {
+        "root_id": F.when(is_root, F.col("id")).otherwise(F.col("_walk.root_id")),
+        "depth": F.when(is_root, 0).otherwise(F.col("_walk.depth") + 1).cast("int"),
+        "root_value": F.when(is_root, F.col(root_value)).otherwise(F.col("_walk.root_value")),
+    }
+    placed = nodes.join(above, F.coalesce("parent", "id") == F.col("_above"), "left")
+    return placed.withColumns(found).drop("_above", "_walk")

@@ -70,20 +70,28 @@ def adapt_and_publish(
 ) -> DataFrame:
     """Adapt profiles to unlabelled texts by self-training, and write the last ones into a new folder.
 
-    Each pass labels all texts afresh, and trains on the samples plus the confidently labelled texts. Few labels change
-    after the first pass, so the counts are corrected for those texts instead of being taken again. Returns each
-    `text_id` with its `first_lang`, before adapting, and its `final_lang` and `final_prob`.
+    Each pass labels all texts afresh, and trains on the samples plus the confidently labelled texts. The texts are
+    stored once. Few labels change after the first pass, so a later one stores only labels, and corrects the counts for
+    the texts whose label changed. Returns each `text_id` with its `first_lang`, before adapting, and its `final_lang`
+    and `final_prob`.
     """
+
+    def label(rows: DataFrame, counts: DataFrame, *kept: str) -> DataFrame:
+        confident = F.when(F.col("best.prob") >= min_confidence, F.col("best.lang")).alias("new")
+        scored = Detector(_pruned(counts)).best(rows.select("text_id", "text"), "text")
+        return materialize(scored.select("text_id", *kept, "best.lang", "best.prob", confident), "labels")
+
     counts = materialize(count_grams(labelled(samples)), "counts")
-    scored = Detector(_pruned(counts)).best(texts.select("text_id", "text").distinct(), "text")
-    scored = scored.withColumns({"first_lang": F.col("best.lang"), "new": F.lit(None).cast("string")})
-    labels = {"old": F.col("new"), "new": F.when(F.col("best.prob") >= min_confidence, F.col("best.lang"))}
+    labels = first = label(texts.select("text_id", "text").distinct(), counts, "text")
+    moves = first.withColumn("old", F.lit(None).cast("string"))
     for _ in range(passes):
-        relabelled = materialize(scored.withColumns(labels).drop("best"), "texts")
-        counts = materialize(_corrected(counts, relabelled), "counts")
-        scored = Detector(_pruned(counts)).best(relabelled, "text")
+        counts = materialize(_corrected(counts, moves), "counts")
+        before, labels = labels.selectExpr("text_id", "new AS old"), label(first, counts)
+        changes = labels.select("text_id", "new").join(before, "text_id").where("new IS DISTINCT FROM old")
+        moves = first.select("text_id", "text").join(materialize(changes, "changes"), "text_id")
     publish_profiles(_pruned(counts), output)
-    return scored.selectExpr("text_id", "first_lang", "best.lang AS final_lang", "best.prob AS final_prob")
+    final = labels.selectExpr("text_id", "lang AS final_lang", "prob AS final_prob")
+    return first.selectExpr("text_id", "lang AS first_lang").join(final, "text_id")
 
 
 def confusion(samples: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from scanloom.queries.shared_sql import (
 )
 from scanloom.queries.site import installed_profiles, site_detector, site_languages
 from scanloom.reports import languages as reports
+from scanloom.scratch import materialize
 from scanloom.sources.lookups import lookup_table, parse_lookups
 from scanloom.sources.tables import read_spread, read_table
 
@@ -130,7 +131,8 @@ def language_method_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each source, how often each mode of reading the name predicts the language of the recognized text."""
     languages = site_languages(spark, data_dir, detecting=True)
     images = read_spread(spark, data_dir, "page_images")
-    return reports.mode_accuracy(ocr_pages(images, stand_ins.recognizer, languages, keep_original=False), languages)
+    recognized = materialize(ocr_pages(images, stand_ins.recognizer, languages, keep_original=False), "texts")
+    return reports.mode_accuracy(recognized, languages)
 
 
 def score_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from scanloom.functions.distance import edit_distance
 from scanloom.functions.text import count_letters, is_blank
 from scanloom.operators.groups import join_null_safe, latest, top_k
 from scanloom.operators.sequences import BLOCK, blocks_by_number, blocks_by_rank, with_preceding
+from scanloom.scratch import materialize
 
 PAGE = ("document_id", "page_no")
 RUN_ORDER = ("finished_at", "text_id")
@@ -140,11 +141,12 @@ def rerun_changes(texts: DataFrame) -> DataFrame:
         *PAGE,
         (F.col("language") != F.col("previous.language")).alias("language_changed"),
     )
-    sides = pairs.withColumn("_id", F.explode(F.array("text_id", "previous_id")))
+    # Stored, so that Spark knows how few they are and, if it can, brings them to the texts.
+    sides = materialize(pairs.withColumn("_id", F.explode(F.array("text_id", "previous_id"))), "reruns")
     bodies = texts.select(F.col("text_id").alias("_id"), F.coalesce("text", F.lit("")).alias("text"))
     is_later = F.col("_id") == F.col("text_id")
     both = (
-        sides.join(bodies.dropDuplicates(["_id"]), "_id")
+        bodies.join(sides, "_id")
         .groupBy(*pairs.columns)
         .agg(F.max(F.when(is_later, F.col("text"))).alias("new"), F.max(F.when(~is_later, F.col("text"))).alias("old"))
     )

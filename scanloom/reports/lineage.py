@@ -30,8 +30,8 @@ def lineage_roots(events: DataFrame) -> DataFrame:
     return traced.select(F.col("id").alias("record_id"), "root_id", "depth", F.col("root_value").alias("root_filename"))
 
 
-def document_progress(events: DataFrame) -> DataFrame:
-    """Per delivered file, its `descendants`, the `texts` made, the records still failing, and the time taken."""
+def family_tree(events: DataFrame) -> DataFrame:
+    """Each logged record's `id`, `root_id` and `depth`, its first and last events, and whether it is still failing."""
     stages = events.groupBy("record_id", "stage").agg(
         F.min("parent_id").alias("parent_id"),
         F.min("event_time").alias("first_at"),
@@ -46,7 +46,15 @@ def document_progress(events: DataFrame) -> DataFrame:
         text_at=F.max("text_at"),
         failing=F.bool_or("failing"),
     )
-    family = trace_roots(nodes, "logged").where(F.col("logged") & F.col("root_id").isNotNull())
+    return trace_roots(nodes, "logged").where(F.col("logged") & F.col("root_id").isNotNull())
+
+
+def document_progress(events: DataFrame) -> DataFrame:
+    """Per delivered file, its `descendants`, the `texts` made, the records still failing, and the time taken."""
+    return family_progress(family_tree(events))
+
+
+def family_progress(family: DataFrame) -> DataFrame:
     return family.groupBy("root_id").agg(
         F.count_if(F.col("depth") > 0).alias("descendants"),
         F.max("depth").alias("max_depth"),
