@@ -1,5 +1,6 @@
 """Turn documents into token ids, cut into pieces that fit a training sequence."""
 
+import os
 from collections.abc import Iterator
 from itertools import chain
 from pathlib import Path
@@ -10,25 +11,39 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from scanloom.llm.arrays import as_blobs, borders_of, owners_of, portions, ranges, small_batches
+from scanloom.llm.arrays import as_blobs, as_lists, borders_of, owners_of, portions, ranges, small_batches
 from scanloom.llm.frames import texts_of
 from scanloom.llm.words import WHITE_SPACE, spaced_words
 
 ID_TYPE = np.dtype("<u4")
 PIECE_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
+LINE_WORDS = 100
 CALL_BYTES = 32 << 10
 BATCH_BYTES = 6 << 20
 MEMORY_BYTES = 64 << 20
 
 
+def _simplified(words: pa.Array) -> pa.Array:
+    """Write "Word," as "word ,", which leaves far fewer distinct words. Any less plain word stays as it is."""
+    letters = pc.ascii_rtrim(words, ".,")
+    marks = pc.subtract(pc.binary_length(words), pc.binary_length(letters))
+    apart = pc.replace_substring(pc.replace_substring(pc.ascii_lower(words), ".", " ."), ",", " ,")
+    return pc.if_else(pc.and_(pc.utf8_is_alpha(letters), pc.less_equal(marks, 1)), apart, words)
+
+
 class _Encoder:
     """Encodes texts, word by word if `by_word`. It then remembers words, and forgets them all at `MEMORY_BYTES`."""
 
     def __init__(self, definition: str, by_word: bool):
+        # Spark already runs one task per core, so the tokenizer must not start threads of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.by_word = by_word
+        suffix, vocabulary = getattr(self.tokenizer.model, "end_of_word_suffix", None), self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[number for token, number in vocabulary.items() if suffix and token.endswith(suffix)]] = True
         self._forget()
 
     def _forget(self) -> None:
@@ -42,17 +57,25 @@ class _Encoder:
             sizes.extend(map(len, encodings))
         return np.concatenate(ids), borders_of(sizes)
 
+    def _encode_letters(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Words of letters alone are encoded many to a call, and told apart by the tokens that end a word."""
+        lines = as_lists(words, np.append(np.arange(0, len(words), LINE_WORDS), len(words)))
+        ids, _ = self._encode_each(pc.binary_join(lines, " "))
+        ends = np.flatnonzero(self.ends_word[ids]) + 1
+        return (ids, np.append(0, ends)) if len(ends) == len(words) else self._encode_each(words)
+
     def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if self.words.nbytes + self.ids.nbytes + self.borders.nbytes > MEMORY_BYTES:
             self._forget()
         wanted = pc.index_in(self.words, words).fill_null(-1).to_numpy()
         places = np.full(len(words), -1)
         places[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
-        new_words = words.filter(places < 0)
-        places[places < 0] = len(self.words) + np.arange(len(new_words))
-        ids, borders = self._encode_each(new_words)
-        self.words = pa.concat_arrays([self.words, new_words])
-        self.ids, self.borders = np.append(self.ids, ids), np.append(self.borders, borders[1:] + len(self.ids))
+        new, letters = places < 0, pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False)
+        for chosen, encode in ((new & letters, self._encode_letters), (new & ~letters, self._encode_each)):
+            places[chosen] = len(self.words) + np.arange(chosen.sum())
+            ids, borders = encode(words.filter(chosen))
+            self.words = pa.concat_arrays([self.words, words.filter(chosen)])
+            self.ids, self.borders = np.append(self.ids, ids), np.append(self.borders, borders[1:] + len(self.ids))
         sizes = self.borders[places + 1] - self.borders[places]
         return self.ids[ranges(self.borders[places], sizes)], borders_of(sizes)
 
@@ -61,14 +84,15 @@ class _Encoder:
         if not self.by_word:
             return self._encode_each(texts)
         words = spaced_words(texts)
-        return words.expand(*self._encode_words(words.vocabulary.cast(pa.string())))
+        parts = spaced_words(_simplified(words.vocabulary.cast(pa.string())))
+        return words.expand(*parts.expand(*self._encode_words(parts.vocabulary)))
 
 
-def _check_drops_white_space(definition: str) -> None:
-    probes = pa.array([f"One{space}more,{space * 2}2 it's{space}" for space in WHITE_SPACE])
+def _check_by_word(definition: str) -> None:
+    probes = pa.array([f"One{space}more,{space * 2}2 it's END.{space}" for space in WHITE_SPACE])
     whole, by_word = (_Encoder(definition, by_word).encode(probes)[0] for by_word in (False, True))
     if not np.array_equal(whole, by_word):
-        raise ValueError("This tokenizer encodes white space, so it can't be applied word by word")
+        raise ValueError("This tokenizer heeds case or spacing, so it can't be applied word by word")
 
 
 def cut_into_pieces(
@@ -78,8 +102,8 @@ def cut_into_pieces(
 
     A document is the ids of its whole text and then `end_id`. Only one that is longer than `max_tokens` is cut, and
     only its last piece is shorter. `tokenizer_file` is a local file of the `tokenizers` library, and travels with the
-    job. For a tokenizer that splits at white space and drops it, `by_word` gives the same ids several times as fast,
-    since each worker encodes a word only once.
+    job. For a tokenizer that ignores case, drops white space and splits words from punctuation, `by_word` gives the
+    same ids several times as fast, since each worker encodes a word only once.
 
     A null or empty text is one piece of `end_id` alone. Every row is cut, also a repeated one or one with a null id.
     Other columns are ignored.
@@ -88,7 +112,7 @@ def cut_into_pieces(
         raise ValueError(f"A piece must hold at least one token, not {max_tokens}")
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     if by_word:
-        _check_drops_white_space(definition)
+        _check_by_word(definition)
     # A worker keeps a broadcast's value from task to task, and with it the encoder that its first task adds.
     shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
 
