@@ -23,7 +23,8 @@ class Backends:
     """The tools that take a PDF to page texts.
 
     With `screen_pdfs`, only files that the catalog can read reach the splitter, and it must find as many pages as
-    the catalog does. Switch it off for tools that read more kinds of PDF than the catalog.
+    the catalog does. Switch it off for tools that read more kinds of PDF than the catalog. `task_pages` is how many
+    pages one task should render and recognize; by default, a few minutes of work for a real engine.
     """
 
     splitter: Splitter
@@ -31,3 +32,4 @@ class Backends:
     recognizer: Recognizer
     parser: Parser | None = None
     screen_pdfs: bool = True
+    task_pages: int = 200

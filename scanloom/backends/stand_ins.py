@@ -104,4 +104,4 @@ def parser():
     return _unpack
 
 
-STAND_INS = Backends(splitter, renderer, recognizer, parser)
+STAND_INS = Backends(splitter, renderer, recognizer, parser, task_pages=50_000)

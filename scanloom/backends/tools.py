@@ -8,25 +8,21 @@ import shutil
 import subprocess
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import partial
 from typing import BinaryIO
 
-from scanloom.backends import Backends
+from scanloom.backends import Backends, tiff
 
-TIMEOUT_SECONDS = 600
 DOTS_PER_INCH = 300
-PDF_TOOLS = ("qpdf", "gs")
-OCR_TOOLS = ("tesseract",)
+# The segmentation mode that takes an image as one block of text, and so has no quarrel with a blank one.
+SINGLE_BLOCK = 6
 
 # How TIFF in either byte order, PNG, JPEG and GIF files start.
 _IMAGE_SIGNATURES = (b"II*\x00", b"MM\x00*", b"\x89PNG\r\n\x1a\n", b"\xff\xd8\xff", b"GIF87a", b"GIF89a")
 
 
-def installed(*programs: str) -> bool:
-    return all(map(shutil.which, programs))
-
-
 def _require(program: str) -> None:
-    if not installed(program):
+    if not shutil.which(program):
         raise FileNotFoundError(f"{program} is not installed on this executor")
 
 
@@ -38,7 +34,7 @@ def _memory_file(content: bytes = b"") -> Iterator[BinaryIO]:
         yield file
 
 
-def _run(*command: str | BinaryIO, stdin: bytes = b"") -> bytes:
+def _run(*command: str | BinaryIO, stdin: bytes = b"", timeout: float | None = None) -> bytes:
     """Run a command whose arguments may be open files, and return what it prints."""
     done = subprocess.run(
         [part if isinstance(part, str) else f"/dev/fd/{part.fileno()}" for part in command],
@@ -47,60 +43,72 @@ def _run(*command: str | BinaryIO, stdin: bytes = b"") -> bytes:
         # Spark already runs one task per core, so the tools must not start threads of their own.
         env=os.environ | {"OMP_THREAD_LIMIT": "1"},
         capture_output=True,
-        timeout=TIMEOUT_SECONDS,
+        timeout=timeout,
     )
     if done.returncode:
         raise RuntimeError(f"{command[0]} ended with {done.returncode}: {done.stderr.decode(errors='replace').strip()}")
     return done.stdout
 
 
-def splitter():
+def splitter(timeout: float | None = None):
     _require("qpdf")
 
     def split(pdf: bytes) -> list[bytes]:
         with _memory_file(pdf) as source:
-            count = int(_run("qpdf", "--warning-exit-0", "--show-npages", source))
+            count = int(_run("qpdf", "--warning-exit-0", "--show-npages", source, timeout=timeout))
             copy = ("qpdf", "--warning-exit-0", "--deterministic-id", "--empty", "--pages", source)
-            return [_run(*copy, str(page), "--", "-") for page in range(1, count + 1)]
+            return [_run(*copy, str(page), "--", "-", timeout=timeout) for page in range(1, count + 1)]
 
     return split
 
 
-def parser():
+def parser(timeout: float | None = None):
     _require("qpdf")
 
     def unpack(pdf: bytes) -> bytes:
         with _memory_file(pdf) as source:
-            return _run("qpdf", "--warning-exit-0", "--object-streams=disable", source, "-")
+            return _run("qpdf", "--warning-exit-0", "--object-streams=disable", source, "-", timeout=timeout)
 
     return unpack
 
 
-def renderer(dots_per_inch: int = DOTS_PER_INCH):
+def renderer(dots_per_inch: int = DOTS_PER_INCH, timeout: float | None = None):
     _require("gs")
 
     def render(pdf: bytes) -> bytes:
         with _memory_file(pdf) as source, _memory_file() as target:
             device = ("-sDEVICE=tiffgray", "-sCompression=lzw", f"-r{dots_per_inch}")
-            _run("gs", "-q", "-dSAFER", *device, "-o", target, source)
+            _run("gs", "-q", "-dSAFER", *device, "-o", target, source, timeout=timeout)
             return target.read()
 
     return render
 
 
-def recognizer(language: str, data_dir: str | None, page_seg_mode: int, engine_mode: int):
+def recognizer(language: str, data_dir: str | None, page_seg_mode: int, engine_mode: int, timeout: float | None = None):
     _require("tesseract")
-    # A pack that is installed as chi-sim is loaded as chi_sim.
-    settings = ["-l", language.replace("-", "_"), "--psm", str(page_seg_mode), "--oem", str(engine_mode)]
-    settings += ["--tessdata-dir", data_dir] if data_dir else []
+
+    def run(image: bytes, mode: int) -> bytes:
+        # A pack that is installed as chi-sim is loaded as chi_sim.
+        settings = ["-l", language.replace("-", "_"), "--psm", str(mode), "--oem", str(engine_mode)]
+        settings += ["--tessdata-dir", data_dir] if data_dir else []
+        return _run("tesseract", "stdin", "stdout", *settings, stdin=image, timeout=timeout)
+
+    # An engine that can't load its pack must fail the job here, rather than fail every image.
+    run(tiff.write_frames([tiff.gray_frame(64, 64, b"\xff" * 64 * 64)]), SINGLE_BLOCK)
 
     def recognize(image: bytes) -> str:
         # Tesseract would take any other input as a list of local files to read.
         if not image.startswith(_IMAGE_SIGNATURES):
             raise ValueError("the content is not a TIFF, PNG, JPEG or GIF image")
-        return _run("tesseract", "stdin", "stdout", *settings, stdin=image).decode().removesuffix("\f")
+        return run(image, page_seg_mode).decode().removesuffix("\f")
 
     return recognize
 
 
-TOOLS = Backends(splitter, renderer, recognizer, parser, screen_pdfs=False)
+def tool_backends(timeout: float | None = None) -> Backends:
+    """The tools. A call may take any time, unless a `timeout` in seconds is given; beyond that, its record fails."""
+    factories = (partial(factory, timeout=timeout) for factory in (splitter, renderer, recognizer, parser))
+    return Backends(*factories, screen_pdfs=False)
+
+
+TOOLS = tool_backends()

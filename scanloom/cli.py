@@ -18,6 +18,7 @@ from scanloom.sources.streams import FILES_PER_POLL
 
 NAMED_BACKENDS = {"tools": tools.TOOLS, "stand-ins": stand_ins.STAND_INS}
 STREAMING_COMMANDS = ("watch", "monitor")
+CHAINED = "folder tree, or the output of an earlier step"
 
 
 def backends(name: str) -> Backends:
@@ -40,6 +41,15 @@ def _file_options(command: ArgumentParser) -> None:
 
 def _backend_options(command: ArgumentParser) -> None:
     command.add_argument("--backends", type=backends, default="tools", help="tools, stand-ins or module:object")
+    command.add_argument("--tool-timeout", type=float, metavar="SECONDS", help="fail a record whose tool takes longer")
+
+
+def _log_options(command: ArgumentParser) -> None:
+    command.add_argument("--log", metavar="FOLDER", help="append the calls behind the stored records to a routing log")
+
+
+def _script_options(command: ArgumentParser) -> None:
+    command.add_argument("--returns", default="attributes map<string,string>", help="schema of the function's dict")
 
 
 def _catalog_options(command: ArgumentParser) -> None:
@@ -109,27 +119,30 @@ def _add_metadata_commands(to) -> None:
 
     function = {"dest": "function", "type": pkgutil.resolve_name, "help": "module:function of (content, attributes)"}
     summary = "Run your function on every file"
-    script = _add(to, "script", commands.script, summary, _file_options, _route_options, first=function)
-    script.add_argument("--returns", default="attributes map<string,string>", help="schema of the function's dict")
+    options = (_file_options, _route_options, _script_options, _log_options)
+    _add(to, "script", commands.script, summary, *options, reads=CHAINED, first=function)
 
 
 def _add_page_commands(to) -> None:
-    options = (_file_options, _backend_options)
-    _add(to, "split", commands.split, "Split a folder's PDFs into pages", *options, _route_options)
-    _add(to, "rasterize", commands.rasterize, "Render a folder's PDFs as TIFFs", *options, _route_options)
+    options = (_file_options, _backend_options, _log_options)
+    _add(to, "split", commands.split, "Split PDFs into pages", *options, _route_options, reads=CHAINED)
+    _add(to, "rasterize", commands.rasterize, "Render PDFs as TIFFs", *options, _route_options, reads=CHAINED)
     _add(to, "page-text", commands.page_text, "Turn a folder's PDFs into page texts", *options, _ocr_options)
+    _add(to, "archive", commands.archive, "Turn a folder's PDFs into whole documents", *options, _ocr_options)
 
     options = (_backend_options, _ocr_options)
     summary = "Replace the page texts of the documents that were delivered anew"
     _add(to, "refresh-page-text", commands.refresh_page_text, summary, *options, reads="landing folder")
-    ocr = _add(to, "ocr", commands.ocr, "Recognize images", *options, reads="Parquet table of image records")
+    images = "Parquet table of image records, or the output of an earlier step"
+    ocr = _add(to, "ocr", commands.ocr, "Recognize images", *options, _log_options, reads=images)
     ocr.add_argument("--how", choices=("once", "resume", "twice", "retry"), default="once")
     ocr.add_argument("--from-folder", action="store_true", help="the input is a folder tree of image files")
     ocr.add_argument("--every-frame", action="store_true", help="the images are TIFFs; read all their frames")
 
 
 def _add_table_commands(to) -> None:
-    _add(to, "export-texts", commands.export_texts, "Write each text as a file", reads="Parquet table of page texts")
+    texts = "Parquet table of page texts, or the output of ocr or page-text"
+    _add(to, "export-texts", commands.export_texts, "Write each text as a file", reads=texts)
     corpus = "Parquet table with lang and text"
     train = _add(to, "train-profiles", commands.train_profiles, "Train language profiles", reads=corpus)
     train.add_argument("--min-share", type=Fraction, default=MIN_SHARE, help="keep grams above this share of letters")
@@ -142,16 +155,16 @@ def _add_polling_commands(to) -> None:
     land = _add(to, "land", commands.land, "Append a folder's new and changed files to a landing folder", _file_options)
     land.add_argument("--files-per-part", type=int, help="deliveries per landed Parquet file")
 
-    jobs = {"dest": "job", "choices": ("intake", "attributes", "catalog", "page-text", "ocr")}
-    options = (_poll_options, _file_options, _catalog_options, _ocr_options)
+    jobs = {"dest": "job", "choices": ("intake", "attributes", "catalog", "page-text", "ocr", "script")}
+    options = (_poll_options, _file_options, _catalog_options, _ocr_options, _script_options)
     watch = _add(to, "watch", commands.watch, "Process files as they are delivered", *options, first=jobs)
     watch.add_argument("--landed", action="store_true", help="the input is a landing folder that `land` fills")
+    watch.add_argument("--function", type=pkgutil.resolve_name, help="module:function that `script` runs")
 
     views = {"dest": "view", "choices": commands.LIVE_VIEWS}
     summary = "Keep a live view of the routing log or the text archive"
     monitor = _add(to, "monitor", commands.monitor, summary, _poll_options, reads="Parquet folder", first=views)
     monitor.add_argument("--max-disorder", type=seconds, metavar="SECONDS", help="how far the log may be out of order")
-    monitor.add_argument("--busy-records", type=int, nargs="+", metavar="ID", help="records for queue-waits to spread")
 
     _add(to, "removable-files", commands.removable_files, "List the files that the job at OUTPUT has safely taken")
 
@@ -166,5 +179,9 @@ def build_parser() -> ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(arguments)
+    if getattr(args, "tool_timeout", None) is not None:
+        if args.backends is not tools.TOOLS:
+            raise ValueError("--tool-timeout applies only to --backends tools")
+        args.backends = tools.tool_backends(args.tool_timeout)
     logging.basicConfig(level=logging.WARNING)
     args.run(build_session(settings=STREAM_SETTINGS if args.command in STREAMING_COMMANDS else None), args)

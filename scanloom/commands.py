@@ -1,8 +1,12 @@
 """What each command of `scanloom.cli` does with its parsed arguments."""
 
 from argparse import Namespace
+from collections.abc import Callable
+from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from scanloom.backends import Parser
 from scanloom.operators.attributes import is_reported
@@ -15,25 +19,28 @@ from scanloom.operators.pages import rasterize_pages, split_frames, split_pages
 from scanloom.operators.records import file_records, route_counts
 from scanloom.plans.attribute_log import log_attributes
 from scanloom.plans.catalog_store import CatalogStore
+from scanloom.plans.document_archive import archive_documents
 from scanloom.plans.ocr_runs import OcrJob
-from scanloom.plans.page_text import PageTextFlow, flow_counts
+from scanloom.plans.page_text import PageTextFlow, flow_counts, page_table
 from scanloom.plans.profile_training import train_and_publish, update_and_publish
 from scanloom.plans.retention import list_removable_files
 from scanloom.queries.registry import named_queries
-from scanloom.sinks.files import export_text_files
+from scanloom.sinks.files import export_page_files, export_text_files
+from scanloom.sinks.route_log import log_routes
 from scanloom.sinks.routes import write_routes
 from scanloom.sinks.table import Table
 from scanloom.sources.folders import read_text_files, scan_files
 from scanloom.sources.languages import standard_codes, standard_packs
 from scanloom.sources.profiles import load_profiles
-from scanloom.sources.streams import land_new_files, stream_files, stream_table
+from scanloom.sources.records import stored_records
+from scanloom.sources.streams import WatchedFolder, land_new_files, stream_table
 from scanloom.sources.tables import DELIVERIES, SCHEMAS, read_table, spread
-from scanloom.streaming import intake, monitoring
+from scanloom.streaming import intake, monitoring, settling
 
 # The table whose rows each live view follows, its job, and the arguments that the job takes.
 LIVE_VIEWS = {
-    "route-counts": ("route_events", monitoring.stream_route_counts, ("max_disorder",)),
-    "queue-waits": ("route_events", monitoring.stream_queue_waits, ("max_disorder", "busy_records")),
+    "route-counts": ("route_events", monitoring.stream_route_counts, ()),
+    "queue-waits": ("route_events", monitoring.stream_queue_waits, ("max_disorder",)),
     "completion": ("page_texts", monitoring.stream_document_completion, ()),
 }
 
@@ -53,6 +60,14 @@ def _files(spark: SparkSession, args: Namespace) -> DataFrame:
     return scan_files(spark, args.input, args.recursive, _rules(args).keeps())
 
 
+def _records(spark: SparkSession, args: Namespace) -> DataFrame:
+    """What an earlier step passes on, if the input is its output; else the chosen files of the folder."""
+    stored = stored_records(spark, args.input)
+    if stored is not None and _rules(args) != FileFilter():
+        raise ValueError("The records of an earlier step are already chosen; give the rules to the first step")
+    return file_records(_files(spark, args)) if stored is None else stored
+
+
 def _table(spark: SparkSession, args: Namespace, like: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[like]).parquet(args.input)
 
@@ -85,8 +100,15 @@ def _show(counts: DataFrame) -> None:
     counts.orderBy(*counts.columns).show(100, truncate=False)
 
 
+def _log(records: Table, args: Namespace) -> None:
+    if args.log:
+        log_routes(records.read(), args.log)
+
+
 def _deliver(records: DataFrame, args: Namespace) -> None:
-    _show(write_routes(records, args.output, args.drop_route).report())
+    delivery = write_routes(records, args.output, args.drop_route)
+    _log(delivery.table, args)
+    _show(delivery.report())
 
 
 def attributes(spark: SparkSession, args: Namespace) -> None:
@@ -105,24 +127,29 @@ def merge_catalog(spark: SparkSession, args: Namespace) -> None:
 
 
 def split(spark: SparkSession, args: Namespace) -> None:
-    records = file_records(_files(spark, args))
-    _deliver(split_pages(records, args.backends.splitter, screen=args.backends.screen_pdfs), args)
+    _deliver(split_pages(_records(spark, args), args.backends.splitter, screen=args.backends.screen_pdfs), args)
 
 
 def rasterize(spark: SparkSession, args: Namespace) -> None:
-    records = file_records(_files(spark, args))
-    _deliver(rasterize_pages(records, args.backends.renderer, screen=args.backends.screen_pdfs), args)
+    _deliver(rasterize_pages(_records(spark, args), args.backends.renderer, screen=args.backends.screen_pdfs), args)
 
 
 def script(spark: SparkSession, args: Namespace) -> None:
-    _deliver(apply_script(file_records(_files(spark, args)), args.function, args.returns), args)
+    _deliver(apply_script(_records(spark, args), args.function, args.returns), args)
 
 
 def page_text(spark: SparkSession, args: Namespace) -> None:
-    _flow(spark, args).run(_files(spark, args), args.output)
+    _log(_flow(spark, args).run(_files(spark, args), args.output), args)
     _show(Table(spark, f"{args.output}/counts").read())
 
 
+def archive(spark: SparkSession, args: Namespace) -> None:
+    flow = _flow(spark, args)
+    documents = archive_documents(_files(spark, args), args.output, flow)
+    _log(page_table(spark, args.output), args)
+    _show(documents.read().groupBy("status").count())
+
+
 def refresh_page_text(spark: SparkSession, args: Namespace) -> None:
     _show(flow_counts(_flow(spark, args).refresh(_table(spark, args, "inbox_arrivals"), args.output).read()))
 
@@ -131,19 +158,25 @@ def ocr(spark: SparkSession, args: Namespace) -> None:
     job = _ocr_job(spark, args)
     if args.from_folder:
         images = file_records(scan_files(spark, args.input))
-    else:
+    elif (images := stored_records(spark, args.input)) is None:
         images = spread(_table(spark, args, "page_images"))
     if args.every_frame:
         images = split_frames(images, keep_original=False).repartition("file_id")
     run = {"once": job.run, "resume": job.resume, "twice": job.run_twice, "retry": job.attempt}[args.how]
     table = run(images, args.output)
     if args.how == "retry":
+        _log(table, args)
         job.retry(spark, args.output)
+    _log(table, args)
     _show(route_counts(table.read()))
 
 
 def export_texts(spark: SparkSession, args: Namespace) -> None:
-    print(f"{export_text_files(_table(spark, args, 'page_texts'), args.output)} files")
+    if (records := stored_records(spark, args.input)) is None:
+        count = export_text_files(_table(spark, args, "page_texts"), args.output)
+    else:
+        count = export_page_files(records, args.output)
+    print(f"{count} files")
 
 
 def train_profiles(spark: SparkSession, args: Namespace) -> None:
@@ -159,23 +192,36 @@ def land(spark: SparkSession, args: Namespace) -> None:
     land_new_files(spark, args.input, args.output, args.files_per_part, _rules(args))
 
 
+def _watching_job(spark: SparkSession, args: Namespace) -> Callable[..., StreamingQuery]:
+    match args.job:
+        case "intake" if args.landed and args.min_age is not None:
+            return partial(settling.stream_settled_files, min_age=args.min_age)
+        case "intake":
+            return intake.stream_file_intake
+        case "page-text":
+            return partial(intake.stream_page_text, flow=_flow(spark, args))
+        case "ocr":
+            return partial(intake.stream_scans, ocr=_ocr_job(spark, args))
+        case "catalog":
+            return partial(intake.stream_catalog, parser=_parser(args))
+        case "attributes":
+            return partial(intake.stream_attribute_log, parser=_parser(args))
+    if args.function is None:
+        raise ValueError("`watch script` needs a --function")
+    return partial(intake.stream_script, script=args.function, schema=args.returns)
+
+
 def watch(spark: SparkSession, args: Namespace) -> None:
+    start = partial(_watching_job(spark, args), output=args.output, keep_running=args.keep_running is not False)
     if not args.landed:
-        deliveries = stream_files(spark, args.input, args.max_files, args.max_bytes, _rules(args))
-    elif _rules(args) == FileFilter():
+        every = {False: None, True: timedelta(0)}.get(args.keep_running, args.keep_running)
+        limits = args.max_files, args.max_bytes
+        WatchedFolder(spark, args.input, f"{args.output}/polls", _rules(args), *limits).run(start, every)
+    elif _rules(args) == FileFilter(min_age=args.min_age if args.job == "intake" else None):
         deliveries = stream_table(spark, args.input, DELIVERIES, args.max_files, args.max_bytes)
+        start(deliveries, keep_running=args.keep_running).awaitTermination()
     else:
         raise ValueError("Landed files are already chosen; give the rules to `land`")
-    if args.job == "intake":
-        stream = intake.stream_file_intake(deliveries, args.output, args.keep_running)
-    elif args.job == "page-text":
-        stream = intake.stream_page_text(deliveries, args.output, _flow(spark, args), args.keep_running)
-    elif args.job == "ocr":
-        stream = intake.stream_scans(deliveries, args.output, _ocr_job(spark, args), args.keep_running)
-    else:
-        start = intake.stream_catalog if args.job == "catalog" else intake.stream_attribute_log
-        stream = start(deliveries, args.output, _parser(args), args.keep_running)
-    stream.awaitTermination()
 
 
 def monitor(spark: SparkSession, args: Namespace) -> None:

@@ -1,5 +1,7 @@
 """Small file operations on whatever file system Spark reads and writes."""
 
+from collections.abc import Iterable, Iterator, Sequence
+
 from pyarrow import fs as arrow_fs
 from pyspark.sql import SparkSession
 
@@ -8,13 +10,13 @@ def _java(spark: SparkSession, class_name: str):
     return getattr(spark._jvm, f"org.apache.{class_name}")
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
     location = _java(spark, "hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
 def _entries(spark: SparkSession, folder: str, pattern: str):
-    system, location = _locate(spark, folder)
+    system, location = locate(spark, folder)
     return system.listStatus(location, _java(spark, "hadoop.fs.GlobFilter")(pattern)) if system.exists(location) else []
 
 
@@ -28,9 +30,42 @@ def count_names(spark: SparkSession, folder: str) -> int:
     return len(_entries(spark, folder, "*"))
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    system, location = locate(spark, path)
+    return system.exists(location)
+
+
+def file_sizes(spark: SparkSession, folder: str, parts: Sequence[str] = ("",)) -> dict[str, int]:
+    """The size of each file in these parts of a folder, by relative path. Like Spark, it skips `_*` and `.*` inside."""
+    system, _ = locate(spark, folder)
+    path = _java(spark, "hadoop.fs.Path")
+
+    def walk(name: str, entry) -> Iterator[tuple[str, int]]:
+        if entry.isFile():
+            yield name, entry.getLen()
+            return
+        for child in system.listStatus(entry.getPath()):
+            if not (own := child.getPath().getName()).startswith(("_", ".")):
+                yield from walk(f"{name}/{own}".lstrip("/"), child)
+
+    return dict(file for part in parts for file in walk(part, system.getFileStatus(path(f"{folder}/{part}"))))
+
+
+def move_all(spark: SparkSession, folder: str, moves: Iterable[tuple[str, str]]) -> None:
+    """Rename files inside a folder, in order. A move whose target exists is done, so they can be made again."""
+    system, _ = locate(spark, folder)
+    path = _java(spark, "hadoop.fs.Path")
+    for source, name in moves:
+        target = path(f"{folder}/{name}")
+        if not system.exists(target):
+            system.mkdirs(target.getParent())
+            if not system.rename(path(f"{folder}/{source}"), target) and not system.exists(target):
+                raise OSError(f"Can't move {source} to {name} in {folder}")
+
+
 def create_small_file(spark: SparkSession, path: str, text: str = "") -> None:
     """Create a new file; an existing one is an error."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     stream = system.create(location, False)
     try:
         stream.write(text.encode())
@@ -39,7 +74,7 @@ def create_small_file(spark: SparkSession, path: str, text: str = "") -> None:
 
 
 def read_small_file(spark: SparkSession, path: str) -> str:
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     stream = system.open(location)
     try:
         return _java(spark, "commons.io.IOUtils").toString(stream, "UTF-8")
@@ -49,7 +84,7 @@ def read_small_file(spark: SparkSession, path: str) -> str:
 
 def folder_uri(spark: SparkSession, folder: str) -> str:
     """The folder as an absolute URI, which means the same place in every task."""
-    system, location = _locate(spark, folder)
+    system, location = locate(spark, folder)
     return system.makeQualified(location).toUri().toASCIIString()
 
 

@@ -1,25 +1,34 @@
 """Call a backend or a user's script once per record, so that an exception fails only that record."""
 
+import socket
+import time
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import lru_cache
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType, StringType, StructField, StructType
+from pyspark.sql.types import DataType, StructField, StructType
 
 from scanloom.operators.attributes import merged_attributes
-from scanloom.operators.records import as_records, failure, in_flight, route_in_place
+from scanloom.operators.records import as_records, failure, in_flight, note_call, route_in_place
 
 # How many differently set up backends, such as OCR engines with their packs, a task keeps started.
 STARTED_BACKENDS = 8
 # A rendered page can be a thousand times the size of its PDF, so results go back to Spark in portions of this size.
 PORTION_BYTES = 64 << 20
 
-# What a call returned, or the message that says why it didn't.
-_Outcome = tuple[object, str | None]
+
+class _Outcome(NamedTuple):
+    """What a call returned, or the message that says why it didn't."""
+
+    value: object
+    message: str | None
+    ended_micros: int
+    duration_ms: int
 
 
 def _describe(problem: Exception) -> str:
@@ -27,13 +36,15 @@ def _describe(problem: Exception) -> str:
 
 
 def _attempt(function: Callable, inputs: Sequence) -> _Outcome:
+    started = time.monotonic_ns()
     try:
         value = function(*inputs)
+        message = "TypeError: the call returned nothing" if value is None else None
     except MemoryError:
         raise
     except Exception as problem:
-        return None, _describe(problem)
-    return value, "TypeError: the call returned nothing" if value is None else None
+        value, message = None, _describe(problem)
+    return _Outcome(value, message, time.time_ns() // 1000, (time.monotonic_ns() - started) // 1_000_000)
 
 
 def _call_rows(batch: pa.StructArray, start: Callable[..., Callable], setting_count: int) -> Iterator[_Outcome]:
@@ -44,7 +55,7 @@ def _call_rows(batch: pa.StructArray, start: Callable[..., Callable], setting_co
         if is_wanted:
             by_settings[tuple(inputs[:setting_count])].append((row, inputs[setting_count:]))
         else:
-            finished[row] = None, None
+            finished[row] = _Outcome(None, None, time.time_ns() // 1000, 0)
     for chosen, rows in by_settings.items():
         function = start(*chosen)
         for row, inputs in rows:
@@ -63,20 +74,20 @@ def _size(value: object) -> int:
     return 0
 
 
-def _in_portions(outcomes: Iterable[_Outcome]) -> Iterator[tuple[list, list[str | None]]]:
-    values, messages, size = [], [], 0
-    for value, message in outcomes:
-        values.append(value)
-        messages.append(message)
-        size += _size(value)
+def _in_portions(outcomes: Iterable[_Outcome]) -> Iterator[list[_Outcome]]:
+    portion, size = [], 0
+    for outcome in outcomes:
+        portion.append(outcome)
+        size += _size(outcome.value)
         if size >= PORTION_BYTES:
-            yield values, messages
-            values, messages, size = [], [], 0
-    if values:
-        yield values, messages
+            yield portion
+            portion, size = [], 0
+    if portion:
+        yield portion
 
 
-def _as_outcomes(values: list, messages: list[str | None], value_type: pa.DataType) -> pa.StructArray:
+def _as_struct(outcomes: list[_Outcome], value_type: pa.DataType) -> pa.StructArray:
+    values, messages, ends, durations = map(list, zip(*outcomes, strict=True))
     try:
         array = pa.array(values, value_type)
     except (pa.ArrowException, ValueError, TypeError, OverflowError):
@@ -86,7 +97,14 @@ def _as_outcomes(values: list, messages: list[str | None], value_type: pa.DataTy
             except (pa.ArrowException, ValueError, TypeError, OverflowError) as problem:
                 values[row], messages[row] = None, _describe(problem)
         array = pa.array(values, value_type)
-    return pa.StructArray.from_arrays([array, pa.array(messages, pa.string())], ["value", "message"])
+    fields = {
+        "value": array,
+        "message": pa.array(messages, pa.string()),
+        "ended_at": pa.array(ends, pa.timestamp("us", "UTC")),
+        "duration_ms": pa.array(durations, pa.int64()),
+        "worker": pa.repeat(socket.gethostname(), len(array)),
+    }
+    return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
 def call_backend(
@@ -99,6 +117,7 @@ def call_backend(
     """`struct<value, message>` of `backend(*settings)(*arguments)`, called once for each wanted row.
 
     `message` describes the exception, or a result that doesn't fit `returns`; both fields are null for other rows.
+    The fields `ended_at`, `duration_ms` and `worker` say when and where each row was dealt with.
     Only the arguments of wanted rows reach Python. Rows with equal settings are called one after the other, so that
     a backend is started as seldom as possible.
     """
@@ -109,10 +128,11 @@ def call_backend(
     def call(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         start = lru_cache(STARTED_BACKENDS)(backend)
         for batch in batches:
-            for values, messages in _in_portions(_call_rows(batch, start, setting_count)):
-                yield _as_outcomes(values, messages, arrow_type)
+            for portion in _in_portions(_call_rows(batch, start, setting_count)):
+                yield _as_struct(portion, arrow_type)
 
-    outcome = StructType([StructField("value", value_type), StructField("message", StringType())])
+    facts = StructType.fromDDL("message string, ended_at timestamp, duration_ms bigint, worker string")
+    outcome = StructType([StructField("value", value_type), *facts])
     columns = [F.col(column) if isinstance(column, str) else column for column in (*settings, *arguments)]
     inputs = F.struct(*(column.alias(f"input{index}") for index, column in enumerate(columns)))
     # Declared non-deterministic so that the optimizer never copies the call into a filter.
@@ -136,4 +156,5 @@ def apply_script(records: DataFrame, script: Callable[[bytes | None, dict], dict
         added = columns["attributes"]
         columns["attributes"] = F.when(added.isNotNull(), merged_attributes(added)).otherwise(F.col("attributes"))
     error = failure("script", "script_error", F.col("_call.message"))
-    return route_in_place(as_records(records).withColumn("_call", outcome), "script", error, columns).drop("_call")
+    called = note_call(as_records(records).withColumn("_call", outcome), "script")
+    return route_in_place(called, "script", error, columns).drop("_call")

@@ -11,7 +11,7 @@ from scanloom.functions.names import stem
 from scanloom.operators.calls import call_backend
 from scanloom.operators.language import Languages, resolve_language, validate_language
 from scanloom.operators.options import OcrOptions, resolve_options
-from scanloom.operators.records import OCR, RECORD_COLUMNS, as_records, failure, in_flight, route_outcomes
+from scanloom.operators.records import OCR, RECORD_COLUMNS, as_records, failure, in_flight, note_call, route_outcomes
 
 STAGE = "ocr"
 ENGINE_SETTINGS = ("data_dir", "page_seg_mode", "engine_mode")
@@ -40,7 +40,8 @@ def _first_pass(records: DataFrame, recognizer: Recognizer, languages: Languages
         failure(STAGE, "unreadable", F.when(F.col("content").isNull(), "the content is missing")),
     )
     rows = rows.withColumn("_refused", refused)
-    return rows.withColumn("_call", _recognize(recognizer, in_flight() & F.col("_refused").isNull(), "language"))
+    call = _recognize(recognizer, in_flight() & F.col("_refused").isNull(), "language")
+    return note_call(rows.withColumn("_call", call), STAGE)
 
 
 def _text_records(records: DataFrame, called: DataFrame, details: Sequence[str], keep_original: bool) -> DataFrame:

@@ -8,7 +8,16 @@ from scanloom.functions.content import PDF, TEXT, TIFF
 from scanloom.functions.names import page_filename, with_extension
 from scanloom.operators.calls import call_backend
 from scanloom.operators.catalog import inspect_pdfs
-from scanloom.operators.records import FILES, ORDINAL, SIBLINGS, as_records, failure, in_flight, route_outcomes
+from scanloom.operators.records import (
+    FILES,
+    ORDINAL,
+    SIBLINGS,
+    as_records,
+    failure,
+    in_flight,
+    note_call,
+    route_outcomes,
+)
 
 SPLIT, RASTERIZE = "split", "rasterize"
 
@@ -54,7 +63,7 @@ def split_pages(records: DataFrame, splitter: Splitter, keep_original: bool = Tr
     A name without a dot is replaced by the hash of the record's `path`, or by its id if it has no path. See
     `Backends` for `screen`.
     """
-    called = _call_screened(_screen(records, SPLIT, screen), splitter, "array<binary>", len)
+    called = note_call(_call_screened(_screen(records, SPLIT, screen), splitter, "array<binary>", len), SPLIT)
     error = F.coalesce("_screened", failure(SPLIT, "split_error", F.col("_call.message")))
     fallback = F.sha2("path", 256) if "path" in records.columns else F.col("file_id")
     page = _numbered(page_filename("filename", F.col(ORDINAL), fallback, "pdf"), PDF)
@@ -70,7 +79,7 @@ def rasterize_pages(
     def count_frames(image: bytes) -> int:
         return sum(1 for _ in tiff.read_frames(image))
 
-    called = _call_screened(_screen(records, RASTERIZE, screen), renderer, "binary", count_frames)
+    called = note_call(_call_screened(_screen(records, RASTERIZE, screen), renderer, "binary", count_frames), RASTERIZE)
     error = F.coalesce("_screened", failure(RASTERIZE, "render_error", F.col("_call.message")))
     image = {"filename": with_extension("filename", "tif"), "mime_type": F.lit(TIFF)}
     working = ("_screened", "_expected", "_call")
@@ -83,7 +92,7 @@ def split_frames(records: DataFrame, keep_original: bool = True) -> DataFrame:
     Frames get `frame_no` and `frame_count`. An only frame keeps the image's name, and others are numbered like pages.
     """
     outcome = call_backend(tiff.frame_splitter, "array<binary>", in_flight(), ["content"])
-    called = as_records(records).withColumn("_call", outcome)
+    called = note_call(as_records(records).withColumn("_call", outcome), SPLIT)
     error = failure(SPLIT, "unreadable", F.col("_call.message"))
     numbered = page_filename("filename", F.col(ORDINAL), F.col("file_id"), "tif")
     frame = _numbered(

@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scanloom.functions.names import file_name
+from scanloom.functions.names import file_name, top_folder
 from scanloom.functions.text import as_column
 
 SUCCESS, FILES, OCR, ORIGINAL, FAILURE = "success", "files", "ocr", "original", "failure"
@@ -26,6 +26,10 @@ RECORD_COLUMNS = {
     "stage": "string",
     "route": "string",
     "error": "struct<stage:string,code:string,message:string>",
+    "calls": (
+        "array<struct<stage:string,file_id:string,filename:string,size_bytes:bigint,"
+        "ended_at:timestamp,duration_ms:bigint,worker:string>>"
+    ),
 }
 
 # While `route_outcomes` builds a child: its number from 1, and how many children its parent has.
@@ -71,6 +75,30 @@ def derive_lineage(stage: str, ordinal: Column) -> dict[str, Column]:
     }
 
 
+def note_call(records: DataFrame, stage: str) -> DataFrame:
+    """Add the call in `_call` to the `calls` of each record that a step takes: its input, end, duration and worker.
+
+    Children inherit the list, so a stored record can tell of every call that led to it.
+    """
+    size = F.octet_length("content").cast("bigint").alias("size_bytes")
+    facts = ("_call.ended_at", "_call.duration_ms", "_call.worker")
+    call = F.struct(F.lit(stage).alias("stage"), "file_id", "filename", size, *facts)
+    earlier = F.coalesce("calls", F.array().cast(RECORD_COLUMNS["calls"]))
+    return _update(records, in_flight(), {"calls": F.array_append(earlier, call)})
+
+
+def numeric_id(*parts: Column | str) -> Column:
+    """A 63-bit hash, for tables whose ids are integers."""
+    return F.shiftrightunsigned(F.xxhash64(*parts), 1)
+
+
+def source_of(records: DataFrame) -> Column:
+    """The desk that a record came from: the first folder of its path, empty at the top, or else its attribute."""
+    if "path" in records.columns:
+        return F.coalesce(top_folder("path"), F.lit(""))
+    return F.try_element_at("attributes", F.lit("source"))
+
+
 def parent() -> Column:
     """The last `lineage` entry: the stage that made a record, and the id and name of its input."""
     return F.try_element_at("lineage", F.lit(-1))

@@ -7,6 +7,7 @@ from scanloom.backends import Parser
 from scanloom.operators.catalog import pdf_catalog
 from scanloom.operators.records import file_records, without_good_content
 from scanloom.operators.versions import initial_versions, newer_versions
+from scanloom.scratch import materialize, temporary_tables
 from scanloom.sinks.routes import routed_table
 from scanloom.sinks.table import Table
 
@@ -21,28 +22,35 @@ class CatalogStore:
 
     def create(self, files: DataFrame) -> "CatalogStore":
         """Start over from the files of a folder."""
-        self.catalog.replace(self._entries(initial_versions(files).withColumn("action", F.lit("kept"))))
+        untouched = {"action": F.lit("kept"), "deliveries": F.lit(0).cast("bigint")}
+        self.catalog.replace(self._entries(initial_versions(files).withColumns(untouched)))
         self.deliveries.replace(files.sparkSession.range(0).selectExpr("id AS arrival_id", "'' AS path"))
         return self
 
     def merge(self, deliveries: DataFrame) -> "CatalogStore":
-        """Read and write only the deliveries that are newer than what is stored, even if they turn out broken.
+        """Read only the deliveries that are newer than what is stored, and store them even if they turn out broken.
 
-        The changes become visible together. Merging the same deliveries again, also after a stop, changes nothing.
+        Entries and their counts change in one commit, so a stop at any point leaves the old catalog or the new one.
+        Merging the same deliveries again changes nothing.
         """
+        seen = deliveries.select("arrival_id", "path").distinct()
+        self.deliveries.append(seen.join(self.deliveries.read(), ["arrival_id", "path"], "left_anti"))
+        counts = self.deliveries.read().join(seen, "path", "left_semi").groupBy("path").count()
+
         stored = self.catalog.read()
         was_there = stored.select("path", (F.col("action") != "inserted").alias("_was_there"))
         action = F.when(F.col("_was_there"), "updated").otherwise("inserted")
-        changed = newer_versions(deliveries, stored).join(was_there, "path", "left").withColumn("action", action)
-        self.catalog.append(self._entries(changed.drop("_was_there")))
-        seen = deliveries.select("arrival_id", "path").distinct()
-        self.deliveries.append(seen.join(self.deliveries.read(), ["arrival_id", "path"], "left_anti"))
+        newer = newer_versions(deliveries, stored).join(was_there, "path", "left").withColumn("action", action)
+        with temporary_tables(deliveries.sparkSession):
+            changed = materialize(self._entries(newer.drop("_was_there")), "entries")
+            entries = stored.join(changed, "path", "left_anti").unionByName(changed, allowMissingColumns=True)
+            recounted = entries.join(counts, "path").where(~F.col("deliveries").eqNullSafe(F.col("count")))
+            self.catalog.append(recounted.withColumn("deliveries", F.col("count")).drop("count"))
         return self
 
     def read(self) -> DataFrame:
         """One row per path, with the number of its `deliveries` and what they did: `kept`, `updated` or `inserted`."""
-        counts = self.deliveries.read().groupBy("path").agg(F.count("*").alias("deliveries"))
-        return self.catalog.read().join(counts, "path", "left").fillna(0, subset=["deliveries"])
+        return self.catalog.read()
 
     def _entries(self, versions: DataFrame) -> DataFrame:
         return without_good_content(pdf_catalog(file_records(versions), self.parser))

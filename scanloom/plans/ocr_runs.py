@@ -91,5 +91,6 @@ class OcrJob:
             "attributes": without_attributes(OPTION_KEYS["page_seg_mode"], OPTION_KEYS["engine_mode"]),
             "attempts": F.col("attempts") + 1,
         }
-        table.append(self.recognize(failed.withColumns(cleared).drop("stage", "route", "error"), keep_original=False))
+        again = failed.withColumns(cleared).drop("stage", "route", "error", "calls")
+        table.append(self.recognize(again, keep_original=False))
         return table

@@ -1,5 +1,8 @@
 """From scanned PDFs to page texts: split, rasterize, choose the language and recognize."""
 
+import itertools
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,9 +16,12 @@ from scanloom.operators.options import OcrOptions
 from scanloom.operators.pages import SPLIT, rasterize_pages, split_pages
 from scanloom.operators.records import FILES, ORIGINAL, file_records, route_counts
 from scanloom.operators.versions import initial_versions, newer_versions
+from scanloom.scratch import materialize, temporary_tables
 from scanloom.sinks.routes import routed_table
 from scanloom.sinks.table import Table
 
+PORTION_PAGES = 5_000_000
+
 
 def page_table(spark: SparkSession, output: str) -> Table:
     """The table that a `PageTextFlow` keeps. New rows of a path replace all its old ones."""
@@ -52,19 +58,55 @@ class PageTextFlow:
         bytes; after the split, one page's failure affects no other. Route `original` has a row without bytes for each
         file that was split, so that a file without pages is on record too.
 
-        The only shuffle spreads the pages, so that a long document isn't recognized by one task.
+        The only shuffle spreads the pages over all cores, so that a long document isn't recognized by one task.
         """
+        return self._recognize(self._split(files), files.sparkSession.sparkContext.defaultParallelism)
+
+    def _split(self, files: DataFrame) -> DataFrame:
         records = file_records(files.where(is_visible("path")))
         pages = split_pages(records, self.backends.splitter, screen=self.backends.screen_pdfs)
-        pages = pages.withColumn("content", F.when(F.col("route") != ORIGINAL, F.col("content"))).repartition("file_id")
-        images = rasterize_pages(pages, self.backends.renderer, keep_original=False, screen=False)
+        return pages.withColumn("content", F.when(F.col("route") != ORIGINAL, F.col("content")))
+
+    def _recognize(self, pages: DataFrame, tasks: int) -> DataFrame:
+        spread = pages.repartition(tasks, "file_id")
+        images = rasterize_pages(spread, self.backends.renderer, keep_original=False, screen=False)
         return ocr.ocr_pages(images, self.backends.recognizer, self.languages, self.options, keep_original=False)
 
-    def run(self, files: DataFrame, output: str) -> Table:
-        """Write the records to `<output>/pages` and their `flow_counts` to `<output>/counts`. A rerun replaces both."""
-        pages = page_table(files.sparkSession, output).replace(self.process(initial_versions(files)))
-        Table(files.sparkSession, f"{output}/counts").replace(flow_counts(pages.read()))
-        return pages
+    def _in_portions(self, files: DataFrame, portion_pages: float) -> Iterator[DataFrame]:
+        """`process`, for whole documents of about so many pages at a time, and in tasks that are sized by pages.
+
+        The pages are stored first, which counts them. Those of one document lie in one file of that table.
+        """
+        pages = materialize(self._split(files), "pages")
+        file, cores = pages.metadataColumn("_metadata").file_path, files.sparkSession.sparkContext.defaultParallelism
+        portions = [{}]
+        for name, count in sorted(pages.groupBy(file).count().collect()):
+            if sum(portions[-1].values()) >= portion_pages:
+                portions.append({})
+            portions[-1][name] = count
+        for portion in portions:
+            tasks = max(cores, sum(portion.values()) // self.backends.task_pages)
+            yield self._recognize(pages.where(file.isin(*portion)) if len(portions) > 1 else pages, tasks)
+
+    def run(self, files: DataFrame, output: str, portion_pages: int = PORTION_PAGES) -> Table:
+        """Write the records to `<output>/pages` and their `flow_counts` to `<output>/counts`.
+
+        Documents are committed in portions. After a stop, the next run goes on with those that aren't committed.
+        After a run that finished, the next one replaces both tables.
+        """
+        spark = files.sparkSession
+        pages, counts = routed_table(spark, f"{output}/pages"), Table(spark, f"{output}/counts")
+        label = next(label for number in itertools.count(1) if not counts.has(label := f"run{number}"))
+        if pages.has(label):
+            files = files.join(pages.read().where(F.col("page_no").isNull()), "path", "left_anti")
+        with temporary_tables(spark):
+            for records in self._in_portions(initial_versions(files), portion_pages):
+                if pages.has(label):
+                    pages.append(records)
+                else:
+                    pages.replace(records, label)
+        counts.replace(flow_counts(pages.read()), label)
+        return page_table(spark, output)
 
     def refresh(self, deliveries: DataFrame, output: str) -> Table:
         """Recognize only the deliveries that are newer than a run's documents, and replace those documents whole.
@@ -74,5 +116,7 @@ class PageTextFlow:
         """
         pages = page_table(deliveries.sparkSession, output)
         documents = pages.read().where(F.col("page_no").isNull())
-        pages.append(self.process(newer_versions(deliveries.where(is_visible("path")), documents)))
+        with temporary_tables(deliveries.sparkSession):
+            (records,) = self._in_portions(newer_versions(deliveries.where(is_visible("path")), documents), math.inf)
+            pages.append(records)
         return pages

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scanloom.operators.records import FAILURE
 from scanloom.sinks.table import Table
 from scanloom.sources.folders import list_files
 
@@ -14,14 +15,21 @@ LEDGERS = ("files", "pages")
 def removal_verdicts(listing: DataFrame, taken: DataFrame) -> DataFrame:
     """Add a `verdict` to each listed file, given the committed rows of a job.
 
-    A file is `removable` only if the job took this very version of it, going by its time and length. It is `changed`
-    if the job took another version, and else `not_taken`.
+    A file is `removable` only if the job read the bytes of this very version of it, going by its time and length. It is
+    `unread` if the job met this version but got no bytes, `changed` if the job met only others, and else `not_taken`.
     """
-    # Spark's file source reports times to the millisecond only.
+    # Stores differ in how finely they report times.
     version = F.struct(F.unix_millis("modification_time").alias("millis"), "length")
-    versions = taken.select("path", version.alias("_taken")).distinct()
-    same = F.bool_or(F.col("_taken") == version)
-    verdict = F.when(same, REMOVABLE).when(~same, "changed").otherwise("not_taken")
+    # A step drops the bytes only of a file that it has succeeded with.
+    was_read = F.col("content").isNotNull() | F.coalesce(F.col("route") != FAILURE, F.lit(False))
+    versions = taken.select("path", version.alias("_taken"), was_read.alias("_read")).distinct()
+    same = F.col("_taken") == version
+    verdict = (
+        F.when(F.bool_or(same & F.col("_read")), REMOVABLE)
+        .when(F.bool_or(same), "unread")
+        .when(~F.bool_or(same), "changed")
+        .otherwise("not_taken")
+    )
     files = listing.select("path", "modification_time", "length")
     return files.join(versions, "path", "left").groupBy(*files.columns).agg(verdict.alias("verdict"))
 

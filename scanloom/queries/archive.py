@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scanloom.functions.names import file_name
 from scanloom.queries.shared_sql import CURRENT_PAGES_SQL
 from scanloom.reports import archive as reports
 from scanloom.scratch import scratch_path
 from scanloom.sinks import files
 from scanloom.sinks.table import Table
-from scanloom.sources.folders import scan_files
+from scanloom.sources.folders import read_contents
 from scanloom.sources.tables import read_table
 
 
@@ -83,9 +82,11 @@ QUALIFY position <= 5"""
 def export_text_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every text as a UTF-8 file in a folder per day, and list the files as they are read back."""
     folder = scratch_path(spark, "export")
-    files.export_text_files(_texts(spark, data_dir), folder)
-    return scan_files(spark, folder).select(
-        F.regexp_extract(file_name("path"), r"\A-?\d+", 0).cast("bigint").alias("text_id"),
+    texts = _texts(spark, data_dir).dropna(subset=["text"])
+    files.export_text_files(texts, folder)
+    written = texts.select("text_id", files.text_file_path().alias("path"), F.octet_length("text").alias("length"))
+    return read_contents(written.distinct(), folder).select(
+        "text_id",
         "path",
         F.length("content").cast("bigint").alias("size_bytes"),
         F.sha2("content", 256).alias("content_sha256"),

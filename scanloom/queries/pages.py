@@ -3,17 +3,27 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scanloom.backends import stand_ins, tiff, tools
+from scanloom.backends import stand_ins, tiff
 from scanloom.backends.stand_ins import STAND_INS
+from scanloom.functions.names import is_visible
 from scanloom.operators import pages
 from scanloom.operators.attributes import attribute_report, put_page_attributes
 from scanloom.operators.calls import call_backend
 from scanloom.operators.records import FILES, OCR, file_records, lineage_steps, parent
+from scanloom.plans.document_archive import archive_documents
+from scanloom.plans.ocr_runs import OcrJob
 from scanloom.plans.page_text import PageTextFlow, flow_counts, page_outcomes
-from scanloom.queries.site import best_backends, site_languages
+from scanloom.queries.site import site_languages
 from scanloom.reports import catalog as reports
+from scanloom.reports.lineage import family_progress, family_tree
+from scanloom.reports.route_log import unbalanced_calls
 from scanloom.scratch import scratch_path
+from scanloom.sinks.files import export_page_files, page_file_path
+from scanloom.sinks.route_log import log_routes
 from scanloom.sinks.routes import write_routes
+from scanloom.sinks.table import Table
+from scanloom.sources.folders import read_contents
+from scanloom.sources.records import stored_records
 from scanloom.sources.tables import read_spread, read_table
 
 PAGE_TEXT_COLUMNS = ("path", "page_no", "stage", "route", "filename", "language", "text")
@@ -28,7 +38,8 @@ def _flow(spark: SparkSession, data_dir: str) -> PageTextFlow:
 
 
 def _processed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _flow(spark, data_dir).process(read_spread(spark, data_dir, "inbox_files"))
+    """The stored records of the whole flow, so that reading them again recognizes nothing again."""
+    return _flow(spark, data_dir).run(read_spread(spark, data_dir, "inbox_files"), scratch_path(spark, "texts")).read()
 
 
 def _measure(function, returns: str) -> Column:
@@ -62,33 +73,51 @@ def convert_pdfs_to_tiff(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select("path", "route", "filename", "mime_type", source_filename, "frames", "pixels_sha256")
 
 
-def render_real_pdfs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the PDFs with qpdf and render each page with Ghostscript; one row per stored image or failure.
-
-    Where those tools aren't installed, the stand-ins rehearse the job instead, and `backends` says so on every row.
-    """
-    name, backends = best_backends(spark, tools.PDF_TOOLS)
-    split = pages.split_pages(_inbox(spark, data_dir), backends.splitter, False, backends.screen_pdfs)
-    rendered = pages.rasterize_pages(split.repartition("file_id"), backends.renderer, keep_original=False, screen=False)
-    stored = _with_frames(write_routes(rendered, scratch_path(spark, "images")).table.read())
-    return stored.fillna(0, subset=["page_no"]).select(
-        "path",
-        "page_no",
-        "stage",
-        "route",
-        F.col("error.code").alias("error_code"),
-        "filename",
-        "width",
-        "height",
-        "pixels_sha256",
-        F.lit(name).alias("backends"),
+def pdf_to_page_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take the visible PDFs to stored page texts, keeping what failed at each stage."""
+    return page_outcomes(_processed(spark, data_dir)).select(*PAGE_TEXT_COLUMNS)
+
+
+def pdf_to_text_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split, rasterize, recognize and export in four steps, each from what the last one stored, and read the files."""
+    split, images, texts, folder = (scratch_path(spark, step) for step in ("split", "images", "texts", "export"))
+    write_routes(pages.split_pages(_inbox(spark, data_dir).where(is_visible("path")), stand_ins.splitter), split)
+    write_routes(pages.rasterize_pages(stored_records(spark, split), stand_ins.renderer), images)
+    OcrJob(stand_ins.recognizer, site_languages(spark, data_dir)).run(stored_records(spark, images), texts)
+    recognized = stored_records(spark, texts)
+    export_page_files(recognized, folder)
+
+    page = F.struct("path", "page_no", "filename", "language").alias("page")
+    written = recognized.select(page, page_file_path().alias("path"), F.octet_length("text").alias("length"))
+    return read_contents(written, folder).select(
+        "page.*",
+        F.col("path").alias("text_path"),
+        F.length("content").cast("bigint").alias("size_bytes"),
+        F.sha2("content", 256).alias("content_sha256"),
     )
 
 
-def pdf_to_page_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take the visible PDFs to stored page texts, keeping what failed at each stage."""
-    table = _flow(spark, data_dir).run(read_spread(spark, data_dir, "inbox_files"), scratch_path(spark, "texts"))
-    return page_outcomes(table.read()).select(*PAGE_TEXT_COLUMNS)
+def pdf_to_document_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill a page archive from the visible PDFs, and store each one whole, with its metadata, text and status."""
+    files, output = read_spread(spark, data_dir, "inbox_files"), scratch_path(spark, "archive")
+    documents = archive_documents(files, output, _flow(spark, data_dir)).read()
+    described = ("source", "title", "author", "created_at", "page_count")
+    return documents.select("path", "document_id", *described, "pages", "status", "language", "text")
+
+
+def flow_route_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the routing log of the page flow's own calls, audit it, and store each document's progress from it."""
+    output = scratch_path(spark, "log")
+    log = log_routes(_processed(spark, data_dir), f"{output}/route_events.parquet").read()
+    if broken := unbalanced_calls(log).first():
+        raise RuntimeError(f"The flow's log breaks the routing rule: {broken}")
+    family = family_tree(log)
+    Table(spark, f"{output}/progress").replace(family_progress(family))
+    return log.join(family.selectExpr("id AS record_id", "depth"), "record_id").select(
+        *("path", "page_no", "stage", "route", "filename", "source"),
+        F.col("error.code").alias("error_code"),
+        *("depth", "event_id", "call_id", "record_id", "parent_id"),
+    )
 
 
 def page_text_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,8 +154,7 @@ def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many documents and pages will need each language pack, before anything is rendered or recognized."""
-    split = pages.split_pages(_inbox(spark, data_dir), stand_ins.splitter, keep_original=False)
-    return reports.language_demand(split, site_languages(spark, data_dir))
+    return reports.language_demand(read_spread(spark, data_dir, "inbox_files"), site_languages(spark, data_dir))
 
 
 def output_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,19 +1,12 @@
-"""What a site has: the languages in its data folder, and the tools on its cluster."""
-
-import logging
+"""The languages that a site has, from the tables in its data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from scanloom.backends import Backends, stand_ins, tools
-from scanloom.operators.calls import call_backend
 from scanloom.operators.detection import Detector
 from scanloom.operators.language import Languages
 from scanloom.sources.profiles import parse_profiles
 from scanloom.sources.tables import read_table
 
-log = logging.getLogger(__name__)
-
 
 def installed_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_profiles(read_table(spark, data_dir, "profile_files"))
@@ -26,12 +19,3 @@ def site_detector(spark: SparkSession, data_dir: str) -> Detector:
 def site_languages(spark: SparkSession, data_dir: str, detecting: bool = False) -> Languages:
     codes, packs = read_table(spark, data_dir, "language_codes"), read_table(spark, data_dir, "language_packs")
     return Languages(codes, packs, site_detector(spark, data_dir) if detecting else None)
-
-
-def best_backends(spark: SparkSession, programs: tuple[str, ...]) -> tuple[str, Backends]:
-    """The real tools, named `tools`, if an executor has the programs; else, with a warning, the `stand-ins`."""
-    found = call_backend(lambda: lambda _: tools.installed(*programs), "boolean", F.lit(True), ["id"])
-    if spark.range(1, numPartitions=1).select(found["value"]).first()[0]:
-        return "tools", tools.TOOLS
-    log.warning("The executors lack %s: rehearsing with stand-ins, which can't read real scans", " or ".join(programs))
-    return "stand-ins", stand_ins.STAND_INS

@@ -1,5 +1,6 @@
 """The streaming jobs, replayed over the archived tables with a stop and a restart on the way."""
 
+import re
 from collections.abc import Callable
 from datetime import timedelta
 
@@ -18,7 +19,7 @@ from scanloom.queries.site import site_languages
 from scanloom.scratch import scratch_path
 from scanloom.sinks.table import Table
 from scanloom.sources.tables import read_table
-from scanloom.streaming import intake, monitoring
+from scanloom.streaming import intake, monitoring, settling
 from scanloom.streaming.replay import replay
 
 # The column that says when each table's rows arrived.
@@ -49,6 +50,46 @@ SELECT DISTINCT arrival_id, path, string_split(path, '/')[-1] AS filename, modif
 FROM inbox_arrivals WHERE left(filename, 1) NOT IN ('', '.')"""
 
 
+def stream_settled_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take each visible delivery once it is a day old, unless it is overwritten first; the others still wait."""
+    output = _replay(spark, data_dir, "inbox_arrivals", settling.stream_settled_files, min_age=timedelta(hours=24))
+    return settling.settlement(spark, output)
+
+
+STREAM_SETTLED_FILES_SQL = """
+WITH deliveries AS (
+    SELECT *, greatest(seen_at, modification_time + INTERVAL 24 HOURS) AS due_at,
+           lead(seen_at) OVER (PARTITION BY path ORDER BY seen_at, arrival_id) AS next_seen_at
+    FROM (SELECT DISTINCT * FROM inbox_arrivals) WHERE left(string_split(path, '/')[-1], 1) NOT IN ('', '.'))
+SELECT arrival_id, path, due_at,
+       CASE WHEN next_seen_at < due_at THEN 'overwritten'
+            WHEN due_at <= (SELECT max(seen_at) FROM inbox_arrivals) THEN 'taken' ELSE 'waiting' END AS status,
+       CASE WHEN next_seen_at < due_at THEN NULL
+            WHEN due_at <= (SELECT max(seen_at) FROM inbox_arrivals) THEN sha256(content) END AS content_sha256
+FROM deliveries"""
+
+
+def _describe_revisions(content: bytes | None, _attributes: dict) -> dict:
+    header = re.match(rb"%PDF-([0-9]\.[0-9])", content or b"")
+    if not header or b"%%EOF" not in content:
+        raise ValueError("the content is not a whole PDF")
+    return {"attributes": {"pdf.version": header[1].decode(), "pdf.revisions": str(content.count(b"%%EOF"))}}
+
+
+def stream_apply_script(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run a script that notes the version and the revisions of each delivered PDF; any other file fails alone."""
+    script = {"script": _describe_revisions, "schema": "attributes map<string,string>"}
+    records = Table(spark, f"{_replay(spark, data_dir, 'inbox_arrivals', intake.stream_script, **script)}/records")
+    return records.read().select(
+        "arrival_id",
+        "path",
+        "route",
+        F.col("attributes")["pdf.version"].alias("version"),
+        F.col("attributes")["pdf.revisions"].cast("int").alias("revisions"),
+        F.col("error.message").alias("error_message"),
+    )
+
+
 def stream_attribute_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log the metadata attributes of each PDF as it is delivered."""
     log = Table(spark, f"{_replay(spark, data_dir, 'inbox_arrivals', intake.stream_attribute_log)}/log").read()
@@ -81,8 +122,7 @@ def stream_ocr_images(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_route_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep hourly counts of the records on each stage's routes, with late rows in their own hour."""
-    # A replay is in order of arrival, so no event id needs to be remembered for long.
-    output = _replay(spark, data_dir, "route_events", monitoring.stream_route_counts, max_disorder=timedelta(hours=1))
+    output = _replay(spark, data_dir, "route_events", monitoring.stream_route_counts)
     return monitoring.counts_table(spark, output).read()
 
 
@@ -97,7 +137,7 @@ FROM events GROUP BY 1, 2, 3"""
 def stream_document_completion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track which documents have all their pages and which still wait."""
     output = _replay(spark, data_dir, "page_texts", monitoring.stream_document_completion)
-    return monitoring.status_table(spark, output).read()
+    return monitoring.status_table(spark, output).read().drop("batch")
 
 
 STREAM_DOCUMENT_COMPLETION_SQL = """
@@ -117,8 +157,7 @@ FROM documents"""
 
 def stream_queue_waits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match each new page or image with the calls that process it, to measure the delay between stages."""
-    busy = monitoring.find_busy_records(read_table(spark, data_dir, "route_events"))
-    output = _replay(spark, data_dir, "route_events", monitoring.stream_queue_waits, busy_records=busy)
+    output = _replay(spark, data_dir, "route_events", monitoring.stream_queue_waits)
     return Table(spark, f"{output}/waits").read()
 
 

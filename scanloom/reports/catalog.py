@@ -3,15 +3,17 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scanloom.functions.names import top_folder
+from scanloom.functions.names import file_name, page_filename
 from scanloom.functions.text import strip
+from scanloom.operators.catalog import inspect_pdfs
 from scanloom.operators.groups import top_k
 from scanloom.operators.language import Languages, resolve_language
-from scanloom.operators.records import FAILURE, FILES, SUCCESS
+from scanloom.operators.pages import SPLIT
+from scanloom.operators.records import FAILURE, FILES, SUCCESS, source_of
 
 
 def _with_source(records: DataFrame) -> DataFrame:
-    return records.withColumn("source", F.coalesce(top_folder("path"), F.lit("")))
+    return records.withColumn("source", source_of(records))
 
 
 def _readable(catalog: DataFrame) -> DataFrame:
@@ -48,11 +50,20 @@ def top_keywords(catalog: DataFrame, k: int = 10) -> DataFrame:
     return ranked.select("source", "position", "keyword", "files", "pages")
 
 
-def language_demand(split: DataFrame, languages: Languages) -> DataFrame:
-    """How many `documents` and `pages` need each language, going by the page names, and how many fall back."""
-    pages = resolve_language(split.where(F.col("route") == FILES).select("path", "filename"), languages, "regex")
-    return pages.groupBy("language", "language_origin").agg(
-        F.count_distinct("path").alias("documents"), F.count("*").alias("pages")
+def language_demand(files: DataFrame, languages: Languages) -> DataFrame:
+    """How many `documents` and `pages` will need each language, going by the page names, and how many fall back.
+
+    Nothing is split. A scan counts if it has an image for each page. Its pages' names differ only in their numbers, so
+    two names speak for all: one with five digits, and one with more.
+    """
+    inspected = inspect_pdfs(files.select("path", "content"), F.col("content"), SPLIT, images=True)
+    count = F.when(F.col("_pdf.images") == F.col("_pdf.page_count"), F.col("_pdf.page_count"))
+    kinds = F.create_map(F.lit(1), F.least(F.coalesce(count, F.lit(0)), F.lit(99_999)), F.lit(100_000), count - 99_999)
+    runs = inspected.select("path", F.explode(kinds).alias("first", "pages")).where(F.col("pages") > 0)
+    name = page_filename(file_name("path"), F.col("first"), F.sha2("path", 256), "pdf")
+    resolved = resolve_language(runs.withColumn("filename", name), languages, "regex")
+    return resolved.groupBy("language", "language_origin").agg(
+        F.count_distinct("path").alias("documents"), F.sum("pages").alias("pages")
     )
 
 

@@ -2,9 +2,17 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from scanloom.filesystem import locate
+
+# The tables that `materialize` has made inside the innermost `temporary_tables`.
+_made: ContextVar[list[str]] = ContextVar("made")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a single-machine session may leave it unset."""
@@ -25,7 +33,21 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame, purpose: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
-    """Compute the rows once and return them as a written table, which cuts their lineage."""
+    """Compute the rows once and return them as a written table, which cuts their lineage. A task writes one file."""
     path = scratch_path(rows.sparkSession, purpose)
-    rows.write.parquet(path, partitionBy=list(partition_by))
+    _made.get([]).append(path)
+    rows.write.option("maxRecordsPerFile", 0).parquet(path, partitionBy=list(partition_by))
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """At the end of the block, remove the tables that `materialize` made in it, and nothing else."""
+    token = _made.set(made := [])
+    try:
+        yield
+    finally:
+        _made.reset(token)
+        for path in made:
+            system, location = locate(spark, path)
+            system.delete(location, True)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from scanloom.filesystem import folder_uri, open_folder
 from scanloom.functions.times import utc_date
+from scanloom.operators.records import OCR
 
 MAX_NAME_BYTES = 255
 
@@ -53,17 +54,32 @@ def write_files(files: DataFrame, folder: str) -> int:
     return written.agg(F.sum("files")).first()[0] or 0
 
 
-def _text_file_path() -> Column:
-    name = F.concat_ws("_", "text_id", "filename")
+def _usable_name(name: Column, fallback: Column | str) -> Column:
+    """The name if a file system can hold it, and else `<fallback>.txt`."""
     usable = ~name.rlike(r"[/\x00]") & (F.octet_length(name) <= MAX_NAME_BYTES)
-    return F.concat_ws("/", utc_date("finished_at"), F.when(usable, name).otherwise(F.concat("text_id", F.lit(".txt"))))
+    return F.when(usable, name).otherwise(F.concat(fallback, F.lit(".txt")))
+
+
+def text_file_path() -> Column:
+    """`<day>/<text_id>_<filename>` for a row of the page archive."""
+    return F.concat_ws("/", utc_date("finished_at"), _usable_name(F.concat_ws("_", "text_id", "filename"), "text_id"))
+
+
+def page_file_path() -> Column:
+    """`<xx>/<document>/<filename>` for an OCR record. Each delivered file has a folder, named by a hash of its id."""
+    document = F.sha2(F.get("lineage", 0)["file_id"], 256)
+    return F.concat_ws("/", F.left(document, F.lit(2)), document, _usable_name(F.col("filename"), "file_id"))
+
+
+def _text_files(texts: DataFrame, path: Column) -> DataFrame:
+    return texts.where(F.col("text").isNotNull()).select(path.alias("path"), F.encode("text", "UTF-8").alias("content"))
 
 
 def export_text_files(texts: DataFrame, folder: str) -> int:
-    """Write each text as the UTF-8 file `<day>/<text_id>_<filename>`, so that no page overwrites another.
+    """Write each archived text as a UTF-8 file at its `text_file_path`. Null texts give no file, and copies one."""
+    return write_files(_text_files(texts, text_file_path()).distinct(), folder)
 
-    A name that a file system can't hold becomes `<text_id>.txt`. Null texts give no file.
-    """
-    present = texts.where(F.col("text").isNotNull())
-    files = present.select(_text_file_path().alias("path"), F.encode("text", "UTF-8").alias("content"))
-    return write_files(files.distinct(), folder)
+
+def export_page_files(records: DataFrame, folder: str) -> int:
+    """Write the text of each record on route `ocr` as a UTF-8 file at its `page_file_path`."""
+    return write_files(_text_files(records.where(F.col("route") == OCR), page_file_path()), folder)

@@ -1,137 +1,123 @@
-"""Parquet tables whose writes become visible all at once.
+"""Plain Parquet folders that are safe to write again.
 
-Each write goes to a new folder, `commit=<name>`, and counts only once an empty marker of that name exists under
-`_commits`. A job that stops midway leaves a folder without a marker, which readers never see. That is all the jobs
-need to be rerun safely, and it works on any file system. A table has one writer at a time.
+A write is staged in a hidden folder, and counts once a note of it is in place. Then the files that it supersedes are
+moved out of sight and its own are moved in. So any Parquet reader can read the folder, and never sees a row twice or
+one that wasn't committed. If a job stops between those moves, the next use of the table finishes them. Nothing is
+deleted. A table has one writer at a time.
 """
 
 import json
 import re
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
-from os.path import commonprefix
-from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from scanloom.filesystem import count_names, create_small_file, list_names, read_small_file
+from scanloom.filesystem import create_small_file, exists, file_sizes, list_names, move_all, read_small_file
 
-MAX_COMMITS = 50
-
-_WHOLE, _PART = "whole", "part"
-_NUMBER = "{:010d}"
-
-
-class _Commit(NamedTuple):
-    number: str
-    kind: str
-    token: str
-    label: str
-
-    @property
-    def name(self) -> str:
-        return "-".join(self)
+_SCHEMA, _PENDING, _DATA = "_schema.json", "_pending.json", "{part-*,*=*}"
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table at `path`.
-
-    With a `key`, the rows that a commit holds for a key replace all earlier rows of that key. An upsert then writes
-    only what changed; after `max_commits` of them the table is rewritten as one commit, to keep reads cheap.
-    """
+    """A table at `path`. With a `key`, appended rows replace all earlier rows of their keys."""
 
     spark: SparkSession
     path: str
     key: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
-    max_commits: int = MAX_COMMITS
 
     def exists(self) -> bool:
-        return self._last_number() > 0
+        self._publish()
+        return exists(self.spark, f"{self.path}/{_SCHEMA}")
 
     def has(self, label: str) -> bool:
-        """Whether a commit was made under this label."""
-        return bool(self._labelled(label))
+        """Whether a write was committed under this label."""
+        if not re.fullmatch(r"[-\w]+", label):
+            raise ValueError(f"The label {label!r} can't be a file's name")
+        return self.exists() and exists(self.spark, f"{self.path}/_commits/{label}")
+
+    def parts(self) -> list[str]:
+        """The table's partition folders, or its files if it has none."""
+        return list_names(self.spark, self.path, _DATA) if self.exists() else []
 
-    def replace(self, rows: DataFrame) -> "Table":
-        """Make the rows the whole content of the table."""
-        self._commit(rows, _WHOLE, "")
+    def replace(self, rows: DataFrame, label: str = "", parts: Sequence[str] | None = None) -> "Table":
+        """Put the rows in place of the whole table, or of some of its files and folders."""
+        if not (label and self.has(label)):
+            self._commit(rows, [*self.parts(), _SCHEMA] if parts is None else parts, label)
         return self
 
     def append(self, rows: DataFrame, label: str = "") -> bool:
         """Add the rows, unless they were already added under this label. Return whether they were written."""
         if label and self.has(label):
             return False
-        self._commit(rows, _PART, label)
-        if self.key and self.is_fragmented():
-            self.compact()
+        self._commit(rows, [], label, upsert=bool(self.key) and self.exists())
         return True
 
-    def is_fragmented(self) -> bool:
-        """Whether a read has to open more than `max_commits` folders."""
-        return self._last_number() - self._first_live_number() >= self.max_commits
+    def retire(self, parts: Sequence[str]) -> None:
+        if parts:
+            self.replace(self.read([]), parts=parts)
 
     def compact(self) -> None:
-        """Rewrite the table as one commit. Labels stay taken."""
-        self.replace(self.read())
-
-    def read(self) -> DataFrame:
-        """The committed rows. Later writes don't change the returned DataFrame."""
-        commits = self._live_commits()
-        rows = self._scan(commits)
-        if self.key and len(commits) > 1:
-            renamed = [F.col(name).alias(f"_key_{name}") for name in self.key]
-            changed = self._scan(commits[1:]).groupBy(*renamed).agg(F.max("commit").alias("_newest"))
-            same_key = [F.col(name).eqNullSafe(F.col(f"_key_{name}")) for name in self.key]
-            is_current = F.col("_newest").isNull() | (F.col("commit") == F.col("_newest"))
-            rows = rows.join(changed, same_key, "left").where(is_current).drop(*changed.columns)
-        return rows.drop("commit")
-
-    def read_commit(self, label: str) -> DataFrame:
-        """The rows that were appended under a label."""
-        return self._scan(self._labelled(label)).drop("commit")
-
-    def obsolete_folders(self) -> list[str]:
-        """Folders that new readers no longer use. They are safe to remove while no job works on the table."""
-        live = {f"commit={commit.name}" for commit in self._live_commits()}
-        names = list_names(self.spark, self.path)
-        return [f"{self.path}/{name}" for name in names if name.startswith("commit=") and name not in live]
-
-    def _last_number(self) -> int:
-        return count_names(self.spark, f"{self.path}/_commits")
-
-    def _commits(self, pattern: str = "*") -> list[_Commit]:
-        return [_Commit(*name.split("-", 3)) for name in list_names(self.spark, f"{self.path}/_commits", pattern)]
-
-    def _labelled(self, label: str) -> list[_Commit]:
-        if not re.fullmatch(r"[-\w]+", label):
-            raise ValueError(f"The label {label!r} can't be part of a folder's name")
-        return [commit for commit in self._commits(f"*-{label}") if commit.label == label]
+        """Rewrite the table into evenly sized files. Labels stay taken."""
+        self.replace(self.read().hint("rebalance", *self.partition_by))
 
-    def _first_live_number(self) -> int:
-        return max((int(commit.number) for commit in self._commits(f"*-{_WHOLE}-*-")), default=1)
-
-    def _live_commits(self) -> list[_Commit]:
-        first, last = _NUMBER.format(self._first_live_number()), _NUMBER.format(self._last_number())
-        return [commit for commit in self._commits(f"{commonprefix([first, last])}*") if commit.number >= first]
+    def read(self, parts: Sequence[str] | None = None) -> DataFrame:
+        """The committed rows, or those in some files and folders. Like any scan, it is good until they are replaced."""
+        if not self.exists():
+            raise FileNotFoundError(f"Nothing is committed at {self.path}")
+        schema = StructType.fromJson(json.loads(read_small_file(self.spark, f"{self.path}/{_SCHEMA}")))
+        paths = [str(self.path)] if parts is None else [f"{self.path}/{part}" for part in parts]
+        return self.spark.read.schema(schema).option("basePath", str(self.path)).parquet(*paths).select(schema.names)
 
-    def _folder(self, commit: _Commit) -> str:
-        return f"{self.path}/commit={commit.name}"
+    def files_of(self, label: str) -> list[str]:
+        """The files that were committed under a label."""
+        return json.loads(read_small_file(self.spark, f"{self.path}/_commits/{label}"))["new"]
 
-    def _commit(self, rows: DataFrame, kind: str, label: str) -> None:
-        commit = _Commit(_NUMBER.format(self._last_number() + 1), kind, uuid.uuid4().hex[:8], label)
-        rows.write.parquet(self._folder(commit), partitionBy=list(self.partition_by))
-        create_small_file(self.spark, f"{self._folder(commit)}/_schema.json", rows.schema.json())
-        create_small_file(self.spark, f"{self.path}/_commits/{commit.name}")
+    def read_commit(self, label: str) -> DataFrame:
+        return self.read(self.files_of(label))
 
-    def _scan(self, commits: list[_Commit]) -> DataFrame:
-        if not commits:
-            raise FileNotFoundError(f"Nothing is committed at {self.path}")
-        saved = read_small_file(self.spark, f"{self._folder(commits[-1])}/_schema.json")
-        schema = StructType.fromJson(json.loads(saved))
-        columns = [*schema.names, "commit"]
-        reader = self.spark.read.schema(schema.add("commit", "string")).option("basePath", str(self.path))
-        return reader.parquet(*map(self._folder, commits)).select(columns)
+    def obsolete_folders(self) -> list[str]:
+        """Where superseded and abandoned files lie. They are safe to remove while no job works on the table."""
+        self._publish()
+        return [f"{self.path}/_writes/{name}" for name in list_names(self.spark, f"{self.path}/_writes")]
+
+    def _commit(self, rows: DataFrame, old: Sequence[str], label: str, upsert: bool = False) -> None:
+        if not self.exists():
+            old = []
+            if list_names(self.spark, self.path, _DATA):
+                raise FileExistsError(f"{self.path} holds data that wasn't written as this table")
+        token = uuid.uuid4().hex
+        staged = f"{self.path}/_writes/{token}/new"
+        rows.write.parquet(staged, partitionBy=list(self.partition_by))
+        if upsert:
+            old = self._carry_over(self.spark.read.schema(rows.schema).parquet(staged), staged)
+        if _SCHEMA in old or not self.exists():
+            create_small_file(self.spark, f"{staged}/{_SCHEMA}", rows.schema.json())
+        old_files, new_files = list(file_sizes(self.spark, self.path, old)), list(file_sizes(self.spark, staged))
+        note = {"token": token, "label": label or token, "old": old_files, "new": new_files}
+        create_small_file(self.spark, f"{staged}/{_PENDING}", json.dumps(note))
+        move_all(self.spark, self.path, [(f"_writes/{token}/new/{_PENDING}", _PENDING)])
+        self._publish()
+
+    def _carry_over(self, changes: DataFrame, staged: str) -> list[str]:
+        """Find the files that hold a changed key, and stage their other rows. No other file is rewritten."""
+        keys = changes.select(F.struct(*self.key).alias("_changed"))
+        changed = F.struct(*self.key) == F.col("_changed")
+        touched = self.read().select(*self.key, "_metadata.file_path").join(keys, changed, "semi").select("file_path")
+        depth = len(self.partition_by) + 1
+        files = ["/".join(unquote(uri).split("/")[-depth:]) for (uri,) in touched.distinct().collect()]
+        if files:
+            self.read(files).join(keys, changed, "anti").write.parquet(staged, "append", list(self.partition_by))
+        return files
+
+    def _publish(self) -> None:
+        if exists(self.spark, f"{self.path}/{_PENDING}"):
+            note = json.loads(read_small_file(self.spark, f"{self.path}/{_PENDING}"))
+            moves = [(name, f"_writes/{note['token']}/old/{name}") for name in note["old"]]
+            moves += [(f"_writes/{note['token']}/new/{name}", name) for name in (*note["new"], _SCHEMA)]
+            move_all(self.spark, self.path, [*moves, (_PENDING, f"_commits/{note['label']}")])

@@ -87,36 +87,54 @@ def list_files(spark: SparkSession, folder: str, recursive: bool = True) -> Data
     return files.select("path", F.timestamp_micros("micros").alias("modification_time"), "length")
 
 
-def read_contents(listing: DataFrame, folder: str) -> DataFrame:
-    """Add each listed file's `content`; null if the file is gone or may not be read. Filter the listing first.
+def _read_file(system: arrow_fs.FileSystem, path: str) -> bytes | None:
+    try:
+        with system.open_input_file(path) as file:
+            return file.read()
+    except (FileNotFoundError, PermissionError):
+        return None
+
+
+def _has_changed(system: arrow_fs.FileSystem, path: str, listed: pa.RecordBatch) -> bool:
+    now = system.get_file_info(path)
+    version = listed["modification_time"][0].value, listed["length"][0].as_py()
+    # Some stores give whole seconds for a single file, and finer times in a listing.
+    micros = (now.mtime_ns or 0) // 1000
+    return now.is_file and (now.size != version[1] or micros not in (version[0], version[0] - version[0] % 1_000_000))
 
-    Other errors, such as a store that is out of reach, fail the task so that it is tried again.
+
+def with_contents(listing: DataFrame, folder: str, tasks: int, skip_changed: bool = False) -> DataFrame:
+    """Add each listed file's `content`; null if the file is gone or may not be read. The listing may be a stream.
+
+    Other errors, such as a store that is out of reach, fail the task so that it is tried again. `skip_changed` leaves
+    out a file that was overwritten since it was listed, for callers that list again.
     """
-    spark = listing.sparkSession
-    uri = folder_uri(spark, folder)
+    uri = folder_uri(listing.sparkSession, folder)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = open_folder(uri)
         for batch in batches:
-            contents, size = [], 0
-            for index, path in enumerate(batch["path"].to_pylist(), start=1):
-                try:
-                    with system.open_input_file(f"{root}/{path}") as file:
-                        contents.append(file.read())
-                except (FileNotFoundError, PermissionError):
-                    contents.append(None)
-                size += len(contents[-1] or b"")
-                if size >= BATCH_BYTES or index == batch.num_rows:
-                    rows = batch.slice(index - len(contents), len(contents))
-                    yield rows.append_column("content", pa.array(contents, pa.binary()))
-                    contents, size = [], 0
+            rows, contents, size = [], [], 0
+            for row, path in enumerate(batch["path"].to_pylist()):
+                content = _read_file(system, f"{root}/{path}")
+                if not (skip_changed and _has_changed(system, f"{root}/{path}", batch[row:])):
+                    rows.append(row)
+                    contents.append(content)
+                    size += len(content or b"")
+                if rows and (size >= BATCH_BYTES or row + 1 == batch.num_rows):
+                    yield batch.take(rows).append_column("content", pa.array(contents, pa.binary()))
+                    rows, contents, size = [], [], 0
 
-    cost = listing.agg(F.sum(F.col("length") + OPEN_COST_BYTES)).first()[0] or 0
-    tasks = max(spark.sparkContext.defaultParallelism, cost // TASK_BYTES)
     schema = listing.withColumn("content", F.lit(None).cast("binary")).schema
     return listing.repartition(tasks, "path").mapInArrow(read, schema)
 
 
+def read_contents(listing: DataFrame, folder: str) -> DataFrame:
+    """`with_contents`, in as many tasks as the listed `length` calls for. Filter the listing first."""
+    cost = listing.agg(F.sum(F.col("length") + OPEN_COST_BYTES)).first()[0] or 0
+    return with_contents(listing, folder, max(listing.sparkSession.sparkContext.defaultParallelism, cost // TASK_BYTES))
+
+
 def scan_files(spark: SparkSession, folder: str, recursive: bool = True, where: Column | None = None) -> DataFrame:
     """The files of a folder with their content. Only those that pass `where` are read: by default, the visible ones."""
     listing = list_files(spark, folder, recursive)

@@ -1,20 +1,27 @@
 """Streams of deliveries: from a watched folder, or from Parquet files that land in one."""
 
-from urllib.parse import unquote, urlsplit
+from collections.abc import Callable
+from dataclasses import dataclass
+from datetime import timedelta
+from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
-from scanloom.filesystem import count_names, folder_uri
+from scanloom.filesystem import count_names, exists
 from scanloom.operators.files import FileFilter
-from scanloom.sources.folders import list_files, read_contents
+from scanloom.scratch import materialize, temporary_tables
+from scanloom.sources.folders import list_files, read_contents, with_contents
 from scanloom.sources.tables import DELIVERIES
+from scanloom.streaming.changes import ChangeLog
 
 FILES_PER_POLL = 10
+# One task cuts about so many newly listed files into portions.
+LANE_FILES = 1_000_000
 
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+_LISTED = "arrival_id bigint, path string, modification_time timestamp, length bigint, seen_at timestamp"
 # Spark would otherwise pass over any file that is a week older than the newest one.
 _ANY_AGE = "36500d"
 
@@ -43,31 +50,65 @@ def stream_table(
     return _reader(spark, schema, max_files, max_bytes).parquet(str(folder))
 
 
-def stream_files(
-    spark: SparkSession,
-    folder: str,
-    max_files: int | None = FILES_PER_POLL,
-    max_bytes: int | None = None,
-    rules: FileFilter = FileFilter(),
-) -> DataFrame:
-    """The files that appear in a folder tree, as deliveries. Each poll is limited by bytes if given, else by files.
+@dataclass(frozen=True)
+class WatchedFolder:
+    """A folder tree as a stream of deliveries. What has been listed is noted under `ledger`, so restarts lose nothing.
 
-    This is Spark's own file source. It takes a path only once, and doesn't see empty files or anything named `_*` or
-    `.*`. Where those matter, feed `stream_table` with `land_new_files`.
+    Spark's own file source takes a path only once, and sees neither empty files nor anything named `_*`. Here `poll`
+    lists the tree and writes the names of new and changed files in portions, of `max_files` or of about `max_bytes` if
+    that is given. Each batch of `stream` then reads the files of one portion. A file that the rules don't keep yet,
+    such as one that is too young, is left for a later poll. So is one that changes before it is read.
     """
-    if rules.min_age is not None:
-        raise ValueError("A watched file is seen only once, so it can't wait to come of age; land it first")
-    files = _reader(spark, _BINARY_FILE, max_files, max_bytes).format("binaryFile")
-    root = unquote(urlsplit(folder_uri(spark, folder)).path).rstrip("/")
-    inside_store = F.regexp_replace("path", r"\A[^/]*(//[^/]*)?", "")
-    deliveries = files.load(str(folder), recursiveFileLookup="true").select(
-        F.substr(inside_store, F.lit(len(root) + 2)).alias("path"),
-        F.col("modificationTime").alias("modification_time"),
-        "length",
-        "content",
-    )
-    taken = deliveries.where(rules.keeps())
-    return taken.select(_arrival_id().alias("arrival_id"), "*", F.current_timestamp().alias("seen_at"))
+
+    spark: SparkSession
+    folder: str
+    ledger: str
+    rules: FileFilter = FileFilter()
+    max_files: int = FILES_PER_POLL
+    max_bytes: int | None = None
+
+    def poll(self) -> int:
+        """List the tree once, and return the number of new deliveries.
+
+        A poll that is stopped may note a delivery twice, under the same id; the streaming jobs take it once.
+        """
+        listed = ChangeLog(self.spark, f"{self.ledger}/listed", "path", lambda rows: rows.distinct())
+        with temporary_tables(self.spark):
+            new = list_files(self.spark, self.folder).where(self.rules.keeps()).withColumn("arrival_id", _arrival_id())
+            if listed.table.exists():
+                new = new.join(listed.table.read(), ["arrival_id", "path"], "anti")
+            new = materialize(new.withColumn("seen_at", F.current_timestamp()), "poll")
+            count = new.count()
+            if count or not exists(self.spark, f"{self.ledger}/portions"):
+                self._portions(new, count).write.parquet(f"{self.ledger}/portions/{uuid4().hex}", partitionBy="portion")
+                listed.append(new.select("arrival_id", "path"), uuid4().hex)
+        return count
+
+    def stream(self) -> DataFrame:
+        """The deliveries of all polls, past and future, with their content."""
+        portions = _reader(self.spark, _LISTED, 1, None).parquet(f"{self.ledger}/portions", recursiveFileLookup=True)
+        cores = self.spark.sparkContext.defaultParallelism
+        tasks = cores if self.max_bytes else min(cores, self.max_files)
+        return with_contents(portions, self.folder, tasks, skip_changed=True)
+
+    def run(self, start_job: Callable[[DataFrame], StreamingQuery], every: timedelta | None = None) -> StreamingQuery:
+        """Poll, and wait for a job on the stream to end. While it keeps running, poll again `every` so often."""
+        self.poll()
+        query = start_job(self.stream())
+        try:
+            while every is not None and not query.awaitTermination(max(every.total_seconds(), 0.001)):
+                self.poll()
+            query.awaitTermination()
+        finally:
+            query.stop()
+        return query
+
+    def _portions(self, new: DataFrame, count: int) -> DataFrame:
+        lane = F.pmod("arrival_id", F.lit(count // LANE_FILES + 1))
+        earlier = Window.partitionBy(lane).orderBy("modification_time", "path")
+        weight, limit = (F.col("length"), self.max_bytes) if self.max_bytes else (F.lit(1), self.max_files)
+        number = F.call_function("div", F.sum(weight).over(earlier) - weight, F.lit(limit))
+        return new.withColumn("portion", F.concat_ws("-", lane, number))
 
 
 def land_new_files(

@@ -4,12 +4,15 @@ Rows with the same `arrival_id` are one delivery, however far apart they come. N
 there is no watermark: the state keeps a small key per delivery, and never any content.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from scanloom.backends import Parser
 from scanloom.functions.names import is_visible
+from scanloom.operators.calls import apply_script
 from scanloom.operators.catalog import FIELDS, pdf_catalog
 from scanloom.operators.groups import latest
 from scanloom.operators.records import file_records
@@ -19,6 +22,7 @@ from scanloom.plans.ocr_runs import OcrJob
 from scanloom.plans.page_text import PageTextFlow
 from scanloom.sinks.routes import routed_table
 from scanloom.sinks.table import Table
+from scanloom.streaming.changes import ChangeLog
 from scanloom.streaming.copies import drop_copies
 from scanloom.streaming.runner import KeepRunning, start_stream
 
@@ -62,17 +66,29 @@ def stream_catalog(
 ) -> StreamingQuery:
     """Keep the newest delivery of each path, hidden ones too, in the `catalog_table`.
 
-    The state holds each path's newest entry, so a batch writes only its own paths and never reads the table.
+    A batch appends the newest entries of its own paths, and needs neither state nor the entries before it.
     """
     entries = pdf_catalog(file_records(deliveries), parser).select(
         "path", *VERSION, "length", "route", "error", *FIELDS
     )
-    table = catalog_table(deliveries.sparkSession, output)
-    return start_stream(latest(entries, ["path"], VERSION), output, table.append, keep_running, mode="update")
+    return start_stream(entries, output, catalog_table(deliveries.sparkSession, output).append, keep_running)
+
 
+def catalog_table(spark: SparkSession, output: str) -> ChangeLog:
+    return ChangeLog(spark, f"{output}/catalog_changes", "path", lambda entries: latest(entries, ["path"], VERSION))
 
-def catalog_table(spark: SparkSession, output: str) -> Table:
-    return Table(spark, f"{output}/catalog", key=("path",))
+
+def stream_script(
+    deliveries: DataFrame,
+    output: str,
+    script: Callable[[bytes | None, dict], dict],
+    schema: str,
+    keep_running: KeepRunning = False,
+) -> StreamingQuery:
+    """Run `apply_script` on each visible delivery, and append it to `success` or `failure` in `<output>/records`."""
+    records = routed_table(deliveries.sparkSession, f"{output}/records")
+    scripted = apply_script(file_records(_once(deliveries)), script, schema)
+    return start_stream(scripted, output, records.append, keep_running)
 
 
 def stream_page_text(

@@ -1,63 +1,81 @@
-"""Live views of the routing log and the text archive."""
+"""Live views of the routing log and the text archive.
 
-from collections.abc import Collection
+What a view must remember is kept in tables rather than in streaming state. Each batch is then an ordinary job, in which
+Spark splits a hot key when it meets one, and no watermark drops a row.
+"""
+
+import math
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from scanloom.functions.times import HOUR_SECONDS, micros_between, millis_between, utc_hour
+from scanloom.operators.groups import latest
 from scanloom.operators.records import FILES
 from scanloom.reports.archive import PAGE, document_completion
 from scanloom.reports.route_log import is_attempt
-from scanloom.sinks.table import MAX_COMMITS, Table
-from scanloom.streaming.copies import drop_copies
-from scanloom.streaming.runner import KeepRunning, start_stream
+from scanloom.sinks.table import Table
+from scanloom.streaming.changes import MAX_SMALL_FILES, ChangeLog, DailyTable, day_of, days_of
+from scanloom.streaming.runner import KeepRunning, batch_number, start_stream
 
 LATE_AFTER_SECONDS = HOUR_SECONDS
 # How far a row's two clocks may differ before the row is set aside.
 MAX_CLOCK_GAP = timedelta(hours=24)
 # An attempt belongs to a made record if it is this much later; a slow clock can make it look earlier.
 MIN_WAIT, MAX_WAIT = timedelta(minutes=-5), timedelta(hours=24)
-# A record with this share of the log is busy, and one key of the join gets only one in `BUSY_SPREAD` of its rows.
-BUSY_SHARE, BUSY_SPREAD = 0.02, 16
 
-# Copies agree in both columns, and having the time in the key lets a watermark clear it.
-_EVENT_KEY = ("event_id", "logged_at")
 
+def _micros(span: timedelta) -> int:
+    return span // timedelta(microseconds=1)
 
-def _seconds(span: timedelta) -> str:
-    return f"{int(span.total_seconds())} seconds"
 
+def _whole_days(span: timedelta) -> int:
+    return math.ceil(span / timedelta(days=1))
 
-def counts_table(spark: SparkSession, output: str) -> Table:
-    return Table(spark, f"{output}/counts", key=("hour_start", "stage", "route"))
 
+def counts_table(spark: SparkSession, output: str) -> ChangeLog:
+    def add_up(counts: DataFrame) -> DataFrame:
+        sums = [F.sum(name).alias(name) for name in ("records", "bytes", "late_records")]
+        return counts.groupBy("hour_start", "stage", "route").agg(*sums)
 
-def stream_route_counts(
-    events: DataFrame, output: str, keep_running: KeepRunning = False, max_disorder: timedelta | None = None
-) -> StreamingQuery:
+    return ChangeLog(spark, f"{output}/count_changes", "hour_start", add_up)
+
+
+def stream_route_counts(events: DataFrame, output: str, keep_running: KeepRunning = False) -> StreamingQuery:
     """Keep the `records`, `bytes` and `late_records` per hour, stage and route in the `counts_table`.
 
-    Late rows count in their own hour, and repeated rows once. By default every event id is remembered. If the stream
-    is known to be in `logged_at` order to within `max_disorder`, older ids are forgotten.
+    Rows count in their own hour, however late or out of order they come. Repeated rows count once: `<output>/counted`
+    has the events by the day that they were logged on, and a batch looks only into its own days.
     """
-    rows = events.select("event_id", "logged_at", "event_time", "stage", "route", "size_bytes")
-    if max_disorder is None:
-        rows = drop_copies(rows, ["event_id"])
-    else:
-        rows = drop_copies(rows.withWatermark("logged_at", _seconds(max_disorder)), _EVENT_KEY)
-    counts = rows.groupBy(utc_hour("event_time").alias("hour_start"), "stage", "route").agg(
-        F.count("*").alias("records"),
-        F.sum(F.coalesce("size_bytes", F.lit(0))).alias("bytes"),
-        F.count_if(micros_between("event_time", "logged_at") > LATE_AFTER_SECONDS * 1_000_000).alias("late_records"),
+    counted, counts = DailyTable(events.sparkSession, f"{output}/counted"), counts_table(events.sparkSession, output)
+    late = micros_between("event_time", "logged_at") > LATE_AFTER_SECONDS * 1_000_000
+    rows = events.select(
+        "event_id",
+        utc_hour("event_time").alias("hour_start"),
+        "stage",
+        "route",
+        F.coalesce("size_bytes", F.lit(0)).alias("bytes"),
+        F.when(late, 1).otherwise(0).alias("late_records"),
+        day_of("logged_at").alias("day"),
     )
-    return start_stream(counts, output, counts_table(events.sparkSession, output).append, keep_running, mode="update")
+
+    def write(batch: DataFrame, label: str) -> bool:
+        counted.append_unseen(batch, "event_id", days_of(batch), label)
+        counts.append(counted.table.read_commit(label).withColumn("records", F.lit(1)), label)
+        return True
+
+    return start_stream(rows, output, write, keep_running)
 
 
-def status_table(spark: SparkSession, output: str) -> Table:
-    return Table(spark, f"{output}/status", key=("document_id",))
+def status_table(spark: SparkSession, output: str, max_small_files: int = MAX_SMALL_FILES) -> ChangeLog:
+    """Each document's status, and the number of the `batch` that last judged it."""
+
+    def newest(statuses: DataFrame) -> DataFrame:
+        return latest(statuses, ["document_id"], ["batch"])
+
+    return ChangeLog(spark, f"{output}/status_changes", "document_id", newest, max_small_files)
 
 
 def _per_page(sightings: DataFrame) -> DataFrame:
@@ -66,65 +84,33 @@ def _per_page(sightings: DataFrame) -> DataFrame:
 
 
 def stream_document_completion(
-    texts: DataFrame, output: str, keep_running: KeepRunning = False, max_commits: int = MAX_COMMITS
+    texts: DataFrame, output: str, keep_running: KeepRunning = False, max_small_files: int = MAX_SMALL_FILES
 ) -> StreamingQuery:
     """Keep each document's `document_completion` in the `status_table`, as its pages arrive in any order.
 
-    Sightings of pages go to the table `<output>/sightings` rather than into state keyed by document, which would put
-    a large document into one task. Each batch judges again only the documents that it touched. After `max_commits`
-    batches the sightings are rewritten in document order, so that finding those documents stays cheap.
+    Sightings of pages go to `<output>/sightings`, and each batch judges again only the documents that it touched.
     """
-    sightings = Table(texts.sparkSession, f"{output}/sightings", max_commits=max_commits)
-    status = status_table(texts.sparkSession, output)
+    sightings = ChangeLog(texts.sparkSession, f"{output}/sightings", "document_id", _per_page, max_small_files)
+    status = status_table(texts.sparkSession, output, max_small_files)
 
     def write(batch: DataFrame, label: str) -> bool:
-        was_read = sightings.append(_per_page(batch), label)
-        if sightings.is_fragmented():
-            sightings.replace(_per_page(sightings.read()).orderBy(*PAGE))
-        touched = sightings.read_commit(label).select("document_id")
-        # Documents in progress have neighbouring ids, so this range lets the scan skip most earlier files.
-        lowest, highest = touched.agg(F.min("document_id"), F.max("document_id")).first()
-        nearby = sightings.read().where(F.col("document_id").between(F.lit(lowest), F.lit(highest)))
-        status.append(document_completion(nearby.join(touched.distinct(), "document_id", "left_semi")), label)
-        return was_read
+        sightings.append(batch, label, tidy=False)
+        if not status.table.has(label):
+            judged = document_completion(sightings.read_touched(label))
+            status.append(judged.withColumn("batch", F.lit(batch_number(label)).cast("bigint")), label)
+        sightings.tidy(label)
+        return True
 
     pages = texts.dropna(subset=["document_id"]).select(*PAGE, "page_count", "finished_at")
     return start_stream(pages, output, write, keep_running)
 
 
-def find_busy_records(log: DataFrame) -> list[int]:
-    """The ids with more than `BUSY_SHARE` of a stored log's rows, of which there can be only so many."""
-    sizes = log.groupBy("record_id").count()
-    busy = sizes.where(F.col("count") > log.agg(F.count("*")).scalar() * BUSY_SHARE)
-    return sorted(row.record_id for row in busy.collect())
-
-
-def _pairs(events: DataFrame, busy_records: Collection[int]) -> DataFrame:
-    """Join made records and attempts. A busy record's keys form a square, in which each pair meets exactly once.
-
-    A row that made it goes to all cells of one line of the square, and an attempt to all cells of one column.
-    """
-    width = F.when(F.col("record_id").isin(list(busy_records)), BUSY_SPREAD).otherwise(1)
-
-    def side(name: str, belongs: Column, one: str, every: str) -> DataFrame:
-        rows = events.where(belongs).select("record_id", "event_id", "stage", "route", "event_time", "logged_at")
-        placed = drop_copies(rows, _EVENT_KEY).withColumn(one, F.pmod(F.hash("event_id"), width))
-        return placed.withColumn(every, F.explode(F.sequence(F.lit(0), width - 1))).alias(name)
-
-    made = side("made", F.col("route") == FILES, one="line", every="column")
-    attempt = side("attempt", is_attempt(), one="column", every="line")
-
-    def later_by(clock: str, least: timedelta, most: timedelta):
-        bounds = (F.expr(f"made.{clock} + INTERVAL {_seconds(span)}") for span in (least, most))
-        return F.col(f"attempt.{clock}").between(*bounds)
-
-    matches = [
-        *(F.col(f"made.{key}") == F.col(f"attempt.{key}") for key in ("record_id", "line", "column")),
-        later_by("event_time", MIN_WAIT, MAX_WAIT),
-        # This follows from the line above, and tells Spark when a row can no longer match.
-        later_by("logged_at", MIN_WAIT - 2 * MAX_CLOCK_GAP, MAX_WAIT + 2 * MAX_CLOCK_GAP),
-    ]
-    return made.join(attempt, matches).select(
+def wait_pairs(made: DataFrame, attempts: DataFrame) -> DataFrame:
+    """The rows of `made` that made a record, each with every one of `attempts` on that record soon enough after."""
+    waited = micros_between("made.event_time", "attempt.event_time")
+    matches = F.expr("made.record_id = attempt.record_id") & waited.between(_micros(MIN_WAIT), _micros(MAX_WAIT))
+    made, attempts = made.where(F.col("route") == FILES).alias("made"), attempts.where(is_attempt()).alias("attempt")
+    return made.join(attempts, matches).select(
         F.col("made.event_id").alias("made_event_id"),
         F.col("attempt.event_id").alias("attempt_event_id"),
         "made.record_id",
@@ -136,35 +122,38 @@ def _pairs(events: DataFrame, busy_records: Collection[int]) -> DataFrame:
 
 
 def stream_queue_waits(
-    events: DataFrame,
-    output: str,
-    keep_running: KeepRunning = False,
-    max_disorder: timedelta = timedelta(hours=1),
-    busy_records: Collection[int] = (),
+    events: DataFrame, output: str, keep_running: KeepRunning = False, max_disorder: timedelta = timedelta(days=1)
 ) -> StreamingQuery:
     """Append each made page or image, paired with every attempt on it and the `delay_ms`, to `<output>/waits`.
 
-    The stream must be in `logged_at` order to within `max_disorder`. Rows whose clocks differ by more than
-    `MAX_CLOCK_GAP` go to `<output>/set_aside`, which is what lets the join forget old rows without losing a pair.
-    The rows of `busy_records`, as from `find_busy_records`, are spread over many tasks. They decide where state is
-    kept, so every restart must name the same ones.
+    Rows wait for partners in `<output>/pending`, by the day of their event. A day is retired once nothing that comes in
+    `logged_at` order, to within `max_disorder`, can match it. No row vanishes: `<output>/set_aside` gets those whose
+    clocks differ by more than `MAX_CLOCK_GAP`, with the `reason` `clock_gap`, and those that come after their partners
+    may have been retired, as `out_of_order`.
     """
     spark = events.sparkSession
-    waits, set_aside = Table(spark, f"{output}/waits"), Table(spark, f"{output}/set_aside")
-    ordered = events.withWatermark("logged_at", _seconds(max_disorder))
-    timely = F.abs(micros_between("event_time", "logged_at")) <= MAX_CLOCK_GAP // timedelta(microseconds=1)
-    pairs = _pairs(ordered.where(timely), busy_records)
-    untimely = drop_copies(ordered.where(~timely), _EVENT_KEY)
-    both = pairs.select(F.struct("*").alias("pair")).unionByName(
-        untimely.select(F.struct("*").alias("event")), allowMissingColumns=True
-    )
+    waits = Table(spark, f"{output}/waits")
+    pending, set_aside = DailyTable(spark, f"{output}/pending"), DailyTable(spark, f"{output}/set_aside")
+    reach, patience = _whole_days(MAX_WAIT), _whole_days(2 * MAX_CLOCK_GAP + max_disorder)
 
     def write(batch: DataFrame, label: str) -> bool:
-        batch.persist()
-        try:
-            waits.append(batch.where(F.col("pair").isNotNull()).select("pair.*"), label)
-            return set_aside.append(batch.where(F.col("event").isNotNull()).select("event.*"), label)
-        finally:
-            batch.unpersist()
-
-    return start_stream(both, output, write, keep_running)
+        reason = F.when(F.abs(micros_between("event_time", "logged_at")) > _micros(MAX_CLOCK_GAP), "clock_gap")
+        if known_days := pending.days():
+            reason = reason.when(day_of("event_time") < max(known_days) - patience, "out_of_order")
+        judged, timely = batch.withColumn("reason", reason), F.col("reason").isNull()
+
+        refused = judged.where(~timely).withColumn("day", day_of("logged_at"))
+        set_aside.append_unseen(refused, "event_id", days_of(refused), label)
+        columns = ("event_id", "record_id", "stage", "route", "event_time", day_of("event_time").alias("day"))
+        rows = judged.where(timely & (is_attempt() | (F.col("route") == FILES))).select(*columns)
+        days = days_of(rows)
+        pending.append_unseen(rows.withColumn("batch", F.lit(label)), "event_id", days, label)
+
+        near = pending.read(day + shift for day in days for shift in range(-reach, reach + 1))
+        new, old = near.where(F.col("batch") == label), near.where(F.col("batch") != label)
+        waits.append(wait_pairs(new, near).union(wait_pairs(old, new)), label)
+        if days:
+            pending.retire_before(max(days) - patience - reach)
+        return True
+
+    return start_stream(events, output, write, keep_running)

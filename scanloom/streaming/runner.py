@@ -6,16 +6,18 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from scanloom.scratch import temporary_tables
+
 # False drains the input and ends. True polls again as soon as a batch is done, and a span polls at that interval.
 KeepRunning = bool | timedelta
 
 
+def batch_number(label: str) -> int:
+    return int(label.removeprefix("batch"))
+
+
 def start_stream(
-    stream: DataFrame,
-    output: str,
-    write: Callable[[DataFrame, str], bool],
-    keep_running: KeepRunning = False,
-    mode: str = "append",
+    stream: DataFrame, output: str, write: Callable[[DataFrame, str], bool], keep_running: KeepRunning = False
 ) -> StreamingQuery:
     """Call `write(batch, label)` for each batch. The query drains its input and ends, unless it is to keep running.
 
@@ -25,11 +27,13 @@ def start_stream(
     """
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        if not write(batch, f"batch{batch_id}"):
+        with temporary_tables(stream.sparkSession):
+            was_read = write(batch, f"batch{batch_id}")
+        if not was_read:
             # Streaming state advances only as a batch is read, even one whose rows are already stored.
             batch.write.format("noop").mode("append").save()
 
-    writer = stream.writeStream.foreachBatch(run).outputMode(mode).option("checkpointLocation", f"{output}/checkpoint")
+    writer = stream.writeStream.foreachBatch(run).option("checkpointLocation", f"{output}/checkpoint")
     if isinstance(keep_running, timedelta):
         return writer.trigger(processingTime=f"{keep_running // timedelta(milliseconds=1)} milliseconds").start()
     return (writer if keep_running else writer.trigger(availableNow=True)).start()

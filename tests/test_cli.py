@@ -10,9 +10,12 @@ from scanloom.plans.catalog_store import CatalogStore
 from scanloom.plans.ocr_runs import attempt_table
 from scanloom.plans.page_text import page_table
 from scanloom.queries.registry import named_queries
+from scanloom.reports.lineage import document_progress
+from scanloom.reports.route_log import unbalanced_calls
 from scanloom.session import STREAM_SETTINGS
 from scanloom.sinks.table import Table
 from scanloom.sources.profiles import load_profiles
+from scanloom.sources.tables import read_table
 from tests.builders import image_row, packed_pdf, pdf, tiff, write_table, write_tree
 from tests.support import at, tuples
 
@@ -104,7 +107,7 @@ def test_queue_waits_are_monitored(run, tmp_path):
 
     log = [event(1, "files", "2024-03-05 08:00"), event(2, "original", "2024-03-05 08:01")]
     write_table(tmp_path / "log/part.parquet", "route_events", log)
-    options = ["--max-disorder", 7200, "--busy-records", 5, 6]
+    options = ["--max-disorder", 7200]
     waits = run("monitor", "queue-waits", tmp_path / "log", "OUT", *options, table="waits")
     assert tuples(waits, "record_id", "delay_ms") == [(5, 60_000)]
 
@@ -159,9 +162,39 @@ def test_watch_recognizes_the_chosen_scans(run, tmp_path):
     assert tuples(records, "route", "text") == [("ocr", "top"), ("original", None)]
 
 
-def test_a_watched_folder_refuses_a_rule_that_would_lose_young_files(run, inbox):
-    with pytest.raises(ValueError, match="land it first"):
-        run("watch", "intake", inbox, "OUT", "--min-age", 60)
+def test_watch_takes_a_young_file_once_it_is_old_enough(run, inbox):
+    os.utime(f"{inbox}/a_FR.pdf", (1000, 1000))
+    assert tuples(run("watch", "intake", inbox, "OUT", "--min-age", 3600, table="files"), "path") == [("a_FR.pdf",)]
+    assert run("watch", "intake", inbox, "OUT", "--min-age", 0.1, table="files").count() == 2
+
+
+def test_watch_runs_a_script(run, tmp_path):
+    folder = write_tree(tmp_path / "in", {"good": b"hello", "bad": b"\xff"})
+    records = run("watch", "script", folder, "OUT", "--function", f"{__name__}:read_as_ascii", table="records")
+    assert tuples(records, "route", "content", "error.code") == [
+        ("failure", b"\xff", "script_error"),
+        ("success", b"hello", None),
+    ]
+
+
+def test_steps_that_each_run_twice_in_a_chain_give_one_file_per_page(spark, tmp_path):
+    files = {"x/a_fr.pdf": pdf("un", ""), "y/a_fr.pdf": pdf("trois", b"\xc3\x28"), "note": b"hi"}
+    inbox, log = write_tree(tmp_path / "in", files), str(tmp_path / "route_events.parquet")
+    folders = [inbox, *(str(tmp_path / name) for name in ("split", "images", "texts", "files"))]
+    for step, reads, writes in zip(("split", "rasterize", "ocr", "export-texts"), folders, folders[1:]):
+        for _ in range(2):
+            main([step, reads, writes, *([*STAND_INS, "--log", log] if step != "export-texts" else [])])
+    main(["archive", inbox, str(tmp_path / "whole"), *STAND_INS])
+    main(["export-texts", str(tmp_path / "whole"), folders[-1]])
+
+    written = sorted((path.name, path.read_text()) for path in Path(folders[-1]).rglob("*") if path.is_file())
+    assert written == [("a_fr_00001.txt", "trois"), ("a_fr_00001.txt", "un"), ("a_fr_00002.txt", "")]
+    texts = spark.read.parquet(f"{folders[-2]}/route=ocr").where("text = 'trois'")
+    steps = ["split", "rasterize", "ocr"]
+    assert tuples(texts, "path", "page_count", "language", "lineage.stage") == [("y/a_fr.pdf", 2, "fra", steps)]
+    events = read_table(spark, str(tmp_path), "route_events")
+    assert unbalanced_calls(events).isEmpty()
+    assert tuples(document_progress(events), "texts", "failed_records") == [(0, 1), (1, 1), (2, 0)]
 
 
 def test_only_committed_versions_are_removable(run, inbox, tmp_path):

@@ -1,6 +1,9 @@
 """Whole jobs: what they write, what they pay for, and how they come back from a stop."""
 
+import socket
+import time
 from dataclasses import replace
+from datetime import UTC, datetime
 
 import pytest
 from pyspark.errors import PythonException
@@ -9,12 +12,17 @@ from scanloom.backends import stand_ins
 from scanloom.backends.stand_ins import STAND_INS
 from scanloom.plans.attribute_log import log_attributes
 from scanloom.plans.catalog_store import CatalogStore
+from scanloom.plans.document_archive import archive_documents
 from scanloom.plans.ocr_runs import OcrJob
 from scanloom.plans.page_text import PageTextFlow, page_outcomes, page_table
+from scanloom.plans.retention import removal_verdicts
+from scanloom.reports.archive import missing_page_ranges
+from scanloom.sinks.route_log import log_routes
 from scanloom.sinks.table import Table
 from scanloom.sources.folders import scan_files
+from scanloom.sources.tables import read_table
 from tests.builders import delivery, file_row, frame, image, image_row, packed_pdf, pdf, tiff, write_tree
-from tests.support import Spy, missing_tool, tuples
+from tests.support import Spy, missing_tool, rows, tuples
 
 
 def test_the_attribute_log_of_a_real_folder_can_be_rerun(spark, tmp_path):
@@ -148,3 +156,83 @@ def test_a_retry_replays_the_quarantine_alone_and_once(spark, languages, tmp_pat
     assert tuples(outcomes.where("route = 'failure'"), "source_id", "content", "attributes") == [
         ("bad", b"?", {"note": "n"})
     ]
+
+
+@pytest.mark.parametrize("stopped_after", ["deliveries", "catalog"])
+def test_a_merge_stopped_after_either_commit_shows_one_whole_catalog(spark, tmp_path, monkeypatch, stopped_after):
+    append = Table.append
+
+    def append_then_stop(table, changes):
+        append(table, changes)
+        if table.path.endswith(stopped_after):
+            raise InterruptedError
+
+    files = frame(spark, "inbox_files", [file_row("a", pdf()), file_row("b", pdf())])
+    arrivals = [delivery(1, "a", pdf()), delivery(2, "b", pdf(), "2020-01-01"), delivery(3, "c", pdf())]
+    store, arrivals = CatalogStore(spark, str(tmp_path)).create(files), frame(spark, "inbox_arrivals", arrivals)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Table, "append", append_then_stop)
+        store.merge(arrivals)
+    old, new = [("kept", 0), ("kept", 0)], [("inserted", 1), ("kept", 1), ("updated", 1)]
+    assert tuples(store.read(), "action", "deliveries") == (old if stopped_after == "deliveries" else new)
+    assert tuples(store.merge(arrivals).read(), "action", "deliveries") == new
+
+
+def test_a_stopped_page_flow_recognizes_no_committed_page_again(spark, languages, tmp_path):
+    output = tmp_path / "out"
+    files = frame(spark, "inbox_files", [file_row(f"{name}.pdf", pdf(name, name * 2)) for name in "abcd"])
+    files = files.repartitionByRange(2, "path")
+
+    def stops_after_a_commit(*settings):
+        return missing_tool() if (output / "pages/_commits").exists() else stand_ins.recognizer(*settings)
+
+    with pytest.raises(PythonException):
+        PageTextFlow(replace(STAND_INS, recognizer=stops_after_a_commit), languages).run(files, str(output), 1)
+    assert tuples(page_outcomes(page_table(spark, output).read()), "text") == [("a",), ("aa",), ("b",), ("bb",)]
+
+    recognizer = Spy(stand_ins.recognizer, tmp_path)
+    flow = PageTextFlow(replace(STAND_INS, recognizer=recognizer), languages)
+    for calls_so_far in (4, 12):
+        flow.run(files, str(output))
+        assert spark.read.parquet(str(output / "pages/route=ocr")).count() == 8
+        assert len(recognizer.calls) == calls_so_far
+
+
+def test_a_long_document_gets_tasks_by_its_pages(spark, languages, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    files = frame(spark, "inbox_files", [file_row("long.pdf", pdf(*["x"] * 40 * cores))])
+    PageTextFlow(replace(STAND_INS, task_pages=20), languages).run(files, str(tmp_path))
+    assert len(list(tmp_path.glob("pages/route=ocr/part-*"))) == 2 * cores
+
+
+def test_a_file_whose_bytes_were_never_read_is_not_removable(spark, tmp_path):
+    taken = [file_row("good", pdf()), file_row("broken", b"?"), file_row("empty", b""), file_row("locked", None)]
+    log_attributes(frame(spark, "inbox_files", [*taken, file_row("grown", b"1")]), str(tmp_path))
+    listing = frame(spark, "inbox_files", [*taken, file_row("grown", b"12"), file_row("new", b"")])
+    assert dict(tuples(removal_verdicts(listing, Table(spark, f"{tmp_path}/files").read()), "path", "verdict")) == {
+        **dict.fromkeys(("good", "broken", "empty"), "removable"),
+        **{"locked": "unread", "grown": "changed", "new": "not_taken"},
+    }
+
+
+def test_a_flow_fills_an_archive_and_a_log_that_the_reports_read(spark, languages, tmp_path):
+    def slow_renderer():
+        return lambda page: time.sleep(0.2) or stand_ins.renderer()(page)
+
+    content, output, started = pdf("one", b"\xc3\x28", "é"), str(tmp_path), datetime.now(UTC)
+    flow = PageTextFlow(replace(STAND_INS, renderer=slow_renderer), languages)
+    documents = archive_documents(frame(spark, "inbox_files", [file_row("desk/a.pdf", content)]), output, flow)
+    assert tuples(documents.read(), "status", "text") == [("incomplete", "one\fé")]
+    assert tuples(missing_page_ranges(read_table(spark, output, "page_texts")), "first_page", "last_page") == [(2, 2)]
+
+    for _ in range(2):
+        log_routes(page_table(spark, output).read(), f"{output}/route_events.parquet")
+    log = read_table(spark, output, "route_events")
+    assert tuples(log.groupBy("worker", "source").count()) == [(socket.gethostname(), "desk", 15)]
+    assert all(started < row["event_time"] < row["logged_at"] for row in rows(log))
+    assert log.where("stage = 'rasterize' AND duration_ms >= 200").count() == 3
+    assert tuples(log.where("filename = 'a.pdf' OR route = 'ocr'"), "filename", "size_bytes") == [
+        ("a.pdf", len(content)),
+        ("a_00001.txt", 3),
+        ("a_00003.txt", 2),
+    ]

@@ -437,3 +437,70 @@ def test_stream_pdf_to_page_text(spark, site):
 def test_stream_ocr_images(spark, site):
     expected = [site.recognize(image, "regexORtextdetection") for image in site.table("page_images")]
     assert_returns(streams.stream_ocr_images(spark, site.folder), expected)
+
+
+def test_pdf_to_text_files(spark, site):
+    texts = [row for row in all_outcomes(site) if row["route"] == "ocr"]
+    expected = [row | {"size_bytes": len(row["text"].encode()), "content_sha256": sha256(row["text"])} for row in texts]
+    result = pages.pdf_to_text_files(spark, site.folder)
+    assert_returns(result, expected, ignore=["text_path"])
+    written = rows(result)
+    assert len({row["text_path"] for row in written}) == len(expected)
+    assert all(row["text_path"].endswith(row["filename"]) or len(row["filename"].encode()) > 255 for row in written)
+
+
+def taken_files(site):
+    files = (file for file in site.table("inbox_files") if plain.is_visible(file["path"]))
+    return [file | {"source": file["path"].split("/")[0] if "/" in file["path"] else ""} for file in files]
+
+
+def test_pdf_to_document_archive(spark, site):
+    expected = []
+    for file in taken_files(site):
+        split, texts = plain.split(file), [row for row in site.page_texts(file) if row["route"] == "ocr"]
+        whole = "complete" if split and len(texts) == len(split) else "incomplete"
+        document = {"pages": len(texts), "status": "failed" if split is None else whole if split else "empty"}
+        if texts:
+            document |= {"language": texts[0]["language"], "text": "\f".join(row["text"] for row in texts)}
+        expected.append(file | plain.catalog(file["content"]) | document)
+    result = pages.pdf_to_document_archive(spark, site.folder)
+    assert_returns(result, expected, ignore=["document_id"])
+    assert len({row["document_id"] for row in rows(result)} - {None}) == sum(row["pages"] > 0 for row in expected)
+
+
+def test_flow_route_log(spark, site):
+    expected = []
+    for file in taken_files(site):
+        split = plain.split(file)
+        events = [(0, "split", "failure" if split is None else "original", name_of(file["path"]), 0)]
+        for page in split or []:
+            number, name, readable = page["page_no"], page["filename"], plain.spelled(page["pixels"]) is not None
+            events.append((number, "split", "files", name, 1))
+            events.append((number, "rasterize", "original" if page["whole"] else "failure", name, 1))
+            if page["whole"]:
+                events.append((number, "rasterize", "files", plain.renamed(name, "tif"), 2))
+                events.append((number, "ocr", "original" if readable else "failure", plain.renamed(name, "tif"), 2))
+                events += [(number, "ocr", "ocr", plain.renamed(name, "txt"), 3)] * readable
+        expected += [file | dict(zip(("page_no", "stage", "route", "filename", "depth"), event)) for event in events]
+    result = pages.flow_route_log(spark, site.folder)
+    assert_returns(result, expected, ignore=["error_code", "event_id", "call_id", "record_id", "parent_id"])
+
+    log = rows(result)
+    inputs = {row["call_id"]: row["record_id"] for row in log if row["parent_id"] is None}
+    assert len({row["event_id"] for row in log}) == len(log)
+    assert len({row["record_id"] for row in log}) == len({(row["path"], row["page_no"], row["depth"]) for row in log})
+    assert all(row["parent_id"] == inputs[row["call_id"]] for row in log if row["route"] in ("files", "ocr"))
+    assert all((row["error_code"] is None) == (row["route"] != "failure") for row in log)
+
+
+def test_stream_apply_script(spark, site):
+    expected = []
+    for row in site.table("inbox_arrivals", "arrival_id"):
+        content = row["content"] or b""
+        header, revisions = content[:8].translate(bytes.maketrans(b"123456789", b"0" * 9)), content.count(b"%%EOF")
+        found = {"route": "success", "version": content[5:8].decode("latin-1"), "revisions": revisions}
+        if plain.is_visible(row["path"]):
+            expected.append(row | (found if header == b"%PDF-0.0" and revisions else {"route": "failure"}))
+    result = streams.stream_apply_script(spark, site.folder)
+    assert_returns(result, expected, ignore=["error_message"])
+    assert result.where("(route = 'failure') = (error_message IS NULL)").isEmpty()

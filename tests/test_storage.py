@@ -9,7 +9,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from scanloom.operators.files import FileFilter, filter_files
-from scanloom.scratch import materialize
+from scanloom.scratch import materialize, temporary_tables
+from scanloom.sinks import table as tables
 from scanloom.sinks.files import write_files
 from scanloom.sinks.routes import write_routes
 from scanloom.sinks.table import Table
@@ -45,11 +46,35 @@ def test_a_write_that_stops_leaves_the_table_as_it_was(spark, tmp_path):
     for write in (table.replace, table.append):
         with pytest.raises(PySparkException):
             write(broken)
-    pairs(spark, ("finished but", 3), ("not marked", 4)).write.parquet(f"{table.path}/commit=0000000002-part-0-")
-    assert tuples(table.read()) == [("a", 1)]
+    assert tuples(table.read()) == tuples(spark.read.parquet(table.path)) == [("a", 1)]
     assert len(table.obsolete_folders()) == 3
 
 
+@pytest.mark.parametrize("moves_made", range(7))
+def test_a_stop_between_any_two_moves_shows_the_old_rows_or_the_new(spark, tmp_path, monkeypatch, moves_made):
+    table, move_all, allowed = Table(spark, str(tmp_path)), tables.move_all, iter(range(moves_made))
+    table.replace(spark.range(0, 1, numPartitions=1))
+
+    def stopping(session, folder, moves):
+        for move in moves:
+            if next(allowed, None) is None:
+                raise InterruptedError
+            move_all(session, folder, [move])
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(tables, "move_all", stopping)
+        table.replace(spark.range(1, 3, numPartitions=2))
+    plainly_read = tuples(spark.read.schema("id bigint").parquet(table.path))
+    assert plainly_read == [(0,)] or (0,) not in plainly_read
+    assert tuples(table.read()) == tuples(spark.read.parquet(table.path)) == ([(1,), (2,)] if moves_made else [(0,)])
+
+
+def test_a_folder_with_other_data_is_left_alone(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "theirs"))
+    with pytest.raises(FileExistsError):
+        Table(spark, str(tmp_path / "theirs")).replace(spark.range(1))
+
+
 def test_a_label_is_taken_once(spark, tmp_path):
     table = Table(spark, str(tmp_path))
     assert [table.append(pairs(spark, ("a", 1)), label) for label in ("x-1", "x-1", "x-2")] == [True, False, True]
@@ -59,17 +84,18 @@ def test_a_label_is_taken_once(spark, tmp_path):
 
 
 def test_a_key_is_replaced_whole_also_across_compactions(spark, tmp_path):
-    table = Table(spark, str(tmp_path), key=("key",), max_commits=2)
+    table = Table(spark, str(tmp_path), key=("key",))
     table.append(pairs(spark, ("a", 1), ("a", 2), ("b", 3), (None, 4)))
-    earlier = table.read()
-    for change in (("a", 5), (None, 6), ("c", 7)):
+    for change in (("a", 5), (None, 6)):
         table.append(pairs(spark, change))
-    assert tuples(table.read()) == [("a", 5), ("b", 3), ("c", 7), (None, 6)]
-    assert earlier.count() == 4
-    assert len(table.obsolete_folders()) == 3
+        table.compact()
+    untouched = set(table.parts())
+    table.append(pairs(spark, ("c", 7)))
+    assert tuples(table.read()) == tuples(spark.read.parquet(table.path)) == [("a", 5), ("b", 3), ("c", 7), (None, 6)]
+    assert untouched < set(table.parts())
 
 
-def test_commits_on_both_sides_of_a_carry_are_read(spark, tmp_path):
+def test_a_replacement_supersedes_every_earlier_append(spark, tmp_path):
     table = Table(spark, str(tmp_path))
     for number in range(11):
         write = table.replace if number == 7 else table.append
@@ -81,7 +107,9 @@ def test_routes_get_a_folder_each_and_reruns_add_nothing(spark, tmp_path):
     records = pairs(spark, ("ocr", 1), ("ocr", 2), ("original", 3), ("failure", 4)).withColumnRenamed("key", "route")
     write_routes(records, str(tmp_path), drop=["original", "files"])
     delivery = write_routes(records, str(tmp_path), drop=["original", "files"])
-    assert {path.name for path in tmp_path.glob("*/route=*")} == {"route=ocr", "route=failure"}
+    assert sorted(path.name for path in tmp_path.glob("[!_.]*")) == ["route=failure", "route=ocr"]
+    assert tuples(spark.read.parquet(str(tmp_path)), "route", "value") == [("failure", 4), ("ocr", 1), ("ocr", 2)]
+    assert tuples(spark.read.parquet(str(tmp_path / "route=ocr"))) == [(1,), (2,)]
     assert tuples(delivery.report()) == [("failure", 1, 0), ("files", 0, 0), ("ocr", 2, 0), ("original", 0, 1)]
     assert write_routes(records.limit(0), str(tmp_path)).report().isEmpty()
 
@@ -92,6 +120,14 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert shared.removeprefix("file:") in stored
 
 
+def test_only_the_tables_made_inside_a_block_are_temporary(spark):
+    before = materialize(spark.range(1, numPartitions=1), "test")
+    with temporary_tables(spark):
+        (inside,) = materialize(before, "test").inputFiles()
+    assert not Path(inside.removeprefix("file://")).exists()
+    assert tuples(before) == [(0,)]
+
+
 def test_a_scan_finds_every_visible_file_whatever_its_name(spark, tmp_path):
     folder = write_tree(tmp_path / "in box%41", TREE)
     visible = {path: content for path, content in TREE.items() if path != ".hidden.pdf"}

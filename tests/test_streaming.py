@@ -1,18 +1,22 @@
 """Streams lose and repeat nothing, however they are cut, stopped and restarted."""
 
+import os
 import time
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from scanloom.operators.files import FileFilter
 from scanloom.session import STREAM_SETTINGS
 from scanloom.sinks.table import Table
-from scanloom.sources.streams import land_new_files, stream_files, stream_table
+from scanloom.sources.streams import WatchedFolder, land_new_files, stream_table
 from scanloom.sources.tables import DELIVERIES, SCHEMAS
-from scanloom.streaming import intake, monitoring
-from tests.builders import delivery, frame, pdf, write_table, write_tree
-from tests.support import at, tuples
+from scanloom.streaming import intake, monitoring, settling
+from scanloom.streaming.changes import ChangeLog
+from scanloom.streaming.runner import start_stream
+from tests.builders import delivery, pdf, write_table, write_tree
+from tests.support import at, final_plan, tuples
 
 
 @pytest.fixture(autouse=True)
@@ -46,11 +50,50 @@ def event(event_id: int, route: str, happened: str, logged: str | None = None, r
     return {"event_id": event_id, "call_id": event_id, "stage": "ocr", "route": route, "record_id": record, **times}
 
 
+def watch(spark, folder: str, tmp_path, **options):
+    watched = WatchedFolder(spark, folder, str(tmp_path / "out/polls"), **options)
+    return watched.run(lambda deliveries: intake.stream_file_intake(deliveries, str(tmp_path / "out")))
+
+
+def test_watching_takes_odd_and_overwritten_files_once_and_waits_for_young_ones(spark, tmp_path):
+    def taken(**options) -> list[tuple]:
+        watch(spark, folder, tmp_path, **options)
+        return tuples(spark.read.parquet(str(tmp_path / "out/files")), "path", "content")
+
+    first = {"_b.pdf": b"b", "_box/c.pdf": b"c", "a.pdf": b"one", "empty": b""}
+    folder = write_tree(tmp_path / "in", first | {".hidden": b"h"})
+    assert taken() == list(first.items())
+    write_tree(tmp_path / "in", {"a.pdf": b"two", "young": b"y"})
+    os.utime(tmp_path / "in/a.pdf", (1000, 1000))
+    assert taken(rules=FileFilter(min_age=timedelta(hours=1))) == sorted([*first.items(), ("a.pdf", b"two")])
+    an_hour_on = FileFilter(min_age=timedelta(hours=1), as_of=datetime.now(UTC) + timedelta(hours=1))
+    assert taken(rules=an_hour_on) == sorted([*first.items(), ("a.pdf", b"two"), ("young", b"y")])
+
+
+def test_a_file_that_changes_between_listing_and_reading_is_taken_as_its_new_version(spark, tmp_path):
+    folder = write_tree(tmp_path / "in", {"a.pdf": b"half"})
+    assert WatchedFolder(spark, folder, str(tmp_path / "out/polls")).poll() == 1
+    watch(spark, write_tree(tmp_path / "in", {"a.pdf": b"the whole"}), tmp_path)
+    assert tuples(Table(spark, str(tmp_path / "out/files")).read(), "length", "content") == [(9, b"the whole")]
+
+
+def test_an_empty_folder_is_polled_until_a_file_comes(spark, tmp_path):
+    def stop_at_the_first_file(batch, _label):
+        raise InterruptedError(f"took {batch.first().path}")
+
+    def start(deliveries):
+        write_tree(tmp_path / "in", {"later.pdf": b""})
+        return start_stream(deliveries, str(tmp_path / "out"), stop_at_the_first_file, keep_running=True)
+
+    (tmp_path / "in").mkdir()
+    with pytest.raises(StreamingQueryException, match="took later.pdf"):
+        WatchedFolder(spark, str(tmp_path / "in"), str(tmp_path / "polls")).run(start, every=timedelta(seconds=1))
+
+
 def test_a_watched_folder_is_taken_once_in_bounded_polls(spark, tmp_path):
     def drain(**limit) -> list[int]:
-        query = intake.stream_file_intake(stream_files(spark, folder, **limit), str(tmp_path / "out"))
-        query.awaitTermination()
-        return [progress.numInputRows for progress in query.recentProgress]
+        query, files = watch(spark, folder, tmp_path, **limit), Table(spark, str(tmp_path / "out/files"))
+        return sorted((files.read_commit(f"batch{batch.batchId}").count() for batch in query.recentProgress))[::-1]
 
     early, late = (
         {f"desk/{index} é%20+.pdf": b"%04d" % index for index in numbers} for numbers in (range(25), range(25, 30))
@@ -76,8 +119,8 @@ def test_polling_lands_odd_and_overwritten_files(spark, tmp_path):
 
 @pytest.mark.parametrize("pace", [True, timedelta(seconds=0.5)])
 def test_a_stream_can_keep_running(spark, tmp_path, pace):
-    folder = write_tree(tmp_path / "in", {"a.pdf": pdf()})
-    query = intake.stream_file_intake(stream_files(spark, folder), str(tmp_path / "out"), keep_running=pace)
+    write_table(tmp_path / "in/part.parquet", "inbox_arrivals", [delivery(1, "a.pdf", pdf())])
+    query = intake.stream_file_intake(stream_table(spark, tmp_path / "in", DELIVERIES), str(tmp_path / "out"), pace)
     query.processAllAvailable()
     assert query.isActive
     query.stop()
@@ -113,21 +156,20 @@ def test_an_older_version_never_replaces_a_newer_one(spark, tmp_path):
     ]
 
 
-@pytest.mark.parametrize("max_disorder", [None, timedelta(days=30)])
-def test_late_and_repeated_events_count_once_in_their_own_hour(spark, tmp_path, max_disorder):
-    feed = Feed(spark, tmp_path, "route_events", monitoring.stream_route_counts, max_disorder=max_disorder)
+def test_late_repeated_and_disordered_events_count_once_in_their_own_hour(spark, tmp_path):
+    feed = Feed(spark, tmp_path, "route_events", monitoring.stream_route_counts)
     feed(event(1, "ocr", "01 10:00"), event(2, "ocr", "20 10:00"))
-    feed(event(1, "ocr", "01 10:00"), event(3, "ocr", "01 10:59", logged="21 00:00"))
+    feed(event(1, "ocr", "01 10:00"), event(3, "ocr", "01 10:59", logged="21 00:00"), event(4, "ocr", "01 10:30"))
     counts = monitoring.counts_table(spark, feed.output).read().orderBy("hour_start")
-    assert [(row.records, row.late_records) for row in counts.collect()] == [(2, 1), (1, 0)]
+    assert [(row.records, row.late_records) for row in counts.collect()] == [(3, 1), (1, 0)]
 
 
-@pytest.mark.parametrize("max_commits", [1, 50])
-def test_a_complete_document_waits_again_when_it_turns_out_longer(spark, tmp_path, max_commits):
+@pytest.mark.parametrize("max_small_files", [2, 50])
+def test_a_complete_document_waits_again_when_it_turns_out_longer(spark, tmp_path, max_small_files):
     def page(number: int, count: int, day: int) -> dict:
         return {"document_id": 1, "page_no": number, "page_count": count, "finished_at": at(f"2024-03-0{day}")}
 
-    feed = Feed(spark, tmp_path, "page_texts", monitoring.stream_document_completion, max_commits=max_commits)
+    feed = Feed(spark, tmp_path, "page_texts", monitoring.stream_document_completion, max_small_files=max_small_files)
     for arriving, expected in (
         (page(1, 1, 5), (1, "complete", at("2024-03-05"))),
         (page(1, 2, 2), (1, "waiting", None)),
@@ -144,22 +186,66 @@ def test_waits_pair_across_restarts_and_old_rows_are_forgotten(spark, tmp_path):
     untimely = event(9, "failure", "01 00:00", logged="03 23:00")
     feed(made, made, untimely, event(4, "original", "03 23:00", record=2))
     feed(untimely, event(2, "failure", "03 00:00", logged="04 00:00"), event(3, "files", "03 23:05", record=2))
-    last = feed(event(5, "ocr", "25 00:00", record=3)).lastProgress
+    feed(event(5, "files", "25 00:00", record=3))
+    feed(event(6, "original", "02 00:01"))
     waits = tuples(feed.read("waits"), "made_event_id", "attempt_event_id", "delay_ms")
     assert waits == [(1, 2, 86_400_000), (3, 4, -300_000)]
-    assert tuples(feed.read("set_aside"), "event_id") == [(9,)]
-    assert sum(operator.numRowsTotal for operator in last.stateOperators) <= 2
+    assert tuples(feed.read("set_aside"), "event_id", "reason") == [(6, "out_of_order"), (9, "clock_gap")]
+    assert tuples(feed.read("pending"), "event_id") == [(5,)]
 
 
 def test_each_pair_of_a_busy_record_meets_once(spark, tmp_path):
     made = [event(number, "files", "02 00:00") for number in range(5)]
     tried = [event(number, "failure", "02 01:00") for number in range(5, 105)]
     quiet = [event(200, "files", "02 00:30", record=2), event(201, "original", "02 01:00", record=2)]
-    busy = monitoring.find_busy_records(frame(spark, "route_events", made + tried + quiet))
-    assert busy == [made[0]["record_id"]]
-
-    feed = Feed(spark, tmp_path, "route_events", monitoring.stream_queue_waits, busy_records=busy)
+    feed = Feed(spark, tmp_path, "route_events", monitoring.stream_queue_waits)
     feed(*made, *tried[:50])
     feed(*tried[50:], *quiet)
     expected = [(first["event_id"], second["event_id"]) for first in made for second in tried] + [(200, 201)]
     assert sorted(tuples(feed.read("waits"), "made_event_id", "attempt_event_id")) == expected
+
+
+def test_a_busy_record_is_split_without_being_announced(spark, settings):
+    log = spark.range(200_000, numPartitions=8).selectExpr(
+        "id AS event_id",
+        "if(id % 2 = 0, 0, id) AS record_id",
+        "'ocr' AS stage",
+        "if(id < 3, 'files', 'failure') AS route",
+        "timestamp_micros(id) AS event_time",
+    )
+    small_limits = {
+        "spark.sql.shuffle.partitions": "16",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+    }
+    with settings(small_limits):
+        assert "skew=true" in final_plan(monitoring.wait_pairs(log, log))
+
+
+def test_small_batches_never_rewrite_a_large_one(spark, tmp_path):
+    log = ChangeLog(spark, str(tmp_path), "key", lambda changes: changes.distinct(), max_small_files=3)
+    log.append(spark.range(100_000).selectExpr("id AS key"), "large")
+    large = set(log.table.read().inputFiles())
+    for batch in range(5):
+        log.append(spark.range(1).selectExpr("-1L AS key"), f"small{batch}")
+    files = set(log.table.read().inputFiles())
+    assert large < files and len(files - large) == 1
+    assert log.read().count() == 100_001
+
+
+def test_deliveries_settle_alike_wherever_batches_end(spark, tmp_path):
+    def seen(arrival_id: int, path: str, modified: str, seen_at: str) -> dict:
+        delivered = delivery(arrival_id, path, b"%d" % arrival_id, f"2024-03-{modified}")
+        return delivered | {"seen_at": at(f"2024-03-{seen_at}")}
+
+    feed = Feed(spark, tmp_path, "inbox_arrivals", settling.stream_settled_files, min_age=timedelta(days=1))
+    border = seen(5, "tie", "01 00:00", "05 00:00")
+    feed(seen(1, "a", "04 12:00", "04 12:00"), seen(2, "b", "04 12:00", "04 13:00"), border)
+    feed(border, seen(4, "tie", "05 00:00", "05 00:00"), seen(6, "a", "05 11:00", "05 11:59"))
+    feed(seen(7, "b", "05 11:01", "05 12:00"), seen(8, ".hidden", "01 00:00", "06 11:00"))
+    assert dict(tuples(settling.settlement(spark, feed.output), "arrival_id", "status")) == {
+        **{1: "overwritten", 4: "overwritten", 7: "waiting"},
+        **dict.fromkeys((2, 5, 6), "taken"),
+    }
+    assert tuples(feed.read("files"), "content") == [(b"2",), (b"5",), (b"6",)]

@@ -1,15 +1,17 @@
 """The backends for real tools, against scripts that are made up for the tests and only mimic their command lines."""
 
 import os
+import subprocess
 import sys
+from unittest import mock
 
 import pytest
+from pyspark.errors import PythonException
 
 from scanloom.backends import tools
-from scanloom.queries import images, pages
-from scanloom.queries.site import best_backends
-from tests.builders import tiff
-from tests.support import tuples
+from scanloom.plans.ocr_runs import OcrJob
+from scanloom.sinks.table import Table
+from tests.builders import frame, image_row, tiff
 
 FAKES = {
     "qpdf": """
@@ -22,7 +24,11 @@ else:
     sys.stdout.buffer.write(source.split(b"|")[int(arguments[-3]) - 1] if "--pages" in arguments else source.upper())
 """,
     "gs": 'open(arguments[-2], "wb").write(arguments[-4].encode() + open(arguments[-1], "rb").read())',
-    "tesseract": 'print(len(sys.stdin.buffer.read()), *arguments[2:], end="\\f")',
+    "tesseract": """
+if "fra" in arguments:
+    sys.exit("no such pack")
+print(len(sys.stdin.buffer.read()), *arguments[2:], end="\\f")
+""",
 }
 
 
@@ -57,12 +63,18 @@ def test_a_missing_tool_fails_at_the_start(tmp_path, monkeypatch):
             start()
 
 
-def test_queries_for_real_tools_account_for_every_input_and_name_their_backends(spark, odd_dir):
-    assert (best_backends(spark, ("sh",))[0], best_backends(spark, ("no-such-tool",))[0]) == ("tools", "stand-ins")
-    scans, rendered = images.recognize_real_scans(spark, odd_dir), pages.render_real_pdfs(spark, odd_dir)
-    assert scans.select("source_id").distinct().count() == scans.count() == 130
-    assert rendered.where("(route = 'files') <> (width > 0 AND error_code IS NULL)").isEmpty()
-    for result, programs in ((scans, tools.OCR_TOOLS), (rendered, tools.PDF_TOOLS)):
-        assert tuples(result.select("backends").distinct()) == [
-            ("tools" if tools.installed(*programs) else "stand-ins",)
-        ]
+def test_an_engine_that_cannot_load_its_pack_fails_the_job(spark, languages, fake_tools, tmp_path):
+    def recognizer(*settings):
+        with mock.patch.dict(os.environ, PATH=str(tmp_path)):
+            return tools.recognizer(*settings)
+
+    images = frame(spark, "page_images", [image_row("a", "a_fra_00001.tif", tiff("x"))])
+    with pytest.raises(PythonException, match="no such pack"):
+        OcrJob(recognizer, languages).resume(images, str(tmp_path / "out"))
+    assert not Table(spark, str(tmp_path / "out")).exists()
+
+
+def test_a_call_is_cut_short_only_on_request(fake_tools):
+    assert tools.TOOLS.splitter()(b"one") == [b"one"]
+    with pytest.raises(subprocess.TimeoutExpired):
+        tools.tool_backends(timeout=1e-4).splitter()(b"one")
