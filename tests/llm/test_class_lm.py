@@ -69,7 +69,8 @@ def test_counts_and_the_base_score_are_exact_however_the_vocabulary_travels(spar
 
 def test_the_model_learns_the_order_of_kinds_of_words(spark):
     chance = random.Random(2)
-    docs = [(row, sentence(chance)) for row in range(300)] + [(-1, sentence(chance)), (-2, sentence(chance, KINDS[::-1]))]
+    docs = [(row, sentence(chance)) for row in range(300)]
+    docs += [(-1, sentence(chance)), (-2, sentence(chance, KINDS[::-1]))]
     scored = score_documents(documents(spark, docs), F.col("doc_id") < 0, ModelSettings(classes=8, core_words=24))
     (_, fluent), (_, backwards) = tuples(scored.where("held_out"), "doc_id", "perplexity")
     # With the three kinds found, each word is one of twelve, and only where the text ends is open.

@@ -33,7 +33,8 @@ def test_items_are_found_at_every_offset_and_mere_vocabulary_is_not(spark, shard
     docs, expected = [], []
     for offset in range(130):
         number, question, answer = items[offset % 20]
-        docs.append((offset, f"{prose(200, offset)} {question.upper()}?\n{answer.replace(' ', ', ')}. {prose(201, 50)}"))
+        restyled = f"{question.upper()}?\n{answer.replace(' ', ', ')}."
+        docs.append((offset, f"{prose(200, offset)} {restyled} {prose(201, 50)}"))
         expected.append((offset, True, [number], [1.0], [1.0]))
     _, question, answer = items[5]
     docs += [(200, question), (201, " ".join(reversed(f"{question} {answer}".split()))), (202, question[:30])]
