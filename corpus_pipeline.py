@@ -4,6 +4,8 @@ Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of the co
 stage before it kept. All but the last return the documents that stay, with their columns unchanged.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from scanloom.llm.decontamination import drop_contaminated, split_items
@@ -12,7 +14,9 @@ from scanloom.llm.frames import keep_documents
 from scanloom.llm.jaccard_join import jaccard_join
 from scanloom.llm.language_id import keep_known_languages, train_profiles
 from scanloom.llm.queries import packing_manifest, read_corpus_table
-from scanloom.scratch import materialize
+from scanloom.scratch import scratch_path, temporary_tables
+from scanloom.session import build_session
+from scanloom.sinks.table import Table
 from scanloom.sources.tables import spread
 
 
@@ -65,5 +69,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the `STAGES` to the table `documents`. Each result is written as Parquet and read by the next stage."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        path = scratch_path(spark, name)
+        with temporary_tables(spark):
+            stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description="From raw documents to packed training sequences.")
+    parser.add_argument("data_dir", help="folder of the corpus tables")
+    parser.add_argument("output", help="folder to write the seat of every piece to")
+    args, session = parser.parse_args(), build_session()
+    Table(session, args.output).replace(run(session, args.data_dir))
