@@ -14,6 +14,7 @@ from scanloom.operators.records import file_records
 from scanloom.operators.sequences import blocks_by_rank, with_preceding
 from scanloom.sinks.table import Table
 from scanloom.streaming.changes import DAY_MICROS, DailyTable, day_of, days_of
+from scanloom.streaming.copies import drop_copies
 from scanloom.streaming.runner import KeepRunning, start_stream
 
 OVERWRITTEN, TAKEN, WAITING = "overwritten", "taken", "waiting"
@@ -49,14 +50,13 @@ def stream_settled_files(
     of_age = F.timestamp_micros(F.unix_micros("modification_time") + min_age // timedelta(microseconds=1))
 
     def write(batch: DataFrame, label: str) -> bool:
-        # Hidden files are not taken, but they do move the clock.
-        now = batch.agg(F.max(F.unix_micros("seen_at"))).first()[0]
+        was_read = held.table.append(batch, label)
+        arrived = held.table.read_commit(label)
+        now = arrived.agg(F.max(F.unix_micros("seen_at"))).first()[0]
         clock = F.timestamp_micros(F.lit(now).cast("bigint"))
-        visible = batch.where(is_visible("path")).withColumn("day", day_of("due_at"))
-        held.append_unseen(visible, "arrival_id", days_of(visible), label)
 
         if not still_open.has(label):
-            rows = held.table.read_commit(label).select(*_FACTS, F.lit(WAITING).alias("status"))
+            rows = arrived.where(is_visible("path")).select(*_FACTS, F.lit(WAITING).alias("status"))
             if still_open.exists():
                 # One that was seen at the very end of a batch may yet turn out to follow another of the same instant.
                 unsure = (F.col("status") == WAITING) | F.coalesce(F.col("seen_at") == F.col("clock"), F.lit(True))
@@ -65,14 +65,17 @@ def stream_settled_files(
 
         decided = still_open.read().where("decided")
         overwritten.append(decided.where(F.col("status") == OVERWRITTEN).select(*_FACTS), label)
-        due = decided.where(F.col("status") == TAKEN).select("arrival_id", day_of("due_at").alias("day"))
-        taken = file_records(held.read(days_of(due)).join(due, "arrival_id", "semi").drop("day"))
+        due = decided.where(F.col("status") == TAKEN).select("arrival_id", "path", day_of("due_at").alias("day"))
+        taken = file_records(held.read(days_of(due)).join(due, ["arrival_id", "path"], "semi").drop("day"))
         files.append(taken.withColumn("content_sha256", F.sha2("content", 256)), label)
         if now is not None:
             held.retire_before(now // DAY_MICROS)
-        return True
+        return was_read
 
-    return start_stream(deliveries.withColumn("due_at", F.greatest("seen_at", of_age)), output, write, keep_running)
+    # Hidden files are not taken, but they do move the clock.
+    own = {"due_at": F.greatest("seen_at", of_age), "content": F.when(is_visible("path"), F.col("content"))}
+    once = drop_copies(deliveries.withColumns(own), ["arrival_id", "path"])
+    return start_stream(once.withColumn("day", day_of("due_at")), output, write, keep_running)
 
 
 def settlement(spark: SparkSession, output: str) -> DataFrame:

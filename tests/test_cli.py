@@ -97,7 +97,7 @@ def test_texts_are_exported_and_monitored(run, tmp_path):
     write_table(tmp_path / "archive/part.parquet", "page_texts", [page | {"finished_at": at("2024-03-05")}])
     main(["export-texts", str(tmp_path / "archive"), str(tmp_path / "files")])
     assert (tmp_path / "files/2024-03-05/7_a.txt").read_bytes() == "é".encode()
-    status = run("monitor", "completion", tmp_path / "archive", "OUT", table="status")
+    status = run("monitor", "completion", tmp_path / "archive", "OUT", table="status_changes")
     assert tuples(status, "document_id", "status") == [(1, "complete")]
 
 

@@ -142,7 +142,8 @@ def test_every_one_of_thousands_of_sources_gets_its_effect(spark):
 
 
 def test_even_one_letter_of_an_unknown_script_is_reported(spark, large_dir):
-    texts = spark.createDataFrame([(1, "ᚠᚢᚦ " * 19), (2, "ᚠ"), (3, "12"), (4, None)], "text_id bigint, text string")
+    pages = [(1, "ᚠᚢᚦ " * 19), (2, "ᚠ"), (3, "12"), (4, None)]
+    texts = spark.createDataFrame(pages, "text_id bigint, text string")
     misfits = misfit_texts(texts, installed_profiles(spark, large_dir))
     assert tuples(misfits, "text_id", "letters", "fit") == [(1, 57, 0.0), (2, 1, 0.0)]
 
