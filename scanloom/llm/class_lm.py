@@ -91,8 +91,7 @@ def _encode(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
             listed = as_lists(hashes[words.codes[rare]], borders_of(run_sums(rare, words.borders)))
             yield batch.drop_columns("text").append_column("tokens", ended).append_column("rare_words", listed)
 
-    encoded = texts.mapInArrow(encode, ENCODED_SCHEMA)
-    return materialize(encoded.withColumn("row", F.monotonically_increasing_id()), "tokens")
+    return materialize(texts.mapInArrow(encode, ENCODED_SCHEMA), "tokens", number="row")
 
 
 def _grams(symbols: np.ndarray, base: int, order: int) -> np.ndarray:

@@ -158,19 +158,20 @@ def _shards(benchmark: DataFrame, settings: LeakSettings) -> Iterator[_Shard]:
     hashed = distinct.mapInArrow(_hash_words, "item_id bigint, question array<bigint>, answer array<bigint>")
     words = F.concat("question", "answer")
     items = hashed.where(F.size(words) > 0).select(
-        F.xxhash64(F.monotonically_increasing_id()).alias("item"),
         "item_id",
         words.alias("words"),
         F.size("question").alias("question_words"),
         F.ceil(F.size(words) / settings.entry_words).alias("entries"),
     )
-    items, totals = store_measured(items, "items", entries=F.sum("entries"), words=F.sum(F.size("words")))
+    sums = {"entries": F.sum("entries"), "words": F.sum(F.size("words"))}
+    items, totals = store_measured(items, "items", number="item", **sums)
     if not totals["words"]:
         return
     postings = materialize(_postings(items, totals["entries"], totals["words"], settings), "postings")
     shards = -(-totals["words"] // settings.shard_words)
+    home = F.pmod(F.xxhash64("item"), F.lit(shards))
     for shard in range(shards):
-        parts = [table.where(F.pmod("item", F.lit(shards)) == shard).toArrow() for table in (items, postings)]
+        parts = [table.where(home == shard).toArrow() for table in (items, postings)]
         if parts[0].num_rows:
             yield _Shard(*parts, settings)
 

@@ -46,8 +46,8 @@ def in_fold(folds: int, fold: int) -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == fold, F.lit(False))
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute the rows once, as a table in the cluster's shared folder.
+def _ready_to_write(rows: DataFrame, number: str | None) -> DataFrame:
+    """The rows as the writing tasks hold them. Whatever is added from here on counts once, even if tasks are retried.
 
     Adaptive execution merges small partitions before they are written. Where a session has that switched off, rows that
     come from few bytes are gathered here, after their last keyed step, rather than written as hundreds of tiny files.
@@ -58,7 +58,12 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
         files = sum(int(inputs.apply(at).stats().sizeInBytes()) for at in range(inputs.size())) // FILE_BYTES + 1
         if 8 * files < int(settings.get("spark.sql.shuffle.partitions")):
             rows = rows.repartition(files)
-    return scratch.materialize(rows, purpose)
+    return rows.withColumn(number, F.monotonically_increasing_id()) if number else rows
+
+
+def materialize(rows: DataFrame, purpose: str, number: str | None = None) -> DataFrame:
+    """Compute the rows once, as a table in the cluster's shared folder. `number` names a column of unique integers."""
+    return scratch.materialize(_ready_to_write(rows, number), purpose)
 
 
 @dataclass(frozen=True)
@@ -90,10 +95,12 @@ def _row_bytes(schema: T.StructType) -> Column:
     return size
 
 
-def store_measured(rows: DataFrame, purpose: str, /, **totals: Column) -> tuple[DataFrame, dict[str, int]]:
-    """Write the rows once and take aggregates of them on the way. An aggregate of no rows is 0."""
-    seen = Observation()
-    stored = materialize(rows.observe(seen, *(total.alias(name) for name, total in totals.items())), purpose)
+def store_measured(
+    rows: DataFrame, purpose: str, /, number: str | None = None, **totals: Column
+) -> tuple[DataFrame, dict[str, int]]:
+    """`materialize` the rows, and take aggregates of them on the way. An aggregate of no rows is 0."""
+    seen, named = Observation(), [total.alias(name) for name, total in totals.items()]
+    stored = scratch.materialize(_ready_to_write(rows, number).observe(seen, *named), purpose)
     return stored, {name: seen.get.get(name) or 0 for name in totals}
 
 

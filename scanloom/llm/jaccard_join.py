@@ -178,9 +178,7 @@ def jaccard_join(
     texts, exact = texts_of(docs), Fraction(threshold).limit_denominator(10**6)
     signatures = texts.withColumn("text_key", text_key()).mapInArrow(partial(_signatures, n, exact), SIGNATURE_SCHEMA)
     key_bytes = F.aggregate("layouts", F.lit(0).cast("bigint"), lambda size, one: size + F.octet_length(one["keys"]))
-    signatures, totals = store_measured(
-        signatures.withColumn("node", F.monotonically_increasing_id()), "signatures", key_bytes=F.sum(key_bytes)
-    )
+    signatures, totals = store_measured(signatures, "signatures", number="node", key_bytes=F.sum(key_bytes))
     rows = _collapse_equal_sets(signatures)
     nodes = rows.where(F.col("node") == F.col("first.node"))
 

@@ -106,8 +106,7 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     """
     row, salt, before, seat = (unused_name(pieces, name) for name in ("row", "salt", "before", "seat"))
     misfit = ~F.coalesce(F.col("length").between(1, capacity), F.lit(False))
-    numbered = pieces.withColumn(row, F.monotonically_increasing_id())
-    stored, totals = store_measured(numbered, "pieces", pieces=F.count("*"), misfits=F.count_if(misfit))
+    stored, totals = store_measured(pieces, "pieces", number=row, pieces=F.count("*"), misfits=F.count_if(misfit))
     if totals["misfits"]:
         raise ValueError(f"{totals['misfits']} pieces have no length from 1 to {capacity}")
 

@@ -127,8 +127,8 @@ def _templates(urls: DataFrame, settings: TreeSettings) -> DataFrame:
     leaves = urls.groupBy("host", "shape").agg(
         F.count("*").alias("pages"), F.count("label").alias("labelled"), F.count_if("label").alias("blocked")
     )
-    leaves = leaves.withColumns({"leaf": F.monotonically_increasing_id(), "template": F.col("shape")})
-    leaves = _generalise(materialize(leaves, "url-leaves"), settings)
+    leaves = materialize(leaves.withColumn("template", F.col("shape")), "url-leaves", number="leaf")
+    leaves = _generalise(leaves, settings)
 
     leaves = materialize(_with_totals(leaves, ["host"], prior=F.sum("blocked") / (F.sum("pages") + 1)), "url-leaves")
     leaves = _with_totals(leaves, ["host", "template"], labels=F.sum("labelled"), blocks=F.sum("blocked"))
