@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # A task's working arrays are a small multiple of the text that it handles at once.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 2_500_000
 
 
 def borders_of(sizes: np.ndarray) -> np.ndarray:
@@ -79,6 +79,8 @@ def small_batches(
     for batch in batches:
         sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
         yield from (batch[rows] for rows in portions(sizes, limit))
+    # A worker lives on after its task, and would otherwise keep all that Arrow has ever needed at once.
+    pa.default_memory_pool().release_unused()
 
 
 def as_lists(values: np.ndarray | pa.Array, borders: np.ndarray) -> pa.ListArray:

@@ -34,13 +34,28 @@ SEQUENCE_TOKENS = 2048
 END_ID = 0
 SHARDS = 24
 
+# Spark's defaults suit narrow rows. With documents, their buffers alone take hundreds of megabytes in each executor.
+BATCH_SETTINGS = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
+}
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def for_text_work(docs: DataFrame) -> DataFrame:
+    """Spread a small table over the cores, and give its session those `BATCH_SETTINGS` that nobody has chosen."""
+    settings = docs.sparkSession.conf
+    for key, value in BATCH_SETTINGS.items():
+        if settings.get(key, None) is None:
+            settings.set(key, value)
+    return spread(docs)
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_corpus_table(spark, data_dir, "documents"))
+    return for_text_work(read_corpus_table(spark, data_dir, "documents"))
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
