@@ -13,11 +13,10 @@ from scanloom.llm.exact_dedup import find_exact_copies
 from scanloom.llm.frames import keep_documents
 from scanloom.llm.jaccard_join import jaccard_join
 from scanloom.llm.language_id import keep_known_languages, train_profiles
-from scanloom.llm.queries import packing_manifest, read_corpus_table
+from scanloom.llm.queries import for_text_work, packing_manifest, read_corpus_table
 from scanloom.scratch import scratch_path, temporary_tables
 from scanloom.session import build_session
 from scanloom.sinks.table import Table
-from scanloom.sources.tables import spread
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -26,7 +25,7 @@ def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     Null, empty and letterless texts go. A null or wrong `lang` is no reason to go, nor is a null id or a repeated row.
     If no document has a `lang`, all that have a letter stay.
     """
-    docs = spread(docs)
+    docs = for_text_work(docs)
     return keep_known_languages(docs, train_profiles(docs))
 
 
@@ -43,17 +42,17 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     Repeated rows are linked. Texts without words link with nothing, and stay.
     """
-    return keep_documents(docs, jaccard_join(spread(docs), n=5, threshold=0.8, count_links=False))
+    return keep_documents(docs, jaccard_join(for_text_work(docs), n=5, threshold=0.8, count_links=False))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop each row whose text holds an item of the table `benchmark`, whatever its id. Null and empty texts stay."""
-    return drop_contaminated(spread(docs), split_items(read_corpus_table(spark, sf_dir, "benchmark")))
+    return drop_contaminated(for_text_work(docs), split_items(read_corpus_table(spark, sf_dir, "benchmark")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Seat every piece of every row in a sequence of 2,048 tokens. A null or empty text is one end token."""
-    return packing_manifest(spread(docs))
+    return packing_manifest(for_text_work(docs))
 
 
 STAGES = [
