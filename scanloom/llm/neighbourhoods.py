@@ -89,6 +89,15 @@ def _flat_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"layout": np.repeat(batch["layout"].to_numpy(), sizes), "key": keys})
 
 
+def _packed(hashes: np.ndarray, buckets: int, **columns: np.ndarray) -> pa.RecordBatch:
+    """One row for each bucket that the hashes choose, with its share of each column as a binary cell."""
+    targets = (hashes % buckets).astype(np.min_scalar_type(buckets))
+    order = np.argsort(targets, kind="stable")
+    starts = run_starts(targets[order])
+    cells = {name: as_blobs(values[order], np.append(starts, len(order))) for name, values in columns.items()}
+    return pa.record_batch({"bucket": targets[order[starts]].astype(np.int64)} | cells)
+
+
 def _deal_keys(buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pack 32 bits of each key into one row per bucket, which the other bits choose.
 
@@ -101,24 +110,22 @@ def _deal_keys(buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
         marks = scramble(layouts.view(np.uint64)) << 32 | KNOWN_SHARED
         keys = np.append(np.where(places_in(frequent, keys) < 0, keys, marks), frequent)
         layouts = np.append(layouts, np.full(len(frequent), NO_LAYOUT))
-        targets = ((keys >> 32) % buckets).astype(np.min_scalar_type(buckets))
-        order = np.argsort(targets, kind="stable")
-        starts = run_starts(targets[order])
-        borders = np.append(starts, len(order))
-        yield pa.record_batch(
-            {
-                "bucket": targets[order[starts]].astype(np.int64),
-                "keys": as_blobs(keys[order].astype(np.uint32), borders),
-                "layouts": as_blobs(layouts[order], borders),
-            }
-        )
-
-
-def _count_shared(bucket: pa.Table) -> pa.Table:
+        yield _packed(keys >> 32, buckets, keys=keys.astype(np.uint32), layouts=layouts)
+
+
+def _count_shared(buckets: int, bucket: pa.Table) -> pa.Table:
+    """Count each layout's keys in a bucket that another has too, and pack the counts by layout."""
     (keys, _), (layouts, _) = from_blobs(bucket["keys"], np.uint32), from_blobs(bucket["layouts"], np.int64)
     distinct, counts = tally(keys)
     shared = (keys == KNOWN_SHARED) | (places_in(distinct[counts > 1], keys) >= 0)
-    return pa.table(tally(layouts[shared & (layouts != NO_LAYOUT)]), ["layout", "shared"])
+    layouts, counts = tally(layouts[shared & (layouts != NO_LAYOUT)])
+    return pa.table(_packed(scramble(layouts.view(np.uint64)), buckets, layouts=layouts, counts=counts))
+
+
+def _with_quorum(bucket: pa.Table) -> pa.Table:
+    layouts, places = np.unique(from_blobs(bucket["layouts"], np.int64)[0], return_inverse=True)
+    shared = np.bincount(places, from_blobs(bucket["counts"], np.int64)[0])
+    return pa.table({"layout": layouts[shared >= _quorum(layouts % (1 << CLASS_BITS))]})
 
 
 def find_neighbourhoods(sets: DataFrame, key_count: int, wanted: DataFrame) -> DataFrame:
@@ -130,17 +137,20 @@ def find_neighbourhoods(sets: DataFrame, key_count: int, wanted: DataFrame) -> D
     """
     layout = (F.shiftleft("node", CLASS_BITS) + F.col("size_class")).alias("layout")
     layouts = sets.select("node", F.inline("layouts")).select(layout, "keys")
-    deal = partial(_deal_keys, key_count // BUCKET_KEYS + 1)
-    buckets = layouts.mapInArrow(deal, "bucket bigint, keys binary, layouts binary").groupBy("bucket")
-    shared = buckets.applyInArrow(_count_shared, "layout bigint, shared bigint")
-    quorate = shared.groupBy("layout").agg(F.sum("shared").alias("shared")).where(F.col("shared") >= _layout_quorum())
+    buckets = key_count // BUCKET_KEYS + 1
+    by_key = layouts.mapInArrow(partial(_deal_keys, buckets), "bucket bigint, keys binary, layouts binary")
+    by_layout = by_key.groupBy("bucket").applyInArrow(
+        lambda bucket: _count_shared(buckets, bucket), "bucket bigint, layouts binary, counts binary"
+    )
+    quorate = by_layout.groupBy("bucket").applyInArrow(_with_quorum, "layout bigint")
     suspects = store(quorate.join(wanted, _layout_node() == F.col("node"), "semi").select("layout"), "suspects")
 
     keys = layouts.join(suspects.lookup, "layout", "semi").mapInArrow(_flat_keys, "layout bigint, key bigint")
     keys = materialize(keys, "suspect-keys")
     blocks = keys.groupBy("key").agg(F.count("*").alias("holders"), F.min(_layout_node()).alias("leader"))
-    blocks = store(blocks.where(F.col("holders") > 1), "shared-keys")
+    # A few thousand near copies already share too many keys to broadcast. Stored, a hot key's join can be split.
+    blocks = materialize(blocks.where(F.col("holders") > 1), "shared-keys")
     frequency = F.row_number().over(Window.partitionBy("layout").orderBy(F.desc("holders"), "key"))
-    ranked = keys.join(blocks.lookup, "key").withColumn("frequency", frequency)
+    ranked = keys.join(blocks, "key").withColumn("frequency", frequency)
     edges = ranked.where(F.col("frequency") >= _layout_quorum()).select(_layout_node().alias("node"), "leader")
     return connected_components(edges).toDF("node", "neighbourhood")

@@ -5,7 +5,7 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
-from scanloom.llm import frames
+from scanloom.llm import frames, neighbourhoods
 from scanloom.llm.arrays import scramble
 from scanloom.llm.components import connected_components, local_components
 from scanloom.llm.jaccard_join import jaccard_join
@@ -91,7 +91,8 @@ def test_components_of_a_shuffled_path_and_a_star(spark, task_edges):
     assert tuples(found) == in_order((node, min(group)) for node, group in enumerate(expected) if len(group) > 1)
 
 
-def test_links_and_groups_equal_brute_force_across_tiles(spark):
+def test_links_and_groups_equal_brute_force_across_tiles(spark, monkeypatch):
+    monkeypatch.setattr(neighbourhoods, "BUCKET_KEYS", 500)
     words = prose(70, 12).split()
     at_the_threshold = [(800, " ".join(words)), (801, " ".join(words[:-1]).upper()), (802, " ".join(words[:-2]))]
     docs = [*near_copies(12, 14), *at_the_threshold, *odd_rows()]
