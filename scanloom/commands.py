@@ -16,7 +16,7 @@ from scanloom.operators.files import FileFilter
 from scanloom.operators.language import Languages
 from scanloom.operators.options import OcrOptions
 from scanloom.operators.pages import rasterize_pages, split_frames, split_pages
-from scanloom.operators.records import file_records, route_counts
+from scanloom.operators.records import file_records, route_counts, with_calls
 from scanloom.plans.attribute_log import log_attributes
 from scanloom.plans.catalog_store import CatalogStore
 from scanloom.plans.document_archive import archive_documents
@@ -65,7 +65,7 @@ def _records(spark: SparkSession, args: Namespace) -> DataFrame:
     stored = stored_records(spark, args.input)
     if stored is not None and _rules(args) != FileFilter():
         raise ValueError("The records of an earlier step are already chosen; give the rules to the first step")
-    return file_records(_files(spark, args)) if stored is None else stored
+    return with_calls(file_records(_files(spark, args)) if stored is None else stored)
 
 
 def _table(spark: SparkSession, args: Namespace, like: str) -> DataFrame:
@@ -160,6 +160,7 @@ def ocr(spark: SparkSession, args: Namespace) -> None:
         images = file_records(scan_files(spark, args.input))
     elif (images := stored_records(spark, args.input)) is None:
         images = spread(_table(spark, args, "page_images"))
+    images = with_calls(images)
     if args.every_frame:
         images = split_frames(images, keep_original=False).repartition("file_id")
     run = {"once": job.run, "resume": job.resume, "twice": job.run_twice, "retry": job.attempt}[args.how]

@@ -21,7 +21,7 @@ DETAILS = ("language", "language_origin", *ENGINE_SETTINGS)
 
 def _set_aside(records: DataFrame) -> dict[str, str]:
     """Names under which the caller's own columns are safe from the working columns of this step."""
-    return {name: f"_own_{name}" for name in records.columns if name not in RECORD_COLUMNS}
+    return {name: f"_own_{name}" for name in records.columns if name not in (*RECORD_COLUMNS, "calls")}
 
 
 def _recognize(recognizer: Recognizer, wanted: Column, language: str) -> Column:
@@ -48,6 +48,7 @@ def _text_records(records: DataFrame, called: DataFrame, details: Sequence[str],
     """Route the outcome in `_call`. Only text records get the `details`; an input leaves as it came."""
     rows = called.select(
         *RECORD_COLUMNS,
+        *{"calls"}.intersection(records.columns),
         *(F.col(aside).alias(name) for name, aside in _set_aside(records).items()),
         F.struct(F.col("_call.value").alias("text"), *details).alias("_result"),
         F.coalesce("_refused", failure(STAGE, "unreadable", F.col("_call.message"))).alias("_failed"),

@@ -26,11 +26,11 @@ RECORD_COLUMNS = {
     "stage": "string",
     "route": "string",
     "error": "struct<stage:string,code:string,message:string>",
-    "calls": (
-        "array<struct<stage:string,file_id:string,filename:string,size_bytes:bigint,"
-        "ended_at:timestamp,duration_ms:bigint,worker:string>>"
-    ),
 }
+CALLS_TYPE = (
+    "array<struct<stage:string,file_id:string,filename:string,size_bytes:bigint,"
+    "ended_at:timestamp,duration_ms:bigint,worker:string>>"
+)
 
 # While `route_outcomes` builds a child: its number from 1, and how many children its parent has.
 ORDINAL, SIBLINGS = "_ordinal", "_siblings"
@@ -75,15 +75,23 @@ def derive_lineage(stage: str, ordinal: Column) -> dict[str, Column]:
     }
 
 
-def note_call(records: DataFrame, stage: str) -> DataFrame:
-    """Add the call in `_call` to the `calls` of each record that a step takes: its input, end, duration and worker.
+def with_calls(records: DataFrame) -> DataFrame:
+    """Have the later steps note the input, end, duration and worker of their calls in the column `calls`.
 
-    Children inherit the list, so a stored record can tell of every call that led to it.
+    Children inherit the list, so a stored record can tell of every call that led to it. Without it, a step's result
+    depends on nothing but its input.
     """
+    return records if "calls" in records.columns else records.withColumn("calls", F.lit(None).cast(CALLS_TYPE))
+
+
+def note_call(records: DataFrame, stage: str) -> DataFrame:
+    """Add the call in `_call` to the `calls` of each record that a step takes, if the records are `with_calls`."""
+    if "calls" not in records.columns:
+        return records
     size = F.octet_length("content").cast("bigint").alias("size_bytes")
     facts = ("_call.ended_at", "_call.duration_ms", "_call.worker")
     call = F.struct(F.lit(stage).alias("stage"), "file_id", "filename", size, *facts)
-    earlier = F.coalesce("calls", F.array().cast(RECORD_COLUMNS["calls"]))
+    earlier = F.coalesce("calls", F.array().cast(CALLS_TYPE))
     return _update(records, in_flight(), {"calls": F.array_append(earlier, call)})
 
 

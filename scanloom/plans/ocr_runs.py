@@ -12,7 +12,7 @@ from scanloom.operators.attributes import without_attributes
 from scanloom.operators.language import Languages
 from scanloom.operators.ocr import ocr_pages, ocr_pages_twice
 from scanloom.operators.options import OPTION_KEYS, OcrOptions
-from scanloom.operators.records import FAILURE, OCR, parent
+from scanloom.operators.records import FAILURE, OCR, parent, with_calls
 from scanloom.scratch import materialize
 from scanloom.sinks.routes import routed_table, write_routes
 from scanloom.sinks.table import Table
@@ -91,6 +91,8 @@ class OcrJob:
             "attributes": without_attributes(OPTION_KEYS["page_seg_mode"], OPTION_KEYS["engine_mode"]),
             "attempts": F.col("attempts") + 1,
         }
-        again = failed.withColumns(cleared).drop("stage", "route", "error", "calls")
+        again = failed.withColumns(cleared).drop("stage", "route", "error")
+        if "calls" in again.columns:
+            again = with_calls(again.drop("calls"))
         table.append(self.recognize(again, keep_original=False))
         return table

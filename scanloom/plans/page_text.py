@@ -14,7 +14,7 @@ from scanloom.operators import ocr
 from scanloom.operators.language import Languages
 from scanloom.operators.options import OcrOptions
 from scanloom.operators.pages import SPLIT, rasterize_pages, split_pages
-from scanloom.operators.records import FILES, ORIGINAL, file_records, route_counts
+from scanloom.operators.records import FILES, ORIGINAL, file_records, route_counts, with_calls
 from scanloom.operators.versions import initial_versions, newer_versions
 from scanloom.scratch import materialize, temporary_tables
 from scanloom.sinks.routes import routed_table
@@ -63,7 +63,7 @@ class PageTextFlow:
         return self._recognize(self._split(files), files.sparkSession.sparkContext.defaultParallelism)
 
     def _split(self, files: DataFrame) -> DataFrame:
-        records = file_records(files.where(is_visible("path")))
+        records = with_calls(file_records(files.where(is_visible("path"))))
         pages = split_pages(records, self.backends.splitter, screen=self.backends.screen_pdfs)
         return pages.withColumn("content", F.when(F.col("route") != ORIGINAL, F.col("content")))
 
