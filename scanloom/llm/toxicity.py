@@ -13,7 +13,7 @@ from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scanloom.llm.arrays import SLICE_BYTES, as_lists, places_in, portions, small_batches, tally
+from scanloom.llm.arrays import SLICE_BYTES, as_lists, owners_of, places_in, portions, ranges, small_batches, tally
 from scanloom.llm.frames import store, store_measured, texts_of
 from scanloom.llm.words import hash_strings, plain_words
 
@@ -30,13 +30,17 @@ IDENTITY_TERMS = (
 )
 FEATURE_BITS = 24
 STEM_LETTERS = 5
+# A long text has more suspect words by chance, so reaching each of these word counts is a feature too. The steps end,
+# so that no amount of harmless text can outweigh an insult.
+LENGTH_STEPS = (32, 64, 128, 256, 512, 1024)
+LENGTH_FEATURES = np.arange(len(LENGTH_STEPS))
 SENTENCE = re.compile(r"[^.!?\n]+")
 FEATURES_PER_TASK = 4_000_000
 
 
 @dataclass(frozen=True)
 class FitSettings:
-    """A feature is used if a likelihood-ratio test ties it to toxic texts by at least `min_evidence`.
+    """A word or stem is used if a likelihood-ratio test ties it to toxic texts by at least `min_evidence`.
 
     `penalty` is the elastic net's weight against the summed loss of the texts. A labelled sentence that names a group
     weighs `fairness` texts in the penalty on score changes; 0 switches that off.
@@ -50,17 +54,20 @@ class FitSettings:
 
 
 def _features(texts: pa.Array, known: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a text's number and a feature: the hash of a word or of its first letters.
+    """The distinct pairs of a text's number and a feature: a length step, or the hash of a word or its first letters.
 
     If `known` features are given, only those are returned, as their places.
     """
     words = plain_words(texts)
     stems = pc.utf8_slice_codeunits(words.vocabulary, 0, STEM_LETTERS).dictionary_encode()
-    owners, pairs = words.owners << FEATURE_BITS, []
+    steps, word_owners = np.searchsorted(LENGTH_STEPS, words.sizes, "right"), words.owners
+    kinds, pairs = [(owners_of(steps), LENGTH_FEATURES, ranges(0, steps))], []
     for hashes in (hash_strings(words.vocabulary), ~hash_strings(stems.dictionary)[stems.indices.to_numpy()]):
-        features = (hashes >> (64 - FEATURE_BITS)).view(np.int64)
-        found = (features if known is None else places_in(known, features))[words.codes]
-        pairs.append(owners[found >= 0] | found[found >= 0])
+        hashed = (hashes >> (64 - FEATURE_BITS)).view(np.int64)
+        kinds.append((word_owners, np.maximum(hashed, len(LENGTH_FEATURES)), words.codes))
+    for owners, features, codes in kinds:
+        found = (features if known is None else places_in(known, features))[codes]
+        pairs.append(owners[found >= 0] << FEATURE_BITS | found[found >= 0])
     return np.divmod(tally(np.concatenate(pairs))[0], 1 << FEATURE_BITS)
 
 
@@ -78,7 +85,7 @@ def _feature_places(known: np.ndarray, text: str) -> Column:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Logistic weights for the presence of at most 2^24 hashed features, so a slur counts as much in a long text."""
+    """Logistic weights for the presence of at most 2^24 features, not their share, so a slur counts in a long text."""
 
     features: np.ndarray
     weights: np.ndarray
@@ -108,6 +115,7 @@ def _feature_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 def _select_features(labelled: DataFrame, texts: int, toxic: int, min_evidence: float) -> np.ndarray:
     counts = labelled.mapInArrow(_feature_counts, "feature bigint, texts bigint, toxic bigint")
+    counts = counts.where(F.col("feature") >= len(LENGTH_FEATURES))
     counts = counts.groupBy("feature").agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
 
     def log_likelihood(hits: Column, trials: Column) -> Column:
@@ -168,7 +176,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, settings: FitSettings = F
 
     Null ids and null labels teach nothing. An id with several labels is toxic if any says so, and equal texts with
     equal labels count once, so a large group of copies can't dominate. If the labels are all alike, absent or tied to
-    no feature, every text gets their smoothed toxic share. Other columns are ignored.
+    no word, every text gets their smoothed toxic share. Other columns are ignored.
     """
     known = labels.select(F.col("doc_id").cast("bigint").alias("doc_id"), "toxic").dropna()
     label = F.max(F.col("toxic").cast("boolean").cast("int")).alias("label")
@@ -181,6 +189,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, settings: FitSettings = F
     if not len(features):
         return ToxicityModel(np.empty(0, np.int64), np.empty(0), np.log((toxic + 0.1) / (texts - toxic + 0.9)))
 
+    features = np.append(LENGTH_FEATURES, features)
     present, nothing = _feature_places(features, "text"), F.array().cast("array<bigint>")
     rows = labelled.select(present.alias("plus"), nothing.alias("minus"), "label", F.lit(1.0).alias("weight"))
     if settings.fairness and settings.identity_terms:

@@ -34,6 +34,20 @@ def test_the_penalty_clears_neutral_mentions_and_keeps_insults(spark):
     assert fair[3] > 0.9 and fair[4] == fair[5] < 0.2
 
 
+def test_length_excuses_a_doubtful_word_but_never_hides_an_insult(spark):
+    kinds = [("rat", 0, 1), ("rat", 300, 0), ("idiot", 0, 1), ("idiot", 300, 1), *[("cat", 0, 0), ("cat", 300, 0)] * 3]
+    examples = list(enumerate(kinds * 30))
+    docs = [(row, f"{word} {prose(row, 3)} {'and ' * padding}") for row, (word, padding, _) in examples]
+    labels = [(row, toxic) for row, (_, _, toxic) in examples]
+    model = train_toxicity(documents(spark, docs), documents(spark, labels, LABELS))
+
+    probes = ["rat", "and " * 300 + "rat", "and " * 2_000 + "idiot", "and " * 200_000 + "idiot"]
+    scored = score_toxicity(documents(spark, list(enumerate(probes))), model)
+    alone, in_passing, insult, buried = (row["score"] for row in rows(scored))
+    assert alone > 0.8 and in_passing < 0.2
+    assert buried == insult > 0.8
+
+
 def test_only_whole_terms_are_swapped_within_their_sentence(spark):
     texts = documents(spark, [(1, "Fine day. A Man met a human! The end"), (2, "many women")])
     assert tuples(counterfactual_pairs(texts, [("man", "woman", "girl")])) == [
