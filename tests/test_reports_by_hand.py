@@ -7,7 +7,7 @@ import pytest
 from scanloom.operators.detection import Detector
 from scanloom.operators.language import Languages
 from scanloom.operators.profiles import train_profiles
-from scanloom.reports import languages, lineage, route_log
+from scanloom.reports import archive, languages, lineage, route_log
 from tests.builders import frame
 from tests.support import at, tuples
 
@@ -27,6 +27,85 @@ def log(spark, *events: dict):
     return frame(spark, "route_events", numbered * 2)
 
 
+def page(document: int | None, number: int | None, text: str | None = "", seconds: float = 0, **more) -> dict:
+    run = {"document_id": document, "page_no": number, "text": text, "finished_at": after(seconds), "language": "eng"}
+    return run | more
+
+
+def archived(spark, *runs: dict):
+    """Runs are numbered in the order given."""
+    return frame(spark, "page_texts", [row | {"text_id": number} for number, row in enumerate(runs)] * 2)
+
+
+def test_volumes_count_every_attempt_but_each_call_once(spark):
+    events = log(
+        spark,
+        *(event(1, "failure", 7, call_id=1), event(1, "failure", 2, call_id=2)),
+        *(event(2, "files", 3, "split", call_id=3, size_bytes=5), event(3, "files", 3, "split", call_id=3)),
+    )
+    assert tuples(route_log.route_volumes(events)) == [
+        ("ocr", "failure", 2, 2, 0, after(2), after(7)),
+        ("split", "files", 2, 1, 5, after(3), after(3)),
+    ]
+
+
+def test_hotspots_keep_the_null_source_and_break_ties_by_the_smallest_code(spark):
+    events = log(
+        spark,
+        *(event(1, "failure", code=code, source="desk") for code in ("b", "a", None, None)),
+        *(event(2, "failure"), event(2, "original", code="a"), event(3, "original"), event(4, "success")),
+        *(event(5, "ocr"), event(6, "success", stage="script", source="desk")),
+    )
+    assert tuples(route_log.failure_hotspots(events)) == [
+        ("desk", "ocr", 4, 4, 1.0, 1.6, "a"),
+        ("desk", "script", 1, 0, 0.0, None, None),
+        (None, "ocr", 4, 1, 0.25, 0.4, None),
+    ]
+
+
+def test_only_a_good_attempt_of_the_same_source_and_stage_ends_a_streak(spark):
+    week = 7 * 86_400
+    desk = [
+        *(event(1, "failure", 1), event(9, "ocr", 2), event(9, "success", 2, "script"), event(1, "failure", 1)),
+        *(event(2, "failure", week), event(3, "original", week), event(4, "failure", week), event(5, "failure", week)),
+    ]
+    others = [event(6, "original", 2, source="other"), *[event(7, "failure")] * 3]
+    events = log(spark, *(row | {"source": "desk"} for row in desk), *others)
+    assert tuples(route_log.failure_streaks(events)) == [(0, "desk", "ocr", after(1), after(week), 3, 2)]
+
+
+def test_a_record_stalls_after_a_full_hour_unless_any_row_shows_it_was_taken(spark):
+    events = log(
+        spark,
+        *(event(1, "files", 10, "split", filename="first"), event(1, "files", 10, "rasterize", filename="again")),
+        *(event(2, "files", 10.000001), event(3, "files", 8.000001, "split")),
+        *(event(4, "files", 5), event(4, "failure", 1)),
+        *(event(5, "files", 5), event(6, "ocr", 3610, parent_id=5), event(7, "ocr", 0)),
+    )
+    assert tuples(route_log.stalled_records(events)) == [
+        (1, "split", None, "first", after(10), 3600),
+        (3, "split", None, None, after(8.000001), 3601),
+    ]
+
+
+def test_a_root_is_named_by_its_earliest_row_even_if_that_has_no_name(spark):
+    events = log(
+        spark,
+        *(event(1, "failure", 1, filename="z"), event(1, "original", 1, filename="a"), event(2, "files", parent_id=1)),
+        *(event(3, "original", 2, filename="late"), event(3, "failure", 1)),
+        event(4, "files", parent_id=99, filename="orphan"),
+        *(event(5, "files", parent_id=5, filename="loop"), event(6, "ocr", parent_id=5)),
+    )
+    assert tuples(lineage.lineage_roots(events)) == [
+        (1, 1, 0, "z"),
+        (2, 1, 1, "z"),
+        (3, 3, 0, None),
+        (4, 99, 1, None),
+        (5, None, None, None),
+        (6, None, None, None),
+    ]
+
+
 def test_a_call_gets_the_first_problem_that_applies(spark):
     calls = [
         [event(0, "files", 9, "split"), event(0, "files", 5, "rasterize")],
@@ -105,6 +184,59 @@ def test_families_follow_the_smallest_parent_and_survive_lost_roots_and_cycles(s
     ]
 
 
+def test_a_document_is_made_of_its_latest_runs_and_complete_only_from_one_to_its_count(spark):
+    texts = archived(
+        spark,
+        *(page(1, 2, "old", 5, page_count=9), page(1, 2, " new ", 5, page_count=2, source="desk")),
+        *(page(1, 1, None, 3), page(1, 1, "earlier", 2, source="desk"), page(1, None, "loose", 9)),
+        *(page(2, 0, "a", page_count=2, source="desk"), page(2, 2, "b")),
+        *(page(3, 10, "ten"), page(3, 9, "nine"), page(4, 1, "uncounted"), page(None, 1, "loose")),
+    )
+    assert tuples(archive.reassemble_documents(texts)) == [
+        (1, None, 2, 2, True, after(5), "\f new "),
+        (2, "desk", 2, 2, False, after(0), "a\fb"),
+        (3, None, 2, None, False, after(0), "nine\ften"),
+        (4, None, 1, None, False, after(0), "uncounted"),
+    ]
+
+
+def test_gaps_reach_to_the_greatest_stated_count_and_no_stray_number_fills_them(spark):
+    most = 2**31 - 1
+    texts = archived(
+        spark,
+        *(page(1, 2, None, page_count=3), page(1, 5), page(1, 9), page(1, -1), page(1, None, page_count=7)),
+        *(page(2, 1, page_count=1), page(3, 2, page_count=0), page(4, 2), page(None, 2, page_count=3)),
+        page(5, None, page_count=most),
+    )
+    assert tuples(archive.missing_page_ranges(texts)) == [
+        (1, 1, 1, 1, 7),
+        (1, 3, 4, 2, 7),
+        (1, 6, 7, 2, 7),
+        (5, 1, most, most, most),
+    ]
+
+
+def test_yield_counts_code_points_and_takes_marks_for_letters(spark):
+    # The garbled text is made up for the test.
+    texts = [None, "\x00 \f", "\u00a0", "e\u0301\U00020013\ufffd"]
+    pages = archived(spark, *(page(1, 1, text, source="desk") for text in texts), page(None, None, ""))
+    assert tuples(archive.ocr_yield(pages)) == [
+        ("desk", "eng", 4, 2, 1, 8, 3, 0.375),
+        (None, "eng", 1, 1, 0, 0, 0, None),
+    ]
+
+
+def test_the_proofreading_sample_passes_over_blank_texts_and_weighs_the_rest(spark):
+    """The hashes of the ids 0 to 4 start with 5f, 6b, d4, 4e and 4b."""
+    desk = [page(1, 1, text, source="desk") for text in ("a", "b", "c", "d", " \n")]
+    sample = archive.proofreading_sample(archived(spark, *desk, page(2, 1, "e"), page(2, 2, None)), per_source=2)
+    assert tuples(sample, "text_id", "source", "position", "weight") == [
+        (0, "desk", 2, 2.0),
+        (3, "desk", 1, 2.0),
+        (5, None, 1, 1.0),
+    ]
+
+
 @pytest.fixture(scope="module")
 def three_languages(spark) -> Languages:
     """A text of e is English, of f French and of d German, which has no pack."""
@@ -131,3 +263,26 @@ def test_only_the_latest_run_of_a_page_counts_for_its_language(spark, three_lang
     ]
     wrong = languages.wrong_language_pages(texts, three_languages)
     assert tuples(wrong, "text_id", "used_language", "detected") == [(number, "eng", "fra") for number in (4, 8, 9)]
+
+
+def test_the_main_language_ignores_undetected_pages_and_ties_to_the_smallest_code(spark, three_languages):
+    texts = archived(spark, page(1, 1, "f"), page(1, 2, "e"), page(1, 3, "1"), page(1, 4, None), page(2, 1, "2"))
+    assert tuples(languages.document_languages(texts, three_languages.detector)) == [
+        (1, 4, 2, "eng", 0.5, "eng,fra"),
+        (2, 1, 0, None, None, ""),
+    ]
+
+
+def test_a_label_is_reported_with_its_first_gap(spark):
+    codes = [("en", "eng", True), ("fr", "fra", True), ("de", "deu", True), ("la", "lat", False), ("eo", "epo", False)]
+    codes = spark.createDataFrame(codes, "iso1 string, iso3 string, supported boolean")
+    site = Languages(codes, spark.createDataFrame([("eng",), ("fra",)], "code string"))
+    profiles = spark.createDataFrame([("en",), ("en",), ("la",)], "lang string")
+    samples = spark.createDataFrame([("EN",), ("fr",), (None,)], "lang string")
+    assert tuples(languages.profile_coverage(profiles, samples, site)) == [
+        ("EN", None, 0, 1, "unmapped"),
+        ("de", "deu", 0, 0, "no_pack"),
+        ("en", "eng", 2, 0, "ready"),
+        ("fr", "fra", 0, 1, "no_profile"),
+        ("la", "lat", 1, 0, "unsupported"),
+    ]
