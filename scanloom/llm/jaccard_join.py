@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scanloom.llm.arrays import as_blobs, borders_of, from_blobs, run_sums, scramble, small_batches
+from scanloom.llm.arrays import as_blobs, borders_of, from_blobs, run_sums, scramble, small_batches, tally
 from scanloom.llm.components import connected_components, local_components
 from scanloom.llm.frames import (
     Stored,
@@ -32,7 +32,7 @@ from scanloom.llm.frames import (
     texts_of,
 )
 from scanloom.llm.neighbourhoods import LAYOUTS_TYPE, find_neighbourhoods, set_layouts
-from scanloom.llm.signature_tree import similar_pairs
+from scanloom.llm.signature_tree import in_core, similar_pairs
 from scanloom.llm.words import gram_hashes, lowered_words
 
 SIGNATURE_SCHEMA = (
@@ -97,6 +97,27 @@ def _link_tiles(threshold: Fraction, rows: pa.Table) -> pa.Table:
     return pa.table({"node": nodes[linked], "anchor": anchors[groups[linked]], "links": links[linked]})
 
 
+def _centre(sample: pa.Table) -> pa.Table:
+    """The shingles that most sets in a sample of one neighbourhood have."""
+    shingles, holders = tally(from_blobs(sample["shingles"], np.uint64)[0])
+    centre = shingles[2 * holders > sample.num_rows].tobytes()
+    return pa.table({"neighbourhood": sample["neighbourhood"][:1], "centre": [centre]})
+
+
+def _core_members(threshold: Fraction, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in small_batches(batches, "shingles"):
+        neighbourhoods = batch["neighbourhood"].to_numpy()
+        for neighbourhood in np.unique(neighbourhoods):
+            own = batch.filter(neighbourhoods == neighbourhood)
+            centre = np.frombuffer(own["centre"][0].as_py(), np.uint64)
+            near = in_core(*from_blobs(own["shingles"], np.uint64), centre, threshold)
+            yield own.select(["neighbourhood", "node", "copies"]).filter(near)
+
+
+def _all_tiles() -> Column:
+    return F.col("open_tiles") + F.col("settled_tiles")
+
+
 @dataclass(frozen=True)
 class _Tiling:
     threshold: Fraction
@@ -128,27 +149,47 @@ class _Tiling:
         threshold, tile_pairs = self.threshold, rows.groupBy("neighbourhood", "low", "high")
         return materialize(tile_pairs.applyInArrow(lambda both: _link_tiles(threshold, both), LINK_SCHEMA), "links")
 
-    def find_links(self, sets: DataFrame, every_link: bool) -> DataFrame:
-        """Unless `every_link` is wanted, sets that are known to be in one group are not compared with each other.
+    def link_cores(self, sets: DataFrame, tiles: Stored) -> tuple[DataFrame, DataFrame]:
+        """The links inside the core of each crowded neighbourhood, which are counted without pairs, and the cores.
 
-        In a crowded neighbourhood each tile first meets only tile 0, a random sample. That connects most of a large
-        group of near copies in linear time, and only the other sets are then compared with everything.
+        The centre is taken from one tile. Any centre gives the same result, and a good one a large core.
         """
-        all_tiles = F.col("open_tiles") + F.col("settled_tiles")
-        unsettled = sets.withColumn("settled", F.lit(False))
-        tiles = self.count_tiles(unsettled)
-        if every_link or tiles.totals["most"] <= MANY_TILES:
-            return self.compare(unsettled, tiles, all_tiles)
-
-        with_sample = F.when(all_tiles <= MANY_TILES, 0).when(F.col("tile") == 0, all_tiles).otherwise(1)
-        early = self.compare(unsettled, tiles, with_sample)
+        crowded = sets.join(tiles.lookup, "neighbourhood").where(F.col("open_tiles") > MANY_TILES)
+        sample = crowded.where(F.pmod(F.xxhash64("node"), "open_tiles") == 0).select("neighbourhood", "shingles")
+        centres = sample.groupBy("neighbourhood").applyInArrow(_centre, "neighbourhood bigint, centre binary")
+        cores = sets.join(store(centres, "centres").lookup, "neighbourhood").mapInArrow(
+            partial(_core_members, self.threshold), "neighbourhood bigint, node bigint, copies bigint"
+        )
+        cores = materialize(cores.withColumn("salt", salt_of(cores, "node")), "cores")
+        totals = salted_totals(cores, ["neighbourhood"], anchor=(F.min, "node"), size=(F.sum, "copies"))
+        links = (F.col("size") - F.col("copies")).alias("links")
+        return cores.join(totals, ["neighbourhood", "salt"]).select("node", "anchor", links), cores
+
+    def link_samples(self, sets: DataFrame, tiles: Stored) -> tuple[DataFrame, DataFrame]:
+        """The links with tile 0, a random sample, in each crowded neighbourhood, and the largest group they form."""
+        with_sample = F.when(_all_tiles() <= MANY_TILES, 0).when(F.col("tile") == 0, _all_tiles()).otherwise(1)
+        early = self.compare(sets, tiles, with_sample)
         groups = connected_components(early.select("node", "anchor")).join(sets.select("node", "neighbourhood"), "node")
         sizes = groups.groupBy("neighbourhood", "component").count()
         winner = F.max_by("component", F.struct("count", "component")).alias("component")
         largest = store(sizes.groupBy("neighbourhood").agg(winner), "largest-groups")
-        settled = groups.join(largest.lookup, "component", "semi").select("node", F.lit(True).alias("settled"))
-        marked = sets.join(store(settled, "settled").lookup, "node", "left").fillna({"settled": False})
-        with_open = F.when(F.col("settled"), F.col("open_tiles")).otherwise(all_tiles)
+        return early, groups.join(largest.lookup, "component", "semi")
+
+    def find_links(self, sets: DataFrame, every_link: bool) -> DataFrame:
+        """In a crowded neighbourhood, a linear pass first settles the sets that need not be compared with each other.
+
+        If `every_link` is wanted, those are sets that are all bound to link. Otherwise it is enough that they are known
+        to be in one group. Only the other sets are then compared with everything.
+        """
+        unsettled = sets.withColumn("settled", F.lit(False))
+        tiles = self.count_tiles(unsettled)
+        if tiles.totals["most"] <= MANY_TILES:
+            return self.compare(unsettled, tiles, _all_tiles())
+
+        early, settled = (self.link_cores if every_link else self.link_samples)(unsettled, tiles)
+        settled = store(settled.select("node", F.lit(True).alias("settled")), "settled")
+        marked = sets.join(settled.lookup, "node", "left").fillna({"settled": False})
+        with_open = F.when(F.col("settled"), F.col("open_tiles")).otherwise(_all_tiles())
         return early.union(self.compare(marked, self.count_tiles(marked), with_open))
 
 
@@ -167,8 +208,9 @@ def jaccard_join(
     shingle hashes. `component_id` is the smallest id that links lead to, and that row is `kept`. The tile sizes bound
     a task's memory and don't change the result.
 
-    Counting the links inside a group of near copies takes time with the square of its size. Without `count_links`
-    there is no `n_links`, the groups are the same, and a large group takes about linear time.
+    In a large group of near copies, the links among those that stay close to their common text are counted in linear
+    time, and each looser copy is compared with the whole group. Without `count_links` there is no `n_links`, the groups
+    are the same, and looser copies take about linear time too.
 
     A text with fewer than `n` words is one shingle. One that is null or has no words links with nothing. A null id
     comes after all others. Repeated rows link with each other, and one of them is `kept`. Other columns are ignored.

@@ -6,7 +6,7 @@ from typing import NamedTuple, Self
 
 import numpy as np
 
-from scanloom.llm.arrays import borders_of, owners_of, places_in, tally
+from scanloom.llm.arrays import borders_of, owners_of, places_in, run_sums, tally
 
 FANOUT = 4
 STEP_WORDS = 1 << 20
@@ -84,3 +84,14 @@ def similar_pairs(
             tree.append(tree[-1].parents())
     left, right = map(np.concatenate, zip((order[:0], order[:0]), *_traverse(trees[0], trees[-1], threshold)))
     return members[0][left], members[-1][right]
+
+
+def in_core(tokens: np.ndarray, sizes: np.ndarray, centre: np.ndarray, threshold: Fraction) -> np.ndarray:
+    """Which sets lie so near to a sorted centre that any two of them are similar: the pruning bound's counterpart.
+
+    Two sets share at least the centre less what either lacks, and hold at most the centre plus what either adds. A set
+    is in the core if it uses no more than half of the room that the threshold leaves for that.
+    """
+    common = run_sums(places_in(centre, tokens) >= 0, borders_of(sizes))
+    used = (len(centre) - common) * threshold.denominator + (sizes - common) * threshold.numerator
+    return 2 * used <= len(centre) * (threshold.denominator - threshold.numerator)

@@ -10,7 +10,7 @@ from scanloom.llm.arrays import scramble
 from scanloom.llm.components import connected_components, local_components
 from scanloom.llm.jaccard_join import jaccard_join
 from scanloom.llm.neighbourhoods import set_layouts
-from scanloom.llm.signature_tree import similar_pairs
+from scanloom.llm.signature_tree import in_core, similar_pairs
 from tests.llm.corpus import documents, id_order, in_order, lowered_words, odd_rows, prose
 from tests.support import rows, tuples
 
@@ -69,6 +69,16 @@ def test_the_traversal_finds_exactly_the_similar_pairs(threshold, side_count):
     assert found == sorted((i, j) for i, j in links(sets, threshold) if side_count == 1 or sides[i] != sides[j])
 
 
+@pytest.mark.parametrize("threshold", THRESHOLDS)
+def test_all_sets_of_a_core_are_similar_whatever_its_centre(threshold):
+    sets, tokens, sizes = overlapping_sets()
+    similar = links(sets, threshold)
+    for own, centre in enumerate(np.split(tokens, np.cumsum(sizes))):
+        core = np.flatnonzero(in_core(tokens, sizes, centre, threshold)).tolist()
+        assert own in core if len(centre) else not core
+        assert similar.issuperset(itertools.combinations(core, 2))
+
+
 @pytest.mark.parametrize("threshold", THRESHOLDS)
 def test_similar_sets_share_a_quorum_of_keys(threshold):
     sets, tokens, sizes = overlapping_sets()
@@ -112,6 +122,27 @@ def test_a_crowded_group_is_the_same_without_counting_links_or_broadcasting(spar
         assert tuples(found) == in_order((*row, row[0] == row[2]) for row in expected)
 
 
+def test_links_in_and_around_crowded_cores_equal_brute_force(spark):
+    docs = near_copies(2, 150) + [(1000 + copy, f"{prose(0, 90)} {prose(99, 12)} {copy // 2}") for copy in range(60)]
+    found = jaccard_join(documents(spark, docs), 3, 0.8, tile_sets=5)
+    expected = brute_force(docs, 3, Fraction(4, 5))
+    assert tuples(found, "doc_id", "n_shingles", "component_id", "n_links") == in_order(expected)
+
+
+def test_copies_with_a_serial_number_are_counted_without_comparing_tiles(spark, monkeypatch):
+    compared = []
+
+    def noting(table, purpose):
+        stored = frames.materialize(table, purpose)
+        compared.extend(rows(stored) if purpose == "links" else [])
+        return stored
+
+    monkeypatch.setattr("scanloom.llm.jaccard_join.materialize", noting)
+    found = jaccard_join(documents(spark, [(copy, f"{prose(1, 40)} {copy}") for copy in range(500)]), tile_sets=5)
+    assert tuples(found.groupBy("component_id", "n_links").count()) == [(0, 499, 500)]
+    assert not compared
+
+
 def test_no_rows(spark):
     assert not rows(jaccard_join(documents(spark, [])))
     with pytest.raises(ValueError, match="threshold"):
