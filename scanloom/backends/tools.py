@@ -14,6 +14,8 @@ from typing import BinaryIO
 from scanloom.backends import Backends, tiff
 
 DOTS_PER_INCH = 300
+# Each start of qpdf opens its whole input, so a long PDF is cut into this many parts, and those are cut again.
+SPLIT_PARTS = 16
 # The segmentation mode that takes an image as one block of text, and so has no quarrel with a blank one.
 SINGLE_BLOCK = 6
 
@@ -53,11 +55,24 @@ def _run(*command: str | BinaryIO, stdin: bytes = b"", timeout: float | None = N
 def splitter(timeout: float | None = None):
     _require("qpdf")
 
+    def pages_of(source: BinaryIO, count: int) -> Iterator[bytes]:
+        copy = ("qpdf", "--warning-exit-0", "--deterministic-id", "--empty", "--pages", source)
+        step = 1
+        while step * SPLIT_PARTS < count:
+            step *= SPLIT_PARTS
+        for before in range(0, count, step):
+            pages = min(step, count - before)
+            part = _run(*copy, f"{before + 1}-{before + pages}", "--", "-", timeout=timeout)
+            if pages == 1:
+                yield part
+            else:
+                with _memory_file(part) as smaller:
+                    yield from pages_of(smaller, pages)
+
     def split(pdf: bytes) -> list[bytes]:
         with _memory_file(pdf) as source:
             count = int(_run("qpdf", "--warning-exit-0", "--show-npages", source, timeout=timeout))
-            copy = ("qpdf", "--warning-exit-0", "--deterministic-id", "--empty", "--pages", source)
-            return [_run(*copy, str(page), "--", "-", timeout=timeout) for page in range(1, count + 1)]
+            return list(pages_of(source, count))
 
     return split
 

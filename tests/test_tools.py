@@ -20,8 +20,11 @@ if source == b"broken":
     sys.exit("not a PDF")
 if "--show-npages" in arguments:
     print(source.count(b"|") + 1)
+elif "--pages" in arguments:
+    first, last = map(int, arguments[-3].split("-"))
+    sys.stdout.buffer.write(b"|".join(source.split(b"|")[first - 1 : last]))
 else:
-    sys.stdout.buffer.write(source.split(b"|")[int(arguments[-3]) - 1] if "--pages" in arguments else source.upper())
+    sys.stdout.buffer.write(source.upper())
 """,
     "gs": 'open(arguments[-2], "wb").write(arguments[-4].encode() + open(arguments[-1], "rb").read())',
     "tesseract": """
@@ -48,6 +51,20 @@ def test_pdf_tools_get_the_file_and_return_their_output(fake_tools):
         tools.splitter()(b"broken")
 
 
+@pytest.mark.parametrize("count", [4, 5, 17, 30])
+def test_a_long_pdf_is_not_opened_again_for_each_page(fake_tools, monkeypatch, count):
+    pages, opened, run = [b"%03d" % page for page in range(count)], [], tools._run
+
+    def noting(*command, **options):
+        opened.extend(os.fstat(part.fileno()).st_size for part in command if not isinstance(part, str))
+        return run(*command, **options)
+
+    monkeypatch.setattr(tools, "SPLIT_PARTS", 4)
+    monkeypatch.setattr(tools, "_run", noting)
+    assert tools.splitter()(b"|".join(pages)) == pages
+    assert opened.count(max(opened)) <= 1 + 4
+
+
 def test_the_ocr_engine_gets_the_image_and_its_options(fake_tools):
     image = tiff("x")
     recognize = tools.recognizer("chi-sim", "/best", 6, 1)
