@@ -16,6 +16,7 @@ from scanloom.scratch import materialize, temporary_tables
 from scanloom.sources.folders import list_files, read_contents, with_contents
 from scanloom.sources.tables import DELIVERIES
 from scanloom.streaming.changes import ChangeLog
+from scanloom.streaming.copies import drop_copies
 
 FILES_PER_POLL = 10
 # One task cuts about so many newly listed files into portions.
@@ -70,7 +71,7 @@ class WatchedFolder:
     def poll(self) -> int:
         """List the tree once, and return the number of new deliveries.
 
-        A poll that is stopped may note a delivery twice, under the same id; the streaming jobs take it once.
+        A poll that is stopped may note a delivery twice, under the same id; `stream` gives it once.
         """
         listed = ChangeLog(self.spark, f"{self.ledger}/listed", "path", lambda rows: rows.distinct())
         with temporary_tables(self.spark):
@@ -85,11 +86,11 @@ class WatchedFolder:
         return count
 
     def stream(self) -> DataFrame:
-        """The deliveries of all polls, past and future, with their content."""
+        """The deliveries of all polls, past and future, with their content. Copies are dropped before it is read."""
         portions = _reader(self.spark, _LISTED, 1, None).parquet(f"{self.ledger}/portions", recursiveFileLookup=True)
         cores = self.spark.sparkContext.defaultParallelism
         tasks = cores if self.max_bytes else min(cores, self.max_files)
-        return with_contents(portions, self.folder, tasks, skip_changed=True)
+        return with_contents(drop_copies(portions, ["arrival_id", "path"]), self.folder, tasks, skip_changed=True)
 
     def run(self, start_job: Callable[[DataFrame], StreamingQuery], every: timedelta | None = None) -> StreamingQuery:
         """Poll, and wait for a job on the stream to end. While it keeps running, poll again `every` so often."""

@@ -7,6 +7,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# In the metadata of its first key, a stream notes the keys whose copies it has dropped.
+_UNIQUE_BY = "unique_by"
+
 
 def _first_nearby(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     for keys in batches:
@@ -24,5 +27,9 @@ def drop_copies(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keep one row per key, across batches and restarts.
 
     On a stream, `dropDuplicates` has no step before its shuffle and would send all copies of a row to one task.
+    A stream that has been through here with the same keys is returned as it is. So a source can drop its copies before
+    it adds the bytes, which then stay out of the shuffle.
     """
-    return thin_copies(stream, keys).dropDuplicates(list(keys))
+    if stream.schema[keys[0]].metadata.get(_UNIQUE_BY) == list(keys):
+        return stream
+    return thin_copies(stream, keys).dropDuplicates(list(keys)).withMetadata(keys[0], {_UNIQUE_BY: list(keys)})

@@ -16,7 +16,7 @@ from scanloom.streaming import intake, monitoring, settling
 from scanloom.streaming.changes import ChangeLog
 from scanloom.streaming.runner import start_stream
 from tests.builders import delivery, pdf, write_table, write_tree
-from tests.support import at, final_plan, tuples
+from tests.support import at, final_plan, shuffles, tuples
 
 
 @pytest.fixture(autouse=True)
@@ -77,6 +77,19 @@ def test_a_file_that_changes_between_listing_and_reading_is_taken_as_its_new_ver
     assert tuples(Table(spark, str(tmp_path / "out/files")).read(), "length", "content") == [(9, b"the whole")]
 
 
+@pytest.mark.parametrize("job", [intake.stream_file_intake, intake.stream_attribute_log])
+def test_a_file_that_was_noted_twice_is_taken_once_and_its_bytes_are_not_shuffled(spark, tmp_path, monkeypatch, job):
+    watched = WatchedFolder(spark, write_tree(tmp_path / "in", {"a.pdf": b"a"}), str(tmp_path / "polls"))
+    with monkeypatch.context() as patch:
+        patch.setattr(ChangeLog, "append", lambda *_: False)
+        assert watched.poll() == 1
+    query = watched.run(lambda deliveries: job(deliveries, str(tmp_path / "out")))
+    assert [batch.numInputRows for batch in query.recentProgress] == [1, 1]
+    assert tuples(Table(spark, str(tmp_path / "out/files")).read(), "path", "content") == [("a.pdf", b"a")]
+    plan = query._jsq.explainInternal(False)
+    assert shuffles(plan[: plan.index("MapInArrow")]) == 0
+
+
 def test_an_empty_folder_is_polled_until_a_file_comes(spark, tmp_path):
     def stop_at_the_first_file(batch, _label):
         raise InterruptedError(f"took {batch.first().path}")
