@@ -14,57 +14,78 @@ import pyarrow as pa
 from pyarrow import fs as arrow_fs
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from scanloom.filesystem import folder_uri, open_folder
 from scanloom.functions.names import file_name, is_visible
 from scanloom.scratch import materialize
 
 BATCH_ENTRIES = 10_000
+# The task that lists a folder looks up this many of its names, and shares the rest with all cores.
+OWN_NAMES = 10_000
 BATCH_BYTES = 64 << 20
 TASK_BYTES = 128 << 20
 # What opening a file costs, as if it had this many more bytes.
 OPEN_COST_BYTES = 64 << 10
 
-_ENTRY_SCHEMA = "path string, is_folder boolean, micros bigint, length bigint"
-_ENTRY = pa.schema([("path", pa.string()), ("is_folder", pa.bool_()), ("micros", pa.int64()), ("length", pa.int64())])
+_ENTRY = pa.schema(
+    {"path": pa.string(), "is_folder": pa.bool_(), "micros": pa.int64(), "length": pa.int64(), "unknown": pa.binary()}
+)
+_Entry = tuple[str, bool, int | None, int | None, bytes | None]
 
 
-def _mounted_entries(folder: str) -> Iterator[tuple[str, bool, int, int]]:
+def _mounted_entry(path: bytes) -> Iterator[_Entry]:
+    """Nothing for a name that is gone. A link to a folder isn't followed, since it may lead back up the tree."""
+    try:
+        facts = os.lstat(path)
+        is_folder = stat.S_ISDIR(facts.st_mode)
+        facts = os.stat(path) if stat.S_ISLNK(facts.st_mode) else facts
+    except FileNotFoundError:
+        return
+    if is_folder or stat.S_ISREG(facts.st_mode):
+        yield path.decode(errors="backslashreplace"), is_folder, facts.st_mtime_ns // 1000, facts.st_size, None
+
+
+def _mounted_entries(folder: str, own_names: int) -> Iterator[_Entry]:
     with os.scandir(folder.encode() or b"/") as found:
-        for entry in found:
-            try:
-                facts = entry.stat()
-            except FileNotFoundError:
-                continue
-            # A link to a folder isn't followed, since it may lead back up the tree.
-            is_folder = entry.is_dir(follow_symlinks=False)
-            if is_folder or stat.S_ISREG(facts.st_mode):
-                yield entry.path.decode(errors="backslashreplace"), is_folder, facts.st_mtime_ns // 1000, facts.st_size
-
-
-def _entries(system: arrow_fs.FileSystem, folder: str) -> Iterator[tuple[str, bool, int, int]]:
-    """The files and folders directly in a folder. On a mounted disk, its names are never all in memory at once."""
+        for entry in islice(found, own_names):
+            yield from _mounted_entry(entry.path)
+        yield from ((folder, False, None, None, entry.path) for entry in found)
+
+
+def _entries(system: arrow_fs.FileSystem, folder: str, own_names: int) -> Iterator[_Entry]:
+    """The files and folders directly in a folder.
+
+    On a mounted disk, its names are never all in memory at once. Looking up their size and time costs a request each,
+    so all but the first `own_names` are handed on as `unknown`.
+    """
     if isinstance(system, arrow_fs.LocalFileSystem):
-        yield from _mounted_entries(folder)
+        yield from _mounted_entries(folder, own_names)
         return
     for info in system.get_file_info(arrow_fs.FileSelector(folder)):
         if info.type in (arrow_fs.FileType.File, arrow_fs.FileType.Directory):
-            yield info.path, not info.is_file, (info.mtime_ns or 0) // 1000, info.size
+            yield info.path, not info.is_file, (info.mtime_ns or 0) // 1000, info.size, None
+
 
+def _list_level(pending: DataFrame, uri: str, own_names: int) -> DataFrame:
+    """List each pending folder, and look up each `unknown` name."""
 
-def _list_level(folders: DataFrame, uri: str) -> DataFrame:
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = open_folder(uri)
+
+        def visit(folder: str, unknown: bytes | None) -> Iterator[_Entry]:
+            return _mounted_entry(unknown) if unknown else _entries(system, f"{root}/{folder}".rstrip("/"), own_names)
+
         found = (
             (path[len(root) + 1 :], *facts)
             for batch in batches
-            for folder in batch["path"].to_pylist()
-            for path, *facts in _entries(system, f"{root}/{folder}".rstrip("/"))
+            for row in batch.to_pylist()
+            for path, *facts in visit(row["path"], row["unknown"])
         )
         while rows := list(islice(found, BATCH_ENTRIES)):
             yield pa.record_batch(list(zip(*rows, strict=True)), schema=_ENTRY)
 
-    return folders.select("path").mapInArrow(entries, _ENTRY_SCHEMA)
+    return pending.select("path", "unknown").mapInArrow(entries, from_arrow_schema(_ENTRY))
 
 
 def list_files(spark: SparkSession, folder: str, recursive: bool = True) -> DataFrame:
@@ -74,16 +95,17 @@ def list_files(spark: SparkSession, folder: str, recursive: bool = True) -> Data
     A file whose name isn't UTF-8 is listed with escapes, under which it can't be read, and so shows as a failure.
     """
     uri = folder_uri(spark, folder)
-    levels, folders = [], spark.range(1, numPartitions=1).select(F.lit("").alias("path"))
+    is_pending = F.col("unknown").isNotNull() | (F.col("is_folder") & recursive)
+    levels, pending = [], spark.range(1, numPartitions=1).selectExpr("'' AS path", "CAST(NULL AS binary) AS unknown")
     while True:
         seen = Observation()
-        level = _list_level(folders, uri).observe(seen, F.count_if("is_folder").alias("folders"))
+        level = _list_level(pending, uri, OWN_NAMES).observe(seen, F.count_if(is_pending).alias("pending"))
         levels.append(materialize(level, "listing"))
-        if not recursive or not seen.get["folders"]:
+        if not seen.get["pending"]:
             break
-        tasks = min(seen.get["folders"], spark.sparkContext.defaultParallelism)
-        folders = levels[-1].where("is_folder").repartition(tasks, "path")
-    files = reduce(DataFrame.unionByName, levels).where(~F.col("is_folder"))
+        tasks = min(seen.get["pending"], spark.sparkContext.defaultParallelism)
+        pending = levels[-1].where(is_pending).repartition(tasks, "path", "unknown")
+    files = reduce(DataFrame.unionByName, levels).where(~F.col("is_folder") & ~is_pending)
     return files.select("path", F.timestamp_micros("micros").alias("modification_time"), "length")
 
 

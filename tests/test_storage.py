@@ -14,6 +14,7 @@ from scanloom.sinks import table as tables
 from scanloom.sinks.files import write_files
 from scanloom.sinks.routes import write_routes
 from scanloom.sinks.table import Table
+from scanloom.sources import folders
 from scanloom.sources.folders import list_files, read_contents, scan_files
 from scanloom.sources.lookups import load_lookups
 from tests.builders import write_tree
@@ -152,6 +153,19 @@ def test_links_that_loop_or_dangle_and_unreadable_names_stop_no_scan(spark, tmp_
     assert tuples(scan_files(spark, folder), "path", "content") == [(r"caf\xe9.pdf", None), ("sub/a.pdf", b"a")]
 
 
+@pytest.mark.parametrize("recursive", [True, False])
+def test_a_crowded_folder_is_looked_up_by_several_tasks_with_the_same_result(spark, tmp_path, monkeypatch, recursive):
+    # The name that isn't UTF-8 is made up for this test.
+    folder = write_tree(tmp_path, TREE | {os.fsdecode(b"%d\xe9" % size): b"x" * size for size in range(40)})
+    for link, target in {"up": tmp_path, "dangling": tmp_path / "nowhere", "alias": tmp_path / "a.pdf"}.items():
+        (tmp_path / link).symlink_to(target)
+    alone = list_files(spark, folder, recursive)
+    monkeypatch.setattr(folders, "OWN_NAMES", 1)
+    shared = list_files(spark, folder, recursive)
+    assert tuples(shared) == tuples(alone) and ("alias", 1) in tuples(shared, "path", "length")
+    assert len(shared.inputFiles()) >= len(alone.inputFiles()) + min(2, spark.sparkContext.defaultParallelism)
+
+
 def test_files_are_filtered_on_their_listing_alone(spark, tmp_path):
     folder = write_tree(tmp_path, TREE)
     os.utime(tmp_path / "a.pdf", (0, at("2024-03-01").timestamp()))
