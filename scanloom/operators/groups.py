@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from scanloom.scratch import materialize
+
 
 def look_up(rows: DataFrame, key: Column, table: DataFrame, table_key: str, **values: Column | str) -> DataFrame:
     """Add the named values of the table's row for each key, or nulls. The table's keys must be unique.
@@ -25,6 +27,17 @@ def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str])
     return chosen.select(*keys, "_row.*")
 
 
+def without_copies(rows: DataFrame, identifier: str) -> DataFrame:
+    """`distinct` for wide rows that are copies if they have the same non-null `identifier`.
+
+    Only the ids are counted. Those that repeat are stored, so that Spark knows how few they are and, if it can, brings
+    them to the rows; all other rows then stay out of the shuffle.
+    """
+    repeated = materialize(rows.groupBy(identifier).count().where("count > 1").select(identifier), "repeated")
+    copied = rows.join(repeated, identifier, "semi").distinct()
+    return rows.join(repeated, identifier, "anti").union(copied).select(rows.columns)
+
+
 def top_k(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], k: int) -> DataFrame:
     """The first `k` rows of each group, numbered in `position`.
 

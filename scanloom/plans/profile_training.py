@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scanloom.operators.detection import Detector
+from scanloom.operators.groups import without_copies
 from scanloom.operators.language import UNDETERMINED
 from scanloom.operators.profiles import (
     MIN_SHARE,
@@ -82,7 +83,7 @@ def adapt_and_publish(
         return materialize(scored.select("text_id", *kept, "best.lang", "best.prob", confident), "labels")
 
     counts = materialize(count_grams(labelled(samples)), "counts")
-    labels = first = label(texts.select("text_id", "text").distinct(), counts, "text")
+    labels = first = label(without_copies(texts.select("text_id", "text"), "text_id"), counts, "text")
     moves = first.withColumn("old", F.lit(None).cast("string"))
     for _ in range(passes):
         counts = materialize(_corrected(counts, moves), "counts")

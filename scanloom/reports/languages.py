@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from scanloom.operators.attributes import attribute
 from scanloom.operators.detection import Detector
-from scanloom.operators.groups import latest, look_up
+from scanloom.operators.groups import latest, look_up, without_copies
 from scanloom.operators.language import (
     DEFAULT,
     UNDETERMINED,
@@ -151,7 +151,7 @@ def frequent_trigrams(texts: DataFrame, profiles: DataFrame, codes: DataFrame, m
     Counting goes through the vocabulary, which is so much smaller than the text that exact counts cost less than
     feeding every occurrence to a sketch.
     """
-    counts = count_trigrams(texts.select("text_id", "language", "text").distinct(), ["language"])
+    counts = count_trigrams(without_copies(texts.select("text_id", "language", "text"), "text_id"), ["language"])
     totals = counts.groupBy("language").agg(F.sum("freq").alias("total"))
     frequent = counts.join(totals, "language").where(F.col("freq") >= F.col("total") * min_share)
     installed = profiles.join(codes, F.col("lang") == F.col("iso1")).select(F.col("iso3").alias("language"), "gram")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from scanloom.backends.stand_ins import STAND_INS
 from scanloom.operators import ancestry, calls
-from scanloom.operators.groups import top_k
+from scanloom.operators.groups import top_k, without_copies
 from scanloom.operators.sequences import BLOCK, blocks_by_rank, with_preceding
 from scanloom.plans import profile_training
 from scanloom.plans.page_text import PageTextFlow
@@ -127,6 +127,16 @@ def test_copies_of_a_row_are_thinned_out_without_a_shuffle(spark):
     assert tuples(thinned.groupBy(F.col("key") == -1).count()) == [(False, 20_000), (True, 3)]
 
 
+@pytest.mark.parametrize("threshold", ["10m", "-1"])
+def test_only_repeated_rows_are_grouped_to_drop_their_copies(spark, settings, threshold):
+    rows = spark.range(3_000, numPartitions=3).selectExpr("if(id % 3 = 0, -1, id) AS id").selectExpr("hex(id)", "id")
+    with settings({"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        once = without_copies(rows.toDF("text", "id"), "id")
+        assert tuples(once) == tuples(rows.distinct())
+        singles = final_plan(once).split("HashAggregate")[0]
+    assert (shuffles(singles) == 0) == (threshold != "-1")
+
+
 def test_only_a_table_that_leaves_cores_idle_is_spread(spark, large_dir, settings):
     with settings({"spark.sql.files.maxPartitionBytes": "4k"}):
         assert shuffles(final_plan(read_spread(spark, large_dir, "language_samples"))) == 0
