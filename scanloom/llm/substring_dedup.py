@@ -3,6 +3,7 @@
 import re
 from collections.abc import Iterator
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -19,35 +20,65 @@ UNITS = {
     "line": re.compile(r"[^\n]++\n?|\n"),
     "sentence": re.compile(r"(?=.)(?:[^.!?\n。！？]++|[.!?](?!\s))*+.?\s*", re.DOTALL),
 }
+# Menus, lists and verse have no long unit, so this many short ones in a row are also hashed together, as a window.
+WINDOW_UNITS = 6
 UNIT_SCHEMA = "digest_high bigint, digest_low bigint, rank bigint, doc_id bigint, text_key bigint, unit int"
 RESULT_SCHEMA = "doc_id bigint, text string, removed_chars bigint, removed_spans array<struct<start:bigint,end:bigint>>"
 SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 
 
-def _unit_digests(pattern: re.Pattern, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row for each unit, with a 128-bit digest of its normalised words and their order."""
+def _digests(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Both halves of a 128-bit digest for each run of hashes, which depends on their order."""
+    placed = scramble(hashes + ranges(0, sizes).view(np.uint64))
+    return np.stack([run_sums(values, borders_of(sizes)) for values in (placed, scramble(placed))])
+
+
+def _window_starts(units: list[str], min_chars: int) -> np.ndarray:
+    """The first of every `WINDOW_UNITS` short units in a row."""
+    short_before = borders_of([len(unit.strip()) < min_chars for unit in units])
+    return np.flatnonzero(short_before[WINDOW_UNITS:] - short_before[:-WINDOW_UNITS] == WINDOW_UNITS)
+
+
+def _unit_digests(pattern: re.Pattern, min_chars: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A digest of the normalised words of each unit and each window. A text's windows are numbered after its units."""
     for batch in small_batches(batches):
-        units = pa.array([pattern.findall(text) for text in batch["text"].to_pylist()], pa.list_(pa.string()))
-        counts = units.value_lengths().to_numpy()
-        words = plain_words(units.flatten())
-        placed = scramble(words.hashes() + ranges(0, words.sizes).view(np.uint64))
-        high, low = (run_sums(values, words.borders).view(np.int64) for values in (placed, scramble(placed)))
-        owners = batch.select(["rank", "doc_id", "text_key"]).take(owners_of(counts))
-        columns = [high, low, *owners.columns, ranges(0, counts).astype(np.int32)]
+        cut = [pattern.findall(text) for text in batch["text"].to_pylist()]
+        units, counts = list(chain.from_iterable(cut)), np.fromiter(map(len, cut), np.int64)
+        texts, numbers, words = owners_of(counts), ranges(0, counts), plain_words(pa.array(units, pa.string()))
+        digests = _digests(words.hashes(), words.sizes)
+
+        starts = _window_starts(units, min_chars)
+        starts = starts[texts[starts] == texts[starts + WINDOW_UNITS - 1]]
+        sizes = np.full(len(starts), WINDOW_UNITS)
+        digests = np.hstack([digests, _digests(digests[0, ranges(starts, sizes)], sizes)])
+        numbers = np.append(numbers, counts[texts[starts]] + numbers[starts])
+
+        owners = batch.select(["rank", "doc_id", "text_key"]).take(np.append(texts, texts[starts]))
+        columns = [*digests.view(np.int64), *owners.columns, numbers.astype(np.int32)]
         yield pa.record_batch(columns, names=["digest_high", "digest_low", *owners.column_names, "unit"])
 
 
+def _runs(flags: np.ndarray) -> list[list[int]]:
+    return np.flatnonzero(np.diff(flags, prepend=False, append=False)).reshape(-1, 2).tolist()
+
+
 def _repeated_spans(units: list[str], firsts: list[int], min_chars: int) -> list[tuple[int, int]]:
-    """The runs of units that aren't first occurrences and hold a unit too long to recur by chance."""
-    repeated = np.ones(len(units), bool)
+    """The runs of repeated units that hold one too long to recur by chance, and the repeated windows that long."""
+
+    def is_long(text: str) -> bool:
+        return len(" ".join(text.split())) >= min_chars and any(map(str.isalnum, text))
+
+    repeated, removed = np.ones(2 * len(units), bool), np.zeros(len(units), bool)
     repeated[firsts] = False
-    edges = np.flatnonzero(np.diff(repeated, prepend=False, append=False))
+    for start, stop in _runs(repeated[: len(units)]):
+        if any(map(is_long, units[start:stop])):
+            removed[start:stop] = True
+        elif stop - start >= WINDOW_UNITS:
+            windows = start + _window_starts(units[start:stop], min_chars)
+            for at in windows[repeated[len(units) + windows]].tolist():
+                removed[at : at + WINDOW_UNITS] |= is_long("".join(units[at : at + WINDOW_UNITS]))
     offsets = borders_of(list(map(len, units))).tolist()
-    return [
-        (offsets[start], offsets[stop])
-        for start, stop in edges.reshape(-1, 2).tolist()
-        if any(len(" ".join(unit.split())) >= min_chars and any(map(str.isalnum, unit)) for unit in units[start:stop])
-    ]
+    return [(offsets[start], offsets[stop]) for start, stop in _runs(removed)]
 
 
 def _cut(pattern: re.Pattern, min_chars: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -72,7 +103,8 @@ def remove_repeated_units(
     was pasted into the middle of a line. Units are equal if they have the same words, whatever their case, spacing and
     punctuation. The first occurrence is that with the smallest integer `rank`, then `doc_id`, then offset. Any other is
     removed if it has `min_chars` characters, along with the shorter repeated units next to it; a lone "Yes." stays.
-    Spans are half-open, in code points of the original text.
+    Shorter units also go if `WINDOW_UNITS` of them came earlier in the same order, and are that long together. Spans
+    are half-open, in code points of the original text.
 
     The first occurrence is found by an aggregate, so a line that a third of the corpus holds leaves each task as one
     row. Only first occurrences travel back to their documents, and no key of that join is hot.
@@ -84,7 +116,7 @@ def remove_repeated_units(
         raise ValueError(f"The unit must be one of {', '.join(UNITS)}, not {unit!r}")
     texts = texts_of(docs, (F.lit(0) if rank is None else rank).cast("bigint").alias("rank"))
     texts = texts.withColumn("text_key", text_key())
-    units = texts.mapInArrow(partial(_unit_digests, UNITS[unit]), UNIT_SCHEMA)
+    units = texts.mapInArrow(partial(_unit_digests, UNITS[unit], min_chars), UNIT_SCHEMA)
 
     last = F.lit(np.iinfo(np.int64).max)
     order = F.coalesce("doc_id", last).alias("order")
