@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Spark gives a job up when a stage loses its input four times, which a long one can where machines come and go.
+    "spark.stage.maxConsecutiveAttempts": "20",
     # A row can hold a whole scanned file, so fewer rows than usual fit a batch.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

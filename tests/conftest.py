@@ -18,6 +18,8 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
+        # The status tracker then knows of each finished task at once. The web page stays off.
+        "spark.ui.liveUpdate.period": "0",
     }
     session = build_session("scanloom-tests", "local[*]", settings | {"spark.driver.memory": "4g"})
     session.sparkContext.setLogLevel("OFF")

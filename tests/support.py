@@ -1,13 +1,20 @@
 """Comparing rows, and watching what backends and plans do."""
 
 import re
+import threading
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from scanloom.scratch import materialize
+from scanloom.session import changed_settings
 
 
 def at(text: str) -> datetime:
@@ -53,6 +60,52 @@ def shuffles(plan: str) -> int:
     return len(re.findall(r"\bExchange ", plan))
 
 
+@contextmanager
+def losing_shuffles(spark: SparkSession) -> Iterator[set[int]]:
+    """Lose all shuffle output once in each half-done stage, as if executors died. Yields the stages that were hit."""
+    context, hit, over = spark.sparkContext, set(), threading.Event()
+    status, environment = context.statusTracker(), context._jsc.sc().env()
+    outputs, host = environment.mapOutputTracker(), environment.blockManager().blockManagerId().host()
+    several_waves = {
+        "spark.sql.shuffle.partitions": str(3 * context.defaultParallelism),
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1",
+    }
+
+    def strike() -> None:
+        while not over.wait(0.005):
+            for stage in set(status.getActiveStageIds()) - hit:
+                if (progress := status.getStageInfo(stage)) and 0 < progress.numCompletedTasks < progress.numTasks:
+                    hit.add(stage)
+                    outputs.removeOutputsOnHost(host)
+
+    with changed_settings(spark, several_waves), ThreadPoolExecutor(1) as thread:
+        striking = thread.submit(strike)
+        try:
+            yield hit
+        finally:
+            over.set()
+            striking.result()
+
+
+def assert_survives_lost_shuffles(spark: SparkSession, query: Callable[..., DataFrame], data_dir: str) -> None:
+    """A query writes the same rows while `losing_shuffles`. If no stage had to start again, that proves nothing."""
+
+    def written() -> list[dict]:
+        result = materialize(query(spark, data_dir), "result")
+        return rows(result.withColumns({name: F.to_json(name) for name, kind in result.dtypes if "<" in kind}))
+
+    expected, status = written(), spark.sparkContext.statusTracker()
+    # A short stage can end before it is hit.
+    for _ in range(3):
+        with losing_shuffles(spark) as hit:
+            assert_same(written(), expected)
+        if any(stage and stage.currentAttemptId for stage in map(status.getStageInfo, hit)):
+            return
+    pytest.skip("Every stage had read its input before it was lost")
+
+
 class Spy:
     """A backend that notes, in a file that all workers share, the settings of each call to another backend."""
 
