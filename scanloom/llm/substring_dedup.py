@@ -3,14 +3,14 @@
 import re
 from collections.abc import Iterator
 from functools import partial
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scanloom.llm.arrays import borders_of, owners_of, ranges, run_sums, scramble, small_batches
+from scanloom.llm.arrays import borders_of, owners_of, ranges, run_sums, scramble, small_batches, tally
 from scanloom.llm.frames import text_key, texts_of
 from scanloom.llm.words import plain_words
 
@@ -20,9 +20,9 @@ UNITS = {
     "line": re.compile(r"[^\n]++\n?|\n"),
     "sentence": re.compile(r"(?=.)(?:[^.!?\n。！？]++|[.!?](?!\s))*+.?\s*", re.DOTALL),
 }
-# Menus, lists and verse have no long unit, so this many short ones in a row are also hashed together, as a window.
+# This many short units in a row are a window whatever their length, so other punctuation doesn't hide a menu or a list.
 WINDOW_UNITS = 6
-UNIT_SCHEMA = "digest_high bigint, digest_low bigint, rank bigint, doc_id bigint, text_key bigint, unit int"
+UNIT_SCHEMA = "digest_high bigint, digest_low bigint, rank bigint, doc_id bigint, text_key bigint, unit bigint"
 RESULT_SCHEMA = "doc_id bigint, text string, removed_chars bigint, removed_spans array<struct<start:bigint,end:bigint>>"
 SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 
@@ -33,28 +33,60 @@ def _digests(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.stack([run_sums(values, borders_of(sizes)) for values in (placed, scramble(placed))])
 
 
-def _window_starts(units: list[str], min_chars: int) -> np.ndarray:
-    """The first of every `WINDOW_UNITS` short units in a row."""
-    short_before = borders_of([len(unit.strip()) < min_chars for unit in units])
-    return np.flatnonzero(short_before[WINDOW_UNITS:] - short_before[:-WINDOW_UNITS] == WINDOW_UNITS)
+def _length(text: str) -> int:
+    return len(" ".join(text.split()))
 
 
-def _unit_digests(pattern: re.Pattern, min_chars: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A digest of the normalised words of each unit and each window. A text's windows are numbered after its units."""
-    for batch in small_batches(batches):
-        cut = [pattern.findall(text) for text in batch["text"].to_pylist()]
-        units, counts = list(chain.from_iterable(cut)), np.fromiter(map(len, cut), np.int64)
-        texts, numbers, words = owners_of(counts), ranges(0, counts), plain_words(pa.array(units, pa.string()))
-        digests = _digests(words.hashes(), words.sizes)
+def _windows(units: list[str], min_chars: int) -> tuple[np.ndarray, np.ndarray]:
+    """The start and size of the runs of short units that are hashed together.
+
+    They include the shortest run of `min_chars` from each unit on and up to each unit, and so cover any longer run.
+    """
+    widths = np.fromiter(map(_length, units), np.int64) + 1
+    edges, long_before, at = borders_of(widths), borders_of(widths > min_chars), np.arange(len(units))
+    starts = np.concatenate([at, at, np.searchsorted(edges, edges[1:] - min_chars) - 1])
+    stops = np.concatenate([at + WINDOW_UNITS, np.searchsorted(edges, edges[:-1] + min_chars, "right"), at + 1])
+    inside = (starts >= 0) & (starts + 1 < stops) & (stops <= len(units))
+    starts, stops = starts[inside], stops[inside]
+    windows, _ = tally((starts << 32 | stops - starts)[long_before[starts] == long_before[stops]])
+    return windows >> 32, windows & 0xFFFFFFFF
+
+
+def _line_borders(sentences: list[str], text_borders: np.ndarray | list[int]) -> np.ndarray:
+    """The sentences that start a line, and where the last line ends."""
+    starting = np.array([True, *("\n" in sentence for sentence in sentences)])
+    starting[text_borders] = True
+    return np.flatnonzero(starting)
 
-        starts = _window_starts(units, min_chars)
-        starts = starts[texts[starts] == texts[starts + WINDOW_UNITS - 1]]
-        sizes = np.full(len(starts), WINDOW_UNITS)
-        digests = np.hstack([digests, _digests(digests[0, ranges(starts, sizes)], sizes)])
-        numbers = np.append(numbers, counts[texts[starts]] + numbers[starts])
 
-        owners = batch.select(["rank", "doc_id", "text_key"]).take(np.append(texts, texts[starts]))
-        columns = [*digests.view(np.int64), *owners.columns, numbers.astype(np.int32)]
+def _unit_digests(unit: str, min_chars: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A digest of the normalised words of each unit, each window and, beside sentences, each line.
+
+    In a text of `n` units, what starts at unit `i` is numbered `i`, as a line `n + i`, and as a window `size * n + i`.
+    """
+    for batch in small_batches(batches):
+        cut = [UNITS[unit].findall(text) for text in batch["text"].to_pylist()]
+        units, counts = list(chain.from_iterable(cut)), np.fromiter(map(len, cut), np.int64)
+        texts, words = owners_of(counts), plain_words(pa.array(units, pa.string()))
+        hashes = words.hashes()
+        digests = _digests(hashes, words.sizes)
+
+        starts, sizes = _windows(units, min_chars)
+        inside = texts[starts] == texts[starts + sizes - 1]
+        starts, sizes = starts[inside], sizes[inside]
+        hashed = [
+            (digests, np.arange(len(units)), np.zeros(len(units), np.int64)),
+            (_digests(digests[0, ranges(starts, sizes)], sizes), starts, sizes),
+        ]
+        if unit == "sentence":
+            lines = _line_borders(units, borders_of(counts))
+            # Inverted, so that a line of one sentence is no copy of that sentence.
+            hashed.append((~_digests(hashes, np.diff(words.borders[lines])), lines[:-1], np.ones_like(lines[:-1])))
+        digests, starts, kinds = map(np.hstack, zip(*hashed))
+        numbers = kinds * counts[texts[starts]] + ranges(0, counts)[starts]
+
+        owners = batch.select(["rank", "doc_id", "text_key"]).take(texts[starts])
+        columns = [*digests.view(np.int64), *owners.columns, numbers]
         yield pa.record_batch(columns, names=["digest_high", "digest_low", *owners.column_names, "unit"])
 
 
@@ -62,30 +94,40 @@ def _runs(flags: np.ndarray) -> list[list[int]]:
     return np.flatnonzero(np.diff(flags, prepend=False, append=False)).reshape(-1, 2).tolist()
 
 
-def _repeated_spans(units: list[str], firsts: list[int], min_chars: int) -> list[tuple[int, int]]:
-    """The runs of repeated units that hold one too long to recur by chance, and the repeated windows that long."""
+def _repeated_spans(units: list[str], firsts: list[int], min_chars: int, with_lines: bool) -> list[tuple[int, int]]:
+    """The runs of repeated units that are too long to recur by chance, and the repeated lines if they were hashed."""
+
+    def has_words(text: str) -> bool:
+        return any(map(str.isalnum, text))
 
     def is_long(text: str) -> bool:
-        return len(" ".join(text.split())) >= min_chars and any(map(str.isalnum, text))
+        return _length(text) >= min_chars and has_words(text)
 
-    repeated, removed = np.ones(2 * len(units), bool), np.zeros(len(units), bool)
-    repeated[firsts] = False
-    for start, stop in _runs(repeated[: len(units)]):
-        if any(map(is_long, units[start:stop])):
+    count, new = len(units), set(firsts)
+    repeated, removed = np.array([at not in new for at in range(count)], bool), np.zeros(count, bool)
+    for start, stop in _runs(repeated):
+        run = units[start:stop]
+        if any(map(is_long, run)):
             removed[start:stop] = True
-        elif stop - start >= WINDOW_UNITS:
-            windows = start + _window_starts(units[start:stop], min_chars)
-            for at in windows[repeated[len(units) + windows]].tolist():
-                removed[at : at + WINDOW_UNITS] |= is_long("".join(units[at : at + WINDOW_UNITS]))
+        elif len(run) > 1 and is_long("".join(run)):
+            in_order = np.zeros(len(run), bool)
+            for at, size in np.transpose(_windows(run, min_chars)).tolist():
+                in_order[at : at + size] |= size * count + start + at not in new
+            for first, last in _runs(in_order):
+                removed[start + first : start + last] = is_long("".join(run[first:last]))
+    if with_lines:
+        for start, stop in pairwise(_line_borders(units, [count]).tolist()):
+            if count + start not in new and any(map(has_words, units[start:stop])):
+                removed[start:stop] = True
     offsets = borders_of(list(map(len, units))).tolist()
     return [(offsets[start], offsets[stop]) for start, stop in _runs(removed)]
 
 
-def _cut(pattern: re.Pattern, min_chars: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut(unit: str, min_chars: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
         texts, removed, all_spans = [], [], []
         for text, firsts in zip(batch["text"].to_pylist(), batch["firsts"].to_pylist()):
-            spans = _repeated_spans(pattern.findall(text), firsts or [], min_chars)
+            spans = _repeated_spans(UNITS[unit].findall(text), firsts or [], min_chars, unit == "sentence")
             edges = [0, *(edge for span in spans for edge in span), len(text)]
             texts.append("".join(text[start:end] for start, end in zip(edges[::2], edges[1::2])))
             removed.append(len(text) - len(texts[-1]))
@@ -99,12 +141,13 @@ def remove_repeated_units(
 ) -> DataFrame:
     """Return `doc_id`, the remaining `text`, `removed_chars` and `removed_spans` for every row.
 
-    Texts are cut into `UNITS`. Sentences also end at line ends, so they catch repeated lines as well as a passage that
-    was pasted into the middle of a line. Units are equal if they have the same words, whatever their case, spacing and
-    punctuation. The first occurrence is that with the smallest integer `rank`, then `doc_id`, then offset. Any other is
-    removed if it has `min_chars` characters, along with the shorter repeated units next to it; a lone "Yes." stays.
-    Shorter units also go if `WINDOW_UNITS` of them came earlier in the same order, and are that long together. Spans
-    are half-open, in code points of the original text.
+    Texts are cut into `UNITS`. Sentences also end at line ends, and catch a passage that was pasted into the middle of
+    a line. Units are equal if they have the same words, whatever their case, spacing and punctuation. The first
+    occurrence is that with the smallest integer `rank`, then `doc_id`, then offset. Any other is removed if it has
+    `min_chars` characters, along with the shorter repeated units next to it; a lone "Yes." inside a line stays. Any
+    number of shorter units go if they came earlier in the same order, and are that long together. Beside sentences,
+    whole lines are compared, and every later copy of a line with a word goes, however short. Spans are half-open, in
+    code points of the original text.
 
     The first occurrence is found by an aggregate, so a line that a third of the corpus holds leaves each task as one
     row. Only first occurrences travel back to their documents, and no key of that join is hot.
@@ -116,7 +159,7 @@ def remove_repeated_units(
         raise ValueError(f"The unit must be one of {', '.join(UNITS)}, not {unit!r}")
     texts = texts_of(docs, (F.lit(0) if rank is None else rank).cast("bigint").alias("rank"))
     texts = texts.withColumn("text_key", text_key())
-    units = texts.mapInArrow(partial(_unit_digests, UNITS[unit], min_chars), UNIT_SCHEMA)
+    units = texts.mapInArrow(partial(_unit_digests, unit, min_chars), UNIT_SCHEMA)
 
     last = F.lit(np.iinfo(np.int64).max)
     order = F.coalesce("doc_id", last).alias("order")
@@ -125,4 +168,4 @@ def remove_repeated_units(
     firsts = earliest.groupBy("order", "text_key").agg(F.collect_list("unit").alias("firsts"))
 
     joined = texts.select("doc_id", "text", "text_key", order).join(firsts, ["order", "text_key"], "left")
-    return joined.select("doc_id", "text", "firsts").mapInArrow(partial(_cut, UNITS[unit], min_chars), RESULT_SCHEMA)
+    return joined.select("doc_id", "text", "firsts").mapInArrow(partial(_cut, unit, min_chars), RESULT_SCHEMA)
