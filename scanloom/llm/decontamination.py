@@ -22,12 +22,14 @@ from scanloom.llm.frames import (
     text_key,
     texts_of,
 )
-from scanloom.llm.words import gram_hashes, hash_strings, plain_words
+from scanloom.llm.words import gram_hashes, plain_words
 
 LEAK_FIELDS = ("item_id", "score", "question_overlap", "answer_overlap")
 LEAK_SCHEMA = (
     "doc_id bigint, text_key bigint, item_id bigint, score double, question_overlap double, answer_overlap double"
 )
+# A score and its threshold are sums in different orders, and rounding must not lose a candidate.
+THRESHOLD_SLACK = 1e-3
 
 
 @dataclass(frozen=True)
@@ -35,8 +37,9 @@ class LeakSettings:
     """When an item is retrieved, and when it counts as leaked.
 
     Items are indexed in entries of up to `entry_words` words. Passages start every `stride` words and are longer by
-    an entry, so that each copy of an entry lies inside one. A passage retrieves the entries for which it scores
-    `min_score` of what the entry's own words would.
+    an entry, so that each copy of an entry lies inside one. A passage asks with those of its words that lie in a run of
+    `gram_words` that some item has too. A leak may be scattered over a document run by run, so each entry's threshold
+    is the weight of its lightest run, and every item that has leaked is retrieved.
 
     A word of an item is covered if it lies in a run of `gram_words` that the document has too. An item has leaked if
     `min_words` of its words and `min_overlap` of its question or its answer are covered. A shorter item must be covered
@@ -47,7 +50,6 @@ class LeakSettings:
     b: float = 0.75
     entry_words: int = 32
     stride: int = 64
-    min_score: float = 0.4
     gram_words: int = 5
     min_words: int = 8
     min_overlap: float = 0.5
@@ -89,6 +91,13 @@ def _postings(items: DataFrame, entries: int, words: int, settings: LeakSettings
     return counts.withColumn("weight", weight).select("item", "part", "term", impact.alias("impact"))
 
 
+def _runs(words: np.ndarray, borders: np.ndarray, gram_words: int) -> tuple[np.ndarray, ...]:
+    """The hash, text, first word and size of each run that `gram_hashes` finds."""
+    grams, counts = gram_hashes(words, borders, gram_words)
+    texts = owners_of(counts)
+    return grams, texts, ranges(borders[:-1], counts), np.minimum(np.diff(borders), gram_words)[texts]
+
+
 class _Shard:
     """A bounded part of the benchmark, which travels to every task: its index, and its items' words."""
 
@@ -98,52 +107,98 @@ class _Shard:
         entries = items["entries"].to_numpy()
         first_entries = borders_of(entries)[np.searchsorted(items["item"].to_numpy(), postings["item"].to_numpy())]
         terms, parts, impacts = (postings[name].to_numpy() for name in ("term", "part", "impact"))
-        self.index = BlockMaxIndex.build(terms.view(np.uint64), first_entries + parts, impacts)
         self.item_of_entry, self.item_ids = owners_of(entries), items["item_id"].combine_chunks()
         self.words, self.borders = words.view(np.uint64), borders_of(sizes)
         self.question_words, self.settings = items["question_words"].to_numpy(), settings
 
-    def _retrieve(self, terms: np.ndarray, borders: np.ndarray) -> dict[int, dict[int, float]]:
-        """Query with every passage of every text, and return the best score of each retrieved item by text."""
-        stride, reach = self.settings.stride, self.settings.entry_words
+        grams, owners, starts, lengths = _runs(self.words, self.borders, settings.gram_words)
+        middles = starts + lengths // 2 - self.borders[owners]
+        homes = borders_of(entries)[owners] + middles * entries[owners] // sizes[owners]
+        terms, holders = terms.view(np.uint64), first_entries + parts
+        self.grams, self.item_grams, self.gram_borders = np.unique(grams), grams, borders_of(np.bincount(owners))
+        self.thresholds = self._lightest_runs(BlockMaxIndex.build(terms, holders, impacts), homes, starts, lengths)
+        # Impacts are indexed as multiples of their entry's threshold, so that one search serves all entries.
+        self.index = BlockMaxIndex.build(terms, holders, impacts / self.thresholds[holders])
+
+    def _lightest_runs(
+        self, index: BlockMaxIndex, homes: np.ndarray, starts: np.ndarray, sizes: np.ndarray
+    ) -> np.ndarray:
+        """The least that a run alone scores for each entry. A run's home is the entry of its middle word."""
+        asked, _ = tally(owners_of(sizes) << 32 | places_in(index.terms, self.words)[ranges(starts, sizes)])
+        runs = asked >> 32
+        postings = places_in(index.postings, (asked & 0xFFFFFFFF) * index.entries + homes[runs])
+        lightest = np.ones(len(self.item_of_entry))
+        np.minimum.at(lightest, homes, np.bincount(runs, index.impacts[postings] * (postings >= 0)))
+        return lightest
+
+    def _query_terms(self, words: np.ndarray, borders: np.ndarray) -> np.ndarray:
+        """The term of each word that lies in a run of some item. No other word can cover anything, and they get -1."""
+        grams, _, starts, sizes = _runs(words, borders, self.settings.gram_words)
+        shared = places_in(self.grams, grams) >= 0
+        quoted, terms = np.zeros(len(words), bool), np.full(len(words), -1)
+        quoted[ranges(starts[shared], sizes[shared])] = True
+        terms[quoted] = places_in(self.index.terms, words[quoted])
+        return terms
+
+    def _passages(self, borders: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The text, start and stop of each passage."""
+        stride, reach = self.settings.stride, max(self.settings.entry_words, self.settings.gram_words)
         counts = np.maximum(1, -(-(np.diff(borders) - reach) // stride))
         texts = owners_of(counts)
         starts = borders[texts] + ranges(0, counts) * stride
+        return texts, starts, np.minimum(starts + stride + reach, borders[texts + 1])
+
+    def _queries(self, terms: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The text of each passage, the distinct terms of all passages, and their borders."""
+        texts, starts, stops = self._passages(borders)
         known = np.flatnonzero(terms >= 0)
-        first, last = np.searchsorted(known, (starts, np.minimum(starts + stride + reach, borders[texts + 1])))
+        first, last = np.searchsorted(known, (starts, stops))
         asked, _ = tally(owners_of(last - first) << 32 | terms[known[ranges(first, last - first)]])
-        query_borders = np.searchsorted(asked, np.arange(len(starts) + 1) << 32)
-        passages, entries, scores = self.index.search(asked & 0xFFFFFFFF, query_borders, self.settings.min_score)
-
-        retrieved, order = {}, np.argsort(scores)
-        for text, item, score in zip(texts[passages[order]], self.item_of_entry[entries[order]], scores[order]):
-            retrieved.setdefault(text, {})[item] = score
+        return texts, asked & 0xFFFFFFFF, np.searchsorted(asked, np.arange(len(starts) + 1) << 32)
+
+    def _retrieve(self, terms: np.ndarray, borders: np.ndarray) -> dict[int, set[int]]:
+        """Query with every passage of every text, and return the retrieved items by text."""
+        texts, *queries = self._queries(terms, borders)
+        passages, entries, _ = self.index.search(*queries, 1 - THRESHOLD_SLACK)
+        retrieved = {}
+        for text, item in zip(texts[passages].tolist(), self.item_of_entry[entries].tolist()):
+            retrieved.setdefault(text, set()).add(item)
         return retrieved
 
+    def _score(self, words: np.ndarray, item: int) -> float:
+        """The largest share of the weight of one of an item's entries that a passage holds, with all its words."""
+        index, (first, stop) = self.index, np.searchsorted(self.item_of_entry, (item, item + 1))
+        _, terms, borders = self._queries(places_in(index.terms, words), np.array([0, len(words)]))
+        lows, highs = np.searchsorted(index.postings, (terms * index.entries + first, terms * index.entries + stop))
+        postings, passages = ranges(lows, highs - lows), np.repeat(owners_of(np.diff(borders)), highs - lows)
+        entries = index.postings[postings] % index.entries
+        _, cells = np.unique(passages * index.entries + entries, return_inverse=True)
+        return np.bincount(cells, index.impacts[postings] * self.thresholds[entries]).max()
+
     def _grams(self, words: np.ndarray) -> np.ndarray:
         return gram_hashes(words, np.array([0, len(words)]), self.settings.gram_words)[0]
 
-    def _verify(self, words: np.ndarray, items: dict[int, float]) -> Iterator[tuple]:
+    def _verify(self, words: np.ndarray, items: set[int]) -> Iterator[tuple]:
         """The items that have leaked into a text, with their score and the covered shares of question and answer."""
         settings, own_grams = self.settings, np.sort(self._grams(words))
-        for item, score in items.items():
-            wanted = self.words[self.borders[item] : self.borders[item + 1]]
-            found = places_in(own_grams, self._grams(wanted)) >= 0
-            covered = np.convolve(found, np.ones(min(settings.gram_words, len(wanted)))) > 0
-            if covered.sum() >= min(settings.min_words, len(wanted)):
+        for item in items:
+            found = places_in(own_grams, self.item_grams[self.gram_borders[item] : self.gram_borders[item + 1]]) >= 0
+            size = self.borders[item + 1] - self.borders[item]
+            covered = np.convolve(found, np.ones(min(settings.gram_words, size))) > 0
+            if covered.sum() >= min(settings.min_words, size):
                 shares = [part.mean() if len(part) else 0.0 for part in np.split(covered, [self.question_words[item]])]
                 if max(shares) >= settings.min_overlap:
-                    yield item, round(score, 9), *shares
+                    yield item, round(self._score(words, item), 9), *shares
 
     def find_leaks(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             words = plain_words(batch["text"])
-            hashes = hash_strings(words.vocabulary)
-            retrieved = self._retrieve(places_in(self.index.terms, hashes)[words.codes], words.borders)
+            hashes = words.hashes()
+            retrieved = self._retrieve(self._query_terms(hashes, words.borders), words.borders)
             leaks = [
                 (text, *leak)
                 for text, items in retrieved.items()
-                for leak in self._verify(hashes[words.codes[words.borders[text] : words.borders[text + 1]]], items)
+                for leak in self._verify(hashes[words.borders[text] : words.borders[text + 1]], items)
             ]
             if leaks:
                 texts, items, *measures = map(np.array, zip(*leaks))
@@ -188,7 +243,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, settings: LeakSett
     """Return `doc_id`, `contaminated` and `leaks` for every row: each leaked item with its score and overlaps.
 
     `benchmark` has an integer `item_id`, `question` and `answer`. Words are compared without case and punctuation.
-    Every passage of every document is a query, and every item from the threshold up is verified; see `LeakSettings`.
+    Every passage of every document is a query, and retrieves every item that could be verified; see `LeakSettings`.
     The search runs in the scan's stage, once for each shard of the index, and only leaks are shuffled.
 
     Null texts are empty: such a document is clean, an item without words matches nothing, and a missing answer has

@@ -1,6 +1,7 @@
 """The benchmark items here are made up for the tests."""
 
 import math
+from random import Random
 
 import numpy as np
 import pytest
@@ -47,6 +48,37 @@ def test_items_are_found_at_every_offset_and_mere_vocabulary_is_not(spark, shard
     assert tuples(found, "doc_id", "contaminated", "leaks.item_id", *overlaps) == in_order(expected)
 
 
+def verified_overlaps(text: str, question: str, answer: str) -> list[float] | None:
+    own, asked, words = text.split(), len(question.split()), f"{question} {answer}".split()
+    runs = {tuple(own[at : at + 5]) for at in range(len(own) - 4)}
+    covered = {at + step for at in range(len(words) - 4) if tuple(words[at : at + 5]) in runs for step in range(5)}
+    overlaps = [len(covered.intersection(part)) / len(part) for part in (range(asked), range(asked, len(words)))]
+    return overlaps if len(covered) >= min(8, len(words)) and max(overlaps) >= 0.5 else None
+
+
+@pytest.mark.parametrize("leak_settings", [LeakSettings(), LeakSettings(entry_words=3, stride=7, shard_words=500)])
+def test_retrieval_loses_nothing_that_verifying_every_pair_finds(spark, leak_settings):
+    chance, vocabulary = Random(1), prose(1, 300).split()
+
+    def words(count: int) -> str:
+        return " ".join(chance.choices(vocabulary, [1 / rank for rank in range(1, 301)], k=count))
+
+    sizes = [(8, 24), (10, 22), (3, 60), (8, 150), (70, 8), (20, 20), (4, 2)] * 2
+    items, texts = [(number, *map(words, size)) for number, size in enumerate(sizes)], []
+    for _, question, answer in items:
+        whole = f"{question} {answer}".split()
+        scattered = f" {prose(2, 100)} ".join(" ".join(whole[at : at + 5]) for at in (0, 5))
+        slices = [" ".join(whole[chance.randrange(len(whole)) :][: chance.randint(5, 20)]) for _ in range(6)]
+        for quote in (question, answer, " ".join(whole[:8]), scattered, *slices):
+            texts.append(f"{prose(3, chance.randrange(130))} {quote} {prose(4, 40)} {words(30)}")
+    pairs = [(row, item, verified_overlaps(text, *parts)) for row, text in enumerate(texts) for item, *parts in items]
+    expected = {(row, item, *overlaps) for row, item, overlaps in pairs if overlaps}
+
+    found = find_contamination(documents(spark, list(enumerate(texts))), documents(spark, items, ITEMS), leak_settings)
+    leaks = found.selectExpr("doc_id", "inline(leaks)").drop("score")
+    assert set(tuples(leaks)) == expected and len(expected) > 50
+
+
 def test_the_score_is_a_share_of_the_bm25_weight(spark):
     benchmark = documents(spark, [(1, "a a b c d e f g", "h i"), (2, "a z", None)], ITEMS)
     (row,) = rows(find_contamination(documents(spark, [(7, "a a b c d e f g x")]), benchmark))
