@@ -14,10 +14,12 @@ from scanloom.llm.arrays import (
     as_lists,
     borders_of,
     from_blobs,
+    from_lists,
     owners_of,
     places_in,
     run_sums,
     small_batches,
+    tally,
 )
 from scanloom.llm.frames import materialize, store_measured, texts_of
 from scanloom.llm.word_classes import END, FIRST_WORD, RARE, class_gains, exchange
@@ -34,16 +36,16 @@ SUMS_SCHEMA = "row bigint, doc_id bigint, held_out boolean, n_tokens bigint, kno
 class ModelSettings:
     """The shape of the model. Every count behind it is taken over all training text.
 
-    The `core_words` most frequent words are exchanged among the `classes` for up to `max_sweeps` sweeps. The next, up
-    to `clustered_words`, each make their best move in parallel. All others, and any seen under `min_count` times,
-    share one class, in which each keeps its own count. Up to `broadcast_words` counts travel to the tasks and the rest
-    are joined; that only changes the plan.
+    The `core_words` most frequent words are exchanged among the `classes` for up to `max_sweeps` sweeps. Every other
+    word seen `min_count` times makes its best move in parallel, unless the caller sets a number of `clustered_words`.
+    The rest share one class, in which each keeps its own count. Up to `broadcast_words` counts and classes travel to
+    the tasks and the others are joined; that only changes the plan.
     """
 
     order: int = 3
     classes: int = 48
     core_words: int = 1_000
-    clustered_words: int = 20_000
+    clustered_words: int | None = None
     min_count: int = 5
     max_sweeps: int = 6
     broadcast_words: int = 500_000
@@ -51,9 +53,10 @@ class ModelSettings:
     def __post_init__(self):
         if self.order < 1 or self.classes <= FIRST_WORD:
             raise ValueError(f"The order must be at least 1, and there must be more than {FIRST_WORD} classes")
-        if not self.core_words <= self.clustered_words <= self.broadcast_words:
+        clustered = self.core_words if self.clustered_words is None else self.clustered_words
+        if not self.core_words <= clustered <= self.broadcast_words:
             raise ValueError("Core words must be among the clustered words, and those among the broadcast ones")
-        if max(self.classes**self.order, self.core_words**2, 2 * self.classes * self.clustered_words) > MAX_CELLS:
+        if max(self.classes**self.order, self.core_words**2) > MAX_CELLS:
             raise ValueError(f"These settings need a table of more than {MAX_CELLS} counts in each task")
 
 
@@ -123,21 +126,21 @@ def _count_grams(training: DataFrame, symbols: np.ndarray, base: int, order: int
     return np.bincount(cells["cell"].to_numpy(), cells["count"].to_numpy(), base**order).reshape((base,) * order)
 
 
-def _cluster(training: DataFrame, counts: np.ndarray, settings: ModelSettings) -> np.ndarray:
-    """The class of each token."""
-    width = settings.classes
-    clustered = FIRST_WORD + min(settings.clustered_words, int((counts[FIRST_WORD:] >= settings.min_count).sum()))
-    core = min(clustered, FIRST_WORD + settings.core_words)
-    classes = np.full(len(counts), RARE, np.int32)
-    classes[:core] = np.arange(core)
-    classes[:core], pairs = exchange(_count_grams(training, classes, core, 2), width, settings.max_sweeps)
-    if core == clustered:
-        return classes
+def _best_moves(training: DataFrame, classes: np.ndarray, pairs: np.ndarray, movers: range | DataFrame) -> DataFrame:
+    """The best `class` for each `word` that is still `RARE`: of a range of tokens, or of a table of listed words."""
+    width, listed = len(pairs), isinstance(movers, DataFrame)
+    moving = range(RARE, RARE + 1) if listed else movers
 
-    def neighbours(tokens: np.ndarray) -> np.ndarray:
-        at = np.flatnonzero((tokens >= core) & (tokens < clustered))
-        first = tokens[at] * (2 * width)
-        return np.append(first + classes[tokens[at - 1]], first + width + classes[tokens[at + 1]])
+    def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, "tokens", limit=8 << 20):
+            tokens, _ = from_blobs(batch["tokens"], np.int32)
+            at = np.flatnonzero((tokens >= moving.start) & (tokens < moving.stop))
+            words = pa.array(from_lists(batch["rare_words"])[0] if listed else tokens[at].astype(np.int64))
+            words = words.dictionary_encode()
+            first = words.indices.to_numpy().astype(np.int64) * (2 * width)
+            cells, seen = tally(np.append(first + classes[tokens[at - 1]], first + width + classes[tokens[at + 1]]))
+            codes, places = np.divmod(cells, 2 * width)
+            yield pa.record_batch({"word": words.dictionary.take(codes), "place": places, "count": seen})
 
     @F.udf("int", useArrow=True)
     def best_class(places, seen):
@@ -147,12 +150,50 @@ def _cluster(training: DataFrame, counts: np.ndarray, settings: ModelSettings) -
         others[RARE] -= after
         return int(class_gains(others, before, after).argmax())
 
-    cells = _count_cells(training, 2 * width * clustered, neighbours).withColumn("place", F.col("cell") % (2 * width))
-    token = F.floor(F.col("cell") / (2 * width)).alias("token")
-    contexts = cells.groupBy(token).agg(F.collect_list(F.struct("place", "count")).alias("seen"))
-    moves = contexts.select("token", best_class("seen.place", "seen.count").alias("class")).toArrow()
-    classes[moves["token"].to_numpy()] = moves["class"].to_numpy()
-    return classes
+    needed = training.select("tokens", "rare_words") if listed else training.select("tokens")
+    cells = needed.mapInArrow(neighbours, "word bigint, place bigint, count bigint")
+    cells = cells.groupBy("word", "place").agg(F.sum("count").alias("count"))
+    contexts = cells.groupBy("word").agg(F.collect_list(F.struct("place", "count")).alias("seen"))
+    contexts = contexts.join(movers, "word") if listed else contexts
+    return contexts.withColumn("class", best_class("seen.place", "seen.count")).drop("seen")
+
+
+def _cluster(
+    training: DataFrame, counts: np.ndarray, tail: DataFrame, eligible: int, settings: ModelSettings
+) -> tuple[np.ndarray, DataFrame | None]:
+    """The class of each token and, if some of the `eligible` words are in the `tail`, those with their `class`."""
+    wanted = eligible if settings.clustered_words is None else min(eligible, settings.clustered_words)
+    clustered = min(FIRST_WORD + wanted, len(counts))
+    core = min(clustered, FIRST_WORD + settings.core_words)
+    classes, tail_moves = np.full(len(counts), RARE, np.int32), None
+    classes[:core] = np.arange(core)
+    classes[:core], pairs = exchange(_count_grams(training, classes, core, 2), settings.classes, settings.max_sweeps)
+    if settings.clustered_words is None and FIRST_WORD + eligible > clustered:
+        movers = tail.where(F.col("count") >= settings.min_count)
+        tail_moves = materialize(_best_moves(training, classes, pairs, movers), "classes")
+    if core < clustered:
+        moves = _best_moves(training, classes, pairs, range(core, clustered)).toArrow()
+        classes[moves["word"].to_numpy()] = moves["class"].to_numpy()
+    return classes, tail_moves
+
+
+def _with_class_tokens(encoded: DataFrame, moves: DataFrame, first_token: int) -> DataFrame:
+    """Store the texts again, with the token `first_token + class` for each listed word that has a class."""
+    placed = encoded.select("row", F.posexplode("rare_words").alias("at", "word")).join(moves, "word")
+    moved = placed.groupBy("row").agg(F.collect_list(F.struct("at", "class")).alias("moved"))
+    lists = [F.coalesce(F.col(f"moved.{name}"), F.array()).alias(name) for name in ("at", "class")]
+
+    def replace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, "tokens"):
+            tokens, sizes = from_blobs(batch["tokens"], np.int32)
+            (places, moves_by_text), rare, tokens = from_lists(batch["at"]), tokens == RARE, tokens.copy()
+            rare_before = np.repeat(borders_of(run_sums(rare, borders_of(sizes)))[:-1], moves_by_text)
+            tokens[np.flatnonzero(rare)[rare_before + places]] = first_token + from_lists(batch["class"])[0]
+            kept = batch.drop_columns(["at", "class"])
+            yield kept.set_column(kept.column_names.index("tokens"), "tokens", as_blobs(tokens, borders_of(sizes)))
+
+    joined = encoded.join(moved, "row", "left").select(*encoded.columns, *lists)
+    return materialize(joined.mapInArrow(replace, encoded.schema), "tokens")
 
 
 def smooth_transitions(grams: np.ndarray, shares: np.ndarray) -> np.ndarray:
@@ -196,14 +237,21 @@ def score_documents(docs: DataFrame, held_out: Column, settings: ModelSettings =
         tokens=F.sum("count"),
         distinct=F.count("*"),
         ends=F.sum(F.when(F.col("word").isNull(), F.col("count"))),
+        eligible=F.count_if(F.col("word").isNotNull() & (F.col("count") >= settings.min_count)),
     )
     head, tail = _frequent_words(vocabulary, settings.broadcast_words)
     counts = np.append([totals["ends"], 0], head["count"].to_numpy())
     encoded = _encode(texts, head["word"].to_numpy())
 
-    classes = _cluster(encoded.where(learned), counts, settings)
+    classes, tail_moves = _cluster(encoded.where(learned), counts, tail, totals["eligible"], settings)
     mass = totals["tokens"] + PSEUDO_COUNT * (totals["distinct"] + 1)
     masses = np.bincount(classes, counts + PSEUDO_COUNT, settings.classes)
+    if tail_moves is not None:
+        for home, joined_mass in tail_moves.groupBy("class").agg(F.sum(F.col("count") + PSEUDO_COUNT)).collect():
+            masses[home] += joined_mass
+        # A class's token has no count of its own: its words get theirs from the join below.
+        encoded = _with_class_tokens(encoded, tail_moves, len(counts))
+        classes, counts = np.append(classes, np.arange(settings.classes)), np.pad(counts, (0, settings.classes))
     masses[RARE] = max(PSEUDO_COUNT, mass - masses.sum() + masses[RARE])
     grams = _count_grams(encoded.where(learned), classes, settings.classes, settings.order)
     transitions = smooth_transitions(grams, masses / mass)

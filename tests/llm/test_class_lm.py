@@ -77,6 +77,23 @@ def test_the_model_learns_the_order_of_kinds_of_words(spark):
     assert 9 < fluent < 13 and backwards > 100
 
 
+def test_every_word_seen_often_enough_gets_a_class_however_the_vocabulary_travels(spark):
+    nouns, verbs = ([f"{kind}{number}" for number in range(10_100)] for kind in ("noun", "verb"))
+    phrases = [f"the {noun} will {verb}" for noun, verb in zip(nouns, verbs)]
+    # The words of the last ten phrases come after 20,180 more frequent ones.
+    texts = [" ".join(phrases)] * 5 + [" ".join(phrases[:-10]), "the odd will go"] + [" ".join(phrases[:9] * 9)] * 20
+    probes = [(-1, f"new the {nouns[-1]} will {verbs[-1]}"), (-2, f"new the {verbs[-1]} will {nouns[-1]}"), (-3, None)]
+    docs = documents(spark, [*enumerate(texts), *probes])
+
+    def scores(**plan) -> dict[int, float]:
+        scored = score_documents(docs, F.col("doc_id") < 0, ModelSettings(classes=6, core_words=20, **plan))
+        return dict(tuples(scored, "doc_id", "score"))
+
+    broadcast = scores()
+    assert broadcast[-1] > broadcast[-2] + 1
+    assert scores(broadcast_words=30) == pytest.approx(broadcast)
+
+
 def test_nothing_to_learn_from_and_nothing_to_score(spark):
     scored = score_documents(documents(spark, [(1, "a b"), (2, None)]), F.lit(True))
     assert tuples(scored) == [(1, True, 3, 0, 0, 0.0, 0.0, 1.0), (2, True, 1, 0, 0, 0.0, 0.0, 1.0)]
