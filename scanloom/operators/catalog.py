@@ -13,7 +13,7 @@ from scanloom.backends import Parser
 from scanloom.functions import pdf
 from scanloom.functions.content import PDF, has_type
 from scanloom.functions.times import utc_text
-from scanloom.operators.calls import call_backend
+from scanloom.operators.calls import call_backend, for_calls
 from scanloom.operators.records import as_records, failure, in_flight, route_in_place
 
 STAGE = "catalog"
@@ -132,7 +132,7 @@ def pdf_catalog(records: DataFrame, parser: Parser | None = None) -> DataFrame:
     content, error = F.when(in_flight(), F.col("content")), F.col("_pdf_error")
     columns = {name: F.col(f"_pdf.{name}") for name in FIELDS}
     if parser:
-        records, parsed = _unpack(records, parser), F.col("_parsed")
+        records, parsed = _unpack(for_calls(records), parser), F.col("_parsed")
         content = F.when(parsed, F.col("_call.value")).otherwise(content)
         unread = failure(STAGE, "damaged_pdf", F.coalesce("_call.message", "_pdf_error.message"))
         error = F.when(parsed, unread).otherwise(error)

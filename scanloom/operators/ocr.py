@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from scanloom.backends import Recognizer
 from scanloom.functions.content import TEXT
 from scanloom.functions.names import stem
-from scanloom.operators.calls import call_backend
+from scanloom.operators.calls import call_backend, for_calls
 from scanloom.operators.language import Languages, resolve_language, validate_language
 from scanloom.operators.options import OcrOptions, resolve_options
-from scanloom.operators.records import OCR, RECORD_COLUMNS, as_records, failure, in_flight, note_call, route_outcomes
+from scanloom.operators.records import OCR, RECORD_COLUMNS, failure, in_flight, note_call, route_outcomes
 
 STAGE = "ocr"
 ENGINE_SETTINGS = ("data_dir", "page_seg_mode", "engine_mode")
@@ -30,7 +30,7 @@ def _recognize(recognizer: Recognizer, wanted: Column, language: str) -> Column:
 
 def _first_pass(records: DataFrame, recognizer: Recognizer, languages: Languages, options: OcrOptions) -> DataFrame:
     options.check(languages)
-    rows = resolve_options(as_records(records).withColumnsRenamed(_set_aside(records)), languages.packs, options)
+    rows = resolve_options(for_calls(records).withColumnsRenamed(_set_aside(records)), languages.packs, options)
     default = F.col("default_language")
     rows = resolve_language(
         rows, languages, options.language_mode, options.pattern, default, ignore_case=options.ignore_case

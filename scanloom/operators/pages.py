@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from scanloom.backends import Renderer, Splitter, tiff
 from scanloom.functions.content import PDF, TEXT, TIFF
 from scanloom.functions.names import page_filename, with_extension
-from scanloom.operators.calls import call_backend
+from scanloom.operators.calls import call_backend, for_calls
 from scanloom.operators.catalog import inspect_pdfs
 from scanloom.operators.records import (
     FILES,
@@ -24,7 +24,7 @@ SPLIT, RASTERIZE = "split", "rasterize"
 
 def _screen(records: DataFrame, stage: str, screen: bool) -> DataFrame:
     """Add `_screened`, the error that keeps a record from the backend, and `_expected`, its page count if known."""
-    records = as_records(records)
+    records = for_calls(records)
     if not screen:
         missing = failure(stage, "not_pdf", F.when(F.col("content").isNull(), "the content is missing"))
         return records.withColumns({"_screened": missing, "_expected": F.lit(None).cast("int")})
@@ -92,7 +92,7 @@ def split_frames(records: DataFrame, keep_original: bool = True) -> DataFrame:
     Frames get `frame_no` and `frame_count`. An only frame keeps the image's name, and others are numbered like pages.
     """
     outcome = call_backend(tiff.frame_splitter, "array<binary>", in_flight(), ["content"])
-    called = note_call(as_records(records).withColumn("_call", outcome), SPLIT)
+    called = note_call(for_calls(records).withColumn("_call", outcome), SPLIT)
     error = failure(SPLIT, "unreadable", F.col("_call.message"))
     numbered = page_filename("filename", F.col(ORDINAL), F.col("file_id"), "tif")
     frame = _numbered(
