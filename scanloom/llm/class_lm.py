@@ -29,7 +29,7 @@ from scanloom.llm.words import hash_strings, lowered_words
 PSEUDO_COUNT = 0.5
 MAX_CELLS = 1 << 24
 ENCODED_SCHEMA = "doc_id bigint, held_out boolean, tokens binary, rare_words array<bigint>"
-SUMS_SCHEMA = "row bigint, doc_id bigint, held_out boolean, n_tokens bigint, known bigint, bonus double, context double"
+SUMS_SCHEMA = "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, bonus double"
 
 
 @dataclass(frozen=True)
@@ -107,93 +107,154 @@ def _grams(symbols: np.ndarray, base: int, order: int) -> np.ndarray:
     return grams
 
 
-def _count_cells(training: DataFrame, size: int, cells_of: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+def _count_cells(training: DataFrame, size: int, cells_of: Callable[[pa.Array], np.ndarray]) -> DataFrame:
     """Count the cells, numbered below `size`, that the tokens fall into. Each task adds up its own first."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(size, np.int64)
         for batch in small_batches(batches, "tokens"):
-            np.add.at(counts, cells_of(from_blobs(batch["tokens"], np.int32)[0]), 1)
+            np.add.at(counts, cells_of(batch["tokens"]), 1)
         yield pa.record_batch({"cell": np.flatnonzero(counts), "count": counts[counts > 0]})
 
     cells = training.select("tokens").mapInArrow(count, "cell bigint, count bigint")
     return cells.groupBy("cell").agg(F.sum("count").alias("count"))
 
 
-def _count_grams(training: DataFrame, symbols: np.ndarray, base: int, order: int) -> np.ndarray:
+def _count_grams(training: DataFrame, kind: np.dtype, symbols: np.ndarray, base: int, order: int) -> np.ndarray:
     """The n-gram counts of the training text with a symbol in place of each token, as an array of `order` axes."""
-    cells = _count_cells(training, base**order, lambda tokens: _grams(symbols[tokens], base, order)).toArrow()
+
+    def grams_of(tokens: pa.Array) -> np.ndarray:
+        return _grams(symbols[from_blobs(tokens, kind)[0]], base, order)
+
+    cells = _count_cells(training, base**order, grams_of).toArrow()
     return np.bincount(cells["cell"].to_numpy(), cells["count"].to_numpy(), base**order).reshape((base,) * order)
 
 
-def _best_moves(training: DataFrame, classes: np.ndarray, pairs: np.ndarray, movers: range | DataFrame) -> DataFrame:
-    """The best `class` for each `word` that is still `RARE`: of a range of tokens, or of a table of listed words."""
-    width, listed = len(pairs), isinstance(movers, DataFrame)
-    moving = range(RARE, RARE + 1) if listed else movers
+def _best_class(pairs: np.ndarray, neighbours: np.ndarray) -> int:
+    """The best class for a word that is still `RARE`, from the counts of the classes before it and then after it."""
+    before, after = neighbours.reshape(2, len(pairs))
+    others = pairs.copy()
+    others[:, RARE] -= before
+    others[RARE] -= after
+    return int(class_gains(others, before, after).argmax())
+
+
+def _best_moves(training: DataFrame, classes: np.ndarray, pairs: np.ndarray, movers: range) -> DataFrame:
+    """The best `class` for each `word` in a range of tokens."""
+    width = len(pairs)
 
     def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "tokens", limit=8 << 20):
             tokens, _ = from_blobs(batch["tokens"], np.int32)
-            at = np.flatnonzero((tokens >= moving.start) & (tokens < moving.stop))
-            words = pa.array(from_lists(batch["rare_words"])[0] if listed else tokens[at].astype(np.int64))
-            words = words.dictionary_encode()
-            first = words.indices.to_numpy().astype(np.int64) * (2 * width)
+            at = np.flatnonzero((tokens >= movers.start) & (tokens < movers.stop))
+            first = tokens[at].astype(np.int64) * (2 * width)
             cells, seen = tally(np.append(first + classes[tokens[at - 1]], first + width + classes[tokens[at + 1]]))
-            codes, places = np.divmod(cells, 2 * width)
-            yield pa.record_batch({"word": words.dictionary.take(codes), "place": places, "count": seen})
+            words, places = np.divmod(cells, 2 * width)
+            yield pa.record_batch({"word": words, "place": places, "count": seen})
 
     @F.udf("int", useArrow=True)
     def best_class(places, seen):
-        before, after = np.bincount(places, seen, 2 * width).reshape(2, width)
-        others = pairs.copy()
-        others[:, RARE] -= before
-        others[RARE] -= after
-        return int(class_gains(others, before, after).argmax())
-
-    needed = training.select("tokens", "rare_words") if listed else training.select("tokens")
-    cells = needed.mapInArrow(neighbours, "word bigint, place bigint, count bigint")
+        return _best_class(pairs, np.bincount(places, seen, 2 * width))
+
+    cells = training.select("tokens").mapInArrow(neighbours, "word bigint, place bigint, count bigint")
     cells = cells.groupBy("word", "place").agg(F.sum("count").alias("count"))
     contexts = cells.groupBy("word").agg(F.collect_list(F.struct("place", "count")).alias("seen"))
-    contexts = contexts.join(movers, "word") if listed else contexts
     return contexts.withColumn("class", best_class("seen.place", "seen.count")).drop("seen")
 
 
+def _best_listed_moves(training: DataFrame, classes: np.ndarray, pairs: np.ndarray, movers: DataFrame) -> DataFrame:
+    """Add the best `class` to a table of listed words.
+
+    They are too rare for a task to gain by counting them, so each occurrence travels once, with both its neighbours.
+    """
+    width = len(pairs)
+
+    def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, "tokens"):
+            tokens, _ = from_blobs(batch["tokens"], np.int32)
+            at = np.flatnonzero(tokens == RARE)
+            around = classes[tokens[at - 1]] * width + classes[tokens[at + 1]]
+            yield pa.record_batch({"word": from_lists(batch["rare_words"])[0], "around": around})
+
+    @F.udf("int", useArrow=True)
+    def best_class(around):
+        before, after = np.divmod(around, width)
+        return _best_class(pairs, np.bincount(np.append(before, width + after), minlength=2 * width))
+
+    seen = training.select("tokens", "rare_words").mapInArrow(neighbours, "word bigint, around int")
+    contexts = seen.join(movers, "word").groupBy(*movers.columns).agg(F.collect_list("around").alias("around"))
+    return contexts.withColumn("class", best_class("around")).drop("around")
+
+
 def _cluster(
     training: DataFrame, counts: np.ndarray, tail: DataFrame, eligible: int, settings: ModelSettings
-) -> tuple[np.ndarray, DataFrame | None]:
-    """The class of each token and, if some of the `eligible` words are in the `tail`, those with their `class`."""
+) -> tuple[np.ndarray, DataFrame]:
+    """The class of each token, and the `tail` with a `class` for those of the `eligible` words that are in it."""
     wanted = eligible if settings.clustered_words is None else min(eligible, settings.clustered_words)
     clustered = min(FIRST_WORD + wanted, len(counts))
     core = min(clustered, FIRST_WORD + settings.core_words)
-    classes, tail_moves = np.full(len(counts), RARE, np.int32), None
+    classes, classed_tail = np.full(len(counts), RARE, np.int32), tail.withColumn("class", F.lit(None).cast("int"))
     classes[:core] = np.arange(core)
-    classes[:core], pairs = exchange(_count_grams(training, classes, core, 2), settings.classes, settings.max_sweeps)
+    bigrams = _count_grams(training, np.int32, classes, core, 2)
+    classes[:core], pairs = exchange(bigrams, settings.classes, settings.max_sweeps)
     if settings.clustered_words is None and FIRST_WORD + eligible > clustered:
-        movers = tail.where(F.col("count") >= settings.min_count)
-        tail_moves = materialize(_best_moves(training, classes, pairs, movers), "classes")
+        moving = F.col("count") >= settings.min_count
+        moved = materialize(_best_listed_moves(training, classes, pairs, tail.where(moving)), "classes")
+        classed_tail = classed_tail.where(~moving).unionByName(moved)
     if core < clustered:
         moves = _best_moves(training, classes, pairs, range(core, clustered)).toArrow()
         classes[moves["word"].to_numpy()] = moves["class"].to_numpy()
-    return classes, tail_moves
+    return classes, classed_tail
 
 
-def _with_class_tokens(encoded: DataFrame, moves: DataFrame, first_token: int) -> DataFrame:
-    """Store the texts again, with the token `first_token + class` for each listed word that has a class."""
-    placed = encoded.select("row", F.posexplode("rare_words").alias("at", "word")).join(moves, "word")
-    moved = placed.groupBy("row").agg(F.collect_list(F.struct("at", "class")).alias("moved"))
-    lists = [F.coalesce(F.col(f"moved.{name}"), F.array()).alias(name) for name in ("at", "class")]
+def _as_classes(encoded: DataFrame, classes: np.ndarray, counts: np.ndarray, tail: DataFrame) -> DataFrame:
+    """Store the unigram sums of each text, and as its `tokens` their classes, in the number type of `classes`.
+
+    One join finds both the count and the class of a listed word. Of the texts, only the classes are shuffled.
+    """
+    bonuses, kind = np.log10(1 + counts / PSEUDO_COUNT), classes.dtype
 
-    def replace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "tokens"):
             tokens, sizes = from_blobs(batch["tokens"], np.int32)
+            borders, own_bonuses = borders_of(sizes), bonuses[tokens]
+            found = {
+                "n_tokens": sizes,
+                "n_known": run_sums(own_bonuses > 0, borders),
+                "bonus": np.bincount(owners_of(sizes), own_bonuses),
+                "tokens": as_blobs(classes[tokens], borders),
+            }
+            yield pa.record_batch({name: batch[name] for name in ("row", "doc_id", "held_out")} | found)
+
+    def fill_in(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, "tokens"):
+            tokens, sizes = from_blobs(batch["tokens"], kind)
             (places, moves_by_text), rare, tokens = from_lists(batch["at"]), tokens == RARE, tokens.copy()
+            # If a listed word has a class, so has every frequent one, and only the listed words are still `RARE`.
             rare_before = np.repeat(borders_of(run_sums(rare, borders_of(sizes)))[:-1], moves_by_text)
-            tokens[np.flatnonzero(rare)[rare_before + places]] = first_token + from_lists(batch["class"])[0]
-            kept = batch.drop_columns(["at", "class"])
-            yield kept.set_column(kept.column_names.index("tokens"), "tokens", as_blobs(tokens, borders_of(sizes)))
-
-    joined = encoded.join(moved, "row", "left").select(*encoded.columns, *lists)
-    return materialize(joined.mapInArrow(replace, encoded.schema), "tokens")
+            tokens[np.flatnonzero(rare)[rare_before + places]] = from_lists(batch["class"])[0]
+            kept = batch.drop_columns(["tokens", "at", "class"])
+            yield kept.append_column("tokens", as_blobs(tokens, borders_of(sizes)))
+
+    has_class = F.col("class").isNotNull()
+    known = encoded.select("row", F.posexplode("rare_words").alias("at", "word")).join(tail, "word")
+    known = known.select("row", "count", "class", F.when(has_class, F.col("at")).alias("at"))
+    # The join scatters the words of a text over all tasks, so adding them up before the shuffle would only widen them.
+    by_text = known.repartition("row").groupBy("row")
+    listed = by_text.agg(
+        F.count("*").alias("rare_known"),
+        F.sum(F.log10(1 + F.col("count") / PSEUDO_COUNT)).alias("rare_bonus"),
+        F.collect_list(F.when(has_class, F.struct("at", "class"))).alias("moved"),
+    )
+    texts = encoded.drop("rare_words").mapInArrow(look_up, f"row bigint, {SUMS_SCHEMA}, tokens binary")
+    joined = texts.join(listed, "row", "left").select(
+        *("doc_id", "held_out", "n_tokens"),
+        (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
+        (F.col("bonus") + F.coalesce("rare_bonus", F.lit(0))).alias("bonus"),
+        "tokens",
+        *(F.coalesce(F.col(f"moved.{name}"), F.array()).alias(name) for name in ("at", "class")),
+    )
+    return materialize(joined.mapInArrow(fill_in, f"{SUMS_SCHEMA}, tokens binary"), "class-tokens")
 
 
 def smooth_transitions(grams: np.ndarray, shares: np.ndarray) -> np.ndarray:
@@ -243,41 +304,31 @@ def score_documents(docs: DataFrame, held_out: Column, settings: ModelSettings =
     counts = np.append([totals["ends"], 0], head["count"].to_numpy())
     encoded = _encode(texts, head["word"].to_numpy())
 
-    classes, tail_moves = _cluster(encoded.where(learned), counts, tail, totals["eligible"], settings)
+    classes, tail = _cluster(encoded.where(learned), counts, tail, totals["eligible"], settings)
     mass = totals["tokens"] + PSEUDO_COUNT * (totals["distinct"] + 1)
     masses = np.bincount(classes, counts + PSEUDO_COUNT, settings.classes)
-    if tail_moves is not None:
-        for home, joined_mass in tail_moves.groupBy("class").agg(F.sum(F.col("count") + PSEUDO_COUNT)).collect():
-            masses[home] += joined_mass
-        # A class's token has no count of its own: its words get theirs from the join below.
-        encoded = _with_class_tokens(encoded, tail_moves, len(counts))
-        classes, counts = np.append(classes, np.arange(settings.classes)), np.pad(counts, (0, settings.classes))
+    for home, joined_mass in tail.dropna().groupBy("class").agg(F.sum(F.col("count") + PSEUDO_COUNT)).collect():
+        masses[home] += joined_mass
     masses[RARE] = max(PSEUDO_COUNT, mass - masses.sum() + masses[RARE])
-    grams = _count_grams(encoded.where(learned), classes, settings.classes, settings.order)
+
+    kind, symbols = np.min_scalar_type(settings.classes - 1), np.arange(settings.classes, dtype=np.int32)
+    classed = _as_classes(encoded, classes.astype(kind), counts, tail)
+    grams = _count_grams(classed.where(learned), kind, symbols, settings.classes, settings.order)
     transitions = smooth_transitions(grams, masses / mass)
     lifts = np.log10(np.divide(transitions * mass, masses, out=np.ones(grams.shape), where=masses > 0)).ravel()
-    bonuses = np.log10(1 + counts / PSEUDO_COUNT)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, "tokens"):
-            tokens, sizes = from_blobs(batch["tokens"], np.int32)
-            owners, own_bonuses = owners_of(sizes), bonuses[tokens]
-            known = run_sums(own_bonuses > 0, borders_of(sizes))
-            context = np.bincount(owners, lifts[_grams(classes[tokens], settings.classes, settings.order)])
-            sums = {"n_tokens": sizes, "known": known, "bonus": np.bincount(owners, own_bonuses), "context": context}
-            yield pa.record_batch({name: batch[name] for name in ("row", "doc_id", "held_out")} | sums)
-
-    rare = encoded.select("row", F.explode("rare_words").alias("word")).join(tail, "word")
-    rare = rare.groupBy("row").agg(
-        F.count("*").alias("rare_known"), F.sum(F.log10(1 + F.col("count") / PSEUDO_COUNT)).alias("rare_bonus")
-    )
-    scored = encoded.drop("rare_words").mapInArrow(score, SUMS_SCHEMA).join(rare, "row", "left")
-    base = F.col("n_tokens") * math.log10(PSEUDO_COUNT / mass) + F.col("bonus") + F.coalesce("rare_bonus", F.lit(0))
-    return scored.select(
+        for batch in small_batches(batches, "tokens", limit=1 << 19):
+            tokens, sizes = from_blobs(batch["tokens"], kind)
+            context = np.bincount(owners_of(sizes), lifts[_grams(symbols[tokens], settings.classes, settings.order)])
+            yield batch.drop_columns("tokens").append_column("context", pa.array(context))
+
+    base = F.col("n_tokens") * math.log10(PSEUDO_COUNT / mass) + F.col("bonus")
+    return classed.mapInArrow(score, f"{SUMS_SCHEMA}, context double").select(
         "doc_id",
         "held_out",
         "n_tokens",
-        (F.col("known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
+        "n_known",
         F.lit(totals["tokens"]).cast("bigint").alias("train_tokens"),
         base.alias("base_score"),
         (base + F.col("context")).alias("score"),

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from scanloom.llm import class_lm
 from scanloom.llm.class_lm import ModelSettings, score_documents, smooth_transitions
 from scanloom.llm.word_classes import FIRST_WORD, exchange
 from tests.llm.corpus import documents, lowered_words, odd_rows, prose
@@ -94,6 +95,22 @@ def test_every_word_seen_often_enough_gets_a_class_however_the_vocabulary_travel
     assert scores(broadcast_words=30) == pytest.approx(broadcast)
 
 
+def test_joined_classes_cost_one_byte_a_token_and_no_second_list_of_words(spark, monkeypatch):
+    tables, store = [], class_lm.materialize
+
+    def noting(*arguments, **options):
+        tables.append(store(*arguments, **options))
+        return tables[-1]
+
+    monkeypatch.setattr(class_lm, "materialize", noting)
+    chance = random.Random(3)
+    docs = documents(spark, [(row, sentence(chance)) for row in range(100)])
+    scored = score_documents(docs, F.lit(False), ModelSettings(classes=6, core_words=8, broadcast_words=10))
+    texts = [row["tokens"] for table in tables if "tokens" in table.columns for row in rows(table)]
+    assert sum(map(len, texts)) == (4 + 1) * sum(row["n_tokens"] for row in rows(scored))
+    assert sum("rare_words" in table.columns for table in tables) == 1
+
+
 def test_nothing_to_learn_from_and_nothing_to_score(spark):
     scored = score_documents(documents(spark, [(1, "a b"), (2, None)]), F.lit(True))
     assert tuples(scored) == [(1, True, 3, 0, 0, 0.0, 0.0, 1.0), (2, True, 1, 0, 0, 0.0, 0.0, 1.0)]
