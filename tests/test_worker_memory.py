@@ -1,16 +1,20 @@
 """A Python worker holds only a few megabytes of files at once, however many its task goes through."""
 
 import gc
+from dataclasses import replace
 
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from scanloom.backends import stand_ins
+from scanloom.backends.stand_ins import STAND_INS
 from scanloom.operators.pages import split_pages
 from scanloom.operators.records import file_records
+from scanloom.plans.page_text import PageTextFlow, page_outcomes
+from scanloom.queries.site import site_languages
 from scanloom.reports.catalog import name_collisions
-from tests.builders import file_row, frame, pdf
+from tests.builders import delivery, file_row, frame, pdf
 from tests.support import tuples
 
 MAX_HELD_BYTES = 5 << 20
@@ -47,3 +51,17 @@ def test_finding_name_collisions_holds_few_files_at_once(own_session):
     files = file_records(copies(own_session, "inbox_files", file_row("a.pdf", pdf(PAGE)), 200))
     split = split_pages(files, frugal(stand_ins.splitter), keep_original=False)
     assert tuples(name_collisions(split, F.sha2("content", 256)), "paths", "distinct_images") == [(200, 1)]
+
+
+@pytest.fixture
+def flow(own_session, odd_dir) -> PageTextFlow:
+    tools = {name: frugal(getattr(STAND_INS, name)) for name in ("splitter", "renderer", "recognizer")}
+    return PageTextFlow(replace(STAND_INS, **tools), site_languages(own_session, odd_dir))
+
+
+def test_refreshing_page_texts_holds_few_pages_at_once(own_session, flow, tmp_path):
+    count = 8 * own_session.sparkContext.defaultParallelism
+    flow.run(frame(own_session, "inbox_files", [file_row("0/a.pdf", pdf("old"))]), str(tmp_path))
+    deliveries = copies(own_session, "inbox_arrivals", delivery(1, "a.pdf", pdf(*[PAGE] * 10)), count)
+    texts = page_outcomes(flow.refresh(deliveries, str(tmp_path)).read())
+    assert tuples(texts.groupBy("route", "text").count()) == [("ocr", PAGE, 10 * count)]
