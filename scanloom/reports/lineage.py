@@ -1,5 +1,7 @@
 """Family trees from the routing log. A record's parent is the smallest `parent_id` that any of its rows names."""
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +9,23 @@ from scanloom.functions.times import millis_between
 from scanloom.operators.ancestry import trace_roots
 from scanloom.operators.records import CHILD_ROUTES, OCR
 from scanloom.reports.route_log import EVENT_ORDER, is_attempt, is_failure
+from scanloom.scratch import materialize
+from scanloom.session import changed_settings, unchosen
+
+# Ids and times take about ten times their shuffled size once they are sorted or hashed, so tasks get few of them.
+TASK_EVENTS = 200_000
+TASK_SHUFFLE_BYTES = 8 << 20
+
+
+def _sized_tasks(events: DataFrame) -> AbstractContextManager[None]:
+    """For a while, a longer log makes more tasks instead of larger ones, unless the session says how to size them."""
+    spark = events.sparkSession
+    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), events.count() // TASK_EVENTS)
+    sizes = {
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(TASK_SHUFFLE_BYTES),
+    }
+    return changed_settings(spark, unchosen(spark, sizes))
 
 
 def _nodes(rows: DataFrame, **facts: Column) -> DataFrame:
@@ -26,27 +45,31 @@ def lineage_roots(events: DataFrame) -> DataFrame:
     nodes = _nodes(events, filename=first_name)
     # Only a root's name is ever reported.
     named_roots = nodes.withColumn("filename", F.when(F.col("parent").isNull(), F.col("filename")))
-    traced = trace_roots(named_roots, "filename").where("logged")
+    with _sized_tasks(events):
+        traced = trace_roots(named_roots, "filename").where("logged")
     return traced.select(F.col("id").alias("record_id"), "root_id", "depth", F.col("root_value").alias("root_filename"))
 
 
+def _last_attempts(events: DataFrame) -> DataFrame:
+    """For each stage of a record that has ever failed, whether it is still `failing`. No other record is sorted."""
+    failed = materialize(events.where(is_failure()).select("record_id").distinct(), "failed")
+    stages = events.where(is_attempt()).join(failed, "record_id", "semi").groupBy("record_id", "stage")
+    return stages.agg(F.max_by(is_failure(), F.struct(*EVENT_ORDER)).alias("failing")).drop("stage")
+
+
 def family_tree(events: DataFrame) -> DataFrame:
     """Each logged record's `id`, `root_id` and `depth`, its first and last events, and whether it is still failing."""
-    stages = events.groupBy("record_id", "stage").agg(
-        F.min("parent_id").alias("parent_id"),
-        F.min("event_time").alias("first_at"),
-        F.max("event_time").alias("last_at"),
-        F.max(F.when(F.col("route") == OCR, F.col("event_time"))).alias("text_at"),
-        F.max_by(is_failure(), F.when(is_attempt(), F.struct(*EVENT_ORDER))).alias("failing"),
-    )
-    nodes = _nodes(
-        stages,
-        first_at=F.min("first_at"),
-        last_at=F.max("last_at"),
-        text_at=F.max("text_at"),
-        failing=F.bool_or("failing"),
-    )
-    return trace_roots(nodes, "logged").where(F.col("logged") & F.col("root_id").isNotNull())
+    text_at, failing = F.when(F.col("route") == OCR, F.col("event_time")), F.when(is_attempt(), False)
+    rows = events.select("record_id", "parent_id", "event_time", text_at.alias("text_at"), failing.alias("failing"))
+    with _sized_tasks(events):
+        nodes = _nodes(
+            rows.unionByName(_last_attempts(events), allowMissingColumns=True),
+            first_at=F.min("event_time"),
+            last_at=F.max("event_time"),
+            text_at=F.max("text_at"),
+            failing=F.bool_or("failing"),
+        )
+        return trace_roots(nodes, "logged").where(F.col("logged") & F.col("root_id").isNotNull())
 
 
 def document_progress(events: DataFrame) -> DataFrame:
@@ -72,13 +95,11 @@ def recall_descendants(events: DataFrame, worker: str) -> DataFrame:
     nodes = _nodes(events, tainted=F.count_if(made_by_worker) > 0, is_text=F.count_if(F.col("route") == OCR) > 0)
     # Cutting the link above each tainted record makes it the root of all that is nearest to it.
     cut = nodes.withColumn("parent", F.when(~F.col("tainted"), F.col("parent")))
-    return (
-        trace_roots(cut, "tainted")
-        .where("root_value")
-        .select(
-            F.col("id").alias("record_id"),
-            F.col("root_id").alias("tainted_id"),
-            F.col("depth").alias("distance"),
-            "is_text",
-        )
+    with _sized_tasks(events):
+        recalled = trace_roots(cut, "tainted").where("root_value")
+    return recalled.select(
+        F.col("id").alias("record_id"),
+        F.col("root_id").alias("tainted_id"),
+        F.col("depth").alias("distance"),
+        "is_text",
     )

@@ -4,6 +4,7 @@ import itertools
 import random
 import re
 from collections import defaultdict
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from scanloom.plans import profile_training
 from scanloom.plans.page_text import PageTextFlow
 from scanloom.queries import archive, inbox, pages, profiles, route_log
 from scanloom.queries import languages as language_queries
+from scanloom.reports import lineage
 from scanloom.sources.tables import read_spread, read_table, scan_tasks
 from scanloom.streaming.copies import thin_copies
 from tests.support import final_plan, shuffles, tuples
@@ -89,6 +91,28 @@ def test_depth_costs_only_its_logarithm_in_passes(spark, stored):
     assert len(passes) == 11
 
 
+@pytest.mark.parametrize(
+    ("report", "rows_per_file"),
+    [(lineage.document_progress, 1), (lineage.lineage_roots, 4), (partial(lineage.recall_descendants, worker="w"), 3)],
+)
+def test_a_long_log_is_traced_by_more_tasks_instead_of_larger_ones(
+    spark, settings, stored, monkeypatch, report, rows_per_file
+):
+    monkeypatch.setattr(lineage, "TASK_EVENTS", 100, raising=False)
+    monkeypatch.setattr(lineage, "TASK_SHUFFLE_BYTES", 1, raising=False)
+    tables = stored(ancestry)
+    events = spark.range(2_000).selectExpr(
+        *("id AS event_id", "id AS record_id", "if(id % 4 = 0, NULL, id - id % 4) AS parent_id", "'split' AS stage"),
+        *("if(id % 4 = 0, 'original', 'files') AS route", "timestamp_seconds(id) AS event_time"),
+        *("'a.pdf' AS filename", "'w' AS worker"),
+    )
+    with settings({"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"}):
+        chosen = spark.conf.getAll
+        assert report(events).count() == 500 * rows_per_file
+        assert spark.conf.getAll == chosen
+    assert max(size for _, size in tuples(tables["nodes"][0].groupBy("_metadata.file_path").count())) < 150
+
+
 def test_top_rows_are_limited_before_the_shuffle(spark):
     rows = spark.range(100, numPartitions=4).withColumn("key", F.col("id") % 2)
     assert re.search(r"Exchange .*\n.*WindowGroupLimit .* Partial", final_plan(top_k(rows, ["key"], [F.col("id")], 3)))
