@@ -11,6 +11,7 @@ from scanloom.backends import stand_ins
 from scanloom.backends.stand_ins import STAND_INS
 from scanloom.operators.pages import split_pages
 from scanloom.operators.records import file_records
+from scanloom.plans.document_archive import archive_documents
 from scanloom.plans.page_text import PageTextFlow, page_outcomes
 from scanloom.queries.site import site_languages
 from scanloom.reports.catalog import name_collisions
@@ -65,3 +66,10 @@ def test_refreshing_page_texts_holds_few_pages_at_once(own_session, flow, tmp_pa
     deliveries = copies(own_session, "inbox_arrivals", delivery(1, "a.pdf", pdf(*[PAGE] * 10)), count)
     texts = page_outcomes(flow.refresh(deliveries, str(tmp_path)).read())
     assert tuples(texts.groupBy("route", "text").count()) == [("ocr", PAGE, 10 * count)]
+
+
+def test_archiving_documents_holds_few_pages_at_once(own_session, flow, tmp_path):
+    count = 40 * own_session.sparkContext.defaultParallelism
+    files = copies(own_session, "inbox_files", file_row("a.pdf", pdf(PAGE, PAGE)), count)
+    documents = archive_documents(files, str(tmp_path), flow).read()
+    assert tuples(documents.groupBy("status", "text").count()) == [("complete", f"{PAGE}\f{PAGE}", count)]
