@@ -7,51 +7,73 @@ from pyspark.sql import functions as F
 
 from scanloom.scratch import materialize
 
+# Setting finished walks aside takes a second join, which pays only once they far outnumber the open ones.
+MAX_WALKS_PER_OPEN = 4
 
-def _store(walks: DataFrame) -> tuple[DataFrame, int]:
-    seen = Observation()
-    stored = materialize(walks.observe(seen, F.count_if(~F.col("done")).alias("open")), "ancestry")
-    return stored, seen.get["open"]
+
+def _store(walks: DataFrame) -> tuple[DataFrame, int, int]:
+    """The stored walks, how many they are, and how many of them are open."""
+    seen, counts = Observation(), (F.count("*").alias("all"), F.count_if(~F.col("done")).alias("open"))
+    stored = materialize(walks.observe(seen, *counts), "ancestry")
+    return stored, seen.get["all"], seen.get["open"]
+
+
+def _advance(moving: DataFrame, walks: DataFrame) -> DataFrame:
+    """Extend each moving walk by that of the node it has reached. A finished one meets itself, and stays as it is."""
+    reached = F.when(F.col("moving.done"), F.col("moving.id")).otherwise(F.col("moving.root_id"))
+    depth = F.when(F.col("moving.done"), 0).otherwise(F.col("moving.depth")) + F.col("onward.depth")
+    met = moving.alias("moving").join(walks.alias("onward"), reached == F.col("onward.id"))
+    return met.select(
+        "moving.id", "onward.root_id", depth.alias("depth"), "onward.root_value", "onward.done", "moving.carried"
+    )
 
 
 def _walk(parents: DataFrame, root_value: str) -> DataFrame:
     """`id`, `root_id`, `depth` and `root_value` of the nodes that lead to a root.
 
     Each pass joins every unfinished walk to the walk of the node it has reached, which doubles its length. So depth d
-    takes log2(d) passes. A finished walk stays in the next pass only while an unfinished one points at it. If a pass
-    finishes none, the rest are in cycles.
+    takes log2(d) passes. Once finished walks far outnumber the others, they are set aside, and only those that an
+    unfinished one points at are `carried` on. If a pass finishes none, the rest are in cycles.
     """
-    is_root, done = F.col("parent").isNull(), F.col("done")
+    is_root, done, carried = F.col("parent").isNull(), F.col("done"), F.col("carried")
     start = {
         "root_id": F.coalesce("parent", "id"),
         "depth": F.when(is_root, 0).otherwise(1).cast("bigint"),
         "root_value": F.when(is_root, F.col(root_value)),
         "done": is_root,
     }
-    walks, unfinished = _store(parents.withColumns(start).select("id", *start, F.lit(False).alias("carried")))
-    finished, before = [walks.where(done)], None
+    walks, total, unfinished = _store(parents.withColumns(start).select("id", *start, F.lit(False).alias("carried")))
+    finished, before = [], None
     while 0 < unfinished != before:
-        open_walks, before = walks.where(~done), unfinished
-        onward = walks.select(F.col("id").alias("root_id"), F.struct(*start).alias("onward"))
-        longer = {name: F.col(f"onward.{name}") for name in start} | {"depth": F.col("depth") + F.col("onward.depth")}
-        advanced = open_walks.join(onward, "root_id").withColumns(longer).drop("onward")
-        pointed_at = walks.where(done).join(open_walks.select(F.col("root_id").alias("id")).distinct(), "id", "semi")
-        walks, unfinished = _store(advanced.unionByName(pointed_at.withColumn("carried", F.lit(True))))
-        finished.append(walks.where(done & ~F.col("carried")))
+        before = unfinished
+        if total <= MAX_WALKS_PER_OPEN * unfinished:
+            advanced = _advance(walks, walks)
+        else:
+            finished.append(walks.where(done & ~carried))
+            reached = walks.where(~done).select(F.col("root_id").alias("id")).distinct()
+            pointed_at = walks.where(done).join(reached, "id", "semi").withColumn("carried", F.lit(True))
+            advanced = _advance(walks.where(~done), walks).unionByName(pointed_at)
+        walks, total, unfinished = _store(advanced)
+    finished.append(walks.where(done & ~carried))
     return reduce(DataFrame.unionByName, finished).select("id", "root_id", "depth", "root_value")
 
 
-def trace_roots(nodes: DataFrame, root_value: str) -> DataFrame:
+def trace_roots(nodes: DataFrame, root_value: str, is_parent: str | None = None) -> DataFrame:
     """Add `root_id`, `depth` and `root_value`, the root's value in the named column. A walk into a cycle gives nulls.
 
-    `nodes` has one row per `id`, and every non-null `parent` is one of those ids.
+    `nodes` has one row per `id`, and every non-null `parent` is one of those ids. If a column is true for at least
+    all those parents, name it in `is_parent`, which saves the join that finds them.
 
     Only nodes that are parents are walked, without their other columns. One last join then puts every node below its
     parent. Many can have the same one; both sides of each join are plain stored tables, so that adaptive execution can
     split such a key across tasks, or broadcast a side that is small.
     """
     nodes, is_root = materialize(nodes, "nodes"), F.col("parent").isNull()
-    walked = _walk(nodes.join(nodes.select(F.col("parent").alias("id")).distinct(), "id", "semi"), root_value)
+    if is_parent:
+        parents = nodes.where(F.col(is_parent))
+    else:
+        parents = nodes.join(nodes.select(F.col("parent").alias("id")).distinct(), "id", "semi")
+    walked = _walk(parents, root_value)
     above = walked.select(F.col("id").alias("_above"), F.struct("root_id", "depth", "root_value").alias("_walk"))
     found = {
         "root_id": F.when(is_root, F.col("id")).otherwise(F.col("_walk.root_id")),

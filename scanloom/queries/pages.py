@@ -17,7 +17,7 @@ from scanloom.queries.site import site_languages
 from scanloom.reports import catalog as reports
 from scanloom.reports.lineage import family_progress, family_tree
 from scanloom.reports.route_log import unbalanced_calls
-from scanloom.scratch import scratch_path
+from scanloom.scratch import materialize, scratch_path
 from scanloom.sinks.files import export_page_files, page_file_path
 from scanloom.sinks.route_log import log_routes
 from scanloom.sinks.routes import write_routes
@@ -111,7 +111,7 @@ def flow_route_log(spark: SparkSession, data_dir: str) -> DataFrame:
     log = log_routes(_processed(spark, data_dir), f"{output}/route_events.parquet").read()
     if broken := unbalanced_calls(log).first():
         raise RuntimeError(f"The flow's log breaks the routing rule: {broken}")
-    family = family_tree(log)
+    family = materialize(family_tree(log), "family")
     Table(spark, f"{output}/progress").replace(family_progress(family))
     return log.join(family.selectExpr("id AS record_id", "depth"), "record_id").select(
         *("path", "page_no", "stage", "route", "filename", "source"),

@@ -30,10 +30,11 @@ def _sized_tasks(events: DataFrame) -> AbstractContextManager[None]:
 
 def _nodes(rows: DataFrame, **facts: Column) -> DataFrame:
     """One row per `id` with its `parent` and aggregated facts. Parents whose own rows were lost aren't `logged`."""
-    parents = rows.dropna(subset=["parent_id"]).select(F.col("parent_id").alias("id"))
+    parents = rows.dropna(subset=["parent_id"]).select(F.col("parent_id").alias("id"), F.lit(True).alias("_as_parent"))
     mentions = rows.withColumn("id", F.col("record_id")).unionByName(parents, allowMissingColumns=True)
     return mentions.groupBy("id").agg(
         F.min("parent_id").alias("parent"),
+        F.bool_or("_as_parent").alias("is_parent"),
         F.bool_or(F.col("record_id").isNotNull()).alias("logged"),
         *(fact.alias(name) for name, fact in facts.items()),
     )
@@ -46,7 +47,7 @@ def lineage_roots(events: DataFrame) -> DataFrame:
     # Only a root's name is ever reported.
     named_roots = nodes.withColumn("filename", F.when(F.col("parent").isNull(), F.col("filename")))
     with _sized_tasks(events):
-        traced = trace_roots(named_roots, "filename").where("logged")
+        traced = trace_roots(named_roots, "filename", "is_parent").where("logged")
     return traced.select(F.col("id").alias("record_id"), "root_id", "depth", F.col("root_value").alias("root_filename"))
 
 
@@ -69,7 +70,8 @@ def family_tree(events: DataFrame) -> DataFrame:
             text_at=F.max("text_at"),
             failing=F.bool_or("failing"),
         )
-        return trace_roots(nodes, "logged").where(F.col("logged") & F.col("root_id").isNotNull())
+        traced = trace_roots(nodes, "logged", "is_parent")
+    return traced.where(F.col("logged") & F.col("root_id").isNotNull()).drop("is_parent")
 
 
 def document_progress(events: DataFrame) -> DataFrame:
@@ -96,7 +98,7 @@ def recall_descendants(events: DataFrame, worker: str) -> DataFrame:
     # Cutting the link above each tainted record makes it the root of all that is nearest to it.
     cut = nodes.withColumn("parent", F.when(~F.col("tainted"), F.col("parent")))
     with _sized_tasks(events):
-        recalled = trace_roots(cut, "tainted").where("root_value")
+        recalled = trace_roots(cut, "tainted", "is_parent").where("root_value")
     return recalled.select(
         F.col("id").alias("record_id"),
         F.col("root_id").alias("tainted_id"),

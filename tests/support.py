@@ -10,7 +10,7 @@ from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from scanloom.scratch import materialize
@@ -60,6 +60,30 @@ def shuffles(plan: str) -> int:
     return len(re.findall(r"\bExchange ", plan))
 
 
+@contextmanager
+def noting_scans(spark: SparkSession) -> Iterator[list[str]]:
+    """Yields a list that gets the plan's line for each scan of whatever is written or collected meanwhile."""
+    scans, frame_type = [], type(spark.range(0))
+    write, collect = DataFrameWriter.parquet, frame_type.collect
+
+    def note(frame: DataFrame) -> None:
+        scans.extend(re.findall(r"Scan .*", frame._jdf.queryExecution().sparkPlan().toString()))
+
+    def noted_write(writer, *arguments, **options):
+        note(writer._df)
+        return write(writer, *arguments, **options)
+
+    def noted_collect(frame):
+        note(frame)
+        return collect(frame)
+
+    whole_paths = {"spark.sql.maxMetadataStringLength": "100000"}
+    with changed_settings(spark, whole_paths), pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", noted_write)
+        patch.setattr(frame_type, "collect", noted_collect)
+        yield scans
+
+
 @contextmanager
 def losing_shuffles(spark: SparkSession) -> Iterator[set[int]]:
     """Lose all shuffle output once in each half-done stage, as if executors died. Yields the stages that were hit."""
