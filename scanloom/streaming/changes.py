stream_queue_waits: read each batch's rows half as often

Symptom: stream_queue_waits read 12.7 million rows for a log of 1.4 million.
Evidence: Each batch was read four times, twice only to list its days. Its pending rows were read three times, once in full to look for earlier partners that most of its days can't have.
Fix: One pass takes out the refused rows and notes the days of the rest. Earlier partners are sought only on days next to those already stored. The days to pair now come from the stored batch, so a restart inside a long batch no longer loses the pairs of its early days.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 471 -> 486 s, shuffle 1.12 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 3.30 -> 2.11 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 1419 -> 1582 s, shuffle 6.91 -> 5.98 GB, spill 0.00 -> 0.00 GB, read 19.45 -> 12.47 GB, longest task 14 -> 19 s, peak JVM execution memory of a task 629 -> 629 MB; with hot keys, at 1 GB of input CPU 492 -> 512 s, shuffle 1.12 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 3.31 -> 2.11 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -100,6 +100,10 @@ class DailyTable:
     def days(self) -> set[int]:
         return {int(part.removeprefix("day=")) for part in self.table.parts()}
 
+    def days_added(self, label: str) -> set[int]:
+        """The days that got rows under a label."""
+        return {int(name.partition("/")[0].removeprefix("day=")) for name in self.table.files_of(label)}
+
     def read(self, days: Iterable[int]) -> DataFrame:
         return self.table.read([f"day={day}" for day in self.days().intersection(days)])
 

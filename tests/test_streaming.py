@@ -13,10 +13,10 @@ from scanloom.sinks.table import Table
 from scanloom.sources.streams import WatchedFolder, land_new_files, stream_table
 from scanloom.sources.tables import DELIVERIES, SCHEMAS
 from scanloom.streaming import intake, monitoring, settling
-from scanloom.streaming.changes import ChangeLog
+from scanloom.streaming.changes import ChangeLog, DailyTable
 from scanloom.streaming.runner import start_stream
 from tests.builders import delivery, pdf, write_table, write_tree
-from tests.support import at, final_plan, shuffles, tuples
+from tests.support import at, final_plan, noting_scans, shuffles, tuples
 
 
 @pytest.fixture(autouse=True)
@@ -207,6 +207,51 @@ def test_waits_pair_across_restarts_and_old_rows_are_forgotten(spark, tmp_path):
     assert tuples(feed.read("pending"), "event_id") == [(5,)]
 
 
+def test_waits_read_a_batch_twice_and_look_for_old_partners_only_near_old_days(spark, tmp_path):
+    def days_opened(scans: list[str]) -> list[int]:
+        return [scan.count("/pending/day=") for scan in scans if "/pending/day=" in scan]
+
+    feed = Feed(spark, tmp_path, "route_events", monitoring.stream_queue_waits)
+    with noting_scans(spark) as first:
+        feed(event(1, "files", "10 23:00"))
+    with noting_scans(spark) as second:
+        query = feed(*(event(day, "original", f"{day} 01:00") for day in range(11, 21)))
+    assert sum(progress.numInputRows for progress in query.recentProgress) == 2 * 10
+    assert (days_opened(first), days_opened(second)) == ([1, 1], [10, 11, 1, 1])
+    assert tuples(feed.read("waits"), "made_event_id", "attempt_event_id") == [(1, 11)]
+
+
+def test_waits_take_empty_batches_copies_and_rows_with_nulls(spark, tmp_path):
+    made, tried = event(1, "files", "02 00:02") | {"stage": None}, event(2, "success", "01 23:58")
+    unnamed = [event(3, "files", "02 00:00", record=None), event(4, "failure", "02 00:01", record=None)]
+    unrouted = [event(5, None, "02 00:03"), event(6, None, "01 00:00", logged="02 00:03")]
+    feed = Feed(spark, tmp_path, "route_events", monitoring.stream_queue_waits)
+    for batch in ([], unrouted * 2, [made, made, *unnamed], [made, *unrouted], [tried, tried]):
+        feed(*batch)
+    assert tuples(feed.read("waits")) == [(1, 2, 1, None, "ocr", "success", -240_000)]
+    assert tuples(feed.read("set_aside"), "event_id", "reason") == [(6, "clock_gap")]
+
+
+@pytest.mark.parametrize("stopped_after", ["append_unseen", "retire_before"])
+def test_a_stop_inside_a_long_batch_loses_and_repeats_no_pair(spark, tmp_path, monkeypatch, stopped_after):
+    step = getattr(DailyTable, stopped_after)
+
+    def step_then_stop(table, *arguments):
+        step(table, *arguments)
+        if table.path.endswith("pending"):
+            raise InterruptedError
+
+    made = [event(day, "files", f"{day} 00:00") for day in (10, 20)]
+    tried = [event(day + 1, "original", f"{day} 01:00") for day in (10, 20)]
+    feed = Feed(spark, tmp_path, "route_events", monitoring.stream_queue_waits)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(DailyTable, stopped_after, step_then_stop)
+        feed(*made, *tried)
+    feed.drain()
+    assert tuples(feed.read("waits"), "made_event_id", "attempt_event_id") == [(10, 11), (20, 21)]
+    assert feed.read("set_aside").isEmpty()
+
+
 def test_each_pair_of_a_busy_record_meets_once(spark, tmp_path):
     made = [event(number, "files", "02 00:00") for number in range(5)]
     tried = [event(number, "failure", "02 01:00") for number in range(5, 105)]
