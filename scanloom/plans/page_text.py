@@ -5,7 +5,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from scanloom.backends import Backends
@@ -45,6 +45,18 @@ def flow_counts(records: DataFrame) -> DataFrame:
     return route_counts(records.select(F.inline(routes)))
 
 
+def _portions(pages: DataFrame, total: int, portion_pages: float) -> list[tuple[DataFrame, int]]:
+    """Stored pages in portions of whole files, each with its count. The pages of one document lie in one file."""
+    if total <= portion_pages:
+        return [(pages, total)]
+    file, portions = pages.metadataColumn("_metadata").file_path, [{}]
+    for name, count in sorted(pages.groupBy(file).count().collect()):
+        if sum(portions[-1].values()) >= portion_pages:
+            portions.append({})
+        portions[-1][name] = count
+    return [(pages.where(file.isin(*portion)), sum(portion.values())) for portion in portions]
+
+
 @dataclass(frozen=True)
 class PageTextFlow:
     backends: Backends
@@ -75,18 +87,12 @@ class PageTextFlow:
     def _in_portions(self, files: DataFrame, portion_pages: float) -> Iterator[DataFrame]:
         """`process`, for whole documents of about so many pages at a time, and in tasks that are sized by pages.
 
-        The pages are stored first, which counts them. Those of one document lie in one file of that table.
+        The pages are stored first, which counts them.
         """
-        pages = materialize(self._split(files), "pages")
-        file, cores = pages.metadataColumn("_metadata").file_path, files.sparkSession.sparkContext.defaultParallelism
-        portions = [{}]
-        for name, count in sorted(pages.groupBy(file).count().collect()):
-            if sum(portions[-1].values()) >= portion_pages:
-                portions.append({})
-            portions[-1][name] = count
-        for portion in portions:
-            tasks = max(cores, sum(portion.values()) // self.backends.task_pages)
-            yield self._recognize(pages.where(file.isin(*portion)) if len(portions) > 1 else pages, tasks)
+        seen, cores = Observation(), files.sparkSession.sparkContext.defaultParallelism
+        pages = materialize(self._split(files).observe(seen, F.count("*").alias("pages")), "pages")
+        for portion, count in _portions(pages, seen.get["pages"], portion_pages):
+            yield self._recognize(portion, max(cores, count // self.backends.task_pages))
 
     def run(self, files: DataFrame, output: str, portion_pages: int = PORTION_PAGES) -> Table:
         """Write the records to `<output>/pages` and their `flow_counts` to `<output>/counts`.

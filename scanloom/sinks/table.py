@@ -95,7 +95,8 @@ class Table:
         staged = f"{self.path}/_writes/{token}/new"
         rows.write.parquet(staged, partitionBy=list(self.partition_by))
         if upsert:
-            old = self._carry_over(self.spark.read.schema(rows.schema).parquet(staged), staged)
+            changes = self.spark.read.schema(rows.schema).parquet(staged)
+            old = self._carry_over(self._store_keys(changes, f"{self.path}/_writes/{token}/keys"), staged)
         if _SCHEMA in old or not self.exists():
             create_small_file(self.spark, f"{staged}/{_SCHEMA}", rows.schema.json())
         old_files, new_files = list(file_sizes(self.spark, self.path, old)), list(file_sizes(self.spark, staged))
@@ -104,9 +105,14 @@ class Table:
         move_all(self.spark, self.path, [(f"_writes/{token}/new/{_PENDING}", _PENDING)])
         self._publish()
 
-    def _carry_over(self, changes: DataFrame, staged: str) -> list[str]:
+    def _store_keys(self, changes: DataFrame, path: str) -> DataFrame:
+        """Each changed key once. Spark knows the size of stored keys, and brings them to the rows if they are few."""
+        keys = changes.select(*self.key).distinct()
+        keys.write.parquet(path)
+        return self.spark.read.schema(keys.schema).parquet(path).select(F.struct(*self.key).alias("_changed"))
+
+    def _carry_over(self, keys: DataFrame, staged: str) -> list[str]:
         """Find the files that hold a changed key, and stage their other rows. No other file is rewritten."""
-        keys = changes.select(F.struct(*self.key).alias("_changed"))
         changed = F.struct(*self.key) == F.col("_changed")
         touched = self.read().select(*self.key, "_metadata.file_path").join(keys, changed, "semi").select("file_path")
         depth = len(self.partition_by) + 1

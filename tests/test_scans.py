@@ -4,11 +4,14 @@ import random
 
 import pytest
 
+from scanloom.backends.stand_ins import STAND_INS
 from scanloom.operators.ancestry import trace_roots
+from scanloom.plans.page_text import PageTextFlow, page_outcomes
 from scanloom.queries import pages
 from scanloom.reports import lineage
 from scanloom.scratch import materialize
-from tests.builders import frame
+from scanloom.sinks.table import Table
+from tests.builders import delivery, file_row, frame, pdf
 from tests.support import at, noting_scans, tuples
 
 
@@ -54,3 +57,36 @@ def test_families_have_lost_parents_as_roots_and_no_rows_without_an_id(spark):
     assert tuples(lineage.recall_descendants(log, "w"), "record_id") == [(1,), (2,), (3,), (None,)]
     assert tuples(lineage.recall_descendants(log, "other")) == []
     assert tuples(lineage.document_progress(materialize(log.limit(0), "empty"))) == []
+
+
+def test_a_refresh_reads_its_split_pages_and_its_new_rows_once(spark, languages, tmp_path):
+    flow = PageTextFlow(STAND_INS, languages)
+    with noting_scans(spark) as first_run:
+        flow.run(frame(spark, "inbox_files", [file_row("a.pdf", pdf("a1", "a2"))]), str(tmp_path))
+    with noting_scans(spark) as refresh:
+        flow.refresh(frame(spark, "inbox_arrivals", [delivery(1, "a.pdf", pdf("new"))]), str(tmp_path))
+    assert (count(first_run, "/pages-"), count(refresh, "/pages-"), count(refresh, "/new]")) == (1, 1, 1)
+
+
+def test_a_refresh_takes_no_deliveries_repeated_paths_and_missing_bytes(spark, languages, tmp_path):
+    def refreshed(*arrivals: dict) -> list[tuple]:
+        table = flow.refresh(frame(spark, "inbox_arrivals", list(arrivals)), str(tmp_path))
+        return tuples(page_outcomes(table.read()), "path", "route", "text")
+
+    flow, kept = PageTextFlow(STAND_INS, languages), [("c", "ocr", "old")] * 2
+    files = [file_row(path, pdf("old")) for path in ("a", "b", "b", "c", "c", None)]
+    flow.run(frame(spark, "inbox_files", files), str(tmp_path))
+    assert refreshed() == [("a", "ocr", "old"), *[("b", "ocr", "old")] * 2, *kept]
+    arrivals = [delivery(1, "a", None), delivery(2, "b", pdf()), delivery(3, None, pdf("new"))]
+    assert refreshed(*arrivals * 2) == [("a", "failure", None), *kept]
+
+
+@pytest.mark.parametrize("threshold", ["10m", "-1"])
+def test_repeated_and_null_keys_are_replaced_with_or_without_a_broadcast(spark, settings, tmp_path, threshold):
+    table = Table(spark, str(tmp_path), key=("desk", "number"), partition_by=("desk",))
+    old, new = [("a", 1, 0), ("a", None, 0), (None, None, 0), (None, 1, 0)], [("a", None, 1), (None, None, 1)] * 2
+    with settings({"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        for changes in (old, new, []):
+            table.append(spark.createDataFrame(changes, "desk string, number int, version int"))
+    assert tuples(table.read()) == sorted([("a", 1, 0), (None, 1, 0), *new], key=repr)
+    assert spark.read.parquet(table.path).count() == 6
