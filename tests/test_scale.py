@@ -84,6 +84,20 @@ def test_a_hot_parent_is_split_across_tasks_and_its_leaves_are_not_walked(spark,
     assert [table.count() for table in tables["ancestry"]] == [1]
 
 
+def test_a_pass_splits_the_walks_that_reach_a_hot_parent(spark, settings):
+    walks = spark.range(0, 200_000, numPartitions=8).selectExpr(
+        "id", "0L AS root_id", "least(id, 1) AS depth", "id AS root_value", "id = 0 AS done", "false AS carried"
+    )
+    small_limits = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+    }
+    with settings(small_limits):
+        walks, _, _ = ancestry._store(walks)
+        assert "skew=true" in final_plan(ancestry._advance(walks, walks))
+
+
 def test_depth_costs_only_its_logarithm_in_passes(spark, stored):
     passes = stored(ancestry)["ancestry"]
     chain = spark.range(1000).select("id", F.when(F.col("id") > 0, F.col("id") - 1).alias("parent"))
